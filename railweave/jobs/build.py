@@ -3,14 +3,15 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from railweave.config import DEFAULTS, Settings
 from railweave.functions.times import run_label
-from railweave.jobs.acquire import acquire_feeds, ready_archives
+from railweave.jobs.acquire import acquire_feeds, ready_archives, recorded
 from railweave.jobs.publish import describe_members, read_back, write_snapshot
 from railweave.operators.merge import merge_feeds
 from railweave.operators.stations import consolidate_stops
+from railweave.sources.fetch import fetch_deliveries
 from railweave.sources.gtfs import load_archives
 from railweave.storage.folders import exists
 
@@ -23,6 +24,16 @@ class Build(NamedTuple):
     members: DataFrame
 
 
+def build_from_manifest(
+    manifest: DataFrame, source_folder: str, out: str, run_time: datetime, settings: Settings = DEFAULTS
+) -> Build:
+    """Download or copy the listed archives, then run :func:`build_feed`. Failed transfers are recorded with the run."""
+    sources, _ = _run_folders(manifest.sparkSession, out, run_time)
+    deliveries, failures = fetch_deliveries(manifest, source_folder)
+    recorded(manifest.sparkSession, sources, "failed_transfers", lambda: failures)
+    return build_feed(manifest, deliveries, out, run_time, settings)
+
+
 def build_feed(
     manifest: DataFrame, deliveries: DataFrame, out: str, run_time: datetime, settings: Settings = DEFAULTS
 ) -> Build:
@@ -35,13 +46,17 @@ def build_feed(
     Raises:
         FileExistsError: If that run is already published.
     """
-    label = run_label(run_time)
-    published = f"{out}/exports/{label}"
-    if exists(manifest.sparkSession, published):
-        raise FileExistsError(published)
-
-    entries = acquire_feeds(manifest, deliveries, f"{out}/sources/{label}", unzip=False)
+    sources, published = _run_folders(manifest.sparkSession, out, run_time)
+    entries = acquire_feeds(manifest, deliveries, sources, unzip=False)
     feeds, files = load_archives(ready_archives(entries), settings=settings)
     feed = consolidate_stops(merge_feeds(feeds, files, settings), settings)
     index = write_snapshot(feed, f"{out}/exports", run_time)
     return Build(published, entries, describe_members(read_back(index), with_ids=True).drop("archive"))
+
+
+def _run_folders(spark: SparkSession, out: str, run_time: datetime) -> tuple[str, str]:
+    """The folders of a run's sources and of its export, which must not exist yet."""
+    sources, published = (f"{out}/{part}/{run_label(run_time)}" for part in ("sources", "exports"))
+    if exists(spark, published):
+        raise FileExistsError(published)
+    return sources, published

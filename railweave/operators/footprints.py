@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railweave.operators.proximity import CELL, pairs_within, with_cell
 from railweave.parallel import spread
-from railweave.storage.workspace import materialize, materialize_counted
+from railweave.storage.workspace import materialize
 
 # How many discs of a dense heap are compared with each other at a time.
 BATCH_DISCS = 128
@@ -88,7 +88,7 @@ def drop_buried_discs(discs: DataFrame, key: str, radius: float, batch: int = BA
     if crowded.isEmpty():
         return discs
 
-    heaps, n_discs = materialize_counted(placed.join(crowded, cell, "left_semi"))
+    heaps = materialize(placed.join(crowded, cell, "left_semi"))
     while True:
         batches = (
             heaps.join(heaps.groupBy(*cell).count(), cell)
@@ -96,7 +96,6 @@ def drop_buried_discs(discs: DataFrame, key: str, radius: float, batch: int = BA
             .transform(spread, *cell, "batch")
         )
         outline = visible_arcs(batches, [*cell, "batch"], radius).select(*cell, "x", "y").distinct()
-        n_before = n_discs
-        heaps, n_discs = materialize_counted(outline)
-        if n_discs > 0.75 * n_before:
+        n_before, heaps = heaps.count(), materialize(outline)
+        if heaps.count() > 0.75 * n_before:
             return materialize(placed.join(crowded, cell, "left_anti").unionByName(heaps).drop(*CELL))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railweave.feeds import union_all
 from railweave.functions.geo import MILLIMETRE, distance_to_box, distance_to_segment
 from railweave.operators.proximity import CELL, with_cell
-from railweave.storage.workspace import materialize_observed
+from railweave.storage.workspace import materialize
 
 SEGMENT = ["x0", "y0", "x1", "y1"]
 
@@ -56,11 +56,11 @@ def nearest_segments(
             .where(distance_to_box() <= F.col("bound") + MILLIMETRE)
             .select(*probe, *CELL, descend.alias("descend"))
         )
-        visits, n_descending = materialize_observed(promising, F.count_if("descend"))
-        compared.append(visits.where("NOT descend").join(filed, [*on, *CELL]))
-        if not n_descending:
+        promising = materialize(promising)
+        compared.append(promising.where("NOT descend").join(filed, [*on, *CELL]))
+        visits = promising.where("descend").drop("descend")
+        if visits.isEmpty():
             break
-        visits = visits.where("descend").drop("descend")
 
     return (
         union_all(compared)

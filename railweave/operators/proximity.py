@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railweave.feeds import union_all
 from railweave.functions.geo import MILLIMETRE, distance_to, distance_to_box, distance_to_far_corner
-from railweave.storage.workspace import materialize, materialize_observed
+from railweave.storage.workspace import materialize
 
 CELL = ["cell_x", "cell_y"]
 PROBE = ["x", "y", "reach"]
@@ -138,11 +138,11 @@ def _search(
         crowded = materialize(crowded.select("*", "summary.*"))
         hits.append(visits.join(sites.join(crowded, group_cell, "left_anti"), meet_on).where(_in_reach()))
         touched = visits.join(crowded, meet_on).where(distance_to_box() <= F.col("reach"))
-        met, n_open = materialize_observed(judge(touched), F.count_if("open"))
+        met = materialize(judge(touched))
         hits.append(met.where("counts"))
-        if not n_open:
-            break
         visits = met.where("open").select(*PROBE, "found", *group_cell)
+        if visits.isEmpty():
+            break
         for axis in CELL:
             visits = visits.withColumn(axis, F.explode(F.expr(f"array(2 * {axis}, 2 * {axis} + 1)")))
         sites = materialize(sites.join(crowded, group_cell, "left_semi"))

@@ -9,7 +9,7 @@ from railweave.operators.ordered import Running, with_running
 from railweave.operators.patterns import trip_fingerprints
 from railweave.operators.service import MIN_CHANGE_S
 from railweave.operators.timetable import ALONG_TRIP, TRIP
-from railweave.storage.workspace import materialize, materialize_observed
+from railweave.storage.workspace import materialize
 
 
 def busiest_station(calls: DataFrame) -> DataFrame:
@@ -30,13 +30,12 @@ def fewest_trains(calls: DataFrame, origins: DataFrame) -> DataFrame:
             .agg(F.min("stop_sequence").alias("boarded"))
         )
         ridden = lines.join(boarded, TRIP).where("stop_sequence > boarded")
-        reached, n_new = materialize_observed(
+        reached = materialize(
             reached.unionByName(ridden.selectExpr("station_id", f"{n_trains} AS n_trains"))
             .groupBy("station_id")
-            .agg(F.min("n_trains").alias("n_trains")),
-            F.expr(f"count_if(n_trains = {n_trains})"),
+            .agg(F.min("n_trains").alias("n_trains"))
         )
-        if not n_new:
+        if reached.where(f"n_trains = {n_trains}").isEmpty():
             return lines.select("station_id").distinct().join(reached, "station_id", "left")
 
 
@@ -60,12 +59,11 @@ def earliest_arrivals(calls: DataFrame, origins: DataFrame, start_s: int, change
             .where("boarded_s <= arrival_s")
             .selectExpr("station_id", "arrival_s", f"{n_trains} AS n_trains")
         )
-        best, n_improved = materialize_observed(
+        best = materialize(
             best.unionByName(arrivals)
             .groupBy("station_id")
             .agg(F.min(F.struct("arrival_s", "n_trains")).alias("journey"))
-            .select("station_id", "journey.*"),
-            F.expr(f"count_if(n_trains = {n_trains})"),
+            .select("station_id", "journey.*")
         )
-        if not n_improved:
+        if best.where(f"n_trains = {n_trains}").isEmpty():
             return best

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from railweave.plans import edits, ingest, merge, network, quality, shapes, stations, streams, timetable
+from railweave.plans import edits, ingest, merge, models, network, quality, shapes, stations, steps, streams, timetable
 
-TOPICS = (ingest, merge, stations, quality, timetable, network, shapes, edits, streams)
+TOPICS = (ingest, merge, stations, quality, timetable, network, shapes, edits, streams, models, steps)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

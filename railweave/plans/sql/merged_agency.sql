@@ -1,7 +1 @@
-SELECT feed, feed AS agency_id, agency_name, 'https://publisher.example/' AS agency_url, agency_timezone
-FROM clean_agency a
-WHERE EXISTS (
-    SELECT 1 FROM rail_routes r
-    WHERE r.feed = a.feed
-      AND (r.agency_id IS NOT DISTINCT FROM a.agency_id OR r.feed NOT IN (SELECT feed FROM linked_feeds))
-)
+SELECT * REPLACE (feed AS agency_id) FROM prune_agencies

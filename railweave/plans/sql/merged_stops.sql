@@ -1,2 +1 @@
-SELECT feed, feed || stop_id AS stop_id, stop_name, stop_lat, stop_lon
-FROM clean_stops SEMI JOIN rail_stop_times USING (feed, stop_id)
+SELECT * REPLACE (feed || stop_id AS stop_id) FROM prune_stops

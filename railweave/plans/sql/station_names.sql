@@ -1,4 +1,3 @@
-SELECT station_id,
-       array_to_string([if(i > 1 AND regexp_matches(letters[i - 1], '[\p{Lu}\p{Ll}\p{Lt}]'), lower(c), upper(c))
-                        FOR c, i IN letters], '') AS stop_name
-FROM (SELECT station_id, regexp_extract_all(min(stop_name), '(?s).') AS letters FROM station_support GROUP BY ALL)
+SELECT station_id, titled AS stop_name
+FROM (SELECT station_id, min(stop_name) AS stop_name FROM station_support GROUP BY ALL)
+LEFT JOIN titled_names USING (stop_name)

@@ -47,7 +47,8 @@ GTFS_COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
-# The range of extended route types that denote trains.
+# The basic route type for trains, and the range of extended ones.
+RAIL_TYPE = 2
 EXTENDED_RAIL_TYPES = (100, 199)
 
 TABLES = tuple(GTFS_COLUMNS)

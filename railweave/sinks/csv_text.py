@@ -1,6 +1,6 @@
 """GTFS tables as CSV text: UTF-8, nulls as empty fields, inner quotes doubled, numbers without exponents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.feeds import FeedSet
@@ -45,6 +45,12 @@ def write_tables(feeds: FeedSet, folder: str) -> None:
         run_concurrently(spark, lambda name: tables[name].write.options(**CSV_OPTIONS).csv(f"{staging}/{name}"), tables)
 
 
+def read_written_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read one of the tables that :func:`write_tables` wrote."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in GTFS_COLUMNS[table].items())
+    return spark.read.options(**CSV_OPTIONS).csv(f"{folder}/{table}", schema, lineSep="\n")
+
+
 def _as_text(column: str, kind: str) -> Column:
     return plain_decimal(column) if kind == "double" else F.col(column).cast("string")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from railweave.parallel import spread
 from railweave.sources.manifest import archive_location, drop_incomplete, split_by_source
 from railweave.sources.row_io import expand_rows
+from railweave.storage.folders import qualified
 from railweave.storage.task_files import COPY_BYTES, appearing_at, create_file, is_present, open_file
 from railweave.storage.workspace import materialize, new_folder
 
@@ -28,11 +29,14 @@ def fetch_deliveries(manifest: DataFrame, source_folder: str) -> tuple[DataFrame
     Returns the deliveries, whose ``path`` names the fetched copy, and the locations that failed,
     each with its ``error``.
     """
-    staging = new_folder(manifest.sparkSession, "downloads")
+    spark = manifest.sparkSession
+    staging, source_folder = qualified(spark, new_folder(spark, "downloads")), qualified(spark, source_folder)
     urls, files = split_by_source(drop_incomplete(manifest))
     fetched = materialize(fetch_url_feeds(urls, staging).unionByName(load_file_feeds(files, source_folder, staging)))
-    deliveries = fetched.where("path IS NOT NULL").selectExpr(
-        "xxhash64(path) AS delivery_id", "location", "timestamp(NULL) AS published_at", "received_at", "path"
+    deliveries = (
+        fetched.where("path IS NOT NULL")
+        .dropDuplicates(["location"])
+        .selectExpr("xxhash64(location) AS delivery_id", "location", "timestamp(NULL) AS published_at", "received_at", "path")
     )
     return deliveries, fetched.where("path IS NULL").select("location", "error")
 

@@ -10,7 +10,7 @@ from railweave.config import DEFAULTS, Settings
 from railweave.feeds import FeedSet
 from railweave.operators.normalize import apply_types, conform, trim_strings
 from railweave.parallel import spread
-from railweave.schema import FILE_OF_TABLE, REQUIRED_FILES, TABLE_OF_FILE, TABLES
+from railweave.schema import FILE_OF_TABLE, REQUIRED_FILES, TABLES
 from railweave.sources.archives import archive_blocks
 from railweave.sources.csv_blocks import BLOCK_SCHEMA, cut_blocks, parse_blocks
 from railweave.sources.row_io import expand_rows
@@ -53,7 +53,7 @@ def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return paths.select(F.element_at(steps, -2).alias("feed"), F.element_at(steps, -1).alias("file_name"), "path")
 
 
-def load_files(files: DataFrame, settings: Settings = DEFAULTS) -> LoadedFeeds:
+def load_files(files: DataFrame, tables: Collection[str] = TABLES, settings: Settings = DEFAULTS) -> LoadedFeeds:
     """Read unpacked feeds, given the ``feed``, ``file_name`` and ``path`` of their files.
 
     Raises:
@@ -68,8 +68,9 @@ def load_files(files: DataFrame, settings: Settings = DEFAULTS) -> LoadedFeeds:
             for header, data in cut_blocks(stream):
                 yield file_name, header, data
 
-    known = spread(files.where(F.col("file_name").isin(*TABLE_OF_FILE)).select("feed", "file_name", "path"), "path")
-    return _load(expand_rows(known, cut, ["file_name", "path"], BLOCK_SCHEMA, drop=["path"]), TABLES, settings)
+    wanted = files.where(F.col("file_name").isin([FILE_OF_TABLE[table] for table in tables]))
+    sources = spread(wanted.select("feed", "file_name", "path"), "path")
+    return _load(expand_rows(sources, cut, ["file_name", "path"], BLOCK_SCHEMA, drop=["path"]), tables, settings)
 
 
 def _load(blocks: DataFrame, tables: Collection[str], settings: Settings) -> LoadedFeeds:

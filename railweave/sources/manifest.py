@@ -78,5 +78,10 @@ def with_archives(entries: DataFrame, deliveries: DataFrame) -> DataFrame:
     return deliveries.drop("location", "published_at", "received_at").join(entries, "delivery_id")
 
 
+def newest_archives(manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each usable entry's ``feed`` with the ``content`` or ``path`` of its newest release, readable or not."""
+    return with_archives(resolve_entries(manifest, deliveries).select("feed", "delivery_id"), deliveries).drop("delivery_id")
+
+
 def _is_complete(manifest: DataFrame) -> Column:
     return F.array_min(F.array(*(F.col(f"`{name}`").isNotNull() for name in manifest.columns)))

@@ -22,6 +22,11 @@ def read_trimmed_feeds(spark: SparkSession, folder: str) -> FeedSet:
     return read_feeds(spark, folder).map(trim_strings)
 
 
+def read_inbox(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Scan the manifest and the delivered archives."""
+    return read_table(spark, folder, "feed_manifest"), read_table(spark, folder, "feed_archives")
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a table as files are added to it."""
     # The file stream source takes a plain path for a folder; written as a pattern, it may also be one file.

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that a task finds the same place as Spark does."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. Meant for folders of runs or versions."""
     file_system, location = _resolve(spark, folder)
@@ -34,7 +40,7 @@ def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
     """
     if exists(spark, target):
         raise FileExistsError(target)
-    staging = posixpath.join(posixpath.dirname(target.rstrip("/")), f".staging-{uuid.uuid4().hex}")
+    staging = posixpath.join(posixpath.dirname(qualified(spark, target)), f".staging-{uuid.uuid4().hex}")
     file_system, staging_location = _resolve(spark, staging)
     try:
         yield staging
