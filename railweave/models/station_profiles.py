@@ -24,11 +24,14 @@ def station_profile_clusters(calls: DataFrame, n_clusters: int = 6) -> DataFrame
         .groupBy("station_id")
         .agg(F.sum("count").alias("n_calls"), F.expr(f"array({in_hour}) AS profile"))
     )
-    if not profiles.isEmpty():
+    few = profiles.select("profile").distinct().limit(n_clusters + 1).collect()
+    if len(few) > n_clusters:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         assigned = materialize(_best_model(vectors, n_clusters).transform(vectors).drop("features"))
     else:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
+        # Spark's k-means fails on fewer distinct points than clusters; each profile is then its own cluster.
+        own = [(row.profile, number) for number, row in enumerate(sorted(few))]
+        assigned = profiles.join(calls.sparkSession.createDataFrame(own, "profile array<double>, cluster_id int"), "profile")
 
     mean = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
     distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, d) -> total + d))"
@@ -38,6 +41,6 @@ def station_profile_clusters(calls: DataFrame, n_clusters: int = 6) -> DataFrame
 
 def _best_model(vectors: DataFrame, n_clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id").fit(vectors)
+        return KMeans(k=n_clusters, seed=seed, initSteps=5, maxIter=30, tol=1e-3, predictionCol="cluster_id").fit(vectors)
 
     return min(run_concurrently(vectors.sparkSession, fit, range(N_STARTS)), key=lambda model: model.summary.trainingCost)

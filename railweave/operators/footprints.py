@@ -82,20 +82,17 @@ def drop_buried_discs(discs: DataFrame, key: str, radius: float, batch: int = BA
     circle they hide is then covered as a whole. Crowded cells are thinned in batches of bounded
     size, mixed anew in each pass, for as long as that removes a good share.
     """
-    cell = [key, *CELL]
-    placed = with_cell(discs, radius / 1.5)
+    cell, size = [key, *CELL], radius / 1.5
+    placed = with_cell(discs, size)
     crowded = placed.groupBy(*cell).count().where(F.col("count") > batch)
     if crowded.isEmpty():
         return discs
 
     heaps = materialize(placed.join(crowded, cell, "left_semi"))
+    dealt = f"(cell_x, cell_y, pmod(xxhash64(x, y, count), ceil(count / {batch})) AS share) AS batch"
     while True:
-        batches = (
-            heaps.join(heaps.groupBy(*cell).count(), cell)
-            .selectExpr(*cell, "x", "y", f"pmod(xxhash64(x, y, count), ceil(count / {batch})) AS batch")
-            .transform(spread, *cell, "batch")
-        )
-        outline = visible_arcs(batches, [*cell, "batch"], radius).select(*cell, "x", "y").distinct()
-        n_before, heaps = heaps.count(), materialize(outline)
+        batches = heaps.join(heaps.groupBy(*cell).count(), cell).selectExpr(key, "x", "y", dealt)
+        outline = visible_arcs(spread(batches, "x", "y"), [key, "batch"], radius).select(key, "x", "y").distinct()
+        n_before, heaps = heaps.count(), materialize(with_cell(outline, size))
         if heaps.count() > 0.75 * n_before:
             return materialize(placed.join(crowded, cell, "left_anti").unionByName(heaps).drop(*CELL))

@@ -37,7 +37,8 @@ def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
             end = _WHOLE_RECORDS.match(pending).end() if b'"' in pending else pending.rfind(b"\n") + 1
             yield header, pending[:end]
             pending = pending[end:]
-    yield header, pending
+    unclosed_quote = b'"' in pending and not _WHOLE_RECORDS.fullmatch(pending + b"\n")
+    yield header, pending + b'"' if unclosed_quote else pending
 
 
 def read_header(stream: BinaryIO) -> tuple[list[str], bytes]:

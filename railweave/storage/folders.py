@@ -44,6 +44,7 @@ def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
     file_system, staging_location = _resolve(spark, staging)
     try:
         yield staging
+        file_system.mkdirs(staging_location)
         if exists(spark, target):
             raise FileExistsError(target)
         if not file_system.rename(staging_location, _resolve(spark, target)[1]):

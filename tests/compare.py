@@ -45,10 +45,9 @@ def _rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [
-        (0, 0) if value is None else (1, 0) if value != value else (2, round(value, 3) if type(value) is float else value)
-        for value in row
-    ]
+    """Orders by all values with floats rounded, and only then by their last digits."""
+    exact = [(0, 0) if value is None else (1, 0) if value != value else (2, value) for value in row]
+    return [(rank, round(value, 3) if isinstance(value, float) else value) for rank, value in exact] + exact
 
 
 def _same(found, wanted, tolerance: float) -> bool:
