@@ -1,5 +1,6 @@
 """The merged rail network, with the views that most analyses start from."""
 
+import operator
 from datetime import date
 from functools import cached_property
 
@@ -9,25 +10,27 @@ from railweave.config import DEFAULTS, Settings
 from railweave.feeds import FeedSet
 from railweave.operators.calendars import SERVICE, service_days
 from railweave.operators.links import station_links
-from railweave.operators.merge import merge_feeds
+from railweave.operators.merge import merge_feeds, namespace_ids
+from railweave.operators.normalize import trim_strings
 from railweave.operators.stations import Stations
 from railweave.operators.timetable import timed_calls
+from railweave.parallel import run_concurrently
 from railweave.sources.warehouse import read_feeds, read_table
 from railweave.storage.workspace import materialize
 
 
 class RailNetwork:
-    """Stations, calls and links of merged feeds. Each is computed once, so analyses can share one instance."""
+    """Merged tables, stations and calls of a set of feeds. Each is computed once, so analyses can share them."""
 
-    def __init__(self, merged: FeedSet, settings: Settings = DEFAULTS):
-        self.merged = merged
+    def __init__(self, feeds: FeedSet, files: DataFrame, settings: Settings = DEFAULTS):
+        self.feeds = feeds
         self.settings = settings
+        self.merged = merge_feeds(feeds, files, settings)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "RailNetwork":
         """The network of the unpacked feeds whose tables lie in ``data_dir``."""
-        files = read_table(spark, data_dir, "feed_files")
-        return cls(merge_feeds(read_feeds(spark, data_dir), files, settings), settings)
+        return cls(read_feeds(spark, data_dir), read_table(spark, data_dir, "feed_files"), settings)
 
     @cached_property
     def stations(self) -> Stations:
@@ -36,13 +39,21 @@ class RailNetwork:
 
     def timed_calls(self) -> DataFrame:
         """The timetable in seconds and keyed to stations, as a plan that has not run yet."""
-        return timed_calls(self.merged["stop_times"], self.merged["trips"], self.stations.crosswalk)
+        # The join with the merged trips drops other modes anyway, so the largest table is not pruned first.
+        stop_times = namespace_ids(trim_strings(self.feeds["stop_times"]), self.settings.id_separator)
+        return timed_calls(stop_times, self.merged["trips"], self.stations.crosswalk)
 
     @cached_property
     def calls(self) -> DataFrame:
         """:meth:`timed_calls`, stored."""
         return materialize(self.timed_calls())
 
+    def calls_and_positions(self) -> tuple[DataFrame, DataFrame]:
+        """The calls and the stations' positions. Both start from the crosswalk and are computed side by side."""
+        spark = self.stations.crosswalk.sparkSession
+        calls, positions = run_concurrently(spark, operator.call, [lambda: self.calls, lambda: self.stations.positions])
+        return calls, positions
+
     @property
     def links(self) -> DataFrame:
         """The directed links between successive stations."""

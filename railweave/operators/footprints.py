@@ -27,9 +27,11 @@ _INTEGRALS = {
 }
 
 
-def footprint_centroids(discs: DataFrame, key: str, radius: float, batch: int = BATCH_DISCS) -> DataFrame:
-    """Per ``key``, the ``area_m2`` and centroid ``x``, ``y`` of the union of discs around distinct centres."""
-    discs = drop_buried_discs(discs.select(key, "x", "y"), key, radius, batch)
+def footprint_centroids(discs: DataFrame, key: str, radius: float) -> DataFrame:
+    """Per ``key``, the ``area_m2`` and centroid ``x``, ``y`` of the union of discs around distinct centres.
+
+    Each disc meets those that overlap it, so dense heaps should pass :func:`drop_buried_discs` first.
+    """
     # Moments are taken about a nearby origin, since grid coordinates are large enough to cost precision.
     origins = discs.groupBy(key).agg(F.min("x").alias("origin_x"), F.min("y").alias("origin_y"))
     r = f"{radius!r}D"

@@ -2,10 +2,11 @@
 
 A plain window sorts each group in one task. Here a group is cut into slices of its ordering column,
 each slice is a window of its own, and one summary row per slice carries state across the cuts. The
-results equal those of the plain window.
+results equal those of the plain window, which is used whenever a look at the ordering column proves
+that every group is short. That look is nearly free on a stored table, where file statistics answer it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -47,19 +48,25 @@ def with_next(frame: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
     The first row of each slice is lent to the slice before it.
     """
     keys, order = list(ordering.keys), [ordering.by, *ordering.ties]
+
+    def following(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return {f"next_{column}": F.lead(column).over(window) for column in columns}
+
+    if _fits_one_slice(frame, ordering):
+        return frame.withColumns(following(*keys))
+
     sliced = frame.withColumn("_slice", ordering.slice())
     lent = (
-        sliced.join(_long_groups(frame, ordering), keys, "left_semi")
-        .groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(F.min(F.struct(*dict.fromkeys([*order, *columns]))).alias("_first"))
         .withColumn("_slice", F.lag("_slice").over(Window.partitionBy(*keys).orderBy("_slice")))
         .where("_slice IS NOT NULL")
         .selectExpr(*keys, "_slice", "_first.*", "true AS _lent")
     )
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
         sliced.unionByName(lent, allowMissingColumns=True)
-        .withColumns({f"next_{column}": F.lead(column).over(window) for column in columns})
+        .withColumns(following(*keys, "_slice"))
         .where("_lent IS NULL")
         .drop("_slice", "_lent")
     )
@@ -68,24 +75,30 @@ def with_next(frame: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
 def with_running(frame: DataFrame, ordering: Ordering, **totals: Running) -> DataFrame:
     """Add each running total under its name. The row itself is left out, so a total over no rows is null."""
     keys, order = list(ordering.keys), [ordering.by, *ordering.ties]
+
+    def within(*partition: str) -> dict[str, Column]:
+        return {
+            name: total.combine(total.value).over(_others(partition, order, total.ahead))
+            for name, total in totals.items()
+        }
+
+    if _fits_one_slice(frame, ordering):
+        return frame.withColumns(within(*keys))
+
     sliced = frame.withColumn("_slice", ordering.slice())
     across = {
         f"_{name}": total.combine(F.col(f"_{name}")).over(_others(keys, ["_slice"], total.ahead))
         for name, total in totals.items()
     }
     carried = (
-        sliced.join(_long_groups(frame, ordering), keys, "left_semi")
-        .groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(*(total.combine(total.value).alias(f"_{name}") for name, total in totals.items()))
         .withColumns(across)
     )
     whole = {
-        name: _MERGE[total.combine](
-            total.combine(total.value).over(_others([*keys, "_slice"], order, total.ahead)), F.col(f"_{name}")
-        )
-        for name, total in totals.items()
+        name: _MERGE[totals[name].combine](own, F.col(f"_{name}")) for name, own in within(*keys, "_slice").items()
     }
-    return sliced.join(carried, [*keys, "_slice"], "left").withColumns(whole).drop("_slice", *across)
+    return sliced.join(carried, [*keys, "_slice"]).withColumns(whole).select(*frame.columns, *totals)
 
 
 def with_position(frame: DataFrame, ordering: Ordering, name: str = "position") -> DataFrame:
@@ -94,13 +107,11 @@ def with_position(frame: DataFrame, ordering: Ordering, name: str = "position")
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
-def _long_groups(frame: DataFrame, ordering: Ordering) -> DataFrame:
-    """Groups that reach beyond the first slice. The filter goes down to the scan and mostly finds none."""
-    beyond = f"`{ordering.by}` >= {ordering.width} OR `{ordering.by}` <= -{ordering.width}"
-    return frame.where(beyond).select(*ordering.keys).distinct()
+def _fits_one_slice(frame: DataFrame, ordering: Ordering) -> bool:
+    return frame.where(f"`{ordering.by}` >= {ordering.width} OR `{ordering.by}` <= -{ordering.width}").isEmpty()
 
 
-def _others(keys: list[str], order: list[str], ahead: bool) -> WindowSpec:
+def _others(keys: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
     """Rows before the current one. Looking ahead reverses the order, as a shrinking frame is quadratic."""
     direction = F.desc if ahead else F.asc
     return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,7 @@ CELL = ["cell_x", "cell_y"]
 PROBE = ["x", "y", "reach"]
 
 # The most targets in one cell that a probe is compared with one by one.
-CELL_CAPACITY = 128
+CELL_CAPACITY = 256
 
 _AS_TARGET = {"x": "near_x", "y": "near_y"}
 _BOX = ["min(near_x) AS west", "max(near_x) AS east", "min(near_y) AS south", "max(near_y) AS north"]
@@ -57,6 +57,11 @@ def pairs_within(probes: DataFrame, targets: DataFrame, reach: float, on: Sequen
     )
 
 
+def is_sparse(points: DataFrame, reach: float, capacity: int = CELL_CAPACITY) -> bool:
+    """Whether no cell holds more than ``capacity`` points, so that each has a bounded number of pairs."""
+    return with_cell(points, 2.0 * reach).groupBy(*CELL).count().where(f"count > {capacity}").isEmpty()
+
+
 def least_within(
     probes: DataFrame,
     targets: DataFrame,
@@ -126,16 +131,16 @@ def _search(
     meet_on, group_cell = CELL, [*CELL, *by]
     hits = []
     while True:
-        sites = with_cell(sites, size, "near_x", "near_y")
-        crowded = (
+        sites = materialize(with_cell(sites, size, "near_x", "near_y"))
+        crowded = materialize(
             sites.groupBy(*group_cell)
             .agg(F.count("*").alias("n_sites"), summary.alias("summary"), *map(F.expr, _BOX))
             .where(f"n_sites > {capacity}")
+            .select("*", "summary.*")
         )
         if crowded.isEmpty():
             hits.append(visits.join(sites, meet_on).where(_in_reach()))
             break
-        crowded = materialize(crowded.select("*", "summary.*"))
         hits.append(visits.join(sites.join(crowded, group_cell, "left_anti"), meet_on).where(_in_reach()))
         touched = visits.join(crowded, meet_on).where(distance_to_box() <= F.col("reach"))
         met = materialize(judge(touched))
@@ -145,7 +150,7 @@ def _search(
             break
         for axis in CELL:
             visits = visits.withColumn(axis, F.explode(F.expr(f"array(2 * {axis}, 2 * {axis} + 1)")))
-        sites = materialize(sites.join(crowded, group_cell, "left_semi"))
+        sites = sites.join(crowded, group_cell, "left_semi")
         meet_on, size = group_cell, size / 2
 
     values = union_all(frame.select(*PROBE, *by, value) for frame in hits)

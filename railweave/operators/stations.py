@@ -6,7 +6,8 @@ stops gives several overlapping stations and not one sprawling one. A station's
 neighbourhood of all its stops. It takes the smallest name found there and lies at the centroid of
 the area that the support's catchments cover.
 
-All geometry is done on distinct positions, so any number of stops at one point cost as much as one.
+Where a count shows that the stops are *sparse*, neighbours are simply paired up. Otherwise the work
+is done on distinct positions and crowded cells are summarised, so a heap of stops is never paired.
 """
 
 from collections.abc import Sequence
@@ -19,9 +20,9 @@ from railweave.config import DEFAULTS, Settings
 from railweave.feeds import FeedSet
 from railweave.functions.geo import is_located
 from railweave.functions.text import station_id, title_case
-from railweave.operators.footprints import footprint_centroids
+from railweave.operators.footprints import drop_buried_discs, footprint_centroids
 from railweave.operators.projection import located_points, point_coordinates, unproject_points
-from railweave.operators.proximity import groups_within, least_within, pairs_within
+from railweave.operators.proximity import groups_within, is_sparse, least_within, pairs_within
 from railweave.parallel import spread
 from railweave.storage.workspace import materialize
 
@@ -44,21 +45,27 @@ class Stations:
         """The stops that are left out because their position is missing or outside the covered area."""
         return self.source.where(~is_located("stop_lat", "stop_lon"))
 
+    @cached_property
+    def sparse(self) -> bool:
+        """Whether every stop has a bounded number of neighbours."""
+        return is_sparse(self.points, self.settings.reach_m)
+
     @cached_property
     def labels(self) -> DataFrame:
         """Each ``stop_id`` with the ``station_id`` that it helps to form."""
-        named = station_id(F.col("label"), self.settings.station_prefix).alias("station_id")
-        return materialize(label_neighbourhoods(self.points, [self.settings.reach_m]).select("stop_id", named))
+        labels = label_neighbourhoods(self.points, [self.settings.reach_m], self.sparse)
+        named = station_id(F.col("label"), self.settings.station_prefix)
+        return materialize(labels.select("stop_id", named.alias("station_id")))
 
     @cached_property
     def support(self) -> DataFrame:
         """The distinct positions ``x``, ``y`` in the support of each ``station_id``."""
-        return materialize(dissolve_clusters(self.points, self.labels, self.settings.reach_m))
+        return materialize(dissolve_clusters(self.points, self.labels, self.settings.reach_m, self.sparse))
 
     @cached_property
     def candidates(self) -> DataFrame:
         """Each ``stop_id`` with every ``station_id`` whose footprint its catchment touches."""
-        return materialize(candidate_clusters(self.points, self.support, self.settings.reach_m))
+        return materialize(candidate_clusters(self.points, self.support, self.settings.reach_m, self.sparse))
 
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -75,7 +82,9 @@ class Stations:
     @cached_property
     def footprints(self) -> DataFrame:
         """Each ``station_id`` with the ``area_m2`` and centre ``x``, ``y`` of its footprint."""
-        return materialize(footprint_centroids(self.support, "station_id", self.settings.radius_m))
+        radius = self.settings.radius_m
+        discs = self.support if self.sparse else drop_buried_discs(self.support, "station_id", radius)
+        return materialize(footprint_centroids(discs, "station_id", radius))
 
     @property
     def positions(self) -> DataFrame:
@@ -104,20 +113,26 @@ def consolidate_stops(merged: FeedSet, settings: Settings = DEFAULTS) -> FeedSet
     )
 
 
-def label_neighbourhoods(points: DataFrame, reaches: Sequence[float]) -> DataFrame:
+def label_neighbourhoods(points: DataFrame, reaches: Sequence[float], sparse: bool = False) -> DataFrame:
     """For each ``reach`` and stop id, the ``label``: the smallest id within reach of any of its positions."""
-    smallest = least_within(points, points.selectExpr("x", "y", "stop_id AS label"), reaches, "label")
-    return points.join(smallest, ["x", "y"]).groupBy("stop_id", "reach").agg(F.min("label").alias("label"))
+    ids = points.selectExpr("x", "y", "stop_id AS label")
+    if sparse:
+        reach = F.explode(F.lit(list(reaches)))
+        nearby = pairs_within(points, ids, max(reaches)).withColumn("reach", reach).where("distance_m <= reach")
+    else:
+        nearby = points.join(least_within(points, ids, reaches, "label"), ["x", "y"])
+    return nearby.groupBy("stop_id", "reach").agg(F.min("label").alias("label"))
 
 
-def dissolve_clusters(points: DataFrame, labels: DataFrame, reach: float) -> DataFrame:
+def dissolve_clusters(points: DataFrame, labels: DataFrame, reach: float, sparse: bool = False) -> DataFrame:
     """The positions within reach of each station's stops."""
-    return groups_within(points, points.join(labels, "stop_id"), [reach], "station_id").drop("reach")
+    members = points.join(labels, "stop_id").select("x", "y", "station_id")
+    return _stations_within(points, members, reach, sparse)
 
 
-def candidate_clusters(points: DataFrame, support: DataFrame, reach: float) -> DataFrame:
+def candidate_clusters(points: DataFrame, support: DataFrame, reach: float, sparse: bool = False) -> DataFrame:
     """The distinct pairs of a stop id and a station whose support it can reach."""
-    reached = groups_within(points, support, [reach], "station_id")
+    reached = _stations_within(points, support, reach, sparse)
     return points.join(reached, ["x", "y"]).select("stop_id", "station_id").distinct()
 
 
@@ -149,3 +164,9 @@ def proximity_pairs(points: DataFrame, reach: float) -> DataFrame:
         .groupBy("stop_id", "neighbour_id")
         .agg(F.min("distance_m").alias("distance_m"))
     )
+
+
+def _stations_within(points: DataFrame, places: DataFrame, reach: float, sparse: bool) -> DataFrame:
+    if sparse:
+        return pairs_within(points, places, reach).select("x", "y", "station_id").distinct()
+    return groups_within(points, places, [reach], "station_id").drop("reach")

@@ -4,7 +4,7 @@ A call is one visit of a trip to a station, with times in seconds from the start
 day. A *hop* is a trip's run from one call to the next, at another station.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railweave.functions.geo import distance_to
@@ -72,19 +72,20 @@ def with_distance(links: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def trip_ends(calls: DataFrame) -> DataFrame:
-    """Per trip: its route and service, its number of calls, and its ``first`` and ``last`` call."""
+def trip_ends(calls: DataFrame, *totals: Column) -> DataFrame:
+    """Per trip: its route and service, its number of calls, its ``first`` and ``last`` call, and further totals."""
     return calls.groupBy(*ALONG_TRIP.keys, "route_id", "service_id").agg(
         F.count("*").alias("n_calls"),
         F.min(F.struct("stop_sequence", "station_id", "departure_s")).alias("first"),
         F.max(F.struct("stop_sequence", "station_id", "arrival_s")).alias("last"),
+        *totals,
     )
 
 
 def trip_lengths(calls: DataFrame, positions: DataFrame) -> DataFrame:
     """:func:`trip_ends` with ``length_m``, the sum of the straight distances between successive calls."""
-    lengths = with_distance(hops(calls), positions).groupBy(*TRIP).agg(F.sum("distance_m").alias("length_m"))
-    return trip_ends(calls).join(lengths, TRIP, "left").fillna({"length_m": 0.0})
+    legs = with_next(calls.join(positions, "station_id"), ALONG_TRIP, "x", "y")
+    return trip_ends(legs, F.coalesce(F.sum(distance_to("next_x", "next_y")), F.lit(0.0)).alias("length_m"))
 
 
 def trip_summaries(calls: DataFrame, positions: DataFrame) -> DataFrame:

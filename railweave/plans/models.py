@@ -18,8 +18,7 @@ def route_mode_model(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def run_time_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each hop's run time beside the one that distances and other routes suggest."""
-    network = RailNetwork.open(spark, data_dir)
-    scored = run_time.run_time_model(network.calls, network.stations.positions)
+    scored = run_time.run_time_model(*RailNetwork.open(spark, data_dir).calls_and_positions())
     return _write(scored, out or new_folder(spark, "run-time"))
 
 

@@ -32,14 +32,12 @@ def interpolate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hops that would need more than 250 km/h."""
-    network = RailNetwork.open(spark, data_dir)
-    return timetable.implausible_speeds(network.calls, network.stations.positions)
+    return timetable.implausible_speeds(*RailNetwork.open(spark, data_dir).calls_and_positions())
 
 
 def trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rail trip's ends, duration, length and average speed."""
-    network = RailNetwork.open(spark, data_dir)
-    return timetable.trip_summaries(network.calls, network.stations.positions)
+    return timetable.trip_summaries(*RailNetwork.open(spark, data_dir).calls_and_positions())
 
 
 def approx_run_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +63,8 @@ def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_extracts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the timetable by one-degree region, with every trip whole, and give each region's size."""
     network = RailNetwork.open(spark, data_dir)
-    return write_regional_extracts(network.calls, network.stations.as_stops(), out or new_folder(spark, "regions"))
+    calls, _ = network.calls_and_positions()
+    return write_regional_extracts(calls, network.stations.as_stops(), out or new_folder(spark, "regions"))
 
 
 def service_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def feed_validity(spark: SparkSession, data_dir: str, day: date = TYPICAL_WEEKDA
 def daily_train_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trains and train-kilometres of each feed on every day."""
     network = RailNetwork.open(spark, data_dir)
-    return timetable.daily_train_km(network.calls, network.stations.positions, network.service_days())
+    return timetable.daily_train_km(*network.calls_and_positions(), network.service_days())
 
 
 def departure_board(spark: SparkSession, data_dir: str, day: date = TYPICAL_WEEKDAY) -> DataFrame:

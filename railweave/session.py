@@ -13,6 +13,10 @@ SESSION_OPTIONS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording a call site for every column expression triples the time spent on building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Queries share most of their stages, and loops repeat theirs: let them share the generated code too.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -20,7 +24,8 @@ SESSION_OPTIONS = {
 
 def create_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that ``spark-submit`` names."""
-    return SparkSession.builder.appName("railweave").config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("railweave")
+    return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g", options: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,6 +35,7 @@ def local_session(cores: int, memory: str = "8g", options: Mapping[str, str] | N
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "512k",
             **(options or {}),
         }
     )

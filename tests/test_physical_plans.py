@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from railweave.config import Settings
 from railweave.network import RailNetwork
-from railweave.operators.timetable import hops
+from railweave.operators.patterns import trip_fingerprints
 from railweave.plans import merge
 from railweave.sources.manifest import resolve_entries
 from railweave.sources.warehouse import read_inbox
@@ -56,5 +56,7 @@ def test_choosing_releases_does_not_read_their_content(spark, small_dir):
     assert "content" not in plan_of(resolve_entries(*read_inbox(spark, small_dir)))
 
 
-def test_search_for_long_trips_is_left_to_the_scan(spark, rough_dir):
-    assert "GreaterThanOrEqual(stop_sequence" in plan_of(hops(RailNetwork.open(spark, rough_dir).calls))
+def test_short_trips_take_one_shuffle_and_long_ones_are_sliced(spark, medium_dir, rough_dir):
+    short = plan_of(trip_fingerprints(RailNetwork.open(spark, medium_dir).calls, "station_id"))
+    assert len(re.findall(r"\) Exchange", short)) == 1
+    assert "_slice" in plan_of(trip_fingerprints(RailNetwork.open(spark, rough_dir).calls, "station_id"))

@@ -64,18 +64,20 @@ def test_inferred_path_follows_other_feeds_track_backwards_and_past_stations(spa
     track = {"P": [(52.0, 19.0), (52.01, 19.05), (52.0, 19.1)], "Q": [(52.0, 19.1), (51.99, 19.15), (52.0, 19.2)]}
     trips = {"P1": ["a", "b"], "Q1": ["b", "c"], "X1": ["far", "c", "a"], "X2": ["far", "c", "a"]}
     tables = {
-        "stops": [("P", stop, stop, *place) for stop, place in places.items()],
-        "shapes": [(feed, feed, *place, step) for feed, line in track.items() for step, place in enumerate(line)],
-        "trips": [(trip[0], "r", "d", trip, None, trip[0] if trip != "X1" else None) for trip in trips],
-        "stop_times": [(trip[0], trip, "6:00:00", None, stop, step) for trip in trips for step, stop in enumerate(trips[trip])],
+        "routes": [(feed, "r", None, None, None, 2) for feed in "PQX"],
+        "stops": [(feed, stop, stop, *place) for feed in "PQX" for stop, place in places.items()],
+        "shapes": [(feed, "s", *place, step) for feed, line in track.items() for step, place in enumerate(line)],
+        "trips": [(trip[0], "r", "d", trip[1], None, "s" if trip != "X1" else None) for trip in trips],
+        "stop_times": [(*trip, "6:00:00", None, stop, step) for trip in trips for step, stop in enumerate(trips[trip])],
     }
-    network = RailNetwork(FeedSet.of(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()}))
+    feeds = FeedSet.of(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
+    network = RailNetwork(feeds, frame(spark, "feed_files", []))
     inferred = write_inferred_shapes(network.merged, network.calls, network.stations, f"{tmp_path}/out")
 
     path = rows_of(inferred.orderBy("shape_pt_sequence").select("shape_pt_lat", "shape_pt_lon"))
     assert path == [places["far"], *reversed(track["Q"]), *reversed(track["P"][:2])]
     completed = {row["trip_id"]: row["shape_id"] for row in read_rows(f"{tmp_path}/out", "trips")}
-    assert completed == {"P1": "P", "Q1": "Q", "X1": "path_X1", "X2": "path_X1"}
+    assert completed == {"P1": "Ps", "Q1": "Qs", "X1": "path_X1", "X2": "path_X1"}
     assert len(read_rows(f"{tmp_path}/out", "shapes")) == 6 + len(path)
 
 

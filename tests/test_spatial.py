@@ -104,10 +104,11 @@ def test_thinning_a_dense_heap_changes_nothing(spark):
     centres = [(rng.gauss(0, 40), rng.gauss(0, 40)) for _ in range(500)]
     centres += [(900 + 200 * math.cos(step), 200 * math.sin(step)) for step in range(7)] + [(900.0, 0.0)]
     discs = frame(spark, "name string, x double, y double", [("heap", *centre) for centre in centres])
-    assert drop_buried_discs(discs, "name", 130.0, batch=40).count() < 200
+    outline = drop_buried_discs(discs, "name", 130.0, batch=40)
+    assert outline.count() < 200
 
-    thinned = rows_of(footprint_centroids(discs, "name", 130.0, batch=40))
-    assert_same_rows(thinned, rows_of(footprint_centroids(discs, "name", 130.0, batch=1000)))
+    thinned = rows_of(footprint_centroids(outline, "name", 130.0))
+    assert_same_rows(thinned, rows_of(footprint_centroids(discs, "name", 130.0)))
 
     x, y = np.meshgrid(np.arange(-400, 1300, 2.0), np.arange(-400, 400, 2.0))
     covered = np.zeros(x.shape, dtype=bool)
