@@ -66,7 +66,9 @@ def write_pruned_tables(merged: FeedSet, folder: str) -> DataFrame:
     pruned = prune_unused_rows(merged)
     written = write_parquet_tables({table: pruned[table] for table in TRIP_LOOKUPS}, folder)
     sides = {
-        side: stack_tables({name: tables[name].selectExpr("feed", f"{key} AS id") for name, key in TRIP_LOOKUPS.items()})
+        side: stack_tables(
+            {name: tables[name].selectExpr("feed", f"{key} AS id") for name, key in TRIP_LOOKUPS.items()}
+        )
         for side, tables in {"in": merged, "kept": written}.items()
     }
     return (

@@ -56,4 +56,5 @@ def classify(
         F.when(F.col(label), total / sizes.yes).otherwise(total / sizes.no).alias("weight"),
     )
     model = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4).fit(examples)
-    return model.transform(with_vector(rows, features)).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    scored = model.transform(with_vector(rows, features))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

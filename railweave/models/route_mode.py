@@ -49,7 +49,7 @@ def route_mode_model(feeds: FeedSet) -> Scored:
 
 
 def _movement(feeds: FeedSet) -> DataFrame:
-    """Per ``line``: quantiles of its stop spacing and speed, which stray positions hardly move, and how often it waits."""
+    """Per ``line``: how often it waits, and quantiles of stop spacing and speed, which stray positions hardly move."""
     stops, trips, stop_times = (namespace_ids(feeds[table], _SEPARATOR) for table in ("stops", "trips", "stop_times"))
     places = materialize(
         located_points(stops)

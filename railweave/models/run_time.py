@@ -31,7 +31,7 @@ def run_time_model(calls: DataFrame, positions: DataFrame) -> Scored:
     """``predicted_s`` for every hop with a positive run time, and the mean relative error beside a constant's."""
     runs = materialize(hops(calls).where("run_s > 0").drop("service_id", "departure_s"))
     sections = runs.groupBy(*ROUTE, *LINK).agg(F.log(lower_median("run_s")).alias("log_time"))
-    sections = materialize(with_distance(sections, positions).withColumn("log_distance", F.expr("ln(100 + distance_m)")))
+    sections = materialize(with_distance(sections, positions).selectExpr("*", "ln(100 + distance_m) AS log_distance"))
     spacing = sections.groupBy(*ROUTE).agg(F.percentile_approx("log_distance", 0.5).alias("log_spacing"))
     examples = sections.join(spacing, ROUTE).withColumn("track", F.sort_array(F.array(*LINK)))
 

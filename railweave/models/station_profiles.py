@@ -16,7 +16,7 @@ N_STARTS = 6
 
 
 def station_profile_clusters(calls: DataFrame, n_clusters: int = 6) -> DataFrame:
-    """Each station's ``cluster_id`` by its share of departures in each hour, and its distance from the cluster's mean."""
+    """Each station's cluster by its share of departures in each hour, and its distance from the cluster's mean."""
     in_hour = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in HOURS)
     profiles = materialize(
         calls.groupBy("station_id", F.expr(f"departure_s div {HOUR_S} % 24 AS hour"))
@@ -31,16 +31,21 @@ def station_profile_clusters(calls: DataFrame, n_clusters: int = 6) -> DataFrame
     else:
         # Spark's k-means fails on fewer distinct points than clusters; each profile is then its own cluster.
         own = [(row.profile, number) for number, row in enumerate(sorted(few))]
-        assigned = profiles.join(calls.sparkSession.createDataFrame(own, "profile array<double>, cluster_id int"), "profile")
+        clusters = calls.sparkSession.createDataFrame(own, "profile array<double>, cluster_id int")
+        assigned = profiles.join(clusters, "profile")
 
     mean = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
     distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, d) -> total + d))"
     centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({mean}) AS centre"))
-    return assigned.join(centres, "cluster_id").selectExpr("station_id", "n_calls", "cluster_id", f"{distance} AS distance")
+    return assigned.join(centres, "cluster_id").selectExpr(
+        "station_id", "n_calls", "cluster_id", f"{distance} AS distance"
+    )
 
 
 def _best_model(vectors: DataFrame, n_clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, seed=seed, initSteps=5, maxIter=30, tol=1e-3, predictionCol="cluster_id").fit(vectors)
+        k_means = KMeans(k=n_clusters, seed=seed, initSteps=5, maxIter=30, tol=1e-3, predictionCol="cluster_id")
+        return k_means.fit(vectors)
 
-    return min(run_concurrently(vectors.sparkSession, fit, range(N_STARTS)), key=lambda model: model.summary.trainingCost)
+    models = run_concurrently(vectors.sparkSession, fit, range(N_STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)

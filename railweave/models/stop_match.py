@@ -55,7 +55,8 @@ def stop_match_model(stop_times: DataFrame, trips: DataFrame, stations: Stations
     )
 
     groups = connected_components(scored.where("score >= 0.5")).withColumnRenamed("node", "site")
-    best = scored.selectExpr("explode(array(source, target)) AS site", "score").groupBy("site").agg(F.max("score").alias("score"))
+    ends = scored.selectExpr("explode(array(source, target)) AS site", "score")
+    best = ends.groupBy("site").agg(F.max("score").alias("score"))
     predictions = (
         members.join(groups, "site", "left")
         .join(best, "site", "left")
@@ -131,7 +132,8 @@ def _with_labels(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
     alike = f"distance_m <= {SAME_SPOT_M} OR name_similarity = 1"
     a_run_apart = tracks.join(pairs, _PAIR, "left_semi")
     twins = pairs.where(alike).selectExpr("source AS target", "target AS twin")
-    apart = undirected(a_run_apart.unionByName(a_run_apart.join(twins, "target").selectExpr("source", "twin AS target")))
+    from_twin = a_run_apart.join(twins, "target").selectExpr("source", "twin AS target")
+    apart = undirected(a_run_apart.unionByName(from_twin))
     return (
         pairs.join(apart.withColumn("apart", F.lit(True)), _PAIR, "left")
         .withColumn("same", F.expr(f"CASE WHEN {alike} THEN true WHEN apart THEN false END"))

@@ -59,7 +59,8 @@ def weekly_days(calendar: DataFrame, first: date = date.min, last: date = date.m
 
 def feed_validity(trips: DataFrame, days: DataFrame, today: date) -> DataFrame:
     """Whether each feed's trips are current, expired, future or without service, and their longest pause."""
-    pause = F.datediff("service_date", F.lag("service_date").over(Window.partitionBy("feed").orderBy("service_date"))) - 1
+    day_before = F.lag("service_date").over(Window.partitionBy("feed").orderBy("service_date"))
+    pause = F.datediff("service_date", day_before) - 1
     spans = (
         days.join(trips.select(*SERVICE).distinct(), SERVICE, "left_semi")
         .select("feed", "service_date")

@@ -35,7 +35,7 @@ WALKING_M_PER_S = 1.1
 SEARCH = ["direction", "anchor_id", "time_s", "span_s"]
 
 _DEADLINE = "direction * time_s + span_s"
-_LEG = "struct<feed: string, trip_id: string, from_station: string, to_station: string, departure_s: int, arrival_s: int>"
+_LEG = "struct<feed string, trip_id string, from_station string, to_station string, departure_s int, arrival_s int>"
 
 
 def journey_options(
@@ -69,7 +69,9 @@ def journey_options(
         .groupBy("direction", F.col("station_id").alias("anchor_id"), "time_s")
         .agg(F.max("span_s").alias("span_s"))
     )
-    kind = f"CASE WHEN direction = -1 THEN 'to_hub' WHEN span_s = {LATEST_TIME_S} THEN 'from_hub' ELSE 'local' END AS kind"
+    kind = f"""CASE WHEN direction = -1 THEN 'to_hub'
+                    WHEN span_s = {LATEST_TIME_S} THEN 'from_hub'
+                    ELSE 'local' END AS kind"""
     return search_journeys(calls, positions, searches).selectExpr(
         kind,
         f"time_s + if(direction = 1, 0, {MIN_CHANGE_S}) AS time_s",
@@ -85,7 +87,9 @@ def journey_options(
 def look_up_journeys(options: DataFrame, pairs: DataFrame) -> DataFrame:
     """The quickest journey around each time for each ``origin_id`` and ``destination_id``: as stored, or by a hub."""
     ends = ["origin_id", "destination_id"]
-    inward = options.where("kind = 'to_hub'").selectExpr("time_s", "origin_id", "destination_id AS hub", "legs AS inward")
+    inward = options.where("kind = 'to_hub'").selectExpr(
+        "time_s", "origin_id", "destination_id AS hub", "legs AS inward"
+    )
     onward = options.where("kind = 'from_hub'").selectExpr("time_s", "origin_id AS hub", "destination_id", "legs")
     by_hub = pairs.join(inward, "origin_id").join(onward, ["time_s", "hub", "destination_id"])
     offered = union_all([options.join(pairs, ends, "left_semi"), by_hub.withColumn("legs", F.concat("inward", "legs"))])

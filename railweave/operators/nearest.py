@@ -5,9 +5,10 @@ Probes descend from the coarsest cells and follow only those whose box is not fu
 best sample met. A probe therefore meets a few cells per level, however far from the targets it lies.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railweave.feeds import union_all
@@ -17,8 +18,7 @@ from railweave.storage.workspace import materialize
 
 SEGMENT = ["x0", "y0", "x1", "y1"]
 
-_ROOT_CELL_M = float(2**23)
-_SPLIT = 16
+_SPLIT = 8
 _LEAF_CAPACITY = 64
 _PARENT = ["parent_x", "parent_y"]
 
@@ -39,24 +39,24 @@ def nearest_segments(
     """
     probe = [*on, "x", "y"]
     least = F.min(distance_to_segment()).over(Window.partitionBy(*probe))
-    size = _ROOT_CELL_M
+    west, east, south, north = segments.selectExpr("min(x0)", "max(x0)", "min(y0)", "max(y0)").fillna(0).first()
+    size = 2.0 ** math.ceil(math.log2(max(east - west, north - south, 1)))
     visits = probes.select(*probe).distinct()
-    for axis in CELL:
-        visits = visits.withColumn(axis, F.explode(F.lit([-1, 0])))
+    for axis, ends in zip(CELL, [(west, east), (south, north)]):
+        visits = visits.withColumn(axis, F.explode(F.lit(sorted({math.floor(end / size) for end in ends}))))
 
     compared = []
     while True:
         size /= _SPLIT
         filed = with_cell(segments, size, "x0", "y0")
         descend = (F.col("n_segments") > capacity) & F.lit(size > MILLIMETRE)
-        promising = (
+        promising = materialize(
             visits.withColumnsRenamed(dict(zip(CELL, _PARENT)))
             .join(_summarise_cells(filed, on), [*on, *_PARENT])
             .withColumn("bound", least)
             .where(distance_to_box() <= F.col("bound") + MILLIMETRE)
-            .select(*probe, *CELL, descend.alias("descend"))
+            .select(*probe, *CELL, "bound", descend.alias("descend"))
         )
-        promising = materialize(promising)
         compared.append(promising.where("NOT descend").join(filed, [*on, *CELL]))
         visits = promising.where("descend").drop("descend")
         if visits.isEmpty():
@@ -64,14 +64,15 @@ def nearest_segments(
 
     return (
         union_all(compared)
+        .where(distance_to_segment() <= F.col("bound") + MILLIMETRE)
         .withColumn("distance_m", least)
         .where(distance_to_segment() <= F.col("distance_m") + MILLIMETRE)
-        .drop(*CELL, "descend")
+        .drop(*CELL, "bound", "descend")
     )
 
 
 def _summarise_cells(filed: DataFrame, on: Sequence[str]) -> DataFrame:
-    parents: list[Column] = [F.floor(F.col(axis) / _SPLIT).alias(parent) for axis, parent in zip(CELL, _PARENT)]
+    parents = [F.floor(F.col(axis) / _SPLIT).alias(parent) for axis, parent in zip(CELL, _PARENT)]
     return (
         filed.groupBy(*on, *CELL)
         .agg(

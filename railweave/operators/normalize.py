@@ -14,7 +14,8 @@ _PARSERS = {"int": parse_int, "double": parse_double}
 
 def trim_strings(frame: DataFrame) -> DataFrame:
     """Trim all text and make blank text null. The feed code names a folder and stays as it is."""
-    return frame.withColumns({name: cleaned(name) for name, kind in frame.dtypes if kind == "string" and name != "feed"})
+    text = [name for name, kind in frame.dtypes if kind == "string" and name != "feed"]
+    return frame.withColumns({name: cleaned(name) for name in text})
 
 
 def nan_to_null(frame: DataFrame) -> DataFrame:

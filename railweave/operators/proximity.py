@@ -76,7 +76,7 @@ def least_within(
     target is out of reach and better than everything found.
     """
 
-    def judge(met: DataFrame) -> DataFrame:
+    def assess(met: DataFrame) -> DataFrame:
         best = F.min(F.when(F.col("counts"), F.col(value))).over(Window.partitionBy(*PROBE, *by))
         return (
             met.withColumn("counts", _in_reach())
@@ -85,7 +85,7 @@ def least_within(
         )
 
     summary = F.min(F.struct(value, "near_x", "near_y"))
-    return _search(probes, targets, reaches, value, by, F.min, summary, judge, capacity)
+    return _search(probes, targets, reaches, value, by, F.min, summary, assess, capacity)
 
 
 def groups_within(
@@ -100,11 +100,11 @@ def sum_within(
 ) -> DataFrame:
     """The sum of ``value`` over the targets within reach. A crowded cell wholly within reach counts as one."""
 
-    def judge(met: DataFrame) -> DataFrame:
+    def assess(met: DataFrame) -> DataFrame:
         inside = distance_to_far_corner() <= F.col("reach")
         return met.withColumns({"counts": inside, "open": ~inside})
 
-    return _search(probes, targets, reaches, value, (), F.sum, F.struct(F.sum(value).alias(value)), judge, capacity)
+    return _search(probes, targets, reaches, value, (), F.sum, F.struct(F.sum(value).alias(value)), assess, capacity)
 
 
 def _search(
@@ -115,12 +115,12 @@ def _search(
     by: Sequence[str],
     combine: Callable[[str], Column],
     summary: Column,
-    judge: Callable[[DataFrame], DataFrame],
+    assess: Callable[[DataFrame], DataFrame],
     capacity: int,
 ) -> DataFrame:
     """Combine ``value`` over each probe's surroundings, halving the grid for as long as crowded cells stay open.
 
-    ``judge`` sees probes beside the ``summary`` of crowded cells. It tells whether the summary's
+    ``assess`` sees probes beside the ``summary`` of crowded cells. It tells whether the summary's
     value ``counts`` and whether the cell stays ``open``, and may note what it has ``found``.
     """
     size = 2.0 * max(reaches)
@@ -143,7 +143,7 @@ def _search(
             break
         hits.append(visits.join(sites.join(crowded, group_cell, "left_anti"), meet_on).where(_in_reach()))
         touched = visits.join(crowded, meet_on).where(distance_to_box() <= F.col("reach"))
-        met = materialize(judge(touched))
+        met = materialize(assess(touched))
         hits.append(met.where("counts"))
         visits = met.where("open").select(*PROBE, "found", *group_cell)
         if visits.isEmpty():

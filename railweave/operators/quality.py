@@ -10,10 +10,10 @@ from railweave.config import DEFAULTS, Settings
 from railweave.feeds import FeedSet, stack_tables, union_all
 from railweave.functions.geo import is_located
 from railweave.functions.text import cleaned
-from railweave.functions.times import gtfs_date, time_seconds
+from railweave.functions.times import gtfs_date
 from railweave.operators.merge import passes_name_rules
 from railweave.operators.ordered import Running, with_running
-from railweave.operators.timetable import ALONG_TRIP, CALL
+from railweave.operators.timetable import ALONG_TRIP, CALL, with_seconds
 from railweave.schema import EXTENDED_RAIL_TYPES, WEEKDAYS, text_columns
 from railweave.storage.workspace import materialize
 
@@ -46,7 +46,9 @@ _SKETCH_BITS = 14
 def dangling_references(feeds: FeedSet) -> DataFrame:
     """Ids that a feed uses but never defines, with the number of rows that use them. One shuffle serves all links."""
     mentions = union_all(
-        feeds[table].selectExpr("feed", f"'{relation}' AS relation", f"{column} AS missing_id", f"{table == user} AS uses")
+        feeds[table].selectExpr(
+            "feed", f"'{relation}' AS relation", f"{column} AS missing_id", f"{table == user} AS uses"
+        )
         for relation, (column, user, definers) in RELATIONS.items()
         for table in [user, *definers]
     )
@@ -101,14 +103,13 @@ def flag_stop_times(stop_times: DataFrame) -> DataFrame:
     Faults that depend on other rows are found on one row per call and joined back, so any number
     of copies of a call never meet in a window.
     """
-    timed = stop_times.withColumns({"arrival": time_seconds("arrival_time"), "departure": time_seconds("departure_time")})
     own_fault = _first_fault(
         missing_key="trip_id IS NULL OR stop_id IS NULL OR stop_sequence IS NULL",
         bad_sequence="stop_sequence < 0",
         bad_time="arrival_time IS NOT NULL AND arrival IS NULL OR departure_time IS NOT NULL AND departure IS NULL",
         negative_dwell="departure < arrival",
     )
-    checked = timed.withColumn("fault", own_fault)
+    checked = with_seconds(stop_times).withColumn("fault", own_fault)
     calls = (
         checked.dropna(subset=CALL)
         .groupBy(*CALL)
@@ -147,7 +148,8 @@ def validate_coordinates(stops: DataFrame, shapes: DataFrame) -> DataFrame:
     )
     return (
         stack_tables(positions)
-        .select("table_name", "feed", "item_id", F.col("shape_pt_sequence").alias("point_sequence"), fault.alias("fault"))
+        .withColumnRenamed("shape_pt_sequence", "point_sequence")
+        .select("table_name", "feed", "item_id", "point_sequence", fault.alias("fault"))
         .where("fault IS NOT NULL")
     )
 
@@ -164,7 +166,10 @@ def validate_calendars(calendar: DataFrame, calendar_dates: DataFrame) -> DataFr
     weekly = calendar.select("feed", "service_id", weekly_fault.alias("fault"), F.lit(1).alias("n_rows"))
 
     exception_fault = _first_fault(
-        missing_id="service_id IS NULL", bad_date=gtfs_date("date").isNull(), bad_type="NOT known_type", conflict="mixed"
+        missing_id="service_id IS NULL",
+        bad_date=gtfs_date("date").isNull(),
+        bad_type="NOT known_type",
+        conflict="mixed",
     )
     exceptions = (
         calendar_dates.groupBy("feed", "service_id", "date", F.expr("(exception_type IN (1, 2)) IS TRUE AS known_type"))

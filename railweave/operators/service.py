@@ -33,7 +33,11 @@ def departure_board(calls: DataFrame, days: DataFrame, day: date) -> DataFrame:
         .withColumn("service_date", F.expr(f"date_sub(DATE '{day}', int(departure_s div {DAY_S}))"))
         .join(days, SERVICE_DAY, "left_semi")
         .selectExpr(
-            "station_id", f"departure_s % {DAY_S} AS clock_s", *CALL, "service_date", "last.station_id AS destination_id"
+            "station_id",
+            f"departure_s % {DAY_S} AS clock_s",
+            *CALL,
+            "service_date",
+            "last.station_id AS destination_id",
         )
     )
     by_clock = Ordering(("station_id",), "clock_s", ties=tuple(CALL), width=300)

@@ -17,10 +17,15 @@ TRIP = ["feed", "trip_id"]
 CALL = [*TRIP, "stop_sequence"]
 ALONG_TRIP = Ordering(keys=("trip_id", "feed"), by="stop_sequence")
 
-# Timetables round to minutes, so a shorter run time says nothing about speed.
+# Timetables state whole minutes, so a shorter run time says nothing about speed.
 SHORTEST_RUN_S = 60
 
 
+def with_seconds(stop_times: DataFrame) -> DataFrame:
+    """Add the two times of trimmed stop times in seconds, as ``arrival`` and ``departure``; null if not valid."""
+    return stop_times.withColumns({name: time_seconds(f"{name}_time") for name in ("arrival", "departure")})
+
+
 def timed_calls(stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One row per call of the merged timetable that has a station, a sequence number and a time.
 
@@ -35,7 +40,7 @@ def timed_calls(stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame) -
     calls = (
         stop_times.where("stop_sequence IS NOT NULL")
         .join(crosswalk, "stop_id")
-        .withColumns({"arrival": time_seconds("arrival_time"), "departure": time_seconds("departure_time")})
+        .transform(with_seconds)
         .groupBy(*ALONG_TRIP.keys, "stop_sequence")
         .agg(call)
         .where("call IS NOT NULL")
@@ -47,7 +52,7 @@ def timed_calls(stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame) -
 
 
 def hops(calls: DataFrame) -> DataFrame:
-    """Each hop under the key of its first call, with ``from_station``, ``to_station`` and ``run_s``, even if negative."""
+    """Each hop under its first call's key, with ``from_station``, ``to_station`` and ``run_s``, even if negative."""
     return (
         with_next(calls, ALONG_TRIP, "station_id", "arrival_s")
         .where("next_station_id <> station_id")
@@ -163,9 +168,7 @@ def interpolate_stop_times(stop_times: DataFrame) -> DataFrame:
 
     The estimate is null where those two run backwards. Only trips with an untimed row are shuffled.
     """
-    rows = stop_times.dropna(subset=CALL).select(
-        *CALL, time_seconds("arrival_time").alias("arrival"), time_seconds("departure_time").alias("departure")
-    )
+    rows = with_seconds(stop_times.dropna(subset=CALL))
     with_gaps = materialize(rows.where("arrival IS NULL AND departure IS NULL").select(*TRIP).distinct())
     calls = (
         rows.join(with_gaps, TRIP, "left_semi")

@@ -11,7 +11,7 @@ from railweave.storage.workspace import new_folder
 
 
 def route_mode_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """How likely each route is to be rail, judged only by its timetable and its stops' positions."""
+    """How likely each route is to be rail, going only by its timetable and its stops' positions."""
     scored = route_mode.route_mode_model(read_trimmed_feeds(spark, data_dir))
     return _write(scored, out or new_folder(spark, "route-mode"))
 

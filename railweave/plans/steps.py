@@ -147,7 +147,8 @@ def write_tables(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Write the merged tables as folders of CSV parts, and count the records that each holds when read back."""
     folder = out or new_folder(spark, "csv")
     csv_text.write_tables(RailNetwork.open(spark, data_dir).merged, folder)
-    counts = {table: csv_text.read_written_table(spark, folder, table).selectExpr("count(*) AS n_rows") for table in TABLES}
+    written = {table: csv_text.read_written_table(spark, folder, table) for table in TABLES}
+    counts = {table: rows.selectExpr("count(*) AS n_rows") for table, rows in written.items()}
     return feed_sets.stack_tables(counts).select("table_name", "n_rows")
 
 

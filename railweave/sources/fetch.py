@@ -36,7 +36,8 @@ def fetch_deliveries(manifest: DataFrame, source_folder: str) -> tuple[DataFrame
     deliveries = (
         fetched.where("path IS NOT NULL")
         .dropDuplicates(["location"])
-        .selectExpr("xxhash64(location) AS delivery_id", "location", "timestamp(NULL) AS published_at", "received_at", "path")
+        .withColumns({"delivery_id": F.xxhash64("location"), "published_at": F.lit(None).cast("timestamp")})
+        .select("delivery_id", "location", "published_at", "received_at", "path")
     )
     return deliveries, fetched.where("path IS NULL").select("location", "error")
 

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railweave.parallel import spread
+
 URL_SOURCE = "U"
 FILE_SOURCE = "F"
 
@@ -74,13 +76,18 @@ def resolve_entries(manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def with_archives(entries: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Attach the ``content`` or ``path`` of their delivery to the entries that have one."""
-    return deliveries.drop("location", "published_at", "received_at").join(entries, "delivery_id")
+    """Attach the ``content`` or ``path`` of their delivery to the entries that have one.
+
+    The result is balanced by feed, since many entries may share one delivery.
+    """
+    archives = deliveries.drop("location", "published_at", "received_at").join(entries, "delivery_id")
+    return archives.hint("rebalance", "feed") if "content" in archives.columns else spread(archives, "feed")
 
 
 def newest_archives(manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each usable entry's ``feed`` with the ``content`` or ``path`` of its newest release, readable or not."""
-    return with_archives(resolve_entries(manifest, deliveries).select("feed", "delivery_id"), deliveries).drop("delivery_id")
+    chosen = resolve_entries(manifest, deliveries).select("feed", "delivery_id")
+    return with_archives(chosen, deliveries).drop("delivery_id")
 
 
 def _is_complete(manifest: DataFrame) -> Column:

@@ -31,7 +31,12 @@ class NewestArchives(UpsertJob):
                 F.max("received_at").alias("last_received_at"),
             )
             .select(
-                "location", "newest.delivery_id", "newest.published_at", "newest.sha256", "n_deliveries", "last_received_at"
+                "location",
+                "newest.delivery_id",
+                "newest.published_at",
+                "newest.sha256",
+                "n_deliveries",
+                "last_received_at",
             )
         )
 

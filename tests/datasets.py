@@ -23,8 +23,12 @@ CALLS_SCHEMA = (
 )
 
 CARRIER_FEED = {
-    "agency.txt": "agency_id,agency_name,agency_url,agency_timezone\n1,Rail One,u,Europe/Warsaw\n2,Bus One,u,Europe/Warsaw\n",
-    "routes.txt": 'route_id,agency_id,route_short_name,route_long_name,route_type\nr1,1,R1,"A, ""B""",2.0\nr2,2,B1,C,3\n',
+    "agency.txt": (
+        "agency_id,agency_name,agency_url,agency_timezone\n1,Rail One,u,Europe/Warsaw\n2,Bus One,u,Europe/Warsaw\n"
+    ),
+    "routes.txt": (
+        'route_id,agency_id,route_short_name,route_long_name,route_type\nr1,1,R1,"A, ""B""",2.0\nr2,2,B1,C,3\n'
+    ),
     "trips.txt": "trip_id,route_id,service_id,shape_id,block_id\n t1 ,r1,wk,s1,x\nt2,r2,we,s2,x\n",
     "stop_times.txt": (
         "trip_id,arrival_time,departure_time,stop_id,stop_sequence\r\n"
@@ -38,7 +42,9 @@ CARRIER_FEED = {
         "service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday,start_date,end_date\n"
         "wk,1,1,1,1,1,0,0,20250101,20251231\nwe,0,0,0,0,0,1,1,20250101,20251231\n"
     ),
-    "shapes.txt": "shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence\ns1,52,19,1\ns1,52.1,19,2\ns2,52,1e-5,1\ns2,nan,19,2\n",
+    "shapes.txt": (
+        "shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence\ns1,52,19,1\ns1,52.1,19,2\ns2,52,1e-5,1\ns2,nan,19,2\n"
+    ),
 }
 
 CITY_FEED = {
@@ -48,7 +54,9 @@ CITY_FEED = {
     "stop_times.txt": (
         "stop_sequence,stop_id,trip_id,departure_time,arrival_time\n1,1,t1,6:00:00,6:00:00\n2,2,t1,6:20:00\n1,3,t2\n"
     ),
-    "stops.txt": "stop_lon,stop_lat,stop_id,stop_name\n19.0,52.001,1,Bielsko Peron 2\n19.0,52.2,2,Zgierz\n19.0,52.3,3,Other\n",
+    "stops.txt": (
+        "stop_lon,stop_lat,stop_id,stop_name\n19.0,52.001,1,Bielsko Peron 2\n19.0,52.2,2,Zgierz\n19.0,52.3,3,Other\n"
+    ),
     "calendar_dates.txt": "service_id,date,exception_type\nd1,20250312,1\n",
     "shapes.txt": "shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence\n",
 }
@@ -103,7 +111,8 @@ def random_calls(seed: int, n_stations: int = 25, n_lines: int = 12) -> list[tup
             time = rng.randrange(5 * 3600, 11 * 3600, 60)
             for place, (station, run) in enumerate(zip(visited, runs)):
                 time += run + 60
-                calls.append((f"F{line % 3}", f"t{line}-{trip}", place * 9000, station, f"r{line}", "d", time - 60, time))
+                key = (f"F{line % 3}", f"t{line}-{trip}", place * 9000)
+                calls.append((*key, station, f"r{line}", "d", time - 60, time))
     return calls
 
 

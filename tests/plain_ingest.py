@@ -19,7 +19,9 @@ def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
 
 def verdict(content: bytes | None) -> str:
     archive = open_zip(content)
-    return "unreadable" if not archive else "ready" if set(REQUIRED_FILES) <= set(archive.namelist()) else "missing_file"
+    if not archive:
+        return "unreadable"
+    return "ready" if set(REQUIRED_FILES) <= set(archive.namelist()) else "missing_file"
 
 
 def resolve(manifest: list[dict], deliveries: list[dict]) -> list[tuple[dict, str, dict | None]]:

@@ -32,7 +32,8 @@ def test_distinct_counts_are_within_five_percent(spark, medium_dir):
     for feed, own in calls.groupby("feed"):
         departures = len(own[["stop_id", "departure_time"]].dropna().drop_duplicates())
         assert estimates[feed][0] == len(own)
-        assert estimates[feed][1:] == pytest.approx((own.trip_id.nunique(), own.stop_id.nunique(), departures), rel=0.05)
+        exact = (own.trip_id.nunique(), own.stop_id.nunique(), departures)
+        assert estimates[feed][1:] == pytest.approx(exact, rel=0.05)
 
 
 def test_quantiles_are_within_one_percent_of_rank(spark, medium_dir, hops):
@@ -86,7 +87,11 @@ def test_run_times_beat_the_median_without_the_routes_own_times(spark, medium_di
 
 @pytest.mark.parametrize("n_routes", [1, 3])
 def test_run_times_with_next_to_nothing_to_learn_from(spark, n_routes):
-    calls = [("F", f"t{n}", step, f"s{step}", f"r{n}", None, 60 * step, 60 * step) for n in range(n_routes) for step in (1, 2)]
+    calls = [
+        ("F", f"t{route}", step, f"s{step}", f"r{route}", None, 60 * step, 60 * step)
+        for route in range(n_routes)
+        for step in (1, 2)
+    ]
     positions = frame(spark, "station_id string, x double, y double", [("s1", 0.0, 0.0), ("s2", 900.0, 0.0)])
     predicted = [row[-1] for row in rows_of(run_time_model(frame(spark, CALLS_SCHEMA, calls), positions).predictions)]
     assert len(predicted) == n_routes and all(30 < seconds < 120 for seconds in predicted)
@@ -130,7 +135,8 @@ def test_learnt_matches_beat_the_radius_where_the_truth_is_known(spark):
                 spelled = name + rng.choice(["", "", " st.", " peron 2"]) * (feed != "A")
                 stops.append((feed, f"{feed}:{line}-{step}", spelled, 48 + y / 111_200, 19 + x / 70_000))
                 stop_times.append((feed, f"{feed}{line}", f"6:{2 * step:02d}:00", None, stops[-1][1], step))
-    scored = stop_match_model(frame(spark, "stop_times", stop_times), frame(spark, "trips", trips), Stations(frame(spark, "stops", stops)))
+    stations = Stations(frame(spark, "stops", stops))
+    scored = stop_match_model(frame(spark, "stop_times", stop_times), frame(spark, "trips", trips), stations)
 
     def share_of_true_stations(column: str) -> float:
         groups = defaultdict(list)
@@ -146,5 +152,6 @@ def test_stop_matches_cover_every_stop_and_report_their_quality(spark, medium_di
     matched = models.stop_match_model(spark, medium_dir, f"{tmp_path}/out")
     crosswalk = RailNetwork.open(spark, medium_dir).stations.crosswalk
     assert_same_rows(rows_of(matched.select("stop_id", "radius_station_id")), rows_of(crosswalk))
-    report = {row["method"]: row["same_recall"] + row["different_recall"] for row in read_rows(f"{tmp_path}/out", "quality")}
+    rows = read_rows(f"{tmp_path}/out", "quality")
+    report = {row["method"]: row["same_recall"] + row["different_recall"] for row in rows}
     assert report["model"] > report["radius"]

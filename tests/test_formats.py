@@ -43,7 +43,12 @@ def test_malformed_text_is_read_as_the_standard_library_reads_it(body, block_byt
 
 @pytest.mark.parametrize(
     ("data", "expected"),
-    [(b"", ([], [])), (b"a,b", (["a", "b"], [])), (b"\n\r\na\n1", (["a"], [["1"]])), (b"a\n\xff\n", (["a"], [["\ufffd"]]))],
+    [
+        (b"", ([], [])),
+        (b"a,b", (["a", "b"], [])),
+        (b"\n\r\na\n1", (["a"], [["1"]])),
+        (b"a\n\xff\n", (["a"], [["�"]])),
+    ],
 )
 def test_degenerate_files(data, expected):
     assert read_in_blocks(data, 8) == expected

@@ -15,20 +15,24 @@ from tests.datasets import RUN_LABEL, RUN_TIME, frame, rows_of
 
 
 def evaluate(spark, expression, values, kind="string"):
-    return dict(rows_of(frame(spark, f"v {kind}", [(value,) for value in values]).select("v", expression.alias("result"))))
+    inputs = frame(spark, f"v {kind}", [(value,) for value in values])
+    return dict(rows_of(inputs.select("v", expression.alias("result"))))
 
 
 def test_cleaning_agrees_with_python_strip(spark):
     assert len(WHITE_SPACE) == 29
     cores = ["", "a", "~", "~a", "Łódź", "a b", "\u200b", "😀", "'\\"]
     values = [text for blank in WHITE_SPACE for core in cores for text in (core, blank + core, core + blank * 2)]
-    assert evaluate(spark, cleaned("v"), [*values, None]) == {None: None} | {text: text.strip() or None for text in values}
+    expected = {None: None} | {text: text.strip() or None for text in values}
+    assert evaluate(spark, cleaned("v"), expected) == expected
 
 
 def test_title_case_agrees_with_python(spark):
-    names = ["BIELSKO-BIAŁA GŁÓWNA", "warszawa zach.(peron 9a)", "KOSTRZYN N/ODRĄ", "o'hare", "", "a\nb", "große straße"]
+    names = ["BIELSKO-BIAŁA GŁÓWNA", "warszawa zach.(peron 9a)", "KOSTRZYN N/ODRĄ"]
+    names += ["o'hare", "", "a\nb", "große straße"]
     names += ["МОСКВА-сити", "東京abc", unicodedata.normalize("NFD", "ŁÓDŹ żabieniec")]
-    assert evaluate(spark, title_case(F.col("v")), [*names, None]) == {None: None} | {name: name.title() for name in names}
+    expected = {None: None} | {name: name.title() for name in names}
+    assert evaluate(spark, title_case(F.col("v")), expected) == expected
 
 
 def test_folding_ignores_case_accents_and_punctuation(spark):
@@ -42,7 +46,8 @@ def test_prefix_keeps_null_and_leading_zeros(spark):
 
 def test_times(spark):
     valid = {"0:00:00": 0, "7:05:09": 25509, "25:10:00": 90600, "99:59:59": 359999}
-    invalid = dict.fromkeys(["7:60:00", "7:00:60", "100:00:00", "7:5", "-1:00:00", "07.00.00", "7:00:00\n", "٧:00:00", None])
+    invalid = dict.fromkeys(["7:60:00", "7:00:60", "100:00:00", "7:5", "-1:00:00"])
+    invalid |= dict.fromkeys(["07.00.00", "7:00:00\n", "٧:00:00", None])
     assert evaluate(spark, time_seconds("v"), valid | invalid) == valid | invalid
     assert evaluate(spark, time_text("v"), [90609, 5, None], "int") == {90609: "25:10:09", 5: "00:00:05", None: None}
 

@@ -62,7 +62,13 @@ def defined_rows(name: str, data_dir: str, table: str) -> list[tuple]:
 
 def test_acquire_feeds(spark, small_dir, manifest, deliveries, ready, tmp_path):
     expected = [
-        (entry["entry_id"], entry["feed"], status, found and found["delivery_id"], found and found["content"] and len(found["content"]))
+        (
+            entry["entry_id"],
+            entry["feed"],
+            status,
+            found and found["delivery_id"],
+            found and found["content"] and len(found["content"]),
+        )
         for entry, status, found in plain.resolve(manifest, deliveries)
     ]
     assert len({row[2] for row in expected}) == 7
@@ -85,7 +91,8 @@ def test_archive_members(spark, small_dir, deliveries, tmp_path):
         for name in (archive.namelist() if archive else [])
     ]
     assert_same_rows(rows_of(ingest.archive_members(spark, small_dir, f"{tmp_path}/out")), expected)
-    assert_same_rows(stored(f"{tmp_path}/out", "unreadable"), [(number,) for number in archives if not archives[number]])
+    unreadable = [(number,) for number, archive in archives.items() if not archive]
+    assert_same_rows(stored(f"{tmp_path}/out", "unreadable"), unreadable)
 
 
 @pytest.mark.parametrize(("query", "table"), [(ingest.archive_stops, "stops"), (steps.apply_types, "shapes")])
@@ -99,7 +106,13 @@ def test_archive_stop_times(spark, small_dir, ready):
 
 def test_load_feed_tables(spark, small_dir, ready, tmp_path):
     expected = [
-        (feed, table, f"{table}.txt" in plain.open_zip(release["content"]).namelist(), len(rows), sum(row.count(None) for row in rows))
+        (
+            feed,
+            table,
+            f"{table}.txt" in plain.open_zip(release["content"]).namelist(),
+            len(rows),
+            sum(row.count(None) for row in rows),
+        )
         for feed, release in ready.items()
         for table in TABLES
         for rows in [plain.read_table(release["content"], table)]
@@ -129,7 +142,8 @@ def test_snapshot_sources(spark, small_dir, manifest, deliveries):
         for feed, release in kept.items():
             data = release["content"]
             difference = "new" if feed not in before else "same" if before[feed]["content"] == data else "changed"
-            expected.append((f"{run_time:%Y%m%d} 06-30-00", feed, len(data), hashlib.sha256(data).hexdigest(), difference))
+            digest = hashlib.sha256(data).hexdigest()
+            expected.append((f"{run_time:%Y%m%d} 06-30-00", feed, len(data), digest, difference))
         before = kept
     assert {row[-1] for row in expected} == {"new", "same", "changed"}
     assert_same_rows(rows_of(ingest.snapshot_sources(spark, small_dir)), expected)
@@ -150,7 +164,7 @@ def test_refresh_and_union(spark, small_dir, ready):
         for table in TABLES
     ]
     assert_same_rows(rows_of(ingest.refresh_unpacked_feeds(spark, small_dir)), expected)
-    united = [(feed, table, after if outcome == "added" else before) for feed, table, outcome, before, after in expected]
+    united = [(*key, after if outcome == "added" else before) for *key, outcome, before, after in expected]
     assert_same_rows(rows_of(steps.union_feeds(spark, small_dir)), united)
 
 
@@ -160,7 +174,8 @@ def test_release_diff(spark, small_dir, ready):
     def contents(rows: list[tuple], place: int) -> dict:
         items = {}
         for feed, *values in rows:
-            tidy = tuple((value.strip() or None) if isinstance(value, str) else None if value != value else value for value in values)
+            values = [None if value != value else value for value in values]
+            tidy = tuple((value.strip() or None) if isinstance(value, str) else value for value in values)
             if feed in covered and tidy[place] is not None:
                 items.setdefault((feed, tidy[place]), set()).add(tidy)
         return items
@@ -189,7 +204,8 @@ def test_repacked_archives_read_back_as_the_trimmed_rows(spark, rough_dir, tmp_p
     ingest.repack_feeds(spark, rough_dir, f"{tmp_path}/out")
     archives = {path.stem: {"content": path.read_bytes()} for path in (tmp_path / "out").iterdir()}
     for table in TABLES:
-        assert_same_rows([row[1:] for row in records(archives, table)], defined_rows(f"clean_{table}", rough_dir, table), 0)
+        expected = defined_rows(f"clean_{table}", rough_dir, table)
+        assert_same_rows([row[1:] for row in records(archives, table)], expected, tolerance=0)
 
 
 def test_csv_parts_read_back_as_the_merged_rows(spark, rough_dir, tmp_path):

@@ -38,8 +38,15 @@ MERGED_PAIR = {
         ("SKMWt1", "6:00:00", "6:00:00", "n_AA1", 1),
         ("SKMWt1", None, "6:20:00", "n_SKMW2", 2),
     ],
-    "stops": [("n_AA1", "Bielsko-Biała", 52.0005, 19.0), ("n_AA2", "Łódź Kaliska", 52.1, 19.0), ("n_SKMW2", "Zgierz", 52.2, 19.0)],
-    "calendar": [("AAwk", 1, 1, 1, 1, 1, 0, 0, "20250101", "20251231"), ("AAwe", 0, 0, 0, 0, 0, 1, 1, "20250101", "20251231")],
+    "stops": [
+        ("n_AA1", "Bielsko-Biała", 52.0005, 19.0),
+        ("n_AA2", "Łódź Kaliska", 52.1, 19.0),
+        ("n_SKMW2", "Zgierz", 52.2, 19.0),
+    ],
+    "calendar": [
+        ("AAwk", 1, 1, 1, 1, 1, 0, 0, "20250101", "20251231"),
+        ("AAwe", 0, 0, 0, 0, 0, 1, 1, "20250101", "20251231"),
+    ],
     "calendar_dates": [("SKMWd1", "20250312", 1)],
     "shapes": [("AAs1", 52.0, 19.0, 1), ("AAs1", 52.1, 19.0, 2), ("AAs2", 52.0, 1e-5, 1), ("AAs2", None, 19.0, 2)],
 }
@@ -64,7 +71,8 @@ def test_command_line_builds_the_hand_derived_feed(spark, tmp_path, capsys):
         f"code,source_type,address,remark\nAA,U,{(tmp_path / 'web.zip').as_uri()},x\nSKMW,F,city feed,x\n"
         "GONE,F,nowhere,x\nBAD,U,no url at all,x\nLOWER,f,city feed,x\nDRAFT,F,city feed,\n"
     )
-    command = ["build", f"{tmp_path}/list.csv", f"{tmp_path}/out", "--column", "code=feed", "--run-time", "2025-04-01T06:30"]
+    options = ["--column", "code=feed", "--run-time", "2025-04-01T06:30"]
+    command = ["build", f"{tmp_path}/list.csv", f"{tmp_path}/out", *options]
     main(command)
 
     export = files_under(tmp_path / "out" / "exports" / RUN_LABEL)
@@ -78,9 +86,11 @@ def test_command_line_builds_the_hand_derived_feed(spark, tmp_path, capsys):
 
     sources = tmp_path / "out" / "sources" / RUN_LABEL
     assert (sources / "AA.zip").read_bytes() == make_zip(CARRIER_FEED)
-    rejected = {row["feed"]: row["status"] for row in read_rows(f"{sources}/_run", "report") if row["status"] != "ready"}
+    report = read_rows(f"{sources}/_run", "report")
+    rejected = {row["feed"]: row["status"] for row in report if row["status"] != "ready"}
     assert rejected == {"GONE": "not_found", "BAD": "not_found", "LOWER": "skipped", "DRAFT": "incomplete"}
-    assert {row["location"] for row in read_rows(f"{sources}/_run", "failed_transfers")} == {"nowhere.zip", "no url at all"}
+    failures = read_rows(f"{sources}/_run", "failed_transfers")
+    assert {row["location"] for row in failures} == {"nowhere.zip", "no url at all"}
 
     with pytest.raises(SystemExit):
         main(command)
@@ -111,9 +121,10 @@ def test_stopped_build_publishes_nothing_and_restarts_on_the_same_sources(spark,
 
 def test_hostile_codes_and_members_stay_inside_the_run_folder(spark, tmp_path):
     # Made-up attacks: names that try to leave the folder, and a member whose bytes were altered.
-    hostile = make_zip(CITY_FEED | {"../escape.txt": "x", "/absolute.txt": "x", "..\\back.txt": "x", "n" * 400: "x", "..": "x"})
+    names = ["../escape.txt", "/absolute.txt", "..\\back.txt", "n" * 400, ".."]
+    hostile = make_zip(CITY_FEED | dict.fromkeys(names, "x"))
     corrupt = make_zip(CITY_FEED, zipfile.ZIP_STORED).replace(b"Zgierz", b"Zgiery")
-    feeds = {"../up": hostile, "_run": hostile, "A": hostile, "A.zip": hostile, "": hostile, "BAD": corrupt, "NULL": None}
+    feeds = dict.fromkeys(["../up", "_run", "A", "A.zip", ""], hostile) | {"BAD": corrupt, "NULL": None}
     folder = tmp_path / "runs" / "one"
     statuses = dict(rows_of(acquire.acquire_feeds(*inbox(spark, feeds), str(folder)).select("feed", "status")))
     assert statuses == dict.fromkeys(feeds, "ready") | {"BAD": "unreadable", "NULL": "unreadable"}
@@ -126,7 +137,9 @@ def test_restart_completes_the_unzipping(spark, tmp_path, monkeypatch):
     sources = inbox(spark, {"AA": make_zip(CARRIER_FEED), "007": make_zip(CITY_FEED)})
     expand = acquire.expand_archives
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(acquire, "expand_archives", lambda ready, folder: stop(expand(ready.where("feed = 'AA'"), folder).count()))
+        patch.setattr(
+            acquire, "expand_archives", lambda ready, folder: stop(expand(ready.where("feed = 'AA'"), folder).count())
+        )
         acquire.acquire_feeds(*sources, str(tmp_path))
     assert (tmp_path / "AA").exists() and not (tmp_path / "007").exists()
 
@@ -148,10 +161,15 @@ def test_missing_essential_columns_are_reported(spark, tmp_path):
 def test_many_tasks_assemble_one_archive(spark, tmp_path, monkeypatch, in_place):
     monkeypatch.setattr(archives, "is_mounted", lambda _: in_place)
     stops = spark.range(0, 60_000, numPartitions=3).selectExpr(
-        "'F' AS feed", "string(id) AS stop_id", "concat('Ł, \"', id, '\"\\r\\nx') AS stop_name", "id / 7e9 AS stop_lat", "19D AS stop_lon"
+        "'F' AS feed",
+        "string(id) AS stop_id",
+        "concat('Ł, \"', id, '\"\\r\\nx') AS stop_name",
+        "id / 7e9 AS stop_lat",
+        "19D AS stop_lon",
     )
     names = frame(spark, "archive string", [("F",)])
-    index = archives.pack_archives(FeedSet.of(spark, stops=stops), F.col("feed"), names, str(tmp_path), RUN_TIME, block_bytes=1000)
+    feeds = FeedSet.of(spark, stops=stops)
+    index = archives.pack_archives(feeds, F.col("feed"), names, str(tmp_path), RUN_TIME, block_bytes=1000)
     assert index.where("file_name = 'stops.txt'").count() > 4
     assert_same_rows(plain.read_table((tmp_path / "F.zip").read_bytes(), "stops"), rows_of(stops.drop("feed")), 0)
 
@@ -181,7 +199,8 @@ def test_refresh_replaces_whole_feeds_or_nothing(spark, tmp_path, monkeypatch):
         return [dict(rows_of(tables[name].groupBy("feed").count())) for name in ("shapes", "stops")]
 
     feed_store = FeedStore(spark, str(tmp_path))
-    feed_store.seed(FeedSet.of(spark, shapes=frame(spark, "shapes", [(feed, "s", 52.0, 19.0, 1) for feed in ("OLD", "BROKEN")])))
+    shapes = frame(spark, "shapes", [(feed, "s", 52.0, 19.0, 1) for feed in ("OLD", "BROKEN")])
+    feed_store.seed(FeedSet.of(spark, shapes=shapes))
     sources = inbox(spark, {"OLD": make_zip(CITY_FEED), "BROKEN": b"cut", "NEW": make_zip(CARRIER_FEED)})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(store, "write_parquet_tables", stop)
@@ -196,7 +215,11 @@ def test_refresh_replaces_whole_feeds_or_nothing(spark, tmp_path, monkeypatch):
 
 def test_station_job_writes_crosswalk_timetable_and_left_out_stops(spark, rough_dir, tmp_path):
     stations.consolidate_stations(spark, rough_dir, f"{tmp_path}/out")
-    written = {"crosswalk": "station_crosswalk", "stop_times": "station_stop_times", "unlocated_stops": "unlocated_stops"}
+    written = {
+        "crosswalk": "station_crosswalk",
+        "stop_times": "station_stop_times",
+        "unlocated_stops": "unlocated_stops",
+    }
     for table, name in written.items():
         assert_same_table(spark.read.parquet(f"{tmp_path}/out/{table}.parquet"), run_sql(definition(name), rough_dir))
 

@@ -47,7 +47,7 @@ def good_journeys(origin: str, start: int, deadline: int) -> list[tuple]:
         best |= improved
         found += [(station, time, n_trains) for station, time in improved.items() if station != origin]
         change = MIN_CHANGE_S if n_trains else 0
-        caught = [(arrival, b) for _, a, b, departure, arrival in RIDES if departure >= improved.get(a, math.inf) + change]
+        caught = [(arrives, b) for _, a, b, leaves, arrives in RIDES if leaves >= improved.get(a, math.inf) + change]
         reached = {station: time for time, station in sorted(caught, reverse=True)}
 
 
@@ -70,7 +70,9 @@ def test_searches_find_exactly_the_good_journeys(spark, network):
     searches = [(1, station, start, span) for station in PLACES for start, span in [(21600, 5400), (27000, 86400)]]
     asked = frame(spark, "direction int, anchor_id string, time_s int, span_s int", searches)
     found = search_journeys(*network, asked).collect()
-    expected = [(at, start, *journey) for _, at, start, span in searches for journey in good_journeys(at, start, start + span)]
+    expected = [
+        (at, start, *journey) for _, at, start, span in searches for journey in good_journeys(at, start, start + span)
+    ]
     assert max(journey[-1] for journey in expected) >= 3
     assert_same_rows([(j.origin_id, j.time_s, j.destination_id, j.arrival_s, j.n_trains) for j in found], expected)
     for journey in found:

@@ -44,7 +44,12 @@ def test_types_and_name_rules_are_settings(spark):
 
 @pytest.mark.parametrize(
     ("in_routes", "in_agency", "kept"),
-    [(True, True, ["Rail"]), (True, False, ["Bus", "Rail"]), (False, True, ["Bus", "Rail"]), (False, False, ["Bus", "Rail"])],
+    [
+        (True, True, ["Rail"]),
+        (True, False, ["Bus", "Rail"]),
+        (False, True, ["Bus", "Rail"]),
+        (False, False, ["Bus", "Rail"]),
+    ],
 )
 def test_agency_ids_count_only_if_both_files_declare_them(spark, in_routes, in_agency, kept):
     files = [("F", "routes.txt", [" agency_id"] * in_routes), ("F", "agency.txt", ["agency_id"] * in_agency)]
@@ -69,8 +74,16 @@ def test_rows_match_before_ids_can_collide(spark, separator, trips):
     feeds = merged(
         spark,
         Settings(id_separator=separator),
-        routes=[("KM", "L9", None, None, None, 2), ("KML", "8", None, None, None, 2), ("KML", "9", None, None, None, 3)],
-        trips=[("KM", "L9", "d", "L1", None, None), ("KML", "8", "d", "1", None, None), ("KML", "9", "d", "bus", None, None)],
+        routes=[
+            ("KM", "L9", None, None, None, 2),
+            ("KML", "8", None, None, None, 2),
+            ("KML", "9", None, None, None, 3),
+        ],
+        trips=[
+            ("KM", "L9", "d", "L1", None, None),
+            ("KML", "8", "d", "1", None, None),
+            ("KML", "9", "d", "bus", None, None),
+        ],
     )
     assert column(feeds["trips"], "trip_id") == trips
 
@@ -99,6 +112,7 @@ def test_union_keeps_repeated_rows(spark):
 
 
 def test_text_stays_text_unless_it_is_a_null_token(spark):
-    text = conform(frame(spark, "feed string, extra string, stop_name string, stop_id string", [("F", "x", "NA", "007")]), "stops")
+    read = frame(spark, "feed string, extra string, stop_name string, stop_id string", [("F", "x", "NA", "007")])
+    text = conform(read, "stops")
     assert rows_of(apply_types(text, "stops")) == [("F", "007", "NA", None, None)]
     assert rows_of(apply_types(text, "stops", ["NA"])) == [("F", "007", None, None, None)]

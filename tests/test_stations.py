@@ -36,7 +36,8 @@ def test_name_and_position_come_from_the_support(chain):
 
 
 def test_a_chain_is_ambiguous_but_one_component(chain):
-    assert dict(rows_of(station_candidates(chain).select("stop_id", "n_candidates"))) == {"A": 2, "B": 3, "C": 3, "D": 3}
+    counts = dict(rows_of(station_candidates(chain).select("stop_id", "n_candidates")))
+    assert counts == {"A": 2, "B": 3, "C": 3, "D": 3}
     assert {row[1:] for row in rows_of(stop_components(chain))} == {("A", 4, 3)}
 
 

@@ -56,7 +56,8 @@ def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, rough_dir, t
 
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     def sessions_after(*edits):
-        times = [(number, RUN_TIME + timedelta(minutes=made), RUN_TIME + timedelta(minutes=came)) for number, made, came in edits]
+        minute = timedelta(minutes=1)
+        times = [(number, RUN_TIME + made * minute, RUN_TIME + came * minute) for number, made, came in edits]
         rows = [(number, "F", None, "review", None, None, None, made, came) for number, made, came in times]
         frame(spark, "stop_changes", rows).write.mode("append").parquet(f"{tmp_path}/stop_changes.parquet")
         result = EditSessions(spark, f"{tmp_path}/job").catch_up(stream_table(spark, str(tmp_path), "stop_changes"))
