@@ -29,11 +29,14 @@ _RULE_OF_THUMB = "ln(30 + exp(log_distance) * 0.06)"
 
 def run_time_model(calls: DataFrame, positions: DataFrame) -> Scored:
     """``predicted_s`` for every hop with a positive run time, and the mean relative error beside a constant's."""
-    runs = materialize(hops(calls).where("run_s > 0").drop("service_id", "departure_s"))
-    sections = runs.groupBy(*ROUTE, *LINK).agg(F.log(lower_median("run_s")).alias("log_time"))
+    all_hops = materialize(hops(calls).drop("service_id", "departure_s"))
+    runs = all_hops.where("run_s > 0")
+    # A route's spacing is taken over all its hops, so that it owes nothing to the route's times.
+    timed = all_hops.withColumn("run_s", F.expr("if(run_s > 0, run_s, NULL)"))
+    sections = timed.groupBy(*ROUTE, *LINK).agg(F.log(lower_median("run_s")).alias("log_time"))
     sections = materialize(with_distance(sections, positions).selectExpr("*", "ln(100 + distance_m) AS log_distance"))
     spacing = sections.groupBy(*ROUTE).agg(F.percentile_approx("log_distance", 0.5).alias("log_spacing"))
-    examples = sections.join(spacing, ROUTE).withColumn("track", F.sort_array(F.array(*LINK)))
+    examples = sections.dropna(subset="log_time").join(spacing, ROUTE).withColumn("track", F.sort_array(F.array(*LINK)))
 
     predictions = runs.join(materialize(cross_fit(examples, ROUTE, _predict)), [*ROUTE, *LINK])
     median = runs.agg(lower_median("run_s")).scalar()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from railweave.feeds import FeedSet, stack_tables
 from railweave.operators.normalize import nan_to_null, trim_strings
 from railweave.operators.ordered import Ordering, Running, with_running
+from railweave.storage.workspace import materialize
 
 STOP = ["feed", "stop_id"]
 STOP_VALUES = ["stop_name", "stop_lat", "stop_lon"]
@@ -53,7 +54,7 @@ def apply_stop_changes(stops: DataFrame, changes: DataFrame) -> DataFrame:
 
 def stop_history(changes: DataFrame) -> DataFrame:
     """Every version of every edited stop, valid from its edit until the stop's next one."""
-    edits = latest_changes(changes, "changed_at").withColumn("instant", F.unix_micros("changed_at"))
+    edits = materialize(latest_changes(changes, "changed_at").withColumn("instant", F.unix_micros("changed_at")))
     return (
         with_running(
             edits,

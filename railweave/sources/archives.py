@@ -32,7 +32,7 @@ from railweave.storage.task_files import (
     safe_name,
 )
 
-type Source = bytes | str | None
+Source = bytes | str | None
 
 # What the ZIP reader raises for archives that are cut short, corrupt or encrypted.
 _DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, OverflowError, RuntimeError)

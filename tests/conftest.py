@@ -1,5 +1,6 @@
 """The Spark session and the data sets that the tests share."""
 
+import contextlib
 import os
 from functools import cache
 from pathlib import Path
@@ -14,16 +15,16 @@ from tests.datasets import write_empty_tables, write_roughened_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = create_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        }
-    )
+    options = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    # Started elsewhere, the Python workers cannot import the library, just like those of a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("executors")):
+        session = create_session(options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -124,10 +124,11 @@ def test_hostile_codes_and_members_stay_inside_the_run_folder(spark, tmp_path):
     names = ["../escape.txt", "/absolute.txt", "..\\back.txt", "n" * 400, ".."]
     hostile = make_zip(CITY_FEED | dict.fromkeys(names, "x"))
     corrupt = make_zip(CITY_FEED, zipfile.ZIP_STORED).replace(b"Zgierz", b"Zgiery")
-    feeds = dict.fromkeys(["../up", "_run", "A", "A.zip", ""], hostile) | {"BAD": corrupt, "NULL": None}
+    broken = {"BAD": corrupt, "NULL": None, "EMPTY": b"", "TINY": b"PK", "HEADLESS": hostile[200:]}
+    feeds = dict.fromkeys(["../up", "_run", "A", "A.zip", ""], hostile) | broken
     folder = tmp_path / "runs" / "one"
     statuses = dict(rows_of(acquire.acquire_feeds(*inbox(spark, feeds), str(folder)).select("feed", "status")))
-    assert statuses == dict.fromkeys(feeds, "ready") | {"BAD": "unreadable", "NULL": "unreadable"}
+    assert statuses == dict.fromkeys(feeds, "ready") | dict.fromkeys(broken, "unreadable")
     assert all(name.startswith("runs/one/") for name in files_under(tmp_path))
     unzipped = [path for path in folder.iterdir() if path.is_dir() and path.name != "_run"]
     assert [set(files_under(path)) for path in unzipped] == [set(CITY_FEED)] * 5
