@@ -9,10 +9,9 @@ from railweave.feeds import FeedSet, feed_codes
 from railweave.functions.times import run_label
 from railweave.operators.normalize import trim_strings
 from railweave.parallel import spread
-from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS, TABLES
 from railweave.sinks.archives import pack_archives
 from railweave.sources.archives import read_member_ranges
-from railweave.sources.csv_blocks import parse_blocks, record_columns
+from railweave.sources.csv_blocks import VALUES, parse_blocks
 from railweave.storage.folders import staged_folder
 
 # The earliest time that a ZIP can state; for archives that belong to no run.
@@ -49,7 +48,7 @@ def repack_feeds(feeds: FeedSet, folder: str) -> DataFrame:
 
 def read_back(index: DataFrame) -> DataFrame:
     """Parse written archives again, block by block in parallel, into records of plain text."""
-    return parse_blocks(read_member_ranges(spread(index, "path", "file_name", "start")), TABLES)
+    return parse_blocks(read_member_ranges(spread(index, "path", "file_name", "start")))
 
 
 def describe_members(records: DataFrame, with_ids: bool = False) -> DataFrame:
@@ -57,9 +56,8 @@ def describe_members(records: DataFrame, with_ids: bool = False) -> DataFrame:
 
     ``with_ids`` adds the number and the range of the distinct values in the first column.
     """
-    n_blank = " + ".join(f"int(`{name}` <=> '')" for name in record_columns(TABLES))
-    first_column = " ".join(f"WHEN '{FILE_OF_TABLE[table]}' THEN {next(iter(GTFS_COLUMNS[table]))}" for table in TABLES)
-    first_value = f"nullif(CASE file_name {first_column} END, '')" if with_ids else "string(NULL)"
+    n_blank = " + ".join(f"int({name} <=> '')" for name in VALUES)
+    first_value = f"nullif({VALUES[0]}, '')" if with_ids else "string(NULL)"
     tallies = (
         records.selectExpr("*", f"{first_value} AS id", "array_join(header, ',') AS names")
         .groupBy("archive", "file_name", "names", "id")

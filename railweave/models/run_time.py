@@ -24,7 +24,7 @@ _FEATURES = (
 _EFFECTS = (["feed"], ["track"])
 
 # The prediction when no other route exists to learn from: half a minute plus the distance at 60 km/h.
-_RULE_OF_THUMB = "ln(30 + exp(log_distance) * 0.06)"
+_RULE_OF_THUMB = "30 + 0.06D * distance_m"
 
 
 def run_time_model(calls: DataFrame, positions: DataFrame) -> Scored:
@@ -49,17 +49,19 @@ def run_time_model(calls: DataFrame, positions: DataFrame) -> Scored:
 
 
 def _predict(training: DataFrame, sections: DataFrame) -> DataFrame:
-    if training.isEmpty():
-        sections = sections.withColumn("prediction", F.expr(_RULE_OF_THUMB))
-    else:
-        training = with_vector(training, _FEATURES)
-        model = LinearRegression(labelCol="log_time", solver="normal", regParam=1e-3).fit(training)
-        training, sections = model.transform(training), model.transform(with_vector(sections, _FEATURES))
-        for group in _EFFECTS:
-            # The extra count draws groups with few examples towards no effect.
-            effects = training.groupBy(*group).agg(F.expr("sum(log_time - prediction) / (count(*) + 1) AS effect"))
-            training, sections = (_shift(frame, effects, group) for frame in (training, sections))
-    return sections.selectExpr(*ROUTE, *LINK, "exp(least(greatest(prediction, 0), ln(360000))) AS predicted_s")
+    shortest, longest = training.selectExpr("min(log_time)", "max(log_time)").first()
+    if shortest is None:
+        return sections.selectExpr(*ROUTE, *LINK, f"{_RULE_OF_THUMB} AS predicted_s")
+
+    training = with_vector(training, _FEATURES)
+    model = LinearRegression(labelCol="log_time", solver="normal", regParam=1e-3).fit(training)
+    training, sections = model.transform(training), model.transform(with_vector(sections, _FEATURES))
+    for group in _EFFECTS:
+        # The extra count draws groups with few examples towards no effect.
+        effects = training.groupBy(*group).agg(F.expr("sum(log_time - prediction) / (count(*) + 1) AS effect"))
+        training, sections = (_shift(frame, effects, group) for frame in (training, sections))
+    within_experience = F.least(F.greatest("prediction", F.lit(shortest)), F.lit(longest))
+    return sections.select(*ROUTE, *LINK, F.exp(within_experience).alias("predicted_s"))
 
 
 def _shift(sections: DataFrame, effects: DataFrame, group: list[str]) -> DataFrame:

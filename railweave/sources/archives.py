@@ -124,8 +124,8 @@ def archive_blocks(
             if present.issuperset(required):
                 for name in filter(present.__contains__, wanted):
                     with archive.open(name) as member:
-                        for header, data in cut_blocks(member, block_bytes):
-                            yield name, header, data
+                        for block in cut_blocks(member, block_bytes):
+                            yield name, *block
 
     source = [_source_column(archives)]
     return expand_rows(archives, cut, source, BLOCK_SCHEMA, drop=source)
@@ -137,11 +137,11 @@ def read_member_ranges(ranges: DataFrame) -> DataFrame:
     def read(path: str, file_name: str, start: int, n_bytes: int) -> Iterator[tuple]:
         with open_file(path) as stream, ZipFile(stream) as archive:
             with archive.open(file_name) as member:
-                header, beyond = read_header(member)
+                header_line, beyond = read_header(member)
                 first = max(start, member.tell() - len(beyond))
             with archive.open(file_name) as member:
                 member.seek(first)
-                yield file_name, header, member.read(start + n_bytes - first)
+                yield file_name, header_line, member.read(start + n_bytes - first)
 
     arguments = ["path", "file_name", "start", "n_bytes"]
     return expand_rows(ranges, read, arguments, BLOCK_SCHEMA, drop=arguments)

@@ -1,124 +1,88 @@
 """Read CSV files whose layouts differ, matching columns by header name.
 
 Spark's CSV source binds all files of a scan to one column order, cannot look into archives, and
-cannot split a file that has line breaks within quotes. So each file is cut into *blocks* of whole
-records, which carry the file's header with them and can be parsed anywhere. A very large feed
-is then parsed by the whole cluster.
+cannot split a file that has line breaks within quotes. So the task that opens a file only cuts it
+into *blocks* of whole records, each with a copy of the header line. Blocks can go to any executor,
+where Spark expressions split them into values. A very large feed is thus parsed by the whole cluster.
 """
 
 import codecs
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from typing import BinaryIO
 
-import pyarrow as pa
-from pyarrow import csv
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
-from railweave.schema import GTFS_COLUMNS, TABLE_OF_FILE
+from railweave.functions.text import trimmed
+from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS
 
 BLOCK_BYTES = 1 << 20
-BLOCK_SCHEMA = "file_name string, header array<string>, data binary"
+BLOCK_SCHEMA = "file_name string, header_line binary, data binary"
+
+# A record's values, in the order of its table's columns.
+VALUES = [f"value_{place}" for place in range(max(map(len, GTFS_COLUMNS.values())))]
 
 # A quote opens a quoted field only at the start of a field; anywhere else it is ordinary text.
-_RECORD = rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]'
-_FIRST_RECORD = re.compile(rb"[\r\n]*+" + _RECORD)
-_WHOLE_RECORDS = re.compile(rb"(?:" + _RECORD + rb")*+")
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_RECORD_PART = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_IN_QUOTES}"|(?<=[^,\r\n])")'
+_FIELD = rf'((?:"{_IN_QUOTES}")?+[^,]*+),'
+
+_FIRST_RECORD = re.compile(rf"[\r\n]*+({_RECORD_PART}*+)[\r\n]".encode())
+_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD_PART}*+[\r\n])*+".encode())
 
 
-def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[list[str], bytes]]:
-    """Yield a file's header with each run of whole records; at least once, even for an empty file."""
-    header, pending = read_header(stream)
+def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[bytes, bytes]]:
+    """Yield a file's header line with each run of whole records; at least once, even for an empty file."""
+    header_line, pending = read_header(stream)
     while more := stream.read(max(block_bytes, len(pending))):
         pending += more
         if len(pending) >= block_bytes:
-            end = _WHOLE_RECORDS.match(pending).end() if b'"' in pending else pending.rfind(b"\n") + 1
-            yield header, pending[:end]
+            end = _WHOLE_RECORDS.match(pending).end() if b'"' in pending else max(map(pending.rfind, b"\r\n")) + 1
+            yield header_line, pending[:end]
             pending = pending[end:]
     unclosed_quote = b'"' in pending and not _WHOLE_RECORDS.fullmatch(pending + b"\n")
-    yield header, pending + b'"' if unclosed_quote else pending
+    yield header_line, pending + b'"' if unclosed_quote else pending
 
 
-def read_header(stream: BinaryIO) -> tuple[list[str], bytes]:
-    """The column names as written, and the bytes that were read beyond them."""
+def read_header(stream: BinaryIO) -> tuple[bytes, bytes]:
+    """A file's first record, and the bytes that were read beyond it."""
     start = stream.read(1024).removeprefix(codecs.BOM_UTF8)
     while not (first := _FIRST_RECORD.match(start)) and (more := stream.read(len(start) + 1024)):
         start += more
-    end = first.end() if first else len(start)
-    names = [column[0].as_py() for table in parse_fields(start[:end], 1) for column in table.columns]
-    return names, start[end:]
-
-
-def parse_fields(data: bytes, width: int) -> list[pa.Table]:
-    """Parse records into tables of text: one for those with ``width`` fields, and one for each other width."""
-    if not data.isascii():
-        data = data.decode(errors="replace").encode()
-    ragged = defaultdict(list)
-
-    def set_aside(record: csv.InvalidRow) -> str:
-        ragged[record.actual_columns].append(record.text)
-        return "skip"
-
-    def parse(records: bytes, n_fields: int) -> pa.Table:
-        names = [str(index) for index in range(n_fields)]
-        return csv.read_csv(
-            pa.BufferReader(b"\n" + records),
-            csv.ReadOptions(column_names=names, use_threads=False, block_size=len(records) + 2),
-            csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-            csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
-        )
-
-    tables = [parse(data, max(width, 1))]
-    tables += [parse("\n".join(records).encode(), n_fields) for n_fields, records in list(ragged.items())]
-    return [table for table in tables if table.num_rows]
+    return (first[1], start[first.end() :]) if first else (start, b"")
 
 
-def parse_blocks(blocks: DataFrame, tables: Iterable[str]) -> DataFrame:
-    """Turn blocks into records that have the columns of all ``tables`` as untrimmed text.
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """Turn blocks into records whose :data:`VALUES` are untrimmed text.
 
     A column that a file or a short record lacks is null. Each block also gives one row without
-    values, the only one whose ``header`` is not null, so that files without records stay visible.
+    values, the only one that has the ``header``, so that files without records stay visible.
     """
-    carried = [name for name in blocks.columns if name not in ("header", "data")]
-    columns = record_columns(tables)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending, size = [], 0
-            for index in range(batch.num_rows):
-                pending += _parse_block(batch, index, carried, columns)
-                size += batch["data"][index].as_buffer().size
-                if size >= BLOCK_BYTES or index == batch.num_rows - 1:
-                    yield from pa.concat_tables(pending).combine_chunks().to_batches()
-                    pending, size = [], 0
-
-    fields = [StructField(name, blocks.schema[name].dataType) for name in [*carried, "header"]]
-    return blocks.mapInArrow(run, StructType(fields + [StructField(name, StringType()) for name in columns]))
-
-
-def record_columns(tables: Iterable[str]) -> list[str]:
-    """The distinct column names of these GTFS tables."""
-    return list(dict.fromkeys(name for table in tables for name in GTFS_COLUMNS[table]))
-
-
-def _parse_block(batch: pa.RecordBatch, index: int, carried: Sequence[str], columns: Sequence[str]) -> list[pa.Table]:
-    header = batch["header"].slice(index, 1)
-    names = [name.strip() for name in header[0].as_py()]
-    expected = GTFS_COLUMNS[TABLE_OF_FILE[batch["file_name"][index].as_py()]]
-    positions = {name: names.index(name) for name in expected if name in names}
-
-    def rows(headers: pa.Array, values: dict[str, pa.ChunkedArray]) -> pa.Table:
-        missing = pa.nulls(len(headers), pa.string())
-        return pa.table(
-            {name: pa.repeat(batch[name][index], len(headers)) for name in carried}
-            | {"header": headers}
-            | {name: values.get(name, missing) for name in columns}
-        )
-
-    tables = [rows(header, {})]
-    for fields in parse_fields(batch["data"][index].as_py(), len(names)):
-        values = {name: fields.column(place) for name, place in positions.items() if place < fields.num_columns}
-        tables.append(rows(pa.nulls(fields.num_rows, header.type), values))
-    return tables
+    carried = [name for name in blocks.columns if name not in ("header_line", "data")]
+    layouts = ", ".join(f"'{FILE_OF_TABLE[table]}', array{tuple(columns)}" for table, columns in GTFS_COLUMNS.items())
+    expected = F.expr(f"map({layouts})[file_name]")
+    places = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
+    records = rf"""if(contains(text, '"'), regexp_extract_all(text, r'{_RECORD_PART}++', 0),
+                                           array_remove(split(replace(text, '\r', '\n'), '\n'), ''))"""
+    return (
+        blocks.selectExpr(*carried, "make_valid_utf8(string(data)) AS text", "string(header_line) AS record")
+        .withColumn("header", F.expr(f"transform({_fields('record')}, name -> {_unquoted('name')})"))
+        .withColumn("names", F.transform("header", trimmed))
+        .withColumn("places", places)
+        .selectExpr(*carried, "header", "places", f"explode(array(NULL) || {records}) AS record")
+        .selectExpr(*carried, "if(record IS NULL, header, NULL) AS header", "places", f"{_fields('record')} AS fields")
+        .selectExpr("*", *(f"get(fields, get(places, {place})) AS {name}" for place, name in enumerate(VALUES)))
+        .selectExpr(*carried, "header", *(f"{_unquoted(name)} AS {name}" for name in VALUES))
+    )
+
+
+def _fields(record: str) -> str:
+    """SQL for a record's fields, still in their quotes. Most records have none and need no pattern."""
+    return f"""if(contains({record}, '"'), regexp_extract_all({record} || ',', r'{_FIELD}'), split({record}, ','))"""
+
+
+def _unquoted(field: str) -> str:
+    """SQL for a field's text. Whatever follows its closing quote is kept."""
+    inside, after = (f"""regexp_extract({field}, r'(?s)"({_IN_QUOTES})"(.*)', {group})""" for group in (1, 2))
+    return f"""if(startswith({field}, '"'), replace({inside}, repeat('"', 2), '"') || {after}, {field})"""

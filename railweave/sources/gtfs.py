@@ -10,9 +10,9 @@ from railweave.config import DEFAULTS, Settings
 from railweave.feeds import FeedSet
 from railweave.operators.normalize import apply_types, conform, trim_strings
 from railweave.parallel import spread
-from railweave.schema import FILE_OF_TABLE, REQUIRED_FILES, TABLES
+from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS, REQUIRED_FILES, TABLES
 from railweave.sources.archives import archive_blocks
-from railweave.sources.csv_blocks import BLOCK_SCHEMA, cut_blocks, parse_blocks
+from railweave.sources.csv_blocks import BLOCK_SCHEMA, VALUES, cut_blocks, parse_blocks
 from railweave.sources.row_io import expand_rows
 from railweave.storage.task_files import open_file
 from railweave.storage.workspace import materialize
@@ -33,7 +33,7 @@ def scan_archives(
     The archives' other columns, such as a feed code or delivery id, are put before each record.
     """
     keys = [name for name in archives.columns if name not in ("content", "path")]
-    records = parse_blocks(archive_blocks(archives, [table], required).hint("rebalance"), [table])
+    records = parse_blocks(archive_blocks(archives, [table], required).hint("rebalance"))
     return _typed(records.where("header IS NULL"), table, keys, settings)
 
 
@@ -43,7 +43,7 @@ def load_archives(archives: DataFrame, tables: Collection[str] = TABLES, setting
     Optional files may be absent. Tables that are not asked for come back empty.
     """
     source = archives.select(*(name for name in archives.columns if name in ("feed", "content", "path")))
-    return _load(archive_blocks(source, tables, REQUIRED_FILES), tables, settings)
+    return _load(archive_blocks(source, tables, REQUIRED_FILES), settings)
 
 
 def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,16 +65,16 @@ def load_files(files: DataFrame, tables: Collection[str] = TABLES, settings: Set
 
     def cut(file_name: str, path: str) -> Iterator[tuple]:
         with open_file(path) as stream:
-            for header, data in cut_blocks(stream):
-                yield file_name, header, data
+            for block in cut_blocks(stream):
+                yield file_name, *block
 
     wanted = files.where(F.col("file_name").isin([FILE_OF_TABLE[table] for table in tables]))
     sources = spread(wanted.select("feed", "file_name", "path"), "path")
-    return _load(expand_rows(sources, cut, ["file_name", "path"], BLOCK_SCHEMA, drop=["path"]), tables, settings)
+    return _load(expand_rows(sources, cut, ["file_name", "path"], BLOCK_SCHEMA, drop=["path"]), settings)
 
 
-def _load(blocks: DataFrame, tables: Collection[str], settings: Settings) -> LoadedFeeds:
-    records = parse_blocks(blocks.hint("rebalance"), tables)
+def _load(blocks: DataFrame, settings: Settings) -> LoadedFeeds:
+    records = parse_blocks(blocks.hint("rebalance"))
     stored = materialize(records.withColumn("part", F.expr("if(header IS NULL, file_name, 'headers')")), "part")
     part = F.col("part")
     return LoadedFeeds(
@@ -84,4 +84,5 @@ def _load(blocks: DataFrame, tables: Collection[str], settings: Settings) -> Loa
 
 
 def _typed(records: DataFrame, table: str, keys: Collection[str], settings: Settings) -> DataFrame:
-    return apply_types(trim_strings(conform(records, table, keys)), table, settings.null_tokens)
+    named = records.withColumnsRenamed(dict(zip(VALUES, GTFS_COLUMNS[table])))
+    return apply_types(trim_strings(conform(named, table, keys)), table, settings.null_tokens)

@@ -1,9 +1,11 @@
-"""The CSV and ZIP helpers that run inside tasks, against the standard library."""
+"""CSV reading and the ZIP layout, against the standard library."""
 
 import csv
 import io
+import random
 import zipfile
 import zlib
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
@@ -11,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railweave.sinks.zip_layout import ZIP64_FROM, Member, append_crc, central_directory, local_header
-from railweave.sources.csv_blocks import cut_blocks, parse_fields
+from railweave.sources.csv_blocks import BLOCK_SCHEMA, cut_blocks, parse_blocks
 from railweave.storage.task_files import safe_name
+from tests.datasets import frame, rows_of
 from tests.plain_ingest import parse_csv
 
 settings.register_profile("repeatable", database=None, deadline=None, derandomize=True, max_examples=200)
@@ -21,37 +24,60 @@ settings.load_profile("repeatable")
 RECORDS = st.lists(st.lists(st.text(',"\r\n ał\ufeff', max_size=6), min_size=1, max_size=4), max_size=12)
 
 
-def read_in_blocks(data: bytes, block_bytes: int) -> tuple[list[str], list[list[str]]]:
+def assert_cut_between_records(data: bytes, block_bytes: int) -> None:
     blocks = list(cut_blocks(io.BytesIO(data), block_bytes))
-    tables = [table for header, block in blocks for table in parse_fields(block, len(header))]
-    return blocks[0][0], sorted(list(record.values()) for table in tables for record in table.to_pylist())
+    pieces = [blocks[0][0], *(block for _, block in blocks)]
+    assert [record for piece in pieces for record in parse_csv(b"\n" + piece)] == parse_csv(data)
+
+
+def read_with_spark(spark, files: list[bytes]) -> list[tuple[list[str], Counter]]:
+    """Each file's header and its records, read as a stops file."""
+    blocks = [(n, "stops.txt", *block) for n, data in enumerate(files) for block in cut_blocks(io.BytesIO(data), 64)]
+    headers, records = {}, defaultdict(Counter)
+    for number, _, header, *values in rows_of(parse_blocks(frame(spark, f"number int, {BLOCK_SCHEMA}", blocks))):
+        if header is None:
+            records[number][tuple(values[:4])] += 1
+        else:
+            headers[number] = header
+    return [(headers[number], records[number]) for number in range(len(files))]
 
 
 @given(RECORDS, st.sampled_from(["\n", "\r\n"]), st.sampled_from(["utf-8", "utf-8-sig"]), st.integers(1, 64))
-def test_blocks_hold_exactly_the_written_records(records, line_end, encoding, block_bytes):
-    records = records * 40
+def test_well_formed_files_are_cut_between_records(records, line_end, encoding, block_bytes):
     text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows([["a,1", " b", "c\nd"], *records])
-    assert read_in_blocks(text.getvalue().encode(encoding), block_bytes) == (["a,1", " b", "c\nd"], sorted(records))
+    csv.writer(text, lineterminator=line_end).writerows([["a,1", " b", "c\nd"], *records * 40])
+    assert_cut_between_records(text.getvalue().encode(encoding), block_bytes)
 
 
 @given(st.text(',"\r\n a', max_size=40), st.integers(1, 64))
-def test_malformed_text_is_read_as_the_standard_library_reads_it(body, block_bytes):
-    data = ("x,y\n" + body * 60).encode()
-    assert read_in_blocks(data, block_bytes)[1] == sorted(parse_csv(data)[1:])
-
-
-@pytest.mark.parametrize(
-    ("data", "expected"),
-    [
-        (b"", ([], [])),
-        (b"a,b", (["a", "b"], [])),
-        (b"\n\r\na\n1", (["a"], [["1"]])),
-        (b"a\n\xff\n", (["a"], [["�"]])),
-    ],
-)
-def test_degenerate_files(data, expected):
-    assert read_in_blocks(data, 8) == expected
+def test_malformed_files_are_cut_between_records(body, block_bytes):
+    assert_cut_between_records(("x,y\n" + body * 60).encode(), block_bytes)
+
+
+def test_any_text_is_parsed_as_the_standard_library_parses_it(spark):
+    # Made-up noise: random runs of separators, quotes and letters.
+    rng = random.Random(6)
+    alphabets = [',,""\r\n ał😀\ufeff', ",,\r\na\\"] * 400
+    bodies = ["".join(rng.choices(alphabet, k=rng.randrange(40))) * 30 for alphabet in alphabets]
+    files = [f'stop_lon,"x,\n""y",\u00a0stop_id ,"stop_name"\r\n{body}'.encode() for body in bodies]
+    for data, (header, records) in zip(files, read_with_spark(spark, files)):
+        names, *expected = parse_csv(data)
+        padded = [record + [None] * 4 for record in expected]
+        assert header == names
+        assert records == Counter((record[2], record[3], None, record[0]) for record in padded)
+
+
+def test_degenerate_files(spark):
+    long_name = 'a "long", name\n' * 50_000
+    cases = {
+        b"": ([""], []),
+        b"stop_id,b": (["stop_id", "b"], []),
+        b"\n\r\nstop_id\n1": (["stop_id"], ["1"]),
+        b"stop_id\n\xff\n": (["stop_id"], ["\ufffd"]),
+        b'stop_id\n"' + long_name.replace('"', '""').encode() + b'"': (["stop_id"], [long_name]),
+    }
+    found = [(header, [record[0] for record in records]) for header, records in read_with_spark(spark, list(cases))]
+    assert found == list(cases.values())
 
 
 @given(st.binary(max_size=50), st.binary(max_size=5000))
