@@ -38,11 +38,9 @@ def time_text(column: str) -> Column:
 
 def gtfs_date(column: str) -> Column:
     """The day named by eight digits, ``YYYYMMDD``; null for other text and for days that do not exist."""
-    return F.expr(
-        rf"""CASE WHEN `{column}` RLIKE r'\A(?!0000)\d{{8}}\z'
-                  THEN try_cast(concat_ws('-', left(`{column}`, 4), substring(`{column}`, 5, 2), right(`{column}`, 2))
-                                AS DATE) END"""
-    )
+    # The column is named once: filters on dates get copies of this expression, and must stay small enough to compile.
+    digits = F.regexp_extract(column, r"\A(?!0000)\d{8}\z", 0)
+    return F.regexp_replace(digits, r"(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
 
 def date_text(column: str) -> Column:

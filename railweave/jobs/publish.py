@@ -13,6 +13,7 @@ from railweave.sinks.archives import pack_archives
 from railweave.sources.archives import read_member_ranges
 from railweave.sources.csv_blocks import VALUES, parse_blocks
 from railweave.storage.folders import staged_folder
+from railweave.storage.workspace import materialize
 
 # The earliest time that a ZIP can state; for archives that belong to no run.
 _UNDATED = datetime(1980, 1, 1)
@@ -26,7 +27,7 @@ def write_snapshot(feed: FeedSet, root: str, run_time: datetime) -> DataFrame:
     Raises:
         FileExistsError: If that run is already published.
     """
-    spark = feed["stops"].sparkSession
+    spark = feed["routes"].sparkSession
     label = run_label(run_time)
     name = F.lit(f"merged-gtfs {label}")
     with staged_folder(spark, f"{root}/{label}") as staging:
@@ -40,7 +41,7 @@ def repack_feeds(feeds: FeedSet, folder: str) -> DataFrame:
 
     The folder appears when it is complete. Returns the index that :func:`read_back` takes.
     """
-    archives = feed_codes(feeds).withColumnRenamed("feed", "archive")
+    archives = materialize(feed_codes(feeds).withColumnRenamed("feed", "archive"))
     with staged_folder(archives.sparkSession, folder) as staging:
         index = pack_archives(feeds.map(trim_strings), F.col("feed"), archives, staging, _UNDATED)
     return _with_paths(index, folder)

@@ -36,21 +36,21 @@ def service_days(
 
 def weekly_days(calendar: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
     """The days that weekly patterns give. Ranges are clipped first, and expanded a year at a time."""
-    ranges = (
-        calendar.select(
-            *SERVICE,
-            gtfs_date("start_date").alias("start"),
-            gtfs_date("end_date").alias("end"),
-            F.array(*WEEKDAYS).alias("flags"),
-        )
-        .dropna()
-        .selectExpr(*SERVICE, "flags", f"greatest(start, DATE '{first}') AS start", f"least(end, DATE '{last}') AS end")
-        .where("start <= end")
-        .distinct()
+    ranges = calendar.where("service_id IS NOT NULL").select(
+        *SERVICE,
+        F.array(*WEEKDAYS).alias("flags"),
+        F.unix_date(gtfs_date("start_date")).alias("start"),
+        F.unix_date(gtfs_date("end_date")).alias("end"),
+    )
+    clipped = ranges.distinct().selectExpr(
+        *SERVICE,
+        "flags",
+        f"if(start IS NULL, NULL, greatest(start, unix_date(DATE '{first}'))) AS start",
+        f"if(end IS NULL, NULL, least(end, unix_date(DATE '{last}'))) AS end",
     )
     return (
-        ranges.selectExpr("*", f"explode(sequence(unix_date(start), unix_date(end), {_STRIDE_DAYS})) AS stride")
-        .selectExpr("*", f"explode(sequence(stride, least(stride + {_STRIDE_DAYS - 1}, unix_date(end)))) AS day")
+        clipped.selectExpr("*", f"explode(if(start <= end, sequence(start, end, {_STRIDE_DAYS}), NULL)) AS stride")
+        .selectExpr("*", f"explode(sequence(stride, least(stride + {_STRIDE_DAYS - 1}, end))) AS day")
         .withColumn("service_date", F.date_from_unix_date("day"))
         .where("flags[weekday(service_date)] = 1")
         .select(*SERVICE_DAY)

@@ -34,10 +34,8 @@ def conform(frame: DataFrame, table: str, keys: Collection[str] = ("feed",)) ->
 
 def apply_types(frame: DataFrame, table: str, null_tokens: Collection[str] = ()) -> DataFrame:
     """Give a table of trimmed text its types. What is not a number becomes null; ids stay text."""
-    typed = {}
-    for name, kind in GTFS_COLUMNS[table].items():
-        value = F.col(name).cast("string")
-        if null_tokens:
-            value = F.when(~value.isin(*null_tokens), value)
-        typed[name] = _PARSERS[kind](value) if kind in _PARSERS else value
-    return frame.withColumns(typed)
+    columns = GTFS_COLUMNS[table]
+    if null_tokens:
+        frame = frame.replace(list(null_tokens), None, list(columns))
+    numbers = {name: _PARSERS[kind](F.col(name)) for name, kind in columns.items() if kind in _PARSERS}
+    return frame.withColumns(numbers)

@@ -107,10 +107,12 @@ class Stations:
 def consolidate_stops(merged: FeedSet, settings: Settings = DEFAULTS) -> FeedSet:
     """Replace the stops of merged feeds by stations, in the timetable too. Stations belong to no feed."""
     stations = Stations(merged["stops"], settings)
-    return merged.replace(
-        stops=stations.as_stops().selectExpr("string(NULL) AS feed", "*"),
-        stop_times=remap_stop_times(merged["stop_times"], stations.crosswalk),
-    )
+    rekeyed = merged.replace(stop_times=remap_stop_times(merged["stop_times"], stations.crosswalk))
+
+    def plan(table: str) -> DataFrame:
+        return stations.as_stops().selectExpr("string(NULL) AS feed", "*") if table == "stops" else rekeyed[table]
+
+    return FeedSet(plan)
 
 
 def label_neighbourhoods(points: DataFrame, reaches: Sequence[float], sparse: bool = False) -> DataFrame:

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from railweave.feeds import FeedSet, union_all
+from railweave.parallel import run_concurrently
 from railweave.schema import FILE_OF_TABLE, TABLES
 from railweave.sinks.csv_text import header_line, record_line
 from railweave.sinks.zip_layout import Member, append_crc, central_directory, local_header
 from railweave.storage.task_files import create_file, is_mounted, resolve, safe_name
 from railweave.storage.workspace import materialize
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 # Parquet is read a row group at a time, so groups of such large values must stay short.
 _BLOCK_TABLE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -68,31 +69,27 @@ def pack_archives(
     Returns:
         Where the blocks went: ``archive``, ``zip_name``, ``file_name``, and ``start`` and ``n_bytes`` within it.
     """
-    lines = union_all(
-        rows.select(
-            archive.alias("archive"), F.lit(FILE_OF_TABLE[table]).alias("file_name"), record_line(table).alias("line")
-        )
-        for table, rows in feeds.items()
-    )
-    headers = F.create_map(*(F.lit(text) for table in TABLES for text in (FILE_OF_TABLE[table], header_line(table))))
-    blocks = materialize(
-        archives.select("archive", F.explode(headers).alias("file_name", "line"))
-        .selectExpr("archive", "file_name", "binary(line) AS data", "0 AS rank")
-        .unionByName(_join_lines(lines, block_bytes).withColumn("rank", F.lit(1)))
-        .selectExpr("*", "length(data) AS n_bytes", "crc32(data) AS crc", "monotonically_increasing_id() AS block_id"),
-        options=_BLOCK_TABLE_OPTIONS,
+
+    def encode(table: str) -> DataFrame:
+        lines = feeds[table].select(archive.alias("archive"), record_line(table).alias("line"))
+        blocks = _join_lines(lines, block_bytes).withColumn("block_id", F.monotonically_increasing_id())
+        named = blocks.withColumn("file_name", F.lit(FILE_OF_TABLE[table]))
+        return materialize(_measured(named), options=_BLOCK_TABLE_OPTIONS)
+
+    header_lines = F.map_from_arrays(F.lit(list(FILE_OF_TABLE.values())), F.lit(list(map(header_line, TABLES))))
+    headers = archives.select("archive", F.explode(header_lines).alias("file_name", "line")).selectExpr(
+        "archive", "file_name", "binary(line) AS data", "-1L AS block_id"
     )
+    blocks = union_all([_measured(headers), *run_concurrently(archives.sparkSession, encode, TABLES)])
     sizes = blocks.drop("data").groupBy("archive")
     layout = materialize(sizes.applyInArrow(lambda group: _lay_out(group, modified), from_arrow_schema(_LAYOUT)))
 
-    placed = blocks.select("block_id", "data").join(layout, "block_id")
-    pieces = [
-        layout.where("frame IS NOT NULL").selectExpr("zip_name AS name", "offset", "frame AS data"),
-        placed.selectExpr("zip_name AS name", "offset", "data"),
-    ]
-    if loose_files:
-        pieces.append(placed.selectExpr("file_name AS name", "start AS offset", "data"))
-    write_pieces(union_all(pieces), folder, in_place=is_mounted(folder))
+    places = ["(zip_name AS name, offset)", *(["(file_name AS name, start AS offset)"] if loose_files else [])]
+    contents = blocks.join(layout, ["archive", "file_name", "block_id"]).selectExpr(
+        f"inline(array({', '.join(places)}))", "data"
+    )
+    frames = layout.where("frame IS NOT NULL").selectExpr("zip_name AS name", "offset", "frame AS data")
+    write_pieces(contents.unionByName(frames), folder, in_place=is_mounted(folder))
     return layout.where("frame IS NULL").select("archive", "zip_name", "file_name", "start", "n_bytes")
 
 
@@ -126,14 +123,17 @@ def _open_shared(path: str):
     return os.fdopen(os.open(local_path, os.O_WRONLY | os.O_CREAT, 0o644), "wb")
 
 
+def _measured(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("*", "length(data) AS n_bytes", "crc32(data) AS crc")
+
+
 def _join_lines(lines: DataFrame, block_bytes: int) -> DataFrame:
-    """Concatenate each task's lines by archive and file, without a shuffle."""
+    """Concatenate each task's lines by archive, without a shuffle."""
 
     def join(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        files = pa.Table.from_batches(pending).group_by(["archive", "file_name"], use_threads=False)
-        listed = files.aggregate([("line", "list")])
+        listed = pa.Table.from_batches(pending).group_by("archive", use_threads=False).aggregate([("line", "list")])
         data = pc.binary_join(listed["line_list"], "").cast(pa.binary())
-        return listed.select(["archive", "file_name"]).append_column("data", data).to_batches()
+        return pa.table({"archive": listed["archive"], "data": data}).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
@@ -146,13 +146,13 @@ def _join_lines(lines: DataFrame, block_bytes: int) -> DataFrame:
         if pending:
             yield from join(pending)
 
-    return lines.mapInArrow(run, "archive string, file_name string, data binary")
+    return lines.mapInArrow(run, "archive string, data binary")
 
 
 def _lay_out(sizes: pa.Table, modified: datetime) -> pa.Table:
     """Place one archive's blocks, known by size and checksum only, and make the records around them."""
     archive = sizes["archive"][0].as_py()
-    ordered = sizes.sort_by([(name, "ascending") for name in ("file_name", "rank", "block_id")])
+    ordered = sizes.sort_by([(name, "ascending") for name in ("file_name", "block_id")])
     rows, members, offset = [], [], 0
     for file_name, group in groupby(ordered.to_pylist(), itemgetter("file_name")):
         blocks, size, crc = list(group), 0, 0

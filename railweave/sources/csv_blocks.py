@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railweave.functions.text import trimmed
@@ -27,6 +27,7 @@ VALUES = [f"value_{place}" for place in range(max(map(len, GTFS_COLUMNS.values()
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD_PART = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_IN_QUOTES}"|(?<=[^,\r\n])")'
 _FIELD = rf'((?:"{_IN_QUOTES}")?+[^,]*+),'
+_PLAINLY_QUOTED = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
 
 _FIRST_RECORD = re.compile(rf"[\r\n]*+({_RECORD_PART}*+)[\r\n]".encode())
 _WHOLE_RECORDS = re.compile(rf"(?:{_RECORD_PART}*+[\r\n])*+".encode())
@@ -67,22 +68,21 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
                                            array_remove(split(replace(text, '\r', '\n'), '\n'), ''))"""
     return (
         blocks.selectExpr(*carried, "make_valid_utf8(string(data)) AS text", "string(header_line) AS record")
-        .withColumn("header", F.expr(f"transform({_fields('record')}, name -> {_unquoted('name')})"))
+        .withColumn("header", _fields("record"))
         .withColumn("names", F.transform("header", trimmed))
         .withColumn("places", places)
         .selectExpr(*carried, "header", "places", f"explode(array(NULL) || {records}) AS record")
-        .selectExpr(*carried, "if(record IS NULL, header, NULL) AS header", "places", f"{_fields('record')} AS fields")
-        .selectExpr("*", *(f"get(fields, get(places, {place})) AS {name}" for place, name in enumerate(VALUES)))
-        .selectExpr(*carried, "header", *(f"{_unquoted(name)} AS {name}" for name in VALUES))
+        .withColumns({"header": F.expr("if(record IS NULL, header, NULL)"), "fields": _fields("record")})
+        .selectExpr(*carried, "header", *(f"get(fields, get(places, {n})) AS {name}" for n, name in enumerate(VALUES)))
     )
 
 
-def _fields(record: str) -> str:
-    """SQL for a record's fields, still in their quotes. Most records have none and need no pattern."""
-    return f"""if(contains({record}, '"'), regexp_extract_all({record} || ',', r'{_FIELD}'), split({record}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    """SQL for a field's text. Whatever follows its closing quote is kept."""
-    inside, after = (f"""regexp_extract({field}, r'(?s)"({_IN_QUOTES})"(.*)', {group})""" for group in (1, 2))
-    return f"""if(startswith({field}, '"'), replace({inside}, repeat('"', 2), '"') || {after}, {field})"""
+def _fields(record: str) -> Column:
+    """A record's fields. Only those few whose quotes hold commas or quotes need a pattern for each field."""
+    inside, after = (f"""regexp_extract(field, r'(?s)"({_IN_QUOTES})"(.*)', {group})""" for group in (1, 2))
+    unquoted = f"""if(startswith(field, '"'), replace({inside}, repeat('"', 2), '"') || {after}, field)"""
+    return F.expr(
+        f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+                 WHEN {record} RLIKE r'{_PLAINLY_QUOTED}' THEN split(replace({record}, '"'), ',')
+                 ELSE transform(regexp_extract_all({record} || ',', r'{_FIELD}'), field -> {unquoted}) END"""
+    )

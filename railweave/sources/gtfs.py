@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from railweave.config import DEFAULTS, Settings
 from railweave.feeds import FeedSet
-from railweave.operators.normalize import apply_types, conform, trim_strings
+from railweave.functions.text import cleaned
+from railweave.operators.normalize import apply_types, conform
 from railweave.parallel import spread
 from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS, REQUIRED_FILES, TABLES
 from railweave.sources.archives import archive_blocks
@@ -33,7 +34,7 @@ def scan_archives(
     The archives' other columns, such as a feed code or delivery id, are put before each record.
     """
     keys = [name for name in archives.columns if name not in ("content", "path")]
-    records = parse_blocks(archive_blocks(archives, [table], required).hint("rebalance"))
+    records = _records(archive_blocks(archives, [table], required))
     return _typed(records.where("header IS NULL"), table, keys, settings)
 
 
@@ -73,9 +74,14 @@ def load_files(files: DataFrame, tables: Collection[str] = TABLES, settings: Set
     return _load(expand_rows(sources, cut, ["file_name", "path"], BLOCK_SCHEMA, drop=["path"]), settings)
 
 
+def _records(blocks: DataFrame) -> DataFrame:
+    """Share the blocks out evenly, then parse and trim them."""
+    return parse_blocks(blocks.hint("rebalance")).withColumns({name: cleaned(name) for name in VALUES})
+
+
 def _load(blocks: DataFrame, settings: Settings) -> LoadedFeeds:
-    records = parse_blocks(blocks.hint("rebalance"))
-    stored = materialize(records.withColumn("part", F.expr("if(header IS NULL, file_name, 'headers')")), "part")
+    records = _records(blocks).withColumn("part", F.expr("if(header IS NULL, file_name, 'headers')"))
+    stored = materialize(records, partition_by="part")
     part = F.col("part")
     return LoadedFeeds(
         FeedSet(lambda table: _typed(stored.where(part == FILE_OF_TABLE[table]), table, ["feed"], settings)),
@@ -85,4 +91,4 @@ def _load(blocks: DataFrame, settings: Settings) -> LoadedFeeds:
 
 def _typed(records: DataFrame, table: str, keys: Collection[str], settings: Settings) -> DataFrame:
     named = records.withColumnsRenamed(dict(zip(VALUES, GTFS_COLUMNS[table])))
-    return apply_types(trim_strings(conform(named, table, keys)), table, settings.null_tokens)
+    return apply_types(conform(named, table, keys), table, settings.null_tokens)

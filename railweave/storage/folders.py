@@ -58,17 +58,14 @@ def write_parquet_tables(
     tables: Mapping[str, DataFrame], folder: str, partition_by: list[str] | None = None
 ) -> dict[str, DataFrame]:
     """Write tables side by side as ``<name>.parquet`` in a new folder, all or none, and return scans of them."""
-    planned = dict(tables)
-    spark = next(iter(planned.values())).sparkSession
+    spark = next(iter(tables.values())).sparkSession
     with staged_folder(spark, folder) as staging:
 
         def write(name: str) -> None:
-            planned[name].write.parquet(f"{staging}/{name}.parquet", partitionBy=partition_by)
+            tables[name].write.parquet(f"{staging}/{name}.parquet", partitionBy=partition_by)
 
-        run_concurrently(spark, write, planned)
-    return {
-        name: spark.read.schema(table.schema).parquet(f"{folder}/{name}.parquet") for name, table in planned.items()
-    }
+        run_concurrently(spark, write, tables)
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet") for name, rows in tables.items()}
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -130,6 +130,9 @@ def write_roughened_tables(source: str, target: Path) -> str:
         rows = original.to_pylist()
         for row in rows:
             _skew(table, row, rng)
+        if table == "stops":
+            heaped = rng.choices(rows[::9], k=900)
+            rows += [row | {"stop_lat": rng.gauss(52.0, 0.0003), "stop_lon": rng.gauss(19.0, 0.0005)} for row in heaped]
         if table in TABLES:
             fields = list(original.schema)[1:]
             rows += [dict(row) for row in rng.sample(rows, len(rows) // 10)]

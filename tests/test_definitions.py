@@ -1,7 +1,10 @@
-"""Every query that has a SQL definition returns exactly its rows."""
+"""Every query that has a SQL definition returns exactly its rows, and every query accepts empty tables."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from railweave.network import RailNetwork
 from railweave.plans.definitions import definition, has_definition
 from railweave.plans.index import QUERIES
 from tests.compare import assert_same_table, run_sql
@@ -9,22 +12,47 @@ from tests.compare import assert_same_table, run_sql
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 
+def run_selected_queries(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of all selected tests that use the requesting fixture. Small jobs overlap well."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    RailNetwork.open(spark, data_dir).calls_and_positions()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def rough_results(request, spark, rough_dir):
+    return run_selected_queries(request, spark, rough_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected_queries(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition_on_rough_and_skewed_tables(spark, rough_dir, name):
-    assert_same_table(QUERIES[name](spark, rough_dir), run_sql(definition(name), rough_dir))
+def test_query_equals_its_definition_on_rough_and_skewed_tables(rough_results, rough_dir, name):
+    assert_same_table(rough_results[name].result(), run_sql(definition(name), rough_dir))
 
 
-@pytest.mark.parametrize("name", ["duplicate_trips", "similar_routes", "missed_station_merges", "earliest_arrivals"])
-def test_query_that_needs_intact_feeds_equals_its_definition(spark, medium_dir, name):
+@pytest.mark.parametrize(
+    "name", ["consolidate_stations", "duplicate_trips", "similar_routes", "missed_station_merges", "earliest_arrivals"]
+)
+def test_query_equals_its_definition_on_ordinary_tables(spark, medium_dir, name):
     expected = run_sql(definition(name), medium_dir)
     assert expected.num_rows > 10
     assert_same_table(QUERIES[name](spark, medium_dir), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
+def test_query_accepts_empty_tables(empty_results, empty_dir, name):
+    result = empty_results[name].result()
     if has_definition(name):
         assert_same_table(result, run_sql(definition(name), empty_dir))
     elif result.num_rows:
         assert result["n_rows"].to_pylist() == [0] * 8
+
+
+def test_the_data_sets_cover_both_ways_of_finding_neighbours(spark, rough_dir, medium_dir):
+    assert RailNetwork.open(spark, medium_dir).stations.sparse
+    assert not RailNetwork.open(spark, rough_dir).stations.sparse
