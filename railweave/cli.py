@@ -4,7 +4,7 @@ import argparse
 import inspect
 import posixpath
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from railweave.config import DEFAULTS, Settings
 from railweave.jobs.build import build_from_manifest
@@ -49,6 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="query", help="one of the names that 'list' shows")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
     run.add_argument("--out", help="the folder for the files that the query writes, if it writes any")
+    run.add_argument("--day", type=date.fromisoformat, help="the day to analyse, for queries about one day")
+    run.add_argument("--run-time", type=datetime.fromisoformat, help="the time stamp, for queries that publish")
     run.add_argument("--result", help="write the result there as Parquet instead of showing its first rows")
 
     commands.add_parser("list", help="show the queries").set_defaults(command=_list)
@@ -74,9 +76,10 @@ def _build(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.query]
-    if arguments.out and "out" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{arguments.query} writes no files; use --result to keep its rows")
-    result = query(create_session(), arguments.data_dir, **({"out": arguments.out} if arguments.out else {}))
+    options = {name: value for name in ("out", "day", "run_time") if (value := getattr(arguments, name))}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{arguments.query} does not take --{min(unknown).replace('_', '-')}")
+    result = query(create_session(), arguments.data_dir, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
     else:

@@ -13,7 +13,9 @@ WITH places AS (
             61 * n ^ 3 / 240 - 103 * n ^ 4 / 140,
             49561 * n ^ 4 / 161280] AS alpha
     FROM places JOIN grid_constants ON true
-    WHERE stop_lat BETWEEN 35 AND 70 AND stop_lon BETWEEN 0 AND 40 AND NOT isnan(stop_lat + stop_lon)
+    -- Parquet statistics leave NaN out, so DuckDB may skip a range test that only NaN would fail.
+    WHERE stop_lat BETWEEN 35 AND 70 AND stop_lon BETWEEN 0 AND 40
+      AND concat(stop_lat, stop_lon) NOT LIKE '%nan%'
 )
 SELECT stop_lat, stop_lon,
        500000 + radius * (eta + list_sum([a * cos(2 * j * xi) * sinh(2 * j * eta) FOR a, j IN alpha])) AS x,

@@ -103,6 +103,12 @@ def test_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys)
     main(["run", "merged_routes", small_dir, "--result", f"{tmp_path}/routes.parquet"])
     assert_same_table(read_table(spark, str(tmp_path), "routes"), run_sql(definition("merged_routes"), small_dir))
 
+    main(["run", "feed_validity", small_dir, "--day", "2040-01-01"])
+    shown = capsys.readouterr().out
+    assert "expired" in shown and "current" not in shown
+    with pytest.raises(SystemExit, match="does not take --day"):
+        main(["run", "merged_routes", small_dir, "--day", "2040-01-01"])
+
 
 def test_stopped_build_publishes_nothing_and_restarts_on_the_same_sources(spark, tmp_path, monkeypatch):
     manifest, deliveries = inbox(spark, {"SKMW": make_zip(CITY_FEED)})
