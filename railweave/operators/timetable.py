@@ -19,6 +19,7 @@ ALONG_TRIP = Ordering(keys=("trip_id", "feed"), by="stop_sequence")
 
 # Timetables state whole minutes, so a shorter run time says nothing about speed.
 SHORTEST_RUN_S = 60
+TOP_SPEED_KMH = 250.0
 
 
 def with_seconds(stop_times: DataFrame) -> DataFrame:
@@ -77,6 +78,11 @@ def with_distance(links: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def speed_kmh() -> Column:
+    """The speed of a hop that has ``distance_m`` and ``run_s``."""
+    return F.expr(f"3.6D * distance_m / greatest(run_s, {SHORTEST_RUN_S})")
+
+
 def trip_ends(calls: DataFrame, *totals: Column) -> DataFrame:
     """Per trip: its route and service, its number of calls, its ``first`` and ``last`` call, and further totals."""
     return calls.groupBy(*ALONG_TRIP.keys, "route_id", "service_id").agg(
@@ -127,11 +133,11 @@ def daily_train_km(calls: DataFrame, positions: DataFrame, days: DataFrame) -> D
     )
 
 
-def implausible_speeds(calls: DataFrame, positions: DataFrame, limit_kmh: float = 250.0) -> DataFrame:
+def implausible_speeds(calls: DataFrame, positions: DataFrame, limit_kmh: float = TOP_SPEED_KMH) -> DataFrame:
     """Hops that are faster than any train, which points to a wrong position, time or fusion."""
     return (
         with_distance(hops(calls).where("run_s >= 0"), positions)
-        .withColumn("speed_kmh", F.expr(f"3.6D * distance_m / greatest(run_s, {SHORTEST_RUN_S})"))
+        .withColumn("speed_kmh", speed_kmh())
         .where(F.col("speed_kmh") > limit_kmh)
         .select(*CALL, "from_station", "to_station", "run_s", "distance_m", "speed_kmh")
     )

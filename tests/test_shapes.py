@@ -59,7 +59,8 @@ def test_long_shapes_are_simplified_in_stretches(points, lines):
     assert_within_tolerance(lines, rows_of(simplify_shapes(points, stretch_points=10)))
 
 
-def test_inferred_path_follows_other_feeds_track_backwards_and_past_stations(spark, tmp_path):
+@pytest.mark.parametrize(("run_minutes", "credible"), [(0, True), (25, True), (1, False)])
+def test_inferred_path_follows_other_feeds_track_backwards_and_past_stations(spark, tmp_path, run_minutes, credible):
     places = {"a": (52.0, 19.0), "b": (52.0, 19.1), "c": (52.0, 19.2), "far": (52.3, 19.2)}
     track = {"P": [(52.0, 19.0), (52.01, 19.05), (52.0, 19.1)], "Q": [(52.0, 19.1), (51.99, 19.15), (52.0, 19.2)]}
     trips = {"P1": ["a", "b"], "Q1": ["b", "c"], "X1": ["far", "c", "a"], "X2": ["far", "c", "a"]}
@@ -68,14 +69,19 @@ def test_inferred_path_follows_other_feeds_track_backwards_and_past_stations(spa
         "stops": [(feed, stop, stop, *place) for feed in "PQX" for stop, place in places.items()],
         "shapes": [(feed, "s", *place, step) for feed, line in track.items() for step, place in enumerate(line)],
         "trips": [(trip[0], "r", "d", trip[1], None, "s" if trip != "X1" else None) for trip in trips],
-        "stop_times": [(*trip, "6:00:00", None, stop, step) for trip in trips for step, stop in enumerate(trips[trip])],
+        "stop_times": [
+            (*trip, f"6:{step * run_minutes:02d}:00", None, stop, step)
+            for trip, stops in trips.items()
+            for step, stop in enumerate(stops)
+        ],
     }
     feeds = FeedSet.of(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
     network = RailNetwork(feeds, frame(spark, "feed_files", []))
     inferred = write_inferred_shapes(network.merged, network.calls, network.stations, f"{tmp_path}/out")
 
     path = rows_of(inferred.orderBy("shape_pt_sequence").select("shape_pt_lat", "shape_pt_lon"))
-    assert path == [places["far"], *reversed(track["Q"]), *reversed(track["P"][:2])]
+    along_track = [*reversed(track["Q"]), *reversed(track["P"][:2])]
+    assert path == [places["far"], *(along_track if credible else [places["c"], places["a"]])]
     completed = {row["trip_id"]: row["shape_id"] for row in read_rows(f"{tmp_path}/out", "trips")}
     assert completed == {"P1": "Ps", "Q1": "Qs", "X1": "path_X1", "X2": "path_X1"}
     assert len(read_rows(f"{tmp_path}/out", "shapes")) == 6 + len(path)
