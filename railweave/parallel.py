@@ -1,18 +1,22 @@
-"""Keeping the cluster busy: independent jobs side by side, and rows spread before they multiply."""
+"""Keeping the cluster busy: jobs side by side, rows spread before they multiply, and hot keys split."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_JOBS = 8
+MAX_SALTED_KEYS = 1024
+MAX_SALTS = 256
 
 
 def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one Spark action per item at the same time, in the caller's job group, and wait for all."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
 
 
@@ -21,4 +25,29 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     The number is explicit because adaptive execution would merge partitions that are small now.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_partitions(frame), *keys)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the frame's session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], n_rows: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which no key sends all its ``rows`` to one task.
+
+    ``table`` is a stored table whose column ``n_rows`` counts the rows that have each key. The rows
+    of the heaviest keys are dealt out by their column ``spread_by``, and only those keys are copied.
+    """
+    n_salts = min(shuffle_partitions(rows), MAX_SALTS)
+    key = f"xxhash64({', '.join(keys)})"
+    heavy = table.where(F.col(n_rows) > MAX_SALTS).orderBy(F.desc(n_rows)).limit(MAX_SALTED_KEYS)
+    hashes = ", ".join(f"{row[0]}L" for row in heavy.selectExpr(key).collect())
+    if not hashes:
+        return rows.join(table, list(keys), how)
+    salts = f"if({key} IN ({hashes}), {n_salts}, 1)"
+    dealt = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
+    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -12,19 +12,19 @@ from railweave.parallel import run_concurrently
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system and from the root, so that a task finds the same place as Spark does."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. Meant for folders of runs or versions."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -41,13 +41,13 @@ def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
     if exists(spark, target):
         raise FileExistsError(target)
     staging = posixpath.join(posixpath.dirname(qualified(spark, target)), f".staging-{uuid.uuid4().hex}")
-    file_system, staging_location = _resolve(spark, staging)
+    file_system, staging_location = locate(spark, staging)
     try:
         yield staging
         file_system.mkdirs(staging_location)
         if exists(spark, target):
             raise FileExistsError(target)
-        if not file_system.rename(staging_location, _resolve(spark, target)[1]):
+        if not file_system.rename(staging_location, locate(spark, target)[1]):
             raise OSError(f"could not rename {staging} to {target}")
     except BaseException:
         file_system.delete(staging_location, True)
@@ -68,6 +68,7 @@ def write_parquet_tables(
     return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet") for name, rows in tables.items()}
 
 
-def _resolve(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,14 +2,26 @@
 
 A written table cuts a plan's lineage and outlives lost executors. Unlike a cached frame it also
 tells the optimiser its true size, so Spark broadcasts it only while it is small.
+
+Every such table has an owner. A loop calls ``release`` on the state that it has superseded, a job or
+micro-batch runs inside ``scratch_space``, and whatever is left goes when the application ends. Only
+tables that ``materialize`` wrote in this process are ever removed.
 """
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railweave.storage.folders import locate
+
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_tables", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may go without the setting."""
@@ -35,4 +47,31 @@ def materialize(
     spark = frame.sparkSession
     path = new_folder(spark, "table")
     frame.write.options(**(options or {})).parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    file_system, location = locate(spark, path)
+    file_system.deleteOnExit(location)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    if (owned := _scope.get()) is not None:
+        owned.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            file_system, location = locate(table.sparkSession, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Release the tables that are materialized inside the block when it ends."""
+    owned: list[DataFrame] = []
+    outer = _scope.set(owned)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release(*owned)
