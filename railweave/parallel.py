@@ -34,20 +34,25 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def join_salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], n_rows: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    n_rows: str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """An inner or left join in which no key sends all its ``rows`` to one task.
 
-    ``table`` is a stored table whose column ``n_rows`` counts the rows that have each key. The rows
-    of the heaviest keys are dealt out by their column ``spread_by``, and only those keys are copied.
+    The rows of the heaviest keys are dealt out by their columns ``spread_by``, and ``table`` is copied
+    for those keys alone. Their rows are counted first, unless ``table`` has the count in a column ``n_rows``.
     """
-    n_salts = min(shuffle_partitions(rows), MAX_SALTS)
     key = f"xxhash64({', '.join(keys)})"
-    heavy = table.where(F.col(n_rows) > MAX_SALTS).orderBy(F.desc(n_rows)).limit(MAX_SALTED_KEYS)
-    hashes = ", ".join(f"{row[0]}L" for row in heavy.selectExpr(key).collect())
-    if not hashes:
+    counts = table.selectExpr(key, f"{n_rows} AS count") if n_rows else rows.groupBy(F.expr(key)).count()
+    heavy = counts.where(F.col("count") > MAX_SALTS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
+    if not heavy:
         return rows.join(table, list(keys), how)
-    salts = f"if({key} IN ({hashes}), {n_salts}, 1)"
-    dealt = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
-    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    hashes = ", ".join(f"{row[0]}L" for row in heavy)
+    n_salts = f"if({key} IN ({hashes}), {min(shuffle_partitions(rows), MAX_SALTS)}, 1)"
+    dealt = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {n_salts}))"))
+    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {n_salts} - 1))"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railweave.storage.folders import locate
 
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_tables", default=None)
+_scopes: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("scratch_tables", default=())
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,8 +51,8 @@ def materialize(
     file_system.deleteOnExit(location)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
-    if (owned := _scope.get()) is not None:
-        owned.append(table)
+    if scopes := _scopes.get():
+        scopes[-1].append(table)
     return table
 
 
@@ -69,9 +69,18 @@ def release(*tables: DataFrame) -> None:
 def scratch_space() -> Iterator[None]:
     """Release the tables that are materialized inside the block when it ends."""
     owned: list[DataFrame] = []
-    outer = _scope.set(owned)
+    outer = _scopes.set((*_scopes.get(), owned))
     try:
         yield
     finally:
-        _scope.reset(outer)
+        _scopes.reset(outer)
         release(*owned)
+
+
+def retain(table: DataFrame) -> DataFrame:
+    """Let a table outlive the innermost ``scratch_space``, by handing it to the one around that."""
+    *outer, inner = _scopes.get()
+    inner.remove(table)
+    if outer:
+        outer[-1].append(table)
+    return table
