@@ -42,9 +42,9 @@ def compile_merges(labels: Sequence[bytes], merges: Sequence[tuple[int, int, int
         if left not in usable or right not in usable or merged in usable:
             raise ValueError(f"the merge into {labels[merged]!r} is repeated or precedes one of its parts")
         usable.add(merged)
-    sizes = np.array([len(label) for label in labels], np.int32)
-    scanner = _build_scanner({labels[token]: token for token in usable}, len(labels))
-    return Automaton(*_apply_gadgets(merges, len(labels)), sizes, *scanner)
+    *transitions, arcless = _apply_gadgets(merges, len(labels))
+    scanner = _build_scanner({labels[token]: token for token in usable - arcless}, len(labels))
+    return Automaton(*transitions, np.array([len(label) for label in labels], np.int32), *scanner)
 
 
 def find_paths(automaton: Automaton, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,16 +104,21 @@ def _walk_alone(automaton: Automaton, word: bytes, arcs, on_path) -> None:
         at -= tables.size[arcs[at]]
 
 
-def _apply_gadgets(merges: Sequence[tuple[int, int, int]], n_tokens: int) -> tuple[np.ndarray, ...]:
+def _apply_gadgets(merges: Sequence[tuple[int, int, int]], n_tokens: int) -> tuple:
     """Start from one state that accepts all bytes, and add the gadget of one merge after the other.
 
     The gadget of ``left + right`` adds a ``merged`` arc beside each ``left`` arc, which leads where
     ``right`` leads. It then turns the ``left`` arcs to a copy of their state that lacks the ``right`` arc.
     A state is held as the set of arcs that it lacks, so equal states fall together.
+
+    Returns ``target``, ``column``, ``missing``, and the tokens that got no arc because their parts never meet.
     """
     columns, removed = _arc_columns(merges, n_tokens)
-    lacks_after = [0] * n_tokens
+    lacks_after, arcless = [0] * n_tokens, set()
     for (left, right, merged), (first, end) in zip(merges, removed.tolist()):
+        if left in arcless or right in arcless or lacks_after[left] >> first & 1:
+            arcless.add(merged)
+            continue
         lacks_after[merged] = lacks_after[right]
         lacks_after[left] |= (1 << end) - (1 << first)
 
@@ -121,7 +126,7 @@ def _apply_gadgets(merges: Sequence[tuple[int, int, int]], n_tokens: int) -> tup
     targets = np.array([states.setdefault(lacks, len(states)) for lacks in lacks_after], np.int32)
     width = int(columns.max()) // 8 + 1
     missing = np.frombuffer(b"".join(lacks.to_bytes(width, "little") for lacks in states), np.uint8)
-    return targets, columns, missing.reshape(len(states), width)
+    return targets, columns, missing.reshape(len(states), width), arcless
 
 
 def _arc_columns(merges: Sequence[tuple[int, int, int]], n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
