@@ -32,7 +32,6 @@ FEATURE_NAMES = (
     "one_byte_words",
     "distinct_lines",
     "log_word_length",
-    "log_words",
     "few_words",
 )
 
@@ -40,6 +39,9 @@ FEATURE_NAMES = (
 _PRIOR_BYTES = 20
 _PRIOR_WORDS = 4
 
+# Any long text repeats its words. Variety is counted within stretches of this many, so length does not lower it.
+_STRETCH_WORDS = 128
+
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of ``FEATURE_NAMES`` for each text, which may be empty but not null."""
@@ -58,17 +60,16 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 def _word_features(text: bytes, words: np.ndarray, lengths: np.ndarray) -> list[float]:
     n_words = len(words) + _PRIOR_WORDS
-    frequencies = _frequencies(words)
+    in_stretch = words + np.arange(len(words), dtype=np.uint64) // _STRETCH_WORDS
     lines = text.splitlines()
     return [
-        (len(frequencies) + _PRIOR_WORDS) / n_words,
-        frequencies.max(initial=0) / n_words,
+        (len(_frequencies(in_stretch)) + _PRIOR_WORDS) / n_words,
+        _frequencies(words).max(initial=0) / n_words,
         np.count_nonzero(words[1:] == words[:-1]) / n_words,
-        (len(_frequencies(3 * words[1:] + words[:-1])) + _PRIOR_WORDS) / n_words,
+        (len(_frequencies(3 * words[1:] + in_stretch[:-1])) + _PRIOR_WORDS) / n_words,
         np.count_nonzero(lengths == 1) / n_words,
         (len(set(lines)) + 1) / (len(lines) + 1),
         np.log1p(lengths.sum() / max(len(words), 1)),
-        np.log(n_words),
         _PRIOR_WORDS / n_words,
     ]
 
