@@ -26,7 +26,6 @@ COMPOUND_SUFFIXES = (
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LEVELS = ("suffix", "domain", "host")
 
 # A prior's strength, in pages, where a level has too few members to estimate it, and the range of estimates.
 _DEFAULT_STRENGTH = 10.0
@@ -89,21 +88,13 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, tolerance: Tolerance
         .agg(F.count("bad").alias("n"), F.expr("count_if(bad = 1) AS n_bad"), F.sum("listed").alias("n_pages"))
         .transform(_with_domain, tolerance.suffixes)
     )
-    overall = hosts.selectExpr("coalesce((sum(n_bad) + 0.5D) / (sum(n) + 1), 0.5D)").first()[0]
-    posterior = None
-    for depth in range(1, len(_LEVELS) + 1):
-        sums = (F.sum(name).alias(name) for name in ("n", "n_bad", "n_pages"))
-        members = hosts.groupBy(*_LEVELS[:depth]).agg(*sums, F.count("*").alias("n_hosts"))
-        if posterior is None:
-            members = members.withColumns({"prior": F.lit(overall), "parent": F.lit("")})
-        else:
-            above, level = _LEVELS[depth - 2 : depth]
-            parents = posterior.selectExpr(f"{above} AS parent", "a / (a + b) AS prior", "n_hosts AS n_below")
-            members = join_salted(members.withColumn("parent", F.col(above)), parents, ["parent"], level, "n_below")
-        members = materialize(members)
-        strength = _prior_strength(members)
-        a, b = f"{strength}D * prior + n_bad AS a", f"{strength}D * (1 - prior) + n - n_bad AS b"
-        posterior = members.selectExpr("*", a, b)
+    n_bad, n = hosts.selectExpr("coalesce(sum(n_bad), 0)", "coalesce(sum(n), 0)").first()
+    corpus = ["'' AS parent", f"{n_bad} + 0.5D AS parent_a", f"{n - n_bad} + 0.5D AS parent_b"]
+    posterior = _shrink(_totals(hosts, "suffix").selectExpr("*", *corpus))
+    for above, level in (("suffix", "domain"), ("domain", "host")):
+        parents = posterior.selectExpr(f"{above} AS parent", "a AS parent_a", "b AS parent_b", "n_hosts AS n_below")
+        members = _totals(hosts, above, level).withColumn("parent", F.col(above))
+        posterior = _shrink(join_salted(members, parents, ["parent"], level, "n_below"))
     release(hosts)
     bound = _beta_lower_bound(F.col("a"), F.col("b"), tolerance.confidence).alias("bad_share_bound")
     listed = posterior.where("n_pages > 0")
@@ -126,7 +117,7 @@ def _with_domain(hosts: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
     """Add the longest public ``suffix`` and the registered ``domain``. An IP address is a domain of its own."""
     n_labels = F.lit(1)
     for size in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        n_labels = F.when(F.substring_index("name", ".", size).isin(*suffixes), size).otherwise(n_labels)
+        n_labels = F.when(F.substring_index("name", ".", -size).isin(*suffixes), size).otherwise(n_labels)
     name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?$", "")
     return (
         hosts.withColumn("name", name)
@@ -139,6 +130,24 @@ def _with_domain(hosts: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _totals(hosts: DataFrame, *level: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n", "n_bad", "n_pages"))
+    return hosts.groupBy(*level).agg(*sums, F.count("*").alias("n_hosts"))
+
+
+def _shrink(members: DataFrame) -> DataFrame:
+    """Add each member's posterior Beta(``a``, ``b``), given its own counts and its parent's posterior.
+
+    The prior is centred on the parent's posterior without the member's own pages, which would else count
+    twice. Its variance is that between siblings plus the parent's own, so a little-known parent weighs little.
+    """
+    members = materialize(members)
+    strength = _prior_strength(members)
+    weight = f"{strength}D / ({strength}D + parent_a + parent_b - n + 1)"
+    a, b = f"{weight} * (parent_a - n_bad) + n_bad AS a", f"{weight} * (parent_b - n + n_bad) + n - n_bad AS b"
+    return members.selectExpr("*", a, b)
+
+
 def _prior_strength(members: DataFrame) -> float:
     """The beta prior's a + b by the method of moments: how far siblings scatter beyond binomial noise."""
     excess, per_correlation = (
