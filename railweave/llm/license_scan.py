@@ -69,7 +69,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
 def _passages(text: Column, is_license_file: Column) -> Column:
     """The runs of sentences with a cue, which it takes three others to break, and a licence file as a whole."""
     lowered = F.lower(text)
-    sentences = F.split(F.regexp_replace(lowered, _HOLDER, ""), r"\n|(?<=\w\w[.!?]) ")
+    sentences = F.split(F.regexp_replace(lowered, _HOLDER, ""), r"\n|(?<=\S\S[.!?]) ")
     legal = F.transform(sentences, lambda sentence: F.when(_has_cue(sentence), sentence).otherwise(""))
     runs = F.filter(F.split(F.array_join(legal, "\n"), r"\n{4,}"), _has_cue)
     notices = F.when(_has_cue(lowered), runs).otherwise(F.array())
