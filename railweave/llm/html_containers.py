@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from railweave.llm.html_outline import CONTAINERS, HEADINGS, Element, outline
 
-# The share of a container's prose that counts for the container around it.
-_DECAY = 0.6
+# The share of a container's prose that counts for the container around it, unless that is an article.
+_DECAY = 0.3
 _TAG_BONUS = {"article": 3.0, "main": 1.5}
 _CLASS_BONUS = 1.3
 _ARTICLE_CLASS = re.compile(r"article|content|entry|post|story|main", re.IGNORECASE)
@@ -70,25 +70,11 @@ class ScoredPage:
 
     def _score_containers(self) -> list[Candidate]:
         content = [element for element in self._elements if not element.furniture]
-        scores, titles, best_child = Counter(), Counter(), Counter()
-        for element in reversed(content):
-            scores[element] += max(element.own_chars - element.own_link_chars, 0)
-            if element.tag in HEADINGS:
-                titles[element] = scores[element]
-            elif titles[element] and scores[element] - titles[element] < _DECAY * best_child[element] * 1.2:
-                # A container that adds little but a headline to its best child is the better choice.
-                scores[element] = best_child[element] + titles[element]
-            if element.tag in CONTAINERS:
-                scores[element.parent] += _DECAY * scores[element]
-                best_child[element.parent] = max(best_child[element.parent], scores[element] * _class_bonus(element))
-            else:
-                scores[element.parent] += scores[element]
-                titles[element.parent] += titles[element]
-
+        scores, containers = _weigh_prose(content)
         paths: dict[Element | None, bytes] = {None: b""}
         siblings = defaultdict(list)
         for element in content:
-            if element.parent is None or element.tag in CONTAINERS:
+            if element in containers:
                 step = f"{element.tag}.{'.'.join(_generalise(element.classes))}"
                 paths[element] = hashlib.blake2b(paths[element.parent] + step.encode(), digest_size=8).digest()
                 alike = element.classes or element.tag == "section"
@@ -102,6 +88,34 @@ class ScoredPage:
         ]
 
 
+def _weigh_prose(content: list[Element]) -> tuple[Counter, set[Element]]:
+    """Each element's score by the text outside links in and below it, and the elements that are containers."""
+    scores, prose, titles, best_child = Counter(), Counter(), Counter(), Counter()
+    containers = {content[0]}
+    for element in reversed(content):
+        # A nameless div with nothing but text is a paragraph.
+        is_container = element.tag in CONTAINERS and (element.tag != "div" or element.classes or element in scores)
+        own = max(element.own_chars - element.own_link_chars, 0)
+        scores[element] += own
+        prose[element] += own
+        if element.tag in HEADINGS:
+            titles[element] = scores[element]
+        elif element.tag == "article":
+            scores[element] = prose[element]
+        elif titles[element] and scores[element] - titles[element] < 1.2 * _DECAY * best_child[element]:
+            # A container that adds little but a headline to its best child is the better choice.
+            scores[element] = best_child[element] + titles[element]
+        prose[element.parent] += prose[element]
+        if is_container:
+            containers.add(element)
+            scores[element.parent] += _DECAY * scores[element]
+            best_child[element.parent] = max(best_child[element.parent], scores[element] * _class_bonus(element))
+        else:
+            scores[element.parent] += scores[element]
+            titles[element.parent] += titles[element]
+    return scores, containers
+
+
 def _generalise(classes: tuple[str, ...]) -> list[str]:
     return sorted({_SERIAL_NUMBER.sub("", name) for name in classes if not _VARYING_CLASS.match(name)})
 

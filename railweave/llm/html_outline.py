@@ -165,13 +165,13 @@ class _Reader:
 
 
 def _describe(attributes: str) -> tuple[tuple[str, ...], bool, bool]:
-    """An element's sorted classes, whether its names mark it as furniture, and whether it is hidden."""
+    """An element's sorted classes or else its id, whether its names mark it as furniture, and whether it is hidden."""
     if not attributes:
         return (), False, False
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
-    classes = values.get("class", "").split()
-    names = (*classes, *values.get("id", "").split(), *values.get("role", "").split())
+    classes, ids, roles = (values.get(name, "").split() for name in ("class", "id", "role"))
+    names = classes + ids + roles
     parts = ([word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+", name)] for name in names)
     furniture = any(not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS for words in parts)
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE_STYLE.search(values["style"]))
-    return tuple(sorted(classes)), furniture, hidden
+    return tuple(sorted(classes or ids)), furniture, hidden
