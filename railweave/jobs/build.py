@@ -1,5 +1,6 @@
 """The whole job: from a manifest of zipped feeds to one published rail feed with shared stations."""
 
+import operator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,17 +12,20 @@ from railweave.jobs.acquire import acquire_feeds, ready_archives, recorded
 from railweave.jobs.publish import describe_members, read_back, write_snapshot
 from railweave.operators.merge import merge_feeds
 from railweave.operators.stations import consolidate_stops
+from railweave.parallel import run_concurrently
 from railweave.sources.fetch import fetch_deliveries
 from railweave.sources.gtfs import load_archives
 from railweave.storage.folders import exists
+from railweave.storage.workspace import materialize, retain, scratch_space
 
 
 class Build(NamedTuple):
-    """Where a run was published, the fate of each manifest entry, and the archive's files as read back."""
+    """Where a run was published, the fate of each manifest entry, the files as read back, and malformed input."""
 
     folder: str
     entries: DataFrame
     members: DataFrame
+    malformed: DataFrame
 
 
 def build_from_manifest(
@@ -41,17 +45,23 @@ def build_feed(
 
     ``<out>/sources/<run label>/`` keeps the source archives and the report on every entry.
     ``<out>/exports/<run label>/`` appears last and all at once, so a run that was stopped has
-    published nothing and can be started again with the same time.
+    published nothing and can be started again with the same time. Its intermediate tables are removed.
 
     Raises:
         FileExistsError: If that run is already published.
     """
     sources, published = _run_folders(manifest.sparkSession, out, run_time)
     entries = acquire_feeds(manifest, deliveries, sources, unzip=False)
-    feeds, files = load_archives(ready_archives(entries), settings=settings)
-    feed = consolidate_stops(merge_feeds(feeds, files, settings), settings)
-    index = write_snapshot(feed, f"{out}/exports", run_time)
-    return Build(published, entries, describe_members(read_back(index), with_ids=True).drop("archive"))
+    with scratch_space():
+        loaded = load_archives(ready_archives(entries), settings=settings, inspected=True)
+        feed = consolidate_stops(merge_feeds(loaded.feeds, loaded.files, settings), settings)
+        steps = [
+            lambda: recorded(manifest.sparkSession, sources, "malformed_files", lambda: loaded.malformed),
+            lambda: write_snapshot(feed, f"{out}/exports", run_time),
+        ]
+        malformed, index = run_concurrently(manifest.sparkSession, operator.call, steps)
+        members = retain(materialize(describe_members(read_back(index), with_ids=True).drop("archive")))
+    return Build(published, entries, members, malformed)
 
 
 def _run_folders(spark: SparkSession, out: str, run_time: datetime) -> tuple[str, str]:

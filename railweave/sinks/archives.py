@@ -1,13 +1,13 @@
-"""Write GTFS archives with many tasks per archive.
+"""Write GTFS archives with many tasks per archive, and without shuffling their contents.
 
-A consumer wants one file per table and one ZIP per feed, but no task should have to carry a whole
-feed. In an uncompressed ZIP every byte's place follows from the sizes before it. So rows are
-encoded into blocks where they are, the blocks' sizes and checksums are turned into offsets, and
-each block is then written to its offset by whichever task holds it. The blocks are stored first,
-so a repeated task writes the same bytes to the same place.
+A consumer wants one file per table and one ZIP per feed, but no task should have to sort, encode or
+checksum a whole feed. Each task encodes its own rows into a part file. In an uncompressed ZIP every
+byte's place follows from the sizes before it, so only the sizes and checksums of the parts' blocks
+come together, and ``assemble_files`` puts the blocks in order between the ZIP's records.
 """
 
-import os
+import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import groupby
@@ -22,27 +22,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from railweave.feeds import FeedSet, union_all
 from railweave.parallel import run_concurrently
 from railweave.schema import FILE_OF_TABLE, TABLES
+from railweave.sinks.assembly import assemble_files
 from railweave.sinks.csv_text import header_line, record_line
 from railweave.sinks.zip_layout import Member, append_crc, central_directory, local_header
-from railweave.storage.task_files import create_file, is_mounted, resolve, safe_name
-from railweave.storage.workspace import materialize
+from railweave.storage.folders import passing_folder
+from railweave.storage.task_files import create_file, safe_name
+from railweave.storage.workspace import materialize, release
 
 BLOCK_BYTES = 2 << 20
 
-# Parquet is read a row group at a time, so groups of such large values must stay short.
-_BLOCK_TABLE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-
+_BLOCK = {"archive": pa.string(), "part": pa.string(), "part_offset": pa.int64(), "n_bytes": pa.int64()}
+_ENCODED = pa.schema(_BLOCK | {"crc": pa.int64()})
 _LAYOUT = pa.schema(
-    {
-        "archive": pa.string(),
-        "zip_name": pa.string(),
-        "offset": pa.int64(),
-        "frame": pa.binary(),
-        "block_id": pa.int64(),
-        "file_name": pa.string(),
-        "start": pa.int64(),
-        "n_bytes": pa.int64(),
-    }
+    _BLOCK
+    | {"data": pa.binary(), "zip_name": pa.string(), "offset": pa.int64()}
+    | {"file_name": pa.string(), "start": pa.int64()}
 )
 
 
@@ -61,7 +55,7 @@ def pack_archives(
         feeds: The tables to write.
         archive: Which archive a row of those tables belongs in.
         archives: The distinct names, in a column ``archive``. One that no row belongs in gets headers only.
-        folder: An unused folder.
+        folder: An unused folder that all executors share. If they do not, the job fails.
         modified: The time stamp of the members.
         loose_files: Also write the members as plain files; for a single archive.
         block_bytes: About how much text a task encodes at a time.
@@ -69,92 +63,66 @@ def pack_archives(
     Returns:
         Where the blocks went: ``archive``, ``zip_name``, ``file_name``, and ``start`` and ``n_bytes`` within it.
     """
-
-    def encode(table: str) -> DataFrame:
-        lines = feeds[table].select(archive.alias("archive"), record_line(table).alias("line"))
-        blocks = _join_lines(lines, block_bytes).withColumn("block_id", F.monotonically_increasing_id())
-        named = blocks.withColumn("file_name", F.lit(FILE_OF_TABLE[table]))
-        return materialize(_measured(named), options=_BLOCK_TABLE_OPTIONS)
-
     header_lines = F.map_from_arrays(F.lit(list(FILE_OF_TABLE.values())), F.lit(list(map(header_line, TABLES))))
     headers = archives.select("archive", F.explode(header_lines).alias("file_name", "line")).selectExpr(
-        "archive", "file_name", "binary(line) AS data", "-1L AS block_id"
+        "archive", "file_name", "binary(line) AS data", "octet_length(line) AS n_bytes", "crc32(binary(line)) AS crc"
     )
-    blocks = union_all([_measured(headers), *run_concurrently(archives.sparkSession, encode, TABLES)])
-    sizes = blocks.drop("data").groupBy("archive")
-    layout = materialize(sizes.applyInArrow(lambda group: _lay_out(group, modified), from_arrow_schema(_LAYOUT)))
+    with passing_folder(archives.sparkSession, folder) as parts:
 
-    places = ["(zip_name AS name, offset)", *(["(file_name AS name, start AS offset)"] if loose_files else [])]
-    contents = blocks.join(layout, ["archive", "file_name", "block_id"]).selectExpr(
-        f"inline(array({', '.join(places)}))", "data"
-    )
-    frames = layout.where("frame IS NOT NULL").selectExpr("zip_name AS name", "offset", "frame AS data")
-    write_pieces(contents.unionByName(frames), folder, in_place=is_mounted(folder))
-    return layout.where("frame IS NULL").select("archive", "zip_name", "file_name", "start", "n_bytes")
+        def encode(table: str) -> DataFrame:
+            lines = feeds[table].select(archive.alias("archive"), record_line(table).alias("line"))
+            blocks = _write_parts(lines, parts, block_bytes)
+            return materialize(blocks.withColumn("file_name", F.lit(FILE_OF_TABLE[table])))
 
+        encoded = run_concurrently(archives.sparkSession, encode, TABLES)
+        sizes = union_all([headers, *encoded]).groupBy("archive")
+        layout = materialize(sizes.applyInArrow(lambda group: _lay_out(group, modified), from_arrow_schema(_LAYOUT)))
+        release(*encoded)
+        places = ["(zip_name AS name, offset)", *(["(file_name AS name, start AS offset)"] if loose_files else [])]
+        pieces = layout.selectExpr(f"inline(array({', '.join(places)}))", "data", "part", "part_offset", "n_bytes")
+        assemble_files(pieces.where("name IS NOT NULL"), folder)
+    return layout.where("file_name IS NOT NULL").select("archive", "zip_name", "file_name", "start", "n_bytes")
 
-def write_pieces(pieces: DataFrame, folder: str, in_place: bool) -> None:
-    """Assemble files from pieces: the ``data`` that belongs at ``offset`` in the file ``name``.
 
-    Object stores and HDFS accept a file only as one stream. Without ``in_place``, each file's pieces
-    are therefore sorted and streamed through one task, in bounded memory.
+def _write_parts(lines: DataFrame, folder: str, block_bytes: int) -> DataFrame:
+    """Write each task's lines to a file of its own, in blocks of one archive each, and tell where they are.
+
+    Every attempt of a task takes a new name, so the rows that reach the result describe exactly their file.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for name, file_pieces in groupby(rows, itemgetter("name")):
-            path = f"{folder}/{name}"
-            with _open_shared(path) if in_place else create_file(path) as target:
-                for piece in file_pieces:
-                    if in_place:
-                        target.seek(piece["offset"])
-                    target.write(piece["data"])
-        yield from ()
-
-    if not in_place:
-        pieces = pieces.repartition("name").sortWithinPartitions("name", "offset")
-    pieces.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def _open_shared(path: str):
-    """Open a file that other tasks write to as well, without truncating it."""
-    local_path = resolve(path)[1]
-    os.makedirs(os.path.dirname(local_path), exist_ok=True)
-    return os.fdopen(os.open(local_path, os.O_WRONLY | os.O_CREAT, 0o644), "wb")
-
-
-def _measured(blocks: DataFrame) -> DataFrame:
-    return blocks.selectExpr("*", "length(data) AS n_bytes", "crc32(data) AS crc")
-
-
-def _join_lines(lines: DataFrame, block_bytes: int) -> DataFrame:
-    """Concatenate each task's lines by archive, without a shuffle."""
-
-    def join(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        listed = pa.Table.from_batches(pending).group_by("archive", use_threads=False).aggregate([("line", "list")])
-        data = pc.binary_join(listed["line_list"], "").cast(pa.binary())
-        return pa.table({"archive": listed["archive"], "data": data}).to_batches()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            pending.append(batch)
-            size += batch["line"].nbytes
-            if size >= block_bytes:
-                yield from join(pending)
-                pending, size = [], 0
-        if pending:
-            yield from join(pending)
-
-    return lines.mapInArrow(run, "archive string, data binary")
+        part = f"{folder}/{uuid.uuid4().hex}"
+        with create_file(part) as target:
+            for portion in _portions(batches, block_bytes):
+                listed, blocks = portion.group_by("archive", use_threads=False).aggregate([("line", "list")]), []
+                for archive, text in zip(listed["archive"].to_pylist(), pc.binary_join(listed["line_list"], "")):
+                    data = text.as_buffer()
+                    blocks.append((archive, part, target.tell(), data.size, zlib.crc32(data)))
+                    target.write(data)
+                yield pa.record_batch(list(zip(*blocks)), schema=_ENCODED)
+
+    return lines.mapInArrow(write, from_arrow_schema(_ENCODED))
+
+
+def _portions(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    pending, size = [], 0
+    for batch in filter(len, batches):
+        pending.append(batch)
+        size += batch["line"].nbytes
+        if size >= n_bytes:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
 
 
 def _lay_out(sizes: pa.Table, modified: datetime) -> pa.Table:
     """Place one archive's blocks, known by size and checksum only, and make the records around them."""
     archive = sizes["archive"][0].as_py()
-    ordered = sizes.sort_by([(name, "ascending") for name in ("file_name", "block_id")])
+    order = [(name, "ascending") for name in ("file_name", "part", "part_offset")]
+    headers_first = sizes.sort_by(order, null_placement="at_start")
     rows, members, offset = [], [], 0
-    for file_name, group in groupby(ordered.to_pylist(), itemgetter("file_name")):
+    for file_name, group in groupby(headers_first.to_pylist(), itemgetter("file_name")):
         blocks, size, crc = list(group), 0, 0
         for block in blocks:
             block["start"] = size
@@ -162,9 +130,9 @@ def _lay_out(sizes: pa.Table, modified: datetime) -> pa.Table:
             crc = append_crc(crc, block["crc"], block["n_bytes"])
         members.append(Member(file_name, offset, size, crc, modified))
         frame = local_header(members[-1])
-        rows.append({"offset": offset, "frame": frame})
+        rows.append({"offset": offset, "data": frame})
         rows += [block | {"offset": offset + len(frame) + block["start"]} for block in blocks]
         offset += len(frame) + size
-    rows.append({"offset": offset, "frame": central_directory(members, offset)})
+    rows.append({"offset": offset, "data": central_directory(members, offset)})
     names = {"archive": archive, "zip_name": f"{safe_name(archive)}.zip"}
     return pa.Table.from_pylist([row | names for row in rows], _LAYOUT)

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,36 @@ def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
         raise
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a hidden folder with a new name in ``parent``, and remove it again when the block ends."""
+    folder = f"{qualified(spark, parent)}/.passing-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the store itself can join files there."""
+    file_system, location = locate(spark, folder)
+    return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Have the store join files of one folder, in order, into the new file ``target``."""
+    file_system, joined = locate(spark, f"{sources[0]}.joined")
+    locations = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(sources))
+    for index, source in enumerate(sources):
+        locations[index] = locate(spark, source)[1]
+    file_system.create(joined).close()
+    file_system.concat(joined, locations)
+    if not file_system.rename(joined, locate(spark, target)[1]):
+        raise OSError(f"could not rename {joined} to {target}")
+
+
 def write_parquet_tables(
     tables: Mapping[str, DataFrame], folder: str, partition_by: list[str] | None = None
 ) -> dict[str, DataFrame]:
@@ -68,6 +98,23 @@ def write_parquet_tables(
     return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet") for name, rows in tables.items()}
 
 
+def write_or_confirm_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Like :func:`write_parquet_tables`, but a folder that already holds exactly these rows is accepted."""
+    spark = next(iter(tables.values())).sparkSession
+    if not exists(spark, folder):
+        return write_parquet_tables(tables, folder)
+    if not all(exists(spark, f"{folder}/{name}.parquet") for name in tables):
+        raise FileExistsError(folder)
+    stored = {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet") for name, rows in tables.items()}
+
+    def is_confirmed(name: str) -> bool:
+        return tables[name].exceptAll(stored[name]).union(stored[name].exceptAll(tables[name])).isEmpty()
+
+    if not all(run_concurrently(spark, is_confirmed, tables)):
+        raise FileExistsError(folder)
+    return stored
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -60,6 +60,10 @@ class KeyedStore:
         newer = self._scan(deltas, table, base).join(latest, [*self.key, "_version"], "left_semi")
         return base.join(latest, self.key, "left_anti").unionByName(newer.drop("_version")).select(*base.columns)
 
+    def committed(self, version: int) -> DataFrame:
+        """The keyed rows in one commit, which holds all keys if it was a compaction."""
+        return self.spark.read.parquet(f"{self.folder}/{version:012d}-*/{_HEAD}.parquet")
+
     def _scan(self, commits: list[str], table: str, like: DataFrame) -> DataFrame:
         reader = self.spark.read.schema(like.schema)
         return union_all(

@@ -29,12 +29,6 @@ def resolve(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{uri['host'] or ''}{quote(uri['path'])}")
 
 
-def is_mounted(path: str) -> bool:
-    """Whether a path is on a POSIX file system, where many tasks can write into one file."""
-    uri = _URI.fullmatch(path)
-    return uri is None or uri["scheme"] == "file"
-
-
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading, with random access."""
     file_system, inner = resolve(path)

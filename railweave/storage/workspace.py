@@ -65,6 +65,13 @@ def release(*tables: DataFrame) -> None:
             file_system.cancelDeleteOnExit(location)
 
 
+def supersede(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the table that held the last."""
+    successor = materialize(successor)
+    release(table)
+    return successor
+
+
 @contextmanager
 def scratch_space() -> Iterator[None]:
     """Release the tables that are materialized inside the block when it ends."""

@@ -2,13 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from railweave.parallel import run_concurrently
 from railweave.storage.folders import list_names, write_parquet_tables
 from railweave.storage.store import KeyedStore, append_batch
-from railweave.storage.task_files import appearing_at, is_mounted
-from railweave.storage.workspace import materialize, shared_root
+from railweave.storage.task_files import appearing_at
+from railweave.storage.workspace import materialize, release, retain, scratch_space, shared_root, supersede
 from tests.datasets import frame, rows_of
 
 
@@ -52,9 +54,20 @@ def test_a_failed_or_second_attempt_leaves_the_first_result(tmp_path):
     assert [path.read_text() for path in tmp_path.iterdir()] == ["first"]
 
 
-def test_only_file_paths_are_written_in_place():
-    paths = {"/mnt/a b": True, "file:/mnt/a": True, "file:///mnt/a": True, "hdfs:///a": False, "s3a://bucket/a": False}
-    assert {path: is_mounted(path) for path in paths} == paths
+def test_scratch_tables_go_with_their_owner_and_nothing_else_does(spark, tmp_path):
+    def is_stored(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    with scratch_space():
+        with scratch_space():
+            first, in_thread = run_concurrently(spark, materialize, [given, given])
+            second = retain(supersede(first, first.where("id > 0")))
+            release(given, second.select("id"))
+            assert [is_stored(table) for table in (first, in_thread)] == [False, True]
+        assert not is_stored(in_thread) and second.count() == 2
+    assert not is_stored(second) and given.count() == 3
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
