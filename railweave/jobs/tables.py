@@ -19,12 +19,12 @@ from railweave.storage.workspace import materialize
 
 
 def write_loaded_feeds(loaded: LoadedFeeds, folder: str) -> DataFrame:
-    """Store the eight typed tables, their ``feed_files`` and the essential ``missing_columns``.
+    """Store the eight typed tables, their ``feed_files``, the essential ``missing_columns`` and ``malformed_files``.
 
     Returns, per feed and table, whether the file was ``present`` and its numbers of rows and nulls.
     """
     tables = {**loaded.feeds, "feed_files": loaded.files, "missing_columns": missing_essentials(loaded.files)}
-    written = write_parquet_tables(tables, folder)
+    written = write_parquet_tables(tables | {"malformed_files": loaded.malformed}, folder)
     nulls = {
         table: written[table].selectExpr("feed", " + ".join(f"int(`{name}` IS NULL)" for name in columns) + " AS nulls")
         for table, columns in GTFS_COLUMNS.items()

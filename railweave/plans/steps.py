@@ -33,8 +33,8 @@ def split_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Unzip the ready feeds, and list the files that were written."""
-    return _unzip(spark, data_dir, out).select("feed", "file_name")
+    """Unzip the ready feeds, and list every member with its size and, if it was not written, the reason."""
+    return _unzip(spark, data_dir, out).select("feed", "file_name", "n_bytes", "refusal")
 
 
 def scan_required(spark: SparkSession, data_dir: str, out: str | None = None, table: str = "trips") -> DataFrame:

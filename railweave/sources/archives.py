@@ -2,48 +2,51 @@
 
 A row holds its archive as bytes in ``content`` or names a file in ``path``; its other columns pass
 through. Archives are untrusted: damage is reported and never fails a job, members are streamed in
-bounded pieces, and no name in them decides where anything is written.
+bounded pieces, and no name in them leads out of its feed's folder.
 """
 
+import errno
 import hashlib
 import io
 import lzma
+import posixpath
 import shutil
 import struct
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railweave.schema import FILE_OF_TABLE, REQUIRED_FILES, TABLE_OF_FILE
-from railweave.sources.csv_blocks import BLOCK_BYTES, BLOCK_SCHEMA, cut_blocks, read_header
+from railweave.sources.csv_blocks import BLOCK_BYTES, BLOCK_SCHEMA, cut_blocks
 from railweave.sources.row_io import expand_rows
-from railweave.storage.task_files import (
-    COPY_BYTES,
-    MAX_NAME_BYTES,
-    appearing_at,
-    create_file,
-    is_present,
-    open_file,
-    safe_name,
-)
+from railweave.storage.task_files import COPY_BYTES, appearing_at, create_file, is_present, open_file, safe_name
 
 Source = bytes | str | None
 
 # What the ZIP reader raises for archives that are cut short, corrupt or encrypted.
 _DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, OverflowError, RuntimeError)
 
+# What a file system answers to a name that it cannot hold.
+_BAD_NAME = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL, errno.EILSEQ)
+
+# Up to this much of an archive is held back until its checksums are confirmed. More is checked in a pass of its own.
+_HELD_BYTES = 64 << 20
+
 
 def inspect_archives(archives: DataFrame, keep_content: bool = False) -> DataFrame:
-    """Add each archive's ``n_bytes`` and its ``status``: unreadable, missing_file or ready."""
+    """Add each archive's ``n_bytes`` and its ``status``: unreadable, missing_file or ready.
+
+    Damage counts only in the GTFS files at the root; other members are not looked at.
+    """
 
     def inspect(source: Source) -> Iterator[tuple]:
-        with _open_intact(source) as archive:
-            if archive is None:
+        with _open_archive(source) as archive:
+            if archive is None or not _are_intact(archive, TABLE_OF_FILE.keys() & archive.namelist()):
                 status = "unreadable"
             else:
                 status = "ready" if set(REQUIRED_FILES) <= set(archive.namelist()) else "missing_file"
@@ -57,18 +60,17 @@ def list_members(archives: DataFrame) -> DataFrame:
     """One row per file in each archive, with its size and SHA-256 once unpacked.
 
     ``table_name`` is set for the GTFS files at the root. An unreadable archive gives a single row
-    whose ``member_name`` is null.
+    whose ``member_name`` is null, and a damaged member has a null ``sha256``.
     """
 
     def describe(source: Source) -> Iterator[tuple]:
-        with _open_intact(source) as archive:
+        with _open_archive(source) as archive:
             if archive is None:
                 yield None, None, None
                 return
             for member in archive.infolist():
                 if not member.is_dir():
-                    with archive.open(member) as stream:
-                        yield member.orig_filename, member.file_size, hashlib.file_digest(stream, "sha256").hexdigest()
+                    yield member.orig_filename, member.file_size, _unless_damaged(_digest, archive, member)
 
     produced = "member_name string, n_bytes bigint, sha256 string"
     members = expand_rows(archives, describe, [_source_column(archives)], produced, drop=["content"])
@@ -90,58 +92,72 @@ def store_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def expand_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Unzip ready archives into folders named by ``feed``; one row per file, with ``file_name`` and ``path``.
+    """Unzip ready archives into folders named by ``feed``; one row per file, with ``file_name`` and ``n_bytes``.
 
-    A feed consists of the files at its archive's root, so only those are written. Its folder
-    appears when it is complete, and a folder already there is left alone.
+    A member has either the ``path`` that it was written to or a ``refusal``: ``unsafe_name`` if it would
+    leave the folder, ``damaged``, or ``unstorable`` if the file system cannot hold its name beside the
+    others. Of members with one name the last counts. A feed's folder appears when it is complete, and a
+    folder already there is left alone.
     """
 
     def expand(feed: str, source: Source) -> Iterator[tuple]:
-        home = f"{folder}/{safe_name(feed)}"
-        with _open_bytes(source) as stream, ZipFile(stream) as archive:
-            names = sorted(set(filter(_is_plain_name, archive.namelist())))
-            if not is_present(home):
-                with appearing_at(home) as partial:
-                    for name in names:
-                        with archive.open(name) as member, create_file(f"{partial}/{name}") as target:
-                            shutil.copyfileobj(member, target, COPY_BYTES)
-        for name in names:
-            yield name, f"{home}/{name}"
+        home, report = f"{folder}/{safe_name(feed)}", []
+        with _open_archive(source) as archive, appearing_at(home) as partial:
+            members = {member.filename: member for member in archive.infolist() if not member.is_dir()}
+            for name in sorted(members, key=lambda name: (name.count("/"), name)):
+                refusal = _unpack(archive, name, partial)
+                path = None if refusal else f"{home}/{posixpath.normpath(name)}"
+                report.append((name, members[name].file_size, path, refusal))
+        yield from report
 
-    arguments = ["feed", _source_column(archives)]
-    return expand_rows(archives, expand, arguments, "file_name string, path string", drop=["content"])
+    produced = "file_name string, n_bytes bigint, path string, refusal string"
+    return expand_rows(archives, expand, ["feed", _source_column(archives)], produced, drop=["content"])
 
 
 def archive_blocks(
-    archives: DataFrame, tables: Collection[str], required: Collection[str] = (), block_bytes: int = BLOCK_BYTES
+    archives: DataFrame,
+    tables: Collection[str],
+    required: Collection[str] = (),
+    inspected: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Cut the tables' files into CSV blocks. Archives that are unreadable or lack a ``required`` file give none."""
+    """Cut the tables' files into CSV blocks. No other member is inflated.
+
+    An archive gives none if it is unreadable, lacks a ``required`` file, or has damage in one of those
+    tables. Archives that were ``inspected`` and found ready are streamed without a further check.
+    """
     wanted = [FILE_OF_TABLE[table] for table in tables]
 
+    def blocks_of(archive: ZipFile, names: list[str]) -> Iterator[tuple]:
+        for name in names:
+            with archive.open(name) as member:
+                yield from ((name, *block) for block in cut_blocks(member, block_bytes))
+
     def cut(source: Source) -> Iterator[tuple]:
-        with _open_intact(source) as archive:
-            present = set(archive.namelist()) if archive else set()
-            if present.issuperset(required):
-                for name in filter(present.__contains__, wanted):
-                    with archive.open(name) as member:
-                        for block in cut_blocks(member, block_bytes):
-                            yield name, *block
+        with _open_archive(source) as archive:
+            if archive is None or not (present := set(archive.namelist())).issuperset(required):
+                return
+            names = [name for name in wanted if name in present]
+            if sum(archive.getinfo(name).file_size for name in names) <= _HELD_BYTES:
+                yield from _unless_damaged(list, blocks_of(archive, names)) or ()
+            elif inspected or _are_intact(archive, names):
+                yield from blocks_of(archive, names)
 
     source = [_source_column(archives)]
     return expand_rows(archives, cut, source, BLOCK_SCHEMA, drop=source)
 
 
 def read_member_ranges(ranges: DataFrame) -> DataFrame:
-    """Read CSV blocks that are known to lie at ``start``, ``n_bytes`` in the member ``file_name`` of a ZIP."""
+    """Read the CSV blocks that this library wrote at ``start``, ``n_bytes`` of the member ``file_name`` of a ZIP."""
 
     def read(path: str, file_name: str, start: int, n_bytes: int) -> Iterator[tuple]:
         with open_file(path) as stream, ZipFile(stream) as archive:
             with archive.open(file_name) as member:
-                header_line, beyond = read_header(member)
-                first = max(start, member.tell() - len(beyond))
+                header_line = member.readline()
+            header, first = header_line.decode().rstrip("\n").split(","), max(start, len(header_line))
             with archive.open(file_name) as member:
                 member.seek(first)
-                yield file_name, header_line, member.read(start + n_bytes - first)
+                yield file_name, header, header, member.read(start + n_bytes - first), None
 
     arguments = ["path", "file_name", "start", "n_bytes"]
     return expand_rows(ranges, read, arguments, BLOCK_SCHEMA, drop=arguments)
@@ -173,24 +189,60 @@ def _size(source: Source) -> int | None:
 
 
 @contextmanager
-def _open_intact(source: Source) -> Iterator[ZipFile | None]:
-    """Yield the archive if every member unpacks to its checksum, else None."""
+def _open_archive(source: Source) -> Iterator[ZipFile | None]:
+    """Yield the archive, or None if the content is null, cut short or no ZIP."""
     with _open_bytes(b"" if source is None else source) as stream:
-        try:
-            archive = ZipFile(stream)
-            for member in archive.infolist():
-                with archive.open(member) as unpacked:
-                    while unpacked.read(COPY_BYTES):
-                        pass
-        except _DAMAGE:
-            archive = None
-        except OSError as error:
-            # The bzip2 codec reports damage this way. A failure of the storage must fail the task instead.
-            if isinstance(source, str) and "Invalid" not in str(error):
-                raise
-            archive = None
-        yield archive
-
-
-def _is_plain_name(name: str) -> bool:
-    return name.strip(".") != "" and not set(name) & {"/", "\\"} and len(name.encode()) <= MAX_NAME_BYTES
+        archive = _unless_damaged(ZipFile, stream)
+        lost_its_start = archive is not None and any(member.header_offset < 0 for member in archive.infolist())
+        yield None if lost_its_start else archive
+
+
+def _unless_damaged[T](read: Callable[..., T], *arguments) -> T | None:
+    """The result of reading from an archive, or None if that meets damage."""
+    try:
+        return read(*arguments)
+    except _DAMAGE:
+        return None
+    except OSError as error:
+        # The bzip2 codec reports damage this way. A failure of the storage must fail the task instead.
+        if "Invalid" not in str(error):
+            raise
+        return None
+
+
+def _are_intact(archive: ZipFile, names: Collection[str]) -> bool:
+    """Whether these members unpack to their checksums."""
+
+    def read_through(name: str) -> bool:
+        with archive.open(name) as member:
+            while member.read(COPY_BYTES):
+                pass
+        return True
+
+    return all(_unless_damaged(read_through, name) for name in names)
+
+
+def _digest(archive: ZipFile, member: ZipInfo) -> str:
+    with archive.open(member) as stream:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+
+def _unpack(archive: ZipFile, name: str, folder: str) -> str | None:
+    """Write one member into a folder, or tell why it is refused."""
+    if name.startswith("/") or ".." in name.split("/"):
+        return "unsafe_name"
+    path = f"{folder}/{posixpath.normpath(name)}"
+
+    def write() -> bool:
+        with appearing_at(path) as partial, archive.open(name) as member, create_file(partial) as target:
+            shutil.copyfileobj(member, target, COPY_BYTES)
+        return True
+
+    try:
+        if posixpath.normpath(name) == "." or is_present(path):
+            return "unstorable"
+        return None if _unless_damaged(write) else "damaged"
+    except OSError as error:
+        if error.errno not in _BAD_NAME:
+            raise
+        return "unstorable"

@@ -2,87 +2,139 @@
 
 Spark's CSV source binds all files of a scan to one column order, cannot look into archives, and
 cannot split a file that has line breaks within quotes. So the task that opens a file only cuts it
-into *blocks* of whole records, each with a copy of the header line. Blocks can go to any executor,
-where Spark expressions split them into values. A very large feed is thus parsed by the whole cluster.
+into *blocks* of whole records, each with a copy of the header. Blocks can go to any executor, where
+Spark parses them. A very large feed is thus parsed by the whole cluster.
 """
 
 import codecs
+import csv
+import io
+import logging
 import re
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railweave.functions.text import trimmed
 from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS
 
 BLOCK_BYTES = 1 << 20
-BLOCK_SCHEMA = "file_name string, header_line binary, data binary"
+MAX_RECORD_BYTES = 4 << 20
+BLOCK_SCHEMA = "file_name string, header array<string>, columns array<string>, data binary, fault string"
 
 # A record's values, in the order of its table's columns.
 VALUES = [f"value_{place}" for place in range(max(map(len, GTFS_COLUMNS.values())))]
 
-# A quote opens a quoted field only at the start of a field; anywhere else it is ordinary text.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD_PART = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_IN_QUOTES}"|(?<=[^,\r\n])")'
-_FIELD = rf'((?:"{_IN_QUOTES}")?+[^,]*+),'
-_PLAINLY_QUOTED = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
+# Spark's parser needs a fixed number of fields. A wider file is narrowed to the columns that some table has.
+_KNOWN_COLUMNS = sorted({name for columns in GTFS_COLUMNS.values() for name in columns})
+_FIELDS = [f"field_{place}" for place in range(len(_KNOWN_COLUMNS))]
 
-_FIRST_RECORD = re.compile(rf"[\r\n]*+({_RECORD_PART}*+)[\r\n]".encode())
-_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD_PART}*+[\r\n])*+".encode())
+# In practice a quote opens a quoted field only at the start of a field; anywhere else it is ordinary text.
+_QUOTED = r'(?<![^,\r\n])"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|(?<=[^,\r\n])")*+[\r\n]'
+_FIRST_RECORD = re.compile(rf"[\r\n]*+{_RECORD}".encode())
+_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD})*+".encode())
+_WELL_FORMED_RECORDS = re.compile(rf'(?:(?:[^"\r\n]++|{_QUOTED}(?=[,\r\n]))*+[\r\n])*+'.encode())
+_LINE_END = re.compile(rb"[\r\n]")
 
 
-def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[bytes, bytes]]:
-    """Yield a file's header line with each run of whole records; at least once, even for an empty file."""
-    header_line, pending = read_header(stream)
-    while more := stream.read(max(block_bytes, len(pending))):
-        pending += more
-        if len(pending) >= block_bytes:
-            end = _WHOLE_RECORDS.match(pending).end() if b'"' in pending else max(map(pending.rfind, b"\r\n")) + 1
-            yield header_line, pending[:end]
-            pending = pending[end:]
-    unclosed_quote = b'"' in pending and not _WHOLE_RECORDS.fullmatch(pending + b"\n")
-    yield header_line, pending + b'"' if unclosed_quote else pending
+class Block(NamedTuple):
+    """Well-formed records with these trimmed ``columns``, and the ``fault`` of the file that was met there, if any."""
+
+    header: list[str]
+    columns: list[str]
+    data: bytes
+    fault: str | None = None
+
 
+def cut_blocks(
+    stream: BinaryIO, block_bytes: int = BLOCK_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[Block]:
+    """Yield a file's records in blocks of bounded size; at least one block, even for an empty file.
 
-def read_header(stream: BinaryIO) -> tuple[bytes, bytes]:
-    """A file's first record, and the bytes that were read beyond it."""
-    start = stream.read(1024).removeprefix(codecs.BOM_UTF8)
-    while not (first := _FIRST_RECORD.match(start)) and (more := stream.read(len(start) + 1024)):
-        start += more
-    return (first[1], start[first.end() :]) if first else (start, b"")
+    A quote that is still open after ``max_record_bytes`` is closed at the end of its record's first line,
+    so the records after it survive. One that is open at the end of the file is closed there. Both give the
+    fault ``unclosed_quote``. A single line beyond that size is left out, with the fault ``overlong_line``.
+    """
+    header = None
+    for data, well_formed, fault in _runs_of_records(stream, block_bytes, max_record_bytes):
+        if header is None and (first := _FIRST_RECORD.match(data)):
+            header, data = next(_read_records(first[0])), data[first.end() :]
+        if fault:
+            logging.getLogger(__name__).warning("%s in a CSV file with the header %s", fault, header)
+        if header or fault:
+            yield _make_block(header or [""], data, well_formed, fault)
+    if header is None:
+        yield Block([""], [""], b"")
 
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """Turn blocks into records whose :data:`VALUES` are untrimmed text.
 
-    A column that a file or a short record lacks is null. Each block also gives one row without
-    values, the only one that has the ``header``, so that files without records stay visible.
+    An empty field is null, like a column that a file or a short record lacks. Each block also gives one
+    row without values, the only one that has the ``header``, so that files without records stay visible.
     """
-    carried = [name for name in blocks.columns if name not in ("header_line", "data")]
+    carried = [name for name in blocks.columns if name not in ("header", "columns", "data")]
     layouts = ", ".join(f"'{FILE_OF_TABLE[table]}', array{tuple(columns)}" for table, columns in GTFS_COLUMNS.items())
-    expected = F.expr(f"map({layouts})[file_name]")
-    places = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
-    records = rf"""if(contains(text, '"'), regexp_extract_all(text, r'{_RECORD_PART}++', 0),
-                                           array_remove(split(replace(text, '\r', '\n'), '\n'), ''))"""
+    places = f"transform(map({layouts})[file_name], name -> int(array_position(columns, name)) - 1) AS places"
+    records = r"""if(contains(text, '"'), regexp_extract_all(text, r'(?:[^"\r\n]++|"[^"]*+")++', 0),
+                                          array_remove(split(replace(text, '\r', '\n'), '\n'), ''))"""
+    parsed = f"""from_csv(record, '{", ".join(f"{name} string" for name in _FIELDS)}', map('escape', '"'))"""
+    quoted = f"transform(array({parsed}), row -> array({', '.join(f'row.{name}' for name in _FIELDS)}))[0]"
+    values = (f"nullif(get(fields, get(places, {place})), '') AS {name}" for place, name in enumerate(VALUES))
     return (
-        blocks.selectExpr(*carried, "make_valid_utf8(string(data)) AS text", "string(header_line) AS record")
-        .withColumn("header", _fields("record"))
-        .withColumn("names", F.transform("header", trimmed))
-        .withColumn("places", places)
+        blocks.selectExpr(*carried, "header", places, "make_valid_utf8(string(data)) AS text")
         .selectExpr(*carried, "header", "places", f"explode(array(NULL) || {records}) AS record")
-        .withColumns({"header": F.expr("if(record IS NULL, header, NULL)"), "fields": _fields("record")})
-        .selectExpr(*carried, "header", *(f"get(fields, get(places, {n})) AS {name}" for n, name in enumerate(VALUES)))
+        .withColumn("fields", F.expr(f"""if(contains(record, '"'), {quoted}, split(record, ','))"""))
+        .selectExpr(*carried, "if(record IS NULL, header, NULL) AS header", *values)
     )
 
 
-def _fields(record: str) -> Column:
-    """A record's fields. Only those few whose quotes hold commas or quotes need a pattern for each field."""
-    inside, after = (f"""regexp_extract(field, r'(?s)"({_IN_QUOTES})"(.*)', {group})""" for group in (1, 2))
-    unquoted = f"""if(startswith(field, '"'), replace({inside}, repeat('"', 2), '"') || {after}, field)"""
-    return F.expr(
-        f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
-                 WHEN {record} RLIKE r'{_PLAINLY_QUOTED}' THEN split(replace({record}, '"'), ',')
-                 ELSE transform(regexp_extract_all({record} || ',', r'{_FIELD}'), field -> {unquoted}) END"""
-    )
+def _runs_of_records(stream: BinaryIO, block_bytes: int, limit: int) -> Iterator[tuple[bytes, bool, str | None]]:
+    """Runs of whole records, each with whether its quoting is well formed, and its fault."""
+    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while True:
+        more = stream.read(max(block_bytes, min(len(pending), limit - len(pending))))
+        pending += more or b"\n"
+        while True:
+            sound = end = max(map(pending.rfind, b"\r\n")) + 1
+            if b'"' in pending:
+                sound = _WELL_FORMED_RECORDS.match(pending).end()
+                end = _WHOLE_RECORDS.match(pending, sound).end()
+            if pending[:end].strip(b"\r\n"):
+                yield pending[:end], sound == end, None
+            pending = pending[end:]
+            if len(pending) <= limit:
+                break
+            if line_end := _LINE_END.search(pending):
+                line = pending[: line_end.start()]
+                yield line + (b"\n" if _WHOLE_RECORDS.fullmatch(line + b"\n") else b'"\n'), False, "unclosed_quote"
+            else:
+                yield b"", True, "overlong_line"
+                while not (line_end := _LINE_END.search(pending)):
+                    pending = stream.read(block_bytes) or b"\n"
+            pending = pending[line_end.end() :]
+        if not more:
+            if pending:
+                yield pending[:-1] + b'"\n', False, "unclosed_quote"
+            return
+
+
+def _make_block(header: list[str], data: bytes, well_formed: bool, fault: str | None) -> Block:
+    """Rewrite the rare blocks that Spark's parser would misread: those with stray quotes or too many columns."""
+    columns = [name.strip() for name in header]
+    if well_formed and len(columns) <= len(_FIELDS):
+        return Block(header, columns, data, fault)
+    records = _read_records(data)
+    if len(columns) > len(_FIELDS):
+        places = {name: columns.index(name) for name in _KNOWN_COLUMNS if name in columns}
+        records = ([record[at] if at < len(record) else "" for at in places.values()] or [""] for record in records)
+        columns = list(places)
+    csv.writer(rewritten := io.StringIO()).writerows(records)
+    return Block(header, columns, rewritten.getvalue().encode(), fault)
+
+
+def _read_records(data: bytes) -> Iterator[list[str]]:
+    csv.field_size_limit(max(csv.field_size_limit(), len(data)))
+    return filter(None, csv.reader(io.StringIO(data.decode(errors="replace"), newline="")))

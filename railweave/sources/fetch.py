@@ -44,7 +44,7 @@ def fetch_deliveries(manifest: DataFrame, source_folder: str) -> tuple[DataFrame
 
 def fetch_url_feeds(entries: DataFrame, staging: str) -> DataFrame:
     """Download each distinct URL. Gives its ``location`` with the ``path`` of the copy or an ``error``."""
-    return _transfer(entries, staging, _download)
+    return _transfer(entries, staging, download)
 
 
 def load_file_feeds(entries: DataFrame, source_folder: str, staging: str) -> DataFrame:
@@ -58,7 +58,8 @@ def load_file_feeds(entries: DataFrame, source_folder: str, staging: str) -> Dat
     return _transfer(entries, staging, copy)
 
 
-def _download(url: str, target: BinaryIO) -> None:
+def download(url: str, target: BinaryIO) -> None:
+    """Stream a URL into a file, and fail if less arrives than was announced."""
     with urlopen(url, timeout=TIMEOUT_S) as response:
         shutil.copyfileobj(response, target, COPY_BYTES)
         announced = int(response.headers.get("Content-Length", 0))
@@ -66,20 +67,24 @@ def _download(url: str, target: BinaryIO) -> None:
         raise IncompleteRead(b"", announced - target.tell())
 
 
+def fetch_with_retries(location: str, staging: str, copy: Callable[[str, BinaryIO], None]) -> tuple[str | None, ...]:
+    """The path of a complete copy in ``staging``, or else the last error. Only failures that may pass are retried."""
+    path = f"{staging}/{hashlib.sha256(location.encode()).hexdigest()}.zip"
+    pauses = list(RETRY_PAUSES_S)
+    while not is_present(path):
+        try:
+            with appearing_at(path) as partial, create_file(partial) as target:
+                copy(location, target)
+        except (OSError, ValueError, HTTPException) as error:
+            if not pauses or not _may_pass(error):
+                return None, f"{type(error).__name__}: {error}"
+            time.sleep(pauses.pop(0))
+    return path, None
+
+
 def _transfer(entries: DataFrame, staging: str, copy: Callable[[str, BinaryIO], None]) -> DataFrame:
     def fetch(location: str) -> Iterator[tuple]:
-        path = f"{staging}/{hashlib.sha256(location.encode()).hexdigest()}.zip"
-        pauses = list(RETRY_PAUSES_S)
-        while not is_present(path):
-            try:
-                with appearing_at(path) as partial, create_file(partial) as target:
-                    copy(location, target)
-            except (OSError, ValueError, HTTPException) as error:
-                if not pauses or not _may_pass(error):
-                    yield None, f"{type(error).__name__}: {error}"
-                    return
-                time.sleep(pauses.pop(0))
-        yield path, None
+        yield fetch_with_retries(location, staging, copy)
 
     locations = spread(entries.select(archive_location().alias("location")), "location").distinct()
     fetched = expand_rows(locations, fetch, ["location"], "path string, error string")

@@ -20,10 +20,14 @@ from railweave.storage.workspace import materialize
 
 
 class LoadedFeeds(NamedTuple):
-    """The eight tables, and the ``feed``, ``file_name`` and ``header`` of each file that they were read from."""
+    """The eight tables, and the ``feed``, ``file_name`` and ``header`` of each file that they were read from.
+
+    ``malformed`` has the ``feed``, ``file_name`` and ``fault`` of the files that could not be read as they are.
+    """
 
     feeds: FeedSet
     files: DataFrame
+    malformed: DataFrame
 
 
 def scan_archives(
@@ -38,13 +42,16 @@ def scan_archives(
     return _typed(records.where("header IS NULL"), table, keys, settings)
 
 
-def load_archives(archives: DataFrame, tables: Collection[str] = TABLES, settings: Settings = DEFAULTS) -> LoadedFeeds:
+def load_archives(
+    archives: DataFrame, tables: Collection[str] = TABLES, settings: Settings = DEFAULTS, inspected: bool = False
+) -> LoadedFeeds:
     """Read the tables of every complete archive in one pass. Each row of ``archives`` is one ``feed``.
 
-    Optional files may be absent. Tables that are not asked for come back empty.
+    Optional files may be absent. Tables that are not asked for come back empty. ``inspected`` says that
+    the archives are known to be ready.
     """
     source = archives.select(*(name for name in archives.columns if name in ("feed", "content", "path")))
-    return _load(archive_blocks(source, tables, REQUIRED_FILES), settings)
+    return _load(archive_blocks(source, tables, REQUIRED_FILES, inspected), settings)
 
 
 def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +93,7 @@ def _load(blocks: DataFrame, settings: Settings) -> LoadedFeeds:
     return LoadedFeeds(
         FeedSet(lambda table: _typed(stored.where(part == FILE_OF_TABLE[table]), table, ["feed"], settings)),
         stored.where(part == "headers").select("feed", "file_name", "header").distinct(),
+        stored.where(part == "headers").select("feed", "file_name", "fault").dropna().distinct(),
     )
 
 

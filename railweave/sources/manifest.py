@@ -10,6 +10,8 @@ from railweave.parallel import spread
 URL_SOURCE = "U"
 FILE_SOURCE = "F"
 
+_CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+
 
 def read_manifest(
     spark: SparkSession, path: str, file_format: str = "csv", columns: Mapping[str, str] | None = None
@@ -19,7 +21,7 @@ def read_manifest(
     ``columns`` maps its own column names to ``feed``, ``source_type`` and ``address``. Further
     columns are kept, since a gap in any of them marks an entry as unfinished.
     """
-    manifest = spark.read.format(file_format).options(header=True, escape='"').load(path)
+    manifest = spark.read.format(file_format).options(**_CSV_OPTIONS if file_format == "csv" else {}).load(path)
     manifest = manifest.withColumnsRenamed(dict(columns or {}))
     entry_id = F.col("entry_id") if "entry_id" in manifest.columns else F.monotonically_increasing_id() + 1
     text = {name: F.col(name).cast("string") for name in ("feed", "source_type", "address")}

@@ -60,7 +60,8 @@ class FeedIngest(StreamJob):
 
         releases = materialize(self._newer_releases(inspected.where("status = 'ready'")))
         archives = with_archives(releases.select("feed", "delivery_id"), rows)
-        merged = merge_feeds(*load_archives(archives, [*INGESTED_TABLES, "shapes"], self.settings), self.settings)
+        loaded = load_archives(archives, [*INGESTED_TABLES, "shapes"], self.settings, inspected=True)
+        merged = merge_feeds(loaded.feeds, loaded.files, self.settings)
         self._store.commit(batch_id, releases, **{table: merged[table] for table in INGESTED_TABLES})
 
     def table(self, name: str) -> DataFrame:

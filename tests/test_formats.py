@@ -26,15 +26,16 @@ RECORDS = st.lists(st.lists(st.text(',"\r\n ał\ufeff', max_size=6), min_size=1,
 
 def assert_cut_between_records(data: bytes, block_bytes: int) -> None:
     blocks = list(cut_blocks(io.BytesIO(data), block_bytes))
-    pieces = [blocks[0][0], *(block for _, block in blocks)]
-    assert [record for piece in pieces for record in parse_csv(b"\n" + piece)] == parse_csv(data)
+    header, *records = parse_csv(data)
+    assert all(block.header == header for block in blocks)
+    assert [record for block in blocks for record in parse_csv(b"\n" + block.data)] == records
 
 
 def read_with_spark(spark, files: list[bytes]) -> list[tuple[list[str], Counter]]:
     """Each file's header and its records, read as a stops file."""
     blocks = [(n, "stops.txt", *block) for n, data in enumerate(files) for block in cut_blocks(io.BytesIO(data), 64)]
     headers, records = {}, defaultdict(Counter)
-    for number, _, header, *values in rows_of(parse_blocks(frame(spark, f"number int, {BLOCK_SCHEMA}", blocks))):
+    for number, _, _, header, *values in rows_of(parse_blocks(frame(spark, f"number int, {BLOCK_SCHEMA}", blocks))):
         if header is None:
             records[number][tuple(values[:4])] += 1
         else:
@@ -62,7 +63,7 @@ def test_any_text_is_parsed_as_the_standard_library_parses_it(spark):
     files = [f'stop_lon,"x,\n""y",\u00a0stop_id ,"stop_name"\r\n{body}'.encode() for body in bodies]
     for data, (header, records) in zip(files, read_with_spark(spark, files)):
         names, *expected = parse_csv(data)
-        padded = [record + [None] * 4 for record in expected]
+        padded = [[field or None for field in record] + [None] * 4 for record in expected]
         assert header == names
         assert records == Counter((record[2], record[3], None, record[0]) for record in padded)
 
@@ -80,6 +81,23 @@ def test_degenerate_files(spark):
     assert found == list(cases.values())
 
 
+def test_an_unclosed_quote_costs_no_other_record_and_no_memory():
+    # The missing quote and the endless line are made up.
+    sound = b"".join(b"%d,plain\n" % number for number in range(5000))
+    data = b'stop_id,stop_name\nA,"open\n' + sound + b"B," + b"x" * 20_000 + b"\nC,last"
+    blocks = list(cut_blocks(io.BytesIO(data), block_bytes=500, max_record_bytes=2000))
+    assert max(len(block.data) for block in blocks) <= 2500
+    assert [block.fault for block in blocks if block.fault] == ["unclosed_quote", "overlong_line"]
+    records = [record for block in blocks for record in parse_csv(block.data)]
+    assert records == [["A", "open"], *parse_csv(sound), ["C", "last"]]
+
+
+def test_a_file_may_have_any_number_of_columns(spark):
+    extra = ",".join(f"x{number}" for number in range(500))
+    ((header, records),) = read_with_spark(spark, [f'{extra},stop_name,stop_id\n{extra},"a, b",7\n'.encode()])
+    assert len(header) == 502 and records == {("7", "a, b", None, None): 1}
+
+
 @given(st.binary(max_size=50), st.binary(max_size=5000))
 def test_checksums_combine(first, second):
     assert append_crc(zlib.crc32(first), zlib.crc32(second), len(second)) == zlib.crc32(first + second)
