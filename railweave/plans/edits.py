@@ -24,9 +24,12 @@ def stop_history(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def update_station_crosswalk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Bring the stored crosswalk up to date with the edits, and list the stops that changed station."""
-    feeds = read_trimmed_feeds(spark, data_dir)
-    edited = changes.apply_stop_changes(feeds["stops"], trim_strings(read_table(spark, data_dir, "stop_changes")))
+    """Bring the stored crosswalk up to date with the edits, and list the stops that changed station.
+
+    The log only grows, so its length is the update's version: a rerun on the same log gives the same list.
+    """
+    feeds, log = read_trimmed_feeds(spark, data_dir), read_table(spark, data_dir, "stop_changes")
+    edited = changes.apply_stop_changes(feeds["stops"], trim_strings(log))
     calls = select_service(feeds, read_table(spark, data_dir, "feed_files"))["stop_times"]
     served = materialize(calls.select("feed", "stop_id").distinct())
 
@@ -36,4 +39,4 @@ def update_station_crosswalk(spark: SparkSession, data_dir: str, out: str | None
     old, new = run_concurrently(spark, crosswalk, [feeds["stops"], edited])
     store = CrosswalkStore(spark, out or new_folder(spark, "crosswalk"))
     store.seed(old)
-    return store.update(new)
+    return store.update(new, version=log.count() + 1)

@@ -1,12 +1,17 @@
 """What all streaming jobs share: a folder for their state and output, and a repeatable batch writer."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from railweave.storage.store import KeyedStore
-from railweave.storage.workspace import materialize
+from railweave.storage.workspace import materialize, scratch_space
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -14,7 +19,8 @@ class StreamJob(ABC):
 
     Spark's checkpoint replays a batch that was cut off, and writing a batch a second time has no
     effect, so a job can be stopped at any moment and started again on the same folder. Edits and
-    releases count however late they come; therefore no job has a watermark.
+    releases count however late they come; therefore no job has a watermark. State grows with the
+    keys and is kept in RocksDB, off the heap, unless the session names another store.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,14 +41,20 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the stream with the given trigger, by default until everything available is processed."""
-        return (
-            self.transform(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.write_batch)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+
+        def write_and_tidy(rows: DataFrame, batch_id: int) -> None:
+            with scratch_space():
+                self.write_batch(rows, batch_id)
+
+        with _state_on_disk(stream.sparkSession):
+            return (
+                self.transform(stream)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .foreachBatch(write_and_tidy)
+                .trigger(**(trigger or {"availableNow": True}))
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, and return the result."""
@@ -64,3 +76,16 @@ class UpsertJob(StreamJob):
 
     def _store(self, spark: SparkSession) -> KeyedStore:
         return KeyedStore(spark, f"{self.folder}/table", self.key)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose the state store for the queries started in the block, which copy the session's settings."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -1,7 +1,13 @@
 """What the jobs leave on disk, also when they are stopped, repeated or fed hostile archives."""
 
+import io
 import zipfile
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
+from urllib.error import HTTPError
+from urllib.parse import urlparse
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +16,7 @@ from railweave.cli import main
 from railweave.feeds import FeedSet
 from railweave.jobs import acquire, publish
 from railweave.jobs.build import build_feed
+from railweave.jobs.cleanup import unpack_use_and_clear
 from railweave.jobs.refresh import FeedStore
 from railweave.jobs.tables import write_loaded_feeds
 from railweave.jobs.upkeep import CrosswalkStore
@@ -18,9 +25,11 @@ from railweave.plans import edits, quality, stations, timetable
 from railweave.plans.definitions import definition
 from railweave.schema import FILE_OF_TABLE
 from railweave.sinks import archives
+from railweave.sources import fetch
 from railweave.sources.gtfs import list_feed_files, load_archives, load_files
+from railweave.sources.manifest import read_manifest
 from railweave.sources.warehouse import read_table
-from railweave.storage import store
+from railweave.storage import folders, store
 from tests import plain_ingest as plain
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.datasets import CARRIER_FEED, CITY_FEED, RUN_LABEL, RUN_TIME, frame, inbox, make_zip, read_rows, rows_of
@@ -112,9 +121,9 @@ def test_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys)
 
 def test_stopped_build_publishes_nothing_and_restarts_on_the_same_sources(spark, tmp_path, monkeypatch):
     manifest, deliveries = inbox(spark, {"SKMW": make_zip(CITY_FEED)})
-    write_pieces = archives.write_pieces
+    assemble_files = archives.assemble_files
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(archives, "write_pieces", lambda *args, **options: stop(write_pieces(*args, **options)))
+        patch.setattr(archives, "assemble_files", lambda *arguments: stop(assemble_files(*arguments)))
         build_feed(manifest, deliveries, str(tmp_path), RUN_TIME)
     assert not files_under(tmp_path / "exports")
 
@@ -137,7 +146,52 @@ def test_hostile_codes_and_members_stay_inside_the_run_folder(spark, tmp_path):
     assert statuses == dict.fromkeys(feeds, "ready") | dict.fromkeys(broken, "unreadable")
     assert all(name.startswith("runs/one/") for name in files_under(tmp_path))
     unzipped = [path for path in folder.iterdir() if path.is_dir() and path.name != "_run"]
-    assert [set(files_under(path)) for path in unzipped] == [set(CITY_FEED)] * 5
+    assert [set(files_under(path)) for path in unzipped] == [{*CITY_FEED, "..\\back.txt"}] * 5
+
+
+def test_every_member_is_unpacked_or_refused_and_then_cleared_away(spark, tmp_path):
+    # Made-up members: odd names, and a readme whose bytes were altered.
+    written = CITY_FEED | {"docs/deep/notes.txt": "notes", "l" * 250: "long name"}
+    refused = dict.fromkeys(["../up.txt", "/root.txt"], "unsafe_name") | {"docs/readme.txt": "damaged"}
+    refused |= dict.fromkeys(["n" * 400, "stops.txt/below", "./stops.txt", "d" * 400 + "/x"], "unstorable")
+    content = make_zip(refused | written | {"folder/": ""}, zipfile.ZIP_STORED).replace(b"damaged", b"dameged")
+    seen = {}
+
+    def read(files):
+        for row in files.collect():
+            seen[row.file_name] = row.refusal or Path(urlparse(row.path).path).read_text()
+
+    account = [("F", len(refused), len(written), sum(map(len, written.values())), len(content))]
+    for use in (read, stop):
+        assert rows_of(unpack_use_and_clear(*inbox(spark, {"F": content}), str(tmp_path), use)) == account
+    assert seen == written | refused
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["F.zip", "_run"]
+    assert load_archives(frame(spark, "feed string, content binary", [("F", content)])).feeds["stops"].count() == 3
+
+
+def test_a_manifest_may_have_line_breaks_in_its_remarks(spark, tmp_path):
+    (tmp_path / "list.csv").write_text('remark,feed,source_type,address\n"two\nlines",A,F,a\n')
+    assert rows_of(read_manifest(spark, f"{tmp_path}/list.csv")) == [("two\nlines", "A", "F", "a", 1)]
+
+
+@pytest.mark.parametrize(
+    ("failures", "n_attempts", "error"),
+    [([503, 429], 3, None), ([503, 503, 503], 3, "HTTP Error 503"), ([404], 1, "HTTP Error 404"), ([b"cu"], 2, None)],
+)
+def test_downloads_are_retried_while_the_failure_may_pass(tmp_path, monkeypatch, failures, n_attempts, error):
+    answers, pauses = [*failures, b"whole"], []
+
+    def answer(url, timeout):
+        if isinstance(given := answers.pop(0), int):
+            raise HTTPError(url, given, "made up", {}, None)
+        return addinfourl(io.BytesIO(given), {"Content-Length": "5"}, url)
+
+    monkeypatch.setattr(fetch, "urlopen", answer)
+    monkeypatch.setattr(fetch.time, "sleep", pauses.append)
+    path, reported = fetch.fetch_with_retries("https://feeds.example/a.zip", str(tmp_path), fetch.download)
+    assert len(pauses) + 1 == n_attempts
+    assert list(files_under(tmp_path).values()) == ([] if error else [b"whole"])
+    assert (path is None and error in reported) if error else (reported is None and Path(path).exists())
 
 
 def test_restart_completes_the_unzipping(spark, tmp_path, monkeypatch):
@@ -157,16 +211,23 @@ def test_restart_completes_the_unzipping(spark, tmp_path, monkeypatch):
         load_files(files.where("feed <> '007' OR file_name <> 'stops.txt'"))
 
 
-def test_missing_essential_columns_are_reported(spark, tmp_path):
-    content = make_zip(CITY_FEED | {"stops.txt": "stop_id,stop_lon\n1,19\n", "routes.txt": ""})
+def test_missing_essential_columns_and_malformed_files_are_reported(spark, tmp_path):
+    content = make_zip(CITY_FEED | {"stops.txt": 'stop_id,stop_lon\n1,"19\n', "routes.txt": ""})
     write_loaded_feeds(load_archives(frame(spark, "feed string, content binary", [("F", content)])), f"{tmp_path}/out")
     missing = {(row["file_name"], row["column_name"]) for row in read_rows(f"{tmp_path}/out", "missing_columns")}
     assert missing == {("stops.txt", "stop_lat"), ("routes.txt", "route_id"), ("routes.txt", "route_type")}
-
-
-@pytest.mark.parametrize("in_place", [True, False])
-def test_many_tasks_assemble_one_archive(spark, tmp_path, monkeypatch, in_place):
-    monkeypatch.setattr(archives, "is_mounted", lambda _: in_place)
+    malformed = read_rows(f"{tmp_path}/out", "malformed_files")
+    assert malformed == [{"feed": "F", "file_name": "stops.txt", "fault": "unclosed_quote"}]
+
+
+@pytest.mark.parametrize("store_joins_files", [True, False])
+def test_many_tasks_assemble_one_archive(spark, tmp_path, monkeypatch, store_joins_files):
+    if store_joins_files:
+        # Without its checksum layer, the local file system can join files as HDFS does.
+        locate = folders.locate
+        monkeypatch.setattr(folders, "locate", lambda *place: (locate(*place)[0].getRawFileSystem(), locate(*place)[1]))
+        monkeypatch.setattr(archives, "assemble_files", partial(archives.assemble_files, segment_bytes=500_000))
+    assert folders.can_concatenate(spark, str(tmp_path)) == store_joins_files
     stops = spark.range(0, 60_000, numPartitions=3).selectExpr(
         "'F' AS feed",
         "string(id) AS stop_id",
@@ -179,6 +240,7 @@ def test_many_tasks_assemble_one_archive(spark, tmp_path, monkeypatch, in_place)
     index = archives.pack_archives(feeds, F.col("feed"), names, str(tmp_path), RUN_TIME, block_bytes=1000)
     assert index.where("file_name = 'stops.txt'").count() > 4
     assert_same_rows(plain.read_table((tmp_path / "F.zip").read_bytes(), "stops"), rows_of(stops.drop("feed")), 0)
+    assert list(files_under(tmp_path)) == ["F.zip"]
 
 
 def test_published_runs_are_never_touched(spark, tmp_path):
@@ -266,3 +328,16 @@ def test_crosswalk_store_applies_only_the_changes(spark, tmp_path):
     assert sorted(rows_of(crosswalks.update(rebuilt))) == [("a", "n_a", None), ("b", "n_a", "n_b"), ("d", None, "n_c")]
     assert crosswalks.update(rebuilt).isEmpty()
     assert sorted(rows_of(crosswalks.read())) == new
+
+
+@pytest.mark.parametrize("job", [edits.apply_stop_changes, edits.update_station_crosswalk])
+def test_a_rerun_on_the_same_folder_returns_the_same_rows(spark, rough_dir, tmp_path, job):
+    first = rows_of(job(spark, rough_dir, f"{tmp_path}/out"))
+    assert first
+    assert_same_rows(rows_of(job(spark, rough_dir, f"{tmp_path}/out")), first)
+
+
+def test_the_result_of_other_input_is_not_taken_for_a_rerun(spark, small_dir, empty_dir, tmp_path):
+    edits.apply_stop_changes(spark, empty_dir, f"{tmp_path}/out")
+    with pytest.raises(FileExistsError):
+        edits.apply_stop_changes(spark, small_dir, f"{tmp_path}/out")
