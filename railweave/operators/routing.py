@@ -9,7 +9,7 @@ from railweave.operators.ordered import Running, with_running
 from railweave.operators.patterns import trip_fingerprints
 from railweave.operators.service import MIN_CHANGE_S
 from railweave.operators.timetable import ALONG_TRIP, TRIP
-from railweave.storage.workspace import materialize
+from railweave.storage.workspace import materialize, supersede
 
 
 def busiest_station(calls: DataFrame) -> DataFrame:
@@ -30,11 +30,8 @@ def fewest_trains(calls: DataFrame, origins: DataFrame) -> DataFrame:
             .agg(F.min("stop_sequence").alias("boarded"))
         )
         ridden = lines.join(boarded, TRIP).where("stop_sequence > boarded")
-        reached = materialize(
-            reached.unionByName(ridden.selectExpr("station_id", f"{n_trains} AS n_trains"))
-            .groupBy("station_id")
-            .agg(F.min("n_trains").alias("n_trains"))
-        )
+        found = reached.unionByName(ridden.selectExpr("station_id", f"{n_trains} AS n_trains"))
+        reached = supersede(reached, found.groupBy("station_id").agg(F.min("n_trains").alias("n_trains")))
         if reached.where(f"n_trains = {n_trains}").isEmpty():
             return lines.select("station_id").distinct().join(reached, "station_id", "left")
 
@@ -59,11 +56,8 @@ def earliest_arrivals(calls: DataFrame, origins: DataFrame, start_s: int, change
             .where("boarded_s <= arrival_s")
             .selectExpr("station_id", "arrival_s", f"{n_trains} AS n_trains")
         )
-        best = materialize(
-            best.unionByName(arrivals)
-            .groupBy("station_id")
-            .agg(F.min(F.struct("arrival_s", "n_trains")).alias("journey"))
-            .select("station_id", "journey.*")
-        )
+        earliest = F.min(F.struct("arrival_s", "n_trains")).alias("journey")
+        found = best.unionByName(arrivals).groupBy("station_id").agg(earliest)
+        best = supersede(best, found.select("station_id", "journey.*"))
         if best.where(f"n_trains = {n_trains}").isEmpty():
             return best
