@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from railweave.feeds import union_all
 from railweave.functions.geo import MILLIMETRE, distance_to, distance_to_box, distance_to_far_corner
+from railweave.parallel import join_salted
 from railweave.storage.workspace import materialize
 
 CELL = ["cell_x", "cell_y"]
@@ -42,24 +43,46 @@ def buffer_points(points: DataFrame, radius: float | str, size: float) -> DataFr
     return points
 
 
-def pairs_within(probes: DataFrame, targets: DataFrame, reach: float, on: Sequence[str] = ()) -> DataFrame:
+def pairs_within(
+    probes: DataFrame, targets: DataFrame, reach: float, on: Sequence[str] = (), spread_by: str | None = None
+) -> DataFrame:
     """Join each probe to the targets within reach that agree with it in the columns ``on``.
 
-    The target's position becomes ``near_x``, ``near_y``, and ``distance_m`` is added.
+    The target's position becomes ``near_x``, ``near_y``, and ``distance_m`` is added. With ``spread_by``,
+    the probes of a crowded cell are dealt over many tasks by that column.
     """
     size = 2.0 * reach
-    return (
-        buffer_points(probes, reach, size)
-        .join(with_cell(targets, size).withColumnsRenamed(_AS_TARGET), [*on, *CELL])
-        .drop(*CELL)
-        .withColumn("distance_m", distance_to("near_x", "near_y"))
-        .where(F.col("distance_m") <= reach)
-    )
-
-
-def is_sparse(points: DataFrame, reach: float, capacity: int = CELL_CAPACITY) -> bool:
-    """Whether no cell holds more than ``capacity`` points, so that each has a bounded number of pairs."""
-    return with_cell(points, 2.0 * reach).groupBy(*CELL).count().where(f"count > {capacity}").isEmpty()
+    visits, filed = buffer_points(probes, reach, size), with_cell(targets, size).withColumnsRenamed(_AS_TARGET)
+    met = join_salted(visits, filed, [*on, *CELL], spread_by) if spread_by else visits.join(filed, [*on, *CELL])
+    return met.drop(*CELL).withColumn("distance_m", distance_to("near_x", "near_y")).where(F.col("distance_m") <= reach)
+
+
+class Heaps:
+    """The grid cells that hold too many of a stored table's points to pair them up."""
+
+    def __init__(self, points: DataFrame, reach: float, capacity: int = CELL_CAPACITY):
+        self.reach = reach
+        self.cells = with_cell(points, 2.0 * reach).groupBy(*CELL).count().where(f"count > {capacity}")
+        self.exist = not self.cells.isEmpty()
+
+    def search(
+        self,
+        probes: DataFrame,
+        targets: DataFrame,
+        by_pairs: Callable[[DataFrame], DataFrame],
+        by_summaries: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Decide cell by cell how targets are met, and append the results of the two ways.
+
+        ``by_pairs`` gets the :func:`pairs_within` reach for targets in ordinary cells. ``by_summaries`` gets
+        only the probes that touch a heap, and the targets in heaps.
+        """
+        if not self.exist:
+            return by_pairs(pairs_within(probes, targets, self.reach))
+        filed, visits = with_cell(targets, 2.0 * self.reach), buffer_points(probes, self.reach, 2.0 * self.reach)
+        loose = filed.join(self.cells, CELL, "left_anti").drop(*CELL)
+        near, heaped = (rows.join(self.cells, CELL, "left_semi").drop(*CELL) for rows in (visits, filed))
+        return by_pairs(pairs_within(probes, loose, self.reach)).unionByName(by_summaries(near, heaped))
 
 
 def least_within(

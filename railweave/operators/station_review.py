@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railweave.feeds import union_all
 from railweave.functions.aggregates import fingerprint
-from railweave.functions.geo import MILLIMETRE, is_located, without_noise
+from railweave.functions.geo import MILLIMETRE, distance_to, is_located, without_noise
 from railweave.functions.text import folded_name, prefixed_id
 from railweave.operators.graph import connected_components
 from railweave.operators.nearest import nearest_points
@@ -68,31 +68,60 @@ def radius_sweep(points: DataFrame, radii: Sequence[int]) -> DataFrame:
 def count_neighbour_pairs(points: DataFrame, reaches: Sequence[float]) -> DataFrame:
     """Per ``reach``, the number of unordered pairs of different stop ids within it, without listing them.
 
-    Ids with the same positions form one weighted *placement*. Most have a single position, and
-    for those a weighted sum over the surroundings counts each partner once. Only placements with
-    several positions can be met twice, so only their meetings are listed and made distinct.
+    Ids with the same positions form one weighted *placement*, whose most shared position is its *anchor*.
+    A weighted sum over the surroundings counts the pairs whose anchors are within reach, which covers
+    every crowd at a placeholder. Only pairs that meet through another position alone are listed.
     """
     places = points.select("stop_id", "x", "y").distinct()
-    of_stop = places.groupBy("stop_id").agg(fingerprint("x", "y").alias("placement"), F.expr("count(*) = 1 AS single"))
-    placements = materialize(
-        places.join(of_stop, "stop_id").groupBy("placement", "single", "x", "y").agg(F.count("*").alias("n_ids"))
-    )
-    single = placements.where("single")
-    scattered = placements.where("NOT single").selectExpr("x", "y", "(placement, n_ids) AS partner")
-
-    among_single = single.join(
-        sum_within(single, single.selectExpr("x", "y", "n_ids AS n_near"), reaches, "n_near"), ["x", "y"]
-    ).selectExpr("reach", "n_ids * (n_near - 1) AS ordered_pairs")
-    with_scattered = (
-        placements.join(groups_within(placements, scattered, reaches, "partner"), ["x", "y"])
-        .drop("x", "y")
+    of_stop = places.groupBy("stop_id").agg(fingerprint("x", "y").alias("placement"))
+    placed = places.join(of_stop, "stop_id").groupBy("placement", "x", "y").agg(F.count("*").alias("n_ids"))
+    placed = materialize(placed.join(places.groupBy("x", "y").count(), ["x", "y"]))
+    anchors = placed.groupBy("placement").agg(F.expr("max((count, x, y)) AS anchor"))
+    own = "(placement, n_ids, anchor) AS own"
+    placements = materialize(placed.join(anchors, "placement").selectExpr("x", "y", own))
+    at_anchor = F.expr("x = own.anchor.x AND y = own.anchor.y")
+
+    anchored = placements.where(at_anchor)
+    near = sum_within(anchored, anchored.selectExpr("x", "y", "own.n_ids AS n_near"), reaches, "n_near")
+    by_anchors = anchored.join(near, ["x", "y"]).selectExpr("reach", "own.n_ids * (n_near - 1) AS ordered_pairs")
+    outlying = placements.where(~at_anchor).withColumnRenamed("own", "partner")
+    elsewhere = (
+        placements.join(groups_within(placements, outlying, reaches, "partner"), ["x", "y"])
+        .withColumns({axis: F.col(f"own.anchor.{axis}") for axis in "xy"})
+        .where(distance_to("partner.anchor.x", "partner.anchor.y") > F.col("reach"))
+        .selectExpr("reach", "least(own, partner) AS one", "greatest(own, partner) AS other")
         .distinct()
-        .selectExpr(
-            "reach",
-            "n_ids * (partner.n_ids - int(placement = partner.placement)) * if(single, 2, 1) AS ordered_pairs",
+        .selectExpr("reach", "2 * one.n_ids * other.n_ids AS ordered_pairs")
+    )
+    return union_all([by_anchors, elsewhere]).groupBy("reach").agg(F.expr("sum(ordered_pairs) div 2 AS n_pairs"))
+
+
+def fusion_errors(survey: DataFrame, stations: Stations) -> DataFrame:
+    """Per real place of a trimmed survey, whether fusion ``lost`` it, ``mixed`` it with others, or ``split`` it.
+
+    Only the merged stops for which the survey names exactly one ``site_id`` count.
+    """
+    surveyed = (
+        survey.withColumn("stop_id", prefixed_id(F.col("feed"), F.col("stop_id"), stations.settings.id_separator))
+        .groupBy("feed", "stop_id")
+        .agg(F.min("site_id").alias("site_id"), F.max("site_id").alias("last_site_id"))
+        .where("site_id = last_site_id")
+        .join(stations.source, ["feed", "stop_id"], "left_semi")
+    )
+    shares = materialize(surveyed.join(stations.crosswalk, "stop_id", "left").groupBy("site_id", "station_id").count())
+    finding = """CASE WHEN n_stations = 0 THEN 'lost' WHEN n_foreign > 0 THEN 'mixed'
+                      WHEN n_stations > 1 THEN 'split' ELSE 'right' END"""
+    return (
+        shares.join(shares.groupBy("station_id").agg(F.sum("count").alias("n_surveyed")), "station_id", "left")
+        .groupBy("site_id")
+        .agg(
+            F.sum("count").alias("n_stops"),
+            F.expr("sum(if(station_id IS NULL, count, 0)) AS n_unplaced"),
+            F.count("station_id").alias("n_stations"),
+            F.expr("sum(coalesce(n_surveyed - count, 0)) AS n_foreign"),
         )
+        .withColumn("finding", F.expr(finding))
     )
-    return union_all([among_single, with_scattered]).groupBy("reach").agg(F.expr("sum(ordered_pairs) div 2 AS n_pairs"))
 
 
 def nearest_station(stops: DataFrame, stations: Stations) -> DataFrame:

@@ -6,8 +6,8 @@ stops gives several overlapping stations and not one sprawling one. A station's
 neighbourhood of all its stops. It takes the smallest name found there and lies at the centroid of
 the area that the support's catchments cover.
 
-Where a count shows that the stops are *sparse*, neighbours are simply paired up. Otherwise the work
-is done on distinct positions and crowded cells are summarised, so a heap of stops is never paired.
+In ordinary grid cells neighbours are simply paired up. A cell that holds a heap of stops is searched
+through summaries instead, with the same result, so a heap is never paired and slows no other cell.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ from railweave.functions.geo import is_located
 from railweave.functions.text import station_id, title_case
 from railweave.operators.footprints import drop_buried_discs, footprint_centroids
 from railweave.operators.projection import located_points, point_coordinates, unproject_points
-from railweave.operators.proximity import groups_within, is_sparse, least_within, pairs_within
+from railweave.operators.proximity import CELL_CAPACITY, Heaps, groups_within, least_within, pairs_within
 from railweave.parallel import spread
 from railweave.storage.workspace import materialize
 
@@ -46,26 +46,26 @@ class Stations:
         return self.source.where(~is_located("stop_lat", "stop_lon"))
 
     @cached_property
-    def sparse(self) -> bool:
-        """Whether every stop has a bounded number of neighbours."""
-        return is_sparse(self.points, self.settings.reach_m)
+    def heaps(self) -> Heaps:
+        """The cells in which a stop has too many neighbours to list them."""
+        return Heaps(self.points, self.settings.reach_m)
 
     @cached_property
     def labels(self) -> DataFrame:
         """Each ``stop_id`` with the ``station_id`` that it helps to form."""
-        labels = label_neighbourhoods(self.points, [self.settings.reach_m], self.sparse)
+        labels = label_neighbourhoods(self.points, [self.settings.reach_m], self.heaps)
         named = station_id(F.col("label"), self.settings.station_prefix)
         return materialize(labels.select("stop_id", named.alias("station_id")))
 
     @cached_property
     def support(self) -> DataFrame:
         """The distinct positions ``x``, ``y`` in the support of each ``station_id``."""
-        return materialize(dissolve_clusters(self.points, self.labels, self.settings.reach_m, self.sparse))
+        return materialize(dissolve_clusters(self.points, self.labels, self.heaps))
 
     @cached_property
     def candidates(self) -> DataFrame:
         """Each ``stop_id`` with every ``station_id`` whose footprint its catchment touches."""
-        return materialize(candidate_clusters(self.points, self.support, self.settings.reach_m, self.sparse))
+        return materialize(candidate_clusters(self.points, self.support, self.heaps))
 
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -83,7 +83,11 @@ class Stations:
     def footprints(self) -> DataFrame:
         """Each ``station_id`` with the ``area_m2`` and centre ``x``, ``y`` of its footprint."""
         radius = self.settings.radius_m
-        discs = self.support if self.sparse else drop_buried_discs(self.support, "station_id", radius)
+        discs = self.support
+        if self.heaps.exist:
+            large = discs.groupBy("station_id").count().where(f"count > {CELL_CAPACITY}")
+            exposed = drop_buried_discs(materialize(discs.join(large, "station_id", "left_semi")), "station_id", radius)
+            discs = discs.join(large, "station_id", "left_anti").unionByName(exposed)
         return materialize(footprint_centroids(discs, "station_id", radius))
 
     @property
@@ -115,26 +119,30 @@ def consolidate_stops(merged: FeedSet, settings: Settings = DEFAULTS) -> FeedSet
     return FeedSet(plan)
 
 
-def label_neighbourhoods(points: DataFrame, reaches: Sequence[float], sparse: bool = False) -> DataFrame:
+def label_neighbourhoods(points: DataFrame, reaches: Sequence[float], heaps: Heaps | None = None) -> DataFrame:
     """For each ``reach`` and stop id, the ``label``: the smallest id within reach of any of its positions."""
-    ids = points.selectExpr("x", "y", "stop_id AS label")
-    if sparse:
-        reach = F.explode(F.lit(list(reaches)))
-        nearby = pairs_within(points, ids, max(reaches)).withColumn("reach", reach).where("distance_m <= reach")
-    else:
-        nearby = points.join(least_within(points, ids, reaches, "label"), ["x", "y"])
+
+    def by_pairs(pairs: DataFrame) -> DataFrame:
+        each_reach = pairs.withColumn("reach", F.explode(F.lit(list(reaches))))
+        return each_reach.where("distance_m <= reach").select("stop_id", "reach", "label")
+
+    def by_summaries(probes: DataFrame, ids: DataFrame) -> DataFrame:
+        return probes.join(least_within(probes, ids, reaches, "label"), ["x", "y"]).select("stop_id", "reach", "label")
+
+    heaps = heaps or Heaps(points, max(reaches))
+    nearby = heaps.search(points, points.selectExpr("x", "y", "stop_id AS label"), by_pairs, by_summaries)
     return nearby.groupBy("stop_id", "reach").agg(F.min("label").alias("label"))
 
 
-def dissolve_clusters(points: DataFrame, labels: DataFrame, reach: float, sparse: bool = False) -> DataFrame:
+def dissolve_clusters(points: DataFrame, labels: DataFrame, heaps: Heaps) -> DataFrame:
     """The positions within reach of each station's stops."""
     members = points.join(labels, "stop_id").select("x", "y", "station_id")
-    return _stations_within(points, members, reach, sparse)
+    return _stations_within(points, members, heaps)
 
 
-def candidate_clusters(points: DataFrame, support: DataFrame, reach: float, sparse: bool = False) -> DataFrame:
+def candidate_clusters(points: DataFrame, support: DataFrame, heaps: Heaps) -> DataFrame:
     """The distinct pairs of a stop id and a station whose support it can reach."""
-    reached = _stations_within(points, support, reach, sparse)
+    reached = _stations_within(points, support, heaps)
     return points.join(reached, ["x", "y"]).select("stop_id", "station_id").distinct()
 
 
@@ -168,7 +176,10 @@ def proximity_pairs(points: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def _stations_within(points: DataFrame, places: DataFrame, reach: float, sparse: bool) -> DataFrame:
-    if sparse:
-        return pairs_within(points, places, reach).select("x", "y", "station_id").distinct()
-    return groups_within(points, places, [reach], "station_id").drop("reach")
+def _stations_within(points: DataFrame, places: DataFrame, heaps: Heaps) -> DataFrame:
+    return heaps.search(
+        points,
+        places,
+        lambda pairs: pairs.select("x", "y", "station_id"),
+        lambda probes, heaped: groups_within(probes, heaped, [heaps.reach], "station_id").drop("reach"),
+    ).distinct()

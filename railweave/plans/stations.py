@@ -4,29 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railweave.config import DEFAULTS, Settings
 from railweave.jobs.tables import write_stations
 from railweave.network import RailNetwork
 from railweave.operators import station_review, stations
+from railweave.operators.normalize import trim_strings
 from railweave.operators.projection import make_points, point_coordinates, project_points, unproject_points
-from railweave.sources.warehouse import read_trimmed_feeds
+from railweave.sources.warehouse import read_table, read_trimmed_feeds
 from railweave.storage.workspace import new_folder
 
 TRIAL_RADII_M = (50, 100, 130, 200, 300)
 
 
-def consolidate_stations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def consolidate_stations(
+    spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fuse nearby rail stops into stations; write them with the crosswalk and the re-keyed timetable."""
-    return write_stations(RailNetwork.open(spark, data_dir).merged, out or new_folder(spark, "stations"))
+    return write_stations(RailNetwork.open(spark, data_dir, settings).merged, out or new_folder(spark, "stations"))
 
 
-def station_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_crosswalk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The station of every rail stop that has a usable position."""
-    return RailNetwork.open(spark, data_dir).stations.crosswalk
+    return RailNetwork.open(spark, data_dir, settings).stations.crosswalk
 
 
-def station_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_stop_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The merged timetable with stations in place of each feed's own stops."""
-    network = RailNetwork.open(spark, data_dir)
+    network = RailNetwork.open(spark, data_dir, settings)
     return stations.remap_stop_times(network.merged["stop_times"], network.stations.crosswalk)
 
 
@@ -39,43 +43,51 @@ def project_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def proximity_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All pairs of rail stops whose catchments touch, with their distance."""
-    network = RailNetwork.open(spark, data_dir)
+    network = RailNetwork.open(spark, data_dir, settings)
     return stations.proximity_pairs(network.stations.points, network.settings.reach_m)
 
 
-def station_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_footprints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The area and centre of each station's footprint, and the stops and feeds that form it."""
-    return station_review.station_footprints(RailNetwork.open(spark, data_dir).stations)
+    return station_review.station_footprints(RailNetwork.open(spark, data_dir, settings).stations)
 
 
-def station_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every station that each stop's catchment touches, which shows where the assignment is ambiguous."""
-    return station_review.station_candidates(RailNetwork.open(spark, data_dir).stations)
+    return station_review.station_candidates(RailNetwork.open(spark, data_dir, settings).stations)
 
 
-def radius_sweep(spark: SparkSession, data_dir: str, radii: Sequence[int] = TRIAL_RADII_M) -> DataFrame:
+def radius_sweep(
+    spark: SparkSession, data_dir: str, radii: Sequence[int] = TRIAL_RADII_M, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How strongly other catchment radii would fuse the stops."""
-    return station_review.radius_sweep(RailNetwork.open(spark, data_dir).stations.points, radii)
+    return station_review.radius_sweep(RailNetwork.open(spark, data_dir, settings).stations.points, radii)
 
 
-def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_station(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nearest station for every bus, tram or unused stop."""
     stops = read_trimmed_feeds(spark, data_dir)["stops"]
-    return station_review.nearest_station(stops, RailNetwork.open(spark, data_dir).stations)
+    return station_review.nearest_station(stops, RailNetwork.open(spark, data_dir, settings).stations)
 
 
-def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_name_variants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The differing names of stops that distance alone has fused into one station."""
-    return station_review.station_name_variants(RailNetwork.open(spark, data_dir).stations)
+    return station_review.station_name_variants(RailNetwork.open(spark, data_dir, settings).stations)
 
 
-def missed_station_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_station_merges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pairs of stations that are probably one place: within a kilometre and named almost alike."""
-    return station_review.missed_station_merges(RailNetwork.open(spark, data_dir).stations)
+    return station_review.missed_station_merges(RailNetwork.open(spark, data_dir, settings).stations)
 
 
-def stop_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_components(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rail stops joined by chains of neighbours, which shows places that were split into several stations."""
-    return station_review.stop_components(RailNetwork.open(spark, data_dir).stations)
+    return station_review.stop_components(RailNetwork.open(spark, data_dir, settings).stations)
+
+
+def fusion_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which of the surveyed real stations the fusion splits, mixes with others or loses."""
+    survey = trim_strings(read_table(spark, data_dir, "stop_survey"))
+    return station_review.fusion_errors(survey, RailNetwork.open(spark, data_dir, settings).stations)

@@ -83,6 +83,7 @@ SCHEMAS = {
         "change_id bigint, feed string, stop_id string, change_type string, stop_name string, "
         "stop_lat double, stop_lon double, changed_at timestamp, received_at timestamp"
     ),
+    "stop_survey": "survey_id bigint, feed string, stop_id string, site_id bigint, held_out boolean",
 }
 
 

@@ -54,5 +54,5 @@ def test_query_accepts_empty_tables(empty_results, empty_dir, name):
 
 
 def test_the_data_sets_cover_both_ways_of_finding_neighbours(spark, rough_dir, medium_dir):
-    assert RailNetwork.open(spark, medium_dir).stations.sparse
-    assert not RailNetwork.open(spark, rough_dir).stations.sparse
+    assert not RailNetwork.open(spark, medium_dir).stations.heaps.exist
+    assert RailNetwork.open(spark, rough_dir).stations.heaps.exist
