@@ -17,16 +17,13 @@ from railweave.operators.graph import connected_components, undirected
 from railweave.operators.proximity import CELL, pairs_within, with_cell
 from railweave.operators.stations import Stations
 from railweave.operators.timetable import SHORTEST_RUN_S, hops, timed_calls
+from railweave.parallel import spread
 from railweave.storage.workspace import materialize
 
 SITE_M = 100.0
 SAME_SPOT_M = 30.0
 SEARCH_M = 1500.0
 
-# No real place has this many differently named stops in one search cell; it is a placeholder position.
-# Distance says nothing there, so such sites are compared only with those whose names begin alike.
-PLAUSIBLE_SITES = 256
-
 _FEATURES = ("distance_m / 1000", "name_similarity", "name_contained", "neighbour_overlap")
 _PAIR = ["source", "target"]
 
@@ -44,11 +41,11 @@ def stop_match_model(stop_times: DataFrame, trips: DataFrame, stations: Stations
     runs = hops(materialize(calls)).where(f"run_s >= {SHORTEST_RUN_S}")
     tracks = materialize(undirected(runs.selectExpr("from_station AS source", "to_station AS target")))
 
-    pairs = materialize(_with_neighbour_overlap(_candidate_pairs(sites), tracks, sites))
+    pairs = materialize(_with_neighbour_overlap(candidate_pairs(sites), tracks, sites))
     within_radius = F.col("distance_m") <= stations.settings.reach_m
     scored = materialize(
         cross_fit(
-            with_cell(_with_labels(pairs, tracks).where("source < target"), 10 * SEARCH_M),
+            with_cell(_with_labels(pairs, tracks), 10 * SEARCH_M),
             CELL,
             lambda others, own: classify(others, own, _FEATURES, "same", within_radius.cast("double")),
         )
@@ -90,16 +87,15 @@ def _site_members(points: DataFrame) -> DataFrame:
     return placed.join(sites, ["name", *CELL]).drop(*CELL)
 
 
-def _candidate_pairs(sites: DataFrame) -> DataFrame:
-    """Ordered pairs of sites within the search distance, with what their names have in common."""
-    placed = with_cell(sites, SEARCH_M)
-    counted = placed.join(placed.groupBy(*CELL).count(), CELL)
-    blocks = f"explode(if(count > {PLAUSIBLE_SITES}, array(left(name, 6)), array(left(name, 6), '*'))) AS block"
-    blocked = counted.selectExpr("site", "name", "x", "y", blocks)
-    others = blocked.withColumnsRenamed({"site": "target", "name": "other_name"})
+def candidate_pairs(sites: DataFrame) -> DataFrame:
+    """Every two sites within the search distance, the smaller as ``source``, with what their names have in common.
+
+    The rule is the same at any density. The sites of a crowded cell are dealt over many tasks.
+    """
+    others = sites.withColumnsRenamed({"site": "target", "name": "other_name"})
     return (
-        pairs_within(blocked.withColumnRenamed("site", "source"), others, SEARCH_M, on=["block"])
-        .where("source <> target AND (block <> '*' OR left(name, 6) <> left(other_name, 6))")
+        pairs_within(spread(sites, "site").withColumnRenamed("site", "source"), others, SEARCH_M, spread_by="source")
+        .where("source < target")
         .withColumn("both_named", F.expr("name <> '' AND other_name <> ''"))
         .selectExpr(
             *_PAIR,
@@ -130,8 +126,8 @@ def _with_neighbour_overlap(pairs: DataFrame, tracks: DataFrame, sites: DataFram
 def _with_labels(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
     """Add ``same``: true or false where the feeds leave little doubt, else null."""
     alike = f"distance_m <= {SAME_SPOT_M} OR name_similarity = 1"
-    a_run_apart = tracks.join(pairs, _PAIR, "left_semi")
-    twins = pairs.where(alike).selectExpr("source AS target", "target AS twin")
+    a_run_apart = undirected(tracks.join(pairs, _PAIR, "left_semi"))
+    twins = undirected(pairs.where(alike)).selectExpr("source AS target", "target AS twin")
     from_twin = a_run_apart.join(twins, "target").selectExpr("source", "twin AS target")
     apart = undirected(a_run_apart.unionByName(from_twin))
     return (

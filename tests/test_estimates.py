@@ -10,7 +10,7 @@ from railweave.feeds import FeedSet
 from railweave.models.route_mode import route_mode_model
 from railweave.models.run_time import run_time_model
 from railweave.models.station_profiles import station_profile_clusters
-from railweave.models.stop_match import stop_match_model
+from railweave.models.stop_match import candidate_pairs, stop_match_model
 from railweave.network import RailNetwork
 from railweave.operators.stations import Stations
 from railweave.plans import models, quality, timetable
@@ -155,3 +155,12 @@ def test_stop_matches_cover_every_stop_and_report_their_quality(spark, medium_di
     rows = read_rows(f"{tmp_path}/out", "quality")
     report = {row["method"]: row["same_recall"] + row["different_recall"] for row in rows}
     assert report["model"] > report["radius"]
+
+
+@pytest.mark.parametrize("n_sites", [256, 257, 600])
+def test_a_crowd_of_other_sites_removes_no_candidate(spark, n_sites):
+    sites = [("a", "krakowglowny", 10.0, 10.0), ("b", "dworzeckrakowglowny", 15.0, 10.0)]
+    sites += [(f"w{number}", f"warszawa{number}", 20.0 + number, 20.0) for number in range(n_sites - 2)]
+    pairs = candidate_pairs(frame(spark, "site string, name string, x double, y double", sites))
+    found = rows_of(pairs.select("source", "target"))
+    assert ("a", "b") in found and len(found) == len(set(found)) == n_sites * (n_sites - 1) // 2
