@@ -8,7 +8,9 @@ import pytest
 from railweave.feeds import FeedSet
 from railweave.jobs.upkeep import write_inferred_shapes
 from railweave.network import RailNetwork
+from railweave.operators.along_shape import place_in_order
 from railweave.operators.shapes import shape_points, simplify_shapes
+from railweave.operators.track import infer_shapes
 from railweave.plans import shapes
 from railweave.sources.warehouse import read_trimmed_feeds
 from tests.datasets import frame, read_rows, rows_of
@@ -59,8 +61,17 @@ def test_long_shapes_are_simplified_in_stretches(points, lines):
     assert_within_tolerance(lines, rows_of(simplify_shapes(points, stretch_points=10)))
 
 
-@pytest.mark.parametrize(("run_minutes", "credible"), [(0, True), (25, True), (1, False)])
-def test_inferred_path_follows_other_feeds_track_backwards_and_past_stations(spark, tmp_path, run_minutes, credible):
+def test_seams_between_stretches_stay_only_where_the_shape_needs_them(spark):
+    paths = {"straight": [(n, 0) for n in range(200)], "bent": [(min(n, 40), max(n, 40)) for n in range(91)]}
+    rows = [("F", name, n, 52.0, 19.0, 100.0 * x, 100.0 * y) for name in paths for n, (x, y) in enumerate(paths[name])]
+    columns = "feed string, shape_id string, shape_pt_sequence int, shape_pt_lat double, shape_pt_lon double"
+    kept = simplify_shapes(frame(spark, f"{columns}, x double, y double", rows), stretch_points=10)
+    expected = [("bent", 0), ("bent", 40), ("bent", 90), ("straight", 0), ("straight", 199)]
+    assert sorted(row[1:3] for row in rows_of(kept)) == expected
+
+
+@pytest.mark.parametrize(("minutes", "detour_factor"), [(None, 1.6), (1, 1.6), (25, 0.9)])
+def test_inferred_path_follows_other_feeds_track_backwards_and_past_stations(spark, tmp_path, minutes, detour_factor):
     places = {"a": (52.0, 19.0), "b": (52.0, 19.1), "c": (52.0, 19.2), "far": (52.3, 19.2)}
     track = {"P": [(52.0, 19.0), (52.01, 19.05), (52.0, 19.1)], "Q": [(52.0, 19.1), (51.99, 19.15), (52.0, 19.2)]}
     trips = {"P1": ["a", "b"], "Q1": ["b", "c"], "X1": ["far", "c", "a"], "X2": ["far", "c", "a"]}
@@ -70,18 +81,20 @@ def test_inferred_path_follows_other_feeds_track_backwards_and_past_stations(spa
         "shapes": [(feed, "s", *place, step) for feed, line in track.items() for step, place in enumerate(line)],
         "trips": [(trip[0], "r", "d", trip[1], None, "s" if trip != "X1" else None) for trip in trips],
         "stop_times": [
-            (*trip, f"6:{step * run_minutes:02d}:00", None, stop, step)
+            (*trip, minutes and f"6:{step * minutes:02d}:00", None, stop, step)
             for trip, stops in trips.items()
             for step, stop in enumerate(stops)
         ],
     }
     feeds = FeedSet.of(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
     network = RailNetwork(feeds, frame(spark, "feed_files", []))
-    inferred = write_inferred_shapes(network.merged, network.calls, network.stations, f"{tmp_path}/out")
+    inferred = write_inferred_shapes(network.merged, network.stations, f"{tmp_path}/out", detour_factor)
 
     path = rows_of(inferred.orderBy("shape_pt_sequence").select("shape_pt_lat", "shape_pt_lon"))
     along_track = [*reversed(track["Q"]), *reversed(track["P"][:2])]
-    assert path == [places["far"], *(along_track if credible else [places["c"], places["a"]])]
+    assert path == [places["far"], *(along_track if detour_factor > 1 else [places["c"], places["a"]])]
+    reasons = [reason for (reason,) in rows_of(inferred.orderBy("shape_pt_sequence").select("straight_because"))]
+    assert reasons == ["no_track", *([None] * 5 if detour_factor > 1 else ["no_track", None])]
     completed = {row["trip_id"]: row["shape_id"] for row in read_rows(f"{tmp_path}/out", "trips")}
     assert completed == {"P1": "Ps", "Q1": "Qs", "X1": "path_X1", "X2": "path_X1"}
     assert len(read_rows(f"{tmp_path}/out", "shapes")) == 6 + len(path)
@@ -91,3 +104,38 @@ def test_most_inferred_points_come_from_published_track(spark, medium_dir):
     inferred = shapes.infer_missing_shapes(spark, medium_dir)
     assert inferred.where("source_feed IS NOT NULL").count() > 0.8 * inferred.count()
     assert inferred.groupBy("feed", "shape_id", "shape_pt_sequence").count().where("count > 1").isEmpty()
+
+
+def test_inferred_paths_lie_on_shapes_that_were_held_out(spark, medium_dir):
+    network = RailNetwork.open(spark, medium_dir)
+    merged, held_out = network.merged, "pmod(hash(feed), 3) = 0"
+    inferred = infer_shapes(merged.replace(shapes=merged["shapes"].where(f"NOT {held_out}")), network.stations)
+
+    def lines_of(table) -> dict:
+        rows = sorted(rows_of(shape_points(table.where(held_out))))
+        return {key: [complex(*row[5:]) for row in line] for key, line in itertools.groupby(rows, lambda row: row[:2])}
+
+    truth, drawn = lines_of(merged["shapes"]), lines_of(inferred.points)
+    twins = inferred.trips.toDF("feed", "trip_id", "drawn_id").join(merged["trips"], ["feed", "trip_id"])
+    errors = [
+        min(offset(point, *segment) for segment in itertools.pairwise(drawn[feed, drawn_id]))
+        for feed, drawn_id, true_id in set(rows_of(twins.select("feed", "drawn_id", "shape_id")))
+        for point in truth.get((feed, true_id), [])[3::10]
+    ]
+    assert len(errors) > 100 and np.median(errors) < 25
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_calls_are_placed_in_order_and_nearly_best_on_tangled_lines(seed):
+    draw = np.random.default_rng(seed)
+    line, stations = (draw.uniform(0, 2000, (size, 2)) @ [1, 1j] for size in (draw.integers(2, 9), 7))
+    line = np.repeat(line, 2)
+    along, offsets = place_in_order(line, stations)
+
+    corners = np.concatenate([[0], np.cumsum(np.abs(np.diff(line)))])
+    samples, least = np.interp(np.arange(0, corners[-1], 0.05), corners, line), 0
+    for station in stations:
+        least = np.minimum.accumulate(least + np.abs(samples - station))
+    assert 0 <= along[0] and (np.diff(along) >= 0).all() and along[-1] <= corners[-1]
+    assert offsets == pytest.approx(np.abs(np.interp(along, corners, line) - stations))
+    assert offsets.sum() <= least[-1] + len(stations)
