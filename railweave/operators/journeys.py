@@ -1,229 +1,143 @@
-"""Journeys with their legs, found for many searches at once, one train per pass.
+"""All good journeys of a day from chosen stations, with their legs.
 
-A journey is *good* if no other from the same search arrives as early with as few trains. The method
-is RAPTOR (Delling, Pajor and Werneck, 2012) written as joins: board the first train of each line,
-ride it to every later call, and walk on to the stations nearby.
-
-A search backwards from an arrival time is the same search on the timetable with time reversed, so
-both kinds run together. ``direction`` is 1 for the real timetable and -1 for the reversed one.
+A journey is *good* if no other to the same station starts as late, arrives as early and needs as few
+trains. The method is range RAPTOR (Delling, Pajor and Werneck, 2012) written as joins, with one train
+per pass. All start times share a pass: each call only has to know the latest start from which it can
+be reached, so a pass costs one row per origin and call, however many trains leave the origin.
 """
 
 import itertools
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railweave.feeds import union_all
-from railweave.functions.times import HOUR_S, LATEST_TIME_S
-from railweave.operators.ordered import Running, with_position, with_running
-from railweave.operators.patterns import timing_patterns
-from railweave.operators.proximity import CELL, pairs_within, with_cell
+from railweave.operators.ordered import Ordering, Running, with_running
+from railweave.operators.proximity import pairs_within
 from railweave.operators.service import MIN_CHANGE_S
 from railweave.operators.timetable import ALONG_TRIP, TRIP
-from railweave.parallel import spread
-from railweave.storage.workspace import materialize
-
-DAY_TIMES_S = tuple(range(6 * HOUR_S, 22 * HOUR_S, 3 * HOUR_S))
-LOCAL_SPAN_S = HOUR_S
-N_HUBS = 8
-HUB_SPACING_M = 30_000.0
+from railweave.storage.workspace import materialize, release
 
 LONGEST_WALK_M = 800.0
 WALKING_M_PER_S = 1.1
 
-SEARCH = ["direction", "anchor_id", "time_s", "span_s"]
-
-_DEADLINE = "direction * time_s + span_s"
+_PLACE = ["origin_id", "station_id"]
+_ALONG_RIDE = Ordering(("origin_id", *ALONG_TRIP.keys), ALONG_TRIP.by)
 _LEG = "struct<feed string, trip_id string, from_station string, to_station string, departure_s int, arrival_s int>"
 
 
-def journey_options(
-    calls: DataFrame,
-    positions: DataFrame,
-    times_s: Sequence[int] = DAY_TIMES_S,
-    local_span_s: int = LOCAL_SPAN_S,
-    n_hubs: int = N_HUBS,
-) -> DataFrame:
-    """A table of journeys that connects all stations and grows only linearly with their number.
-
-    For each of the times it holds the good journeys of three kinds:
-
-    * ``local``: leaving any station from then on, to all that can be reached within the span;
-    * ``from_hub``: leaving a hub from then on, to every station however far;
-    * ``to_hub``: from every station however far, reaching a hub in time to change by then.
+def search_journeys(calls: DataFrame, positions: DataFrame, origins: DataFrame) -> DataFrame:
+    """Every good journey over one day's calls from each ``station_id`` of ``origins``, with any number of trains.
 
-    :func:`look_up_journeys` answers any pair from it. For the very best long journeys of chosen
-    stations, use :func:`search_journeys`.
+    A leg without a trip is a walk; there may be one before, between and after trains. Calls at which a
+    trip's times run backwards are not used, and a journey that is no quicker than walking is left out.
     """
-    times = F.explode(F.lit(list(times_s))).alias("time_s")
-    local = positions.select(F.lit(1).alias("direction"), "station_id", times, F.lit(local_span_s).alias("span_s"))
-    distant = (
-        choose_hubs(calls, positions, n_hubs)
-        .withColumn("direction", F.explode(F.lit([1, -1])))
-        .select("direction", "station_id", times, F.lit(LATEST_TIME_S).alias("span_s"))
-        .withColumn("time_s", F.expr(f"time_s - if(direction = 1, 0, {MIN_CHANGE_S})"))
-    )
-    searches = materialize(
-        local.unionByName(distant)
-        .groupBy("direction", F.col("station_id").alias("anchor_id"), "time_s")
-        .agg(F.max("span_s").alias("span_s"))
-    )
-    kind = f"""CASE WHEN direction = -1 THEN 'to_hub'
-                    WHEN span_s = {LATEST_TIME_S} THEN 'from_hub'
-                    ELSE 'local' END AS kind"""
-    return search_journeys(calls, positions, searches).selectExpr(
-        kind,
-        f"time_s + if(direction = 1, 0, {MIN_CHANGE_S}) AS time_s",
-        "origin_id",
-        "destination_id",
-        "departure_s",
-        "arrival_s",
-        "n_trains",
-        "legs",
-    )
-
-
-def look_up_journeys(options: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The quickest journey around each time for each ``origin_id`` and ``destination_id``: as stored, or by a hub."""
-    ends = ["origin_id", "destination_id"]
-    inward = options.where("kind = 'to_hub'").selectExpr(
-        "time_s", "origin_id", "destination_id AS hub", "legs AS inward"
-    )
-    onward = options.where("kind = 'from_hub'").selectExpr("time_s", "origin_id AS hub", "destination_id", "legs")
-    by_hub = pairs.join(inward, "origin_id").join(onward, ["time_s", "hub", "destination_id"])
-    offered = union_all([options.join(pairs, ends, "left_semi"), by_hub.withColumn("legs", F.concat("inward", "legs"))])
+    timetable, walks = materialize(_sound_calls(calls)), materialize(_walks(positions))
+    departures = materialize(timetable.select("station_id", "departure_s").distinct())
+    on_foot = materialize(walks.join(origins, "station_id", "left_semi").toDF(*_PLACE, "walk_s"))
+
+    boardings = on_foot.join(departures, "station_id").withColumn("start_s", F.expr("departure_s - walk_s"))
+    passes, front = [], []
+    for n_trains in itertools.count(1):
+        offered = materialize(_trips_caught(boardings, timetable))
+        reached = _walk_on(_ride(offered), walks, on_foot).withColumn("n_trains", F.lit(n_trains))
+        superseded, front = front, [materialize(_unbeaten(union_all([reached, *front])))]
+        release(offered, *superseded)
+        passes.append(materialize(front[0].where(f"n_trains = {n_trains}")))
+        if passes[-1].isEmpty():
+            release(timetable, walks, departures, on_foot, *front)
+            return _with_legs(passes)
+        boardings = _change_trains(passes[-1], departures)
+
+
+def _sound_calls(calls: DataFrame) -> DataFrame:
     return (
-        _with_totals(offered)
-        .groupBy(*ends, "time_s")
-        .agg(F.expr("min((arrival_s - departure_s AS duration_s, n_trains, departure_s, arrival_s, legs)) AS best"))
-        .select(*ends, "time_s", "best.departure_s", "best.arrival_s", "best.n_trains", "best.legs")
+        with_running(calls, ALONG_TRIP, latest_s=Running(F.max, F.greatest("arrival_s", "departure_s")))
+        .where("arrival_s BETWEEN coalesce(latest_s, 0) AND departure_s")
+        .select(*TRIP, "stop_sequence", "station_id", "arrival_s", "departure_s")
     )
 
 
-def choose_hubs(calls: DataFrame, positions: DataFrame, n_hubs: int) -> DataFrame:
-    """The busiest stations, of which each grid square of the hub spacing supplies one at most."""
-    traffic = with_cell(calls.groupBy("station_id").count().join(positions, "station_id"), HUB_SPACING_M)
-    busiest = traffic.groupBy(*CELL).agg(F.max(F.struct("count", "station_id")).alias("hub"))
-    return busiest.orderBy(F.desc("hub")).limit(n_hubs).select("hub.station_id")
+def _walks(positions: DataFrame) -> DataFrame:
+    """The seconds on foot from each station to those nearby, and 0 to itself."""
+    others = positions.withColumnRenamed("station_id", "walk_to")
+    return pairs_within(positions, others, LONGEST_WALK_M).selectExpr(
+        "station_id", "walk_to", f"int(ceil(distance_m / {WALKING_M_PER_S}D)) AS walk_s"
+    )
 
 
-def search_journeys(calls: DataFrame, positions: DataFrame, searches: DataFrame) -> DataFrame:
-    """All good journeys of each search over one day's calls, with any number of trains.
+def _change_trains(arrived: DataFrame, departures: DataFrame) -> DataFrame:
+    """For each departure time at the stations reached, the latest ``start_s`` that is there in time.
 
-    A search leaves the station ``anchor_id`` from ``time_s`` on if its ``direction`` is 1, and reaches
-    it by then if -1; its journeys lie within ``span_s`` of that time. A leg without a trip is a walk.
+    A window holds distinct times only, so it is bounded by the seconds of a day at any hub.
     """
-    timetable = materialize(_timetable_both_ways(calls))
-    departures = materialize(_first_departures(timetable))
-    walks = materialize(_walks(positions))
-
-    start = searches.selectExpr(
-        *SEARCH, "anchor_id AS station_id", "direction * time_s AS arrival_s", f"CAST(array() AS array<{_LEG}>) AS legs"
-    )
-    passes = [materialize(_walk_on(start, walks))]
-    same_place = " AND ".join(f"new.{name} = old.{name}" for name in [*SEARCH, "station_id"])
-    for change_s in itertools.chain([0], itertools.repeat(MIN_CHANGE_S)):
-        reached = _walk_on(_ride(spread(passes[-1], *SEARCH), change_s, departures, timetable), walks)
-        no_better = F.expr(f"{same_place} AND new.arrival_s >= old.arrival_s")
-        improved = materialize(reached.alias("new").join(union_all(passes).alias("old"), no_better, "left_anti"))
-        if improved.isEmpty():
-            break
-        passes.append(improved)
-
-    unreversed = """transform(reverse(legs), leg -> (
-        leg.feed AS feed, leg.trip_id AS trip_id, leg.to_station AS from_station, leg.from_station AS to_station,
-        -leg.arrival_s AS departure_s, -leg.departure_s AS arrival_s))"""
-    return _with_totals(
-        union_all(passes)
-        .where("station_id <> anchor_id")
-        .selectExpr(
-            *SEARCH,
-            "if(direction = 1, anchor_id, station_id) AS origin_id",
-            "if(direction = 1, station_id, anchor_id) AS destination_id",
-            f"if(direction = 1, legs, {unreversed}) AS legs",
-        )
+    ready = arrived.selectExpr(*_PLACE, f"arrival_s + {MIN_CHANGE_S} AS departure_s", "start_s AS ready_start_s")
+    by_then = Window.partitionBy(*_PLACE).orderBy("departure_s")
+    return (
+        union_all([ready, arrived.select(*_PLACE).distinct().join(departures, "station_id")])
+        .withColumn("start_s", F.max("ready_start_s").over(by_then))
+        .where("ready_start_s IS NULL AND start_s IS NOT NULL")
     )
 
 
-def _timetable_both_ways(calls: DataFrame) -> DataFrame:
-    """The calls whose times do not run backwards, with their trip's timing ``pattern``, in both directions."""
-    latest = Running(F.max, F.greatest("arrival_s", "departure_s"))
-    sound = materialize(
-        with_running(calls, ALONG_TRIP, latest_s=latest)
-        .where("arrival_s BETWEEN coalesce(latest_s, 0) AND departure_s")
-        .select(*TRIP, "stop_sequence", "station_id", "arrival_s", "departure_s")
-    )
-    both_ways = """inline(array(
-        (1 AS direction, bigint(stop_sequence) AS sequence, arrival_s AS arrives_s, departure_s AS departs_s),
-        (-1 AS direction, -bigint(stop_sequence) AS sequence, -departure_s AS arrives_s, -arrival_s AS departs_s)))"""
-    placed = with_position(sound, ALONG_TRIP).join(timing_patterns(sound), TRIP)
-    return placed.selectExpr(*TRIP, "station_id", "xxhash64(pattern, position) AS line_call", both_ways)
-
+def _trips_caught(boardings: DataFrame, timetable: DataFrame) -> DataFrame:
+    """The calls of the trips that can be boarded, from the first chance on, with ``start_s`` at each chance."""
+    chances = timetable.join(boardings, ["station_id", "departure_s"])
+    first = chances.groupBy("origin_id", *TRIP).agg(F.min("stop_sequence").alias("first_chance"))
+    onward = timetable.join(first, TRIP).where("stop_sequence >= first_chance")
+    return onward.join(boardings.select(*_PLACE, "departure_s", "start_s"), [*_PLACE, "departure_s"], "left")
 
-def _first_departures(timetable: DataFrame) -> DataFrame:
-    """Each departure with the time ``after_s`` from which it is its line's next one at that call.
 
-    A line is the trips of one timing pattern. They never overtake each other, so only the next one
-    is worth boarding.
-    """
-    line_call = ["direction", "station_id", "line_call"]
-    previous = F.lag("departs_s", default=-2 * LATEST_TIME_S).over(Window.partitionBy(*line_call).orderBy("departs_s"))
+def _ride(offered: DataFrame) -> DataFrame:
+    """Reach each call from the earlier one that allows the latest start."""
+    chance = F.expr("if(start_s IS NULL, NULL, (start_s, -departure_s AS earliness, station_id, departure_s))")
+    ride = f"CAST((feed, trip_id, boarded.station_id, station_id, boarded.departure_s, arrival_s) AS {_LEG}) AS ride"
     return (
-        timetable.groupBy(*line_call, "departs_s")
-        .agg(F.min(F.struct(*TRIP, "sequence")).alias("call"))
-        .select("direction", "station_id", "departs_s", previous.alias("after_s"), "call.*")
-    )
-
-
-def _walks(positions: DataFrame) -> DataFrame:
-    """The seconds on foot from each station to those nearby, and 0 to itself."""
-    others = positions.withColumnRenamed("station_id", "walk_to")
-    return pairs_within(positions, others, LONGEST_WALK_M).selectExpr(
-        "station_id", "walk_to", f"int(ceil(distance_m / {WALKING_M_PER_S}D)) AS walk_s"
+        with_running(offered, _ALONG_RIDE, boarded=Running(F.max, chance))
+        .where("boarded IS NOT NULL")
+        .selectExpr(*_PLACE, "boarded.start_s", ride)
     )
 
 
-def _ride(waiting: DataFrame, change_s: int, departures: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Extend journeys by one train: each search's earliest arrival at every station, with its legs."""
-    boarded = (
-        waiting.join(departures, ["direction", "station_id"])
-        .where(f"arrival_s + {change_s} BETWEEN after_s + 1 AND departs_s AND departs_s <= {_DEADLINE}")
-        .groupBy(*SEARCH, *TRIP)
-        .agg(F.min(F.struct("sequence", "station_id", "departs_s")).alias("boarding"))
-    )
-    leg = """(feed, trip_id, boarding.station_id AS from_station, station_id AS to_station,
-              boarding.departs_s AS departure_s, arrives_s AS arrival_s)"""
+def _walk_on(alighted: DataFrame, walks: DataFrame, on_foot: DataFrame) -> DataFrame:
     return (
-        boarded.join(timetable, ["direction", *TRIP])
-        .where(f"sequence > boarding.sequence AND arrives_s <= {_DEADLINE}")
-        .groupBy(*SEARCH, "station_id")
-        .agg(F.expr(f"min((arrives_s, {leg} AS leg)).leg AS leg"))
-        .withColumn("station_id", F.col("leg.from_station"))
-        .join(waiting, [*SEARCH, "station_id"])
-        .selectExpr(*SEARCH, "leg.to_station AS station_id", "leg.arrival_s", "legs || array(leg) AS legs")
+        alighted.join(walks, "station_id")
+        .selectExpr("origin_id", "walk_to AS station_id", "start_s", "ride.arrival_s + walk_s AS arrival_s", "ride")
+        .join(on_foot, _PLACE, "left")
+        .where("walk_s IS NULL OR arrival_s - start_s < walk_s")
+        .drop("walk_s")
     )
 
 
-def _walk_on(arrived: DataFrame, walks: DataFrame) -> DataFrame:
-    """Let journeys stay where they are or end with a walk, whichever reaches a station first."""
-    walk = f"CAST((NULL, NULL, station_id, walk_to, arrival_s, arrival_s + walk_s) AS {_LEG})"
-    option = f"""(arrival_s + walk_s AS arrival_s, station_id <> walk_to AS walks,
-                  if(station_id = walk_to, legs, legs || array({walk})) AS legs)"""
+def _unbeaten(journeys: DataFrame) -> DataFrame:
+    """The journeys that arrive before all that start later; of equal ones, one with the fewest trains."""
+    later = Window.partitionBy(*_PLACE).orderBy(F.desc("start_s")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        arrived.join(walks, "station_id")
-        .where(f"arrival_s + walk_s <= {_DEADLINE}")
-        .groupBy(*SEARCH, F.col("walk_to").alias("station_id"))
-        .agg(F.min(F.expr(option)).alias("best"))
-        .select(*SEARCH, "station_id", "best.arrival_s", "best.legs")
+        journeys.groupBy(*_PLACE, "start_s")
+        .agg(F.min(F.struct("arrival_s", "n_trains", "ride")).alias("best"))
+        .select(*_PLACE, "start_s", "best.*")
+        .withColumn("rival_s", F.min("arrival_s").over(later))
+        .where("rival_s IS NULL OR arrival_s < rival_s")
+        .drop("rival_s")
     )
 
 
-def _with_totals(journeys: DataFrame) -> DataFrame:
-    return journeys.withColumns(
-        {
-            "departure_s": F.expr("legs[0].departure_s"),
-            "arrival_s": F.expr("element_at(legs, -1).arrival_s"),
-            "n_trains": F.expr("size(array_compact(legs.trip_id))"),
-        }
-    )
+def _with_legs(passes: list[DataFrame]) -> DataFrame:
+    """A journey extends the one of the pass before that has the same start and ends where it boarded."""
+
+    def walk(source: str, target: str, start: str, end: str) -> str:
+        return f"if({source} <> {target}, CAST((NULL, NULL, {source}, {target}, {start}, {end}) AS {_LEG}), NULL)"
+
+    first_walk = walk("origin_id", "ride.from_station", "start_s", "ride.departure_s")
+    last_walk = walk("ride.to_station", "station_id", "ride.arrival_s", "arrival_s")
+    whole = []
+    for found in passes[:-1] or passes:
+        if whole:
+            before = whole[-1].selectExpr("origin_id", "destination_id AS boarded_at", "departure_s AS start_s", "legs")
+            found = found.withColumn("boarded_at", F.col("ride.from_station")).join(before, before.columns[:3])
+        else:
+            found = found.withColumn("legs", F.expr(f"array({first_walk})"))
+        ends = ["origin_id", "station_id AS destination_id", "start_s AS departure_s", "arrival_s", "n_trains"]
+        whole.append(materialize(found.selectExpr(*ends, f"array_compact(legs || array(ride, {last_walk})) AS legs")))
+    release(*passes)
+    return union_all(whole)

@@ -3,96 +3,91 @@
 import itertools
 import math
 import random
+from collections import Counter, defaultdict
 
-import pytest
-
-from railweave.operators.journeys import (
-    LONGEST_WALK_M,
-    WALKING_M_PER_S,
-    journey_options,
-    look_up_journeys,
-    search_journeys,
-)
+from railweave.network import RailNetwork
+from railweave.operators.journeys import LONGEST_WALK_M, WALKING_M_PER_S, search_journeys
 from railweave.operators.service import MIN_CHANGE_S
-from railweave.storage.workspace import materialize
+from railweave.plans.network import station_journeys
+from railweave.plans.timetable import TYPICAL_WEEKDAY
 from tests.compare import assert_same_rows
 from tests.datasets import CALLS_SCHEMA, frame, random_calls, rows_of
 
-CALLS = random_calls(seed=11)
-RIDES = {
-    (a[1], a[3], b[3], a[7], b[6]) for a, b in itertools.combinations(CALLS, 2) if a[1] == b[1] and a[2] < b[2]
-}
-PLACES = {f"s{n:02d}": (random.Random(n).uniform(0, 6000), random.Random(-n - 99).uniform(0, 6000)) for n in range(25)}
-WALKS = {
-    (a, b): math.ceil(math.dist(PLACES[a], PLACES[b]) / WALKING_M_PER_S)
-    for a, b in itertools.product(PLACES, repeat=2)
-    if math.dist(PLACES[a], PLACES[b]) <= LONGEST_WALK_M
-}
-
-
-@pytest.fixture(scope="module")
-def network(spark):
-    places = [(station, *place) for station, place in PLACES.items()]
-    return frame(spark, CALLS_SCHEMA, CALLS), frame(spark, "station_id string, x double, y double", places)
-
-
-def good_journeys(origin: str, start: int, deadline: int) -> list[tuple]:
-    """Destination, arrival and number of trains of each journey that no other beats."""
-    best, found, reached = {}, [], {origin: start}
-    for n_trains in itertools.count():
-        walked = sorted(((reached[a] + seconds, b) for (a, b), seconds in WALKS.items() if a in reached), reverse=True)
-        improved = {station: time for time, station in walked if time < best.get(station, deadline + 1)}
-        if not improved:
-            return found
-        best |= improved
-        found += [(station, time, n_trains) for station, time in improved.items() if station != origin]
-        change = MIN_CHANGE_S if n_trains else 0
-        caught = [(arrives, b) for _, a, b, leaves, arrives in RIDES if leaves >= improved.get(a, math.inf) + change]
-        reached = {station: time for time, station in sorted(caught, reverse=True)}
-
 
-def assert_can_be_travelled(journey):
-    place, time, has_ridden = journey.origin_id, journey.departure_s, False
-    for leg in journey.legs:
-        assert leg.from_station == place
-        if leg.trip_id:
-            assert tuple(leg)[1:] in RIDES
-            assert leg.departure_s >= time + has_ridden * MIN_CHANGE_S
-            time, has_ridden = leg.arrival_s, True
-        else:
-            assert leg.departure_s >= time and leg.arrival_s - leg.departure_s == WALKS[place, leg.to_station]
-            time += WALKS[place, leg.to_station]
-        place = leg.to_station
-    assert (place, journey.legs[-1].arrival_s) == (journey.destination_id, journey.arrival_s)
-
-
-def test_searches_find_exactly_the_good_journeys(spark, network):
-    searches = [(1, station, start, span) for station in PLACES for start, span in [(21600, 5400), (27000, 86400)]]
-    asked = frame(spark, "direction int, anchor_id string, time_s int, span_s int", searches)
-    found = search_journeys(*network, asked).collect()
-    expected = [
-        (at, start, *journey) for _, at, start, span in searches for journey in good_journeys(at, start, start + span)
-    ]
-    assert max(journey[-1] for journey in expected) >= 3
-    assert_same_rows([(j.origin_id, j.time_s, j.destination_id, j.arrival_s, j.n_trains) for j in found], expected)
+class Timetable:
+    """Every ride and walk, listed in full."""
+
+    def __init__(self, calls: list[tuple], places: list[tuple]):
+        sound, latest = defaultdict(list), defaultdict(int)
+        for feed, trip, _, station, _, _, arrives, leaves in sorted(calls, key=lambda call: call[:3]):
+            if latest[feed, trip] <= arrives <= leaves:
+                sound[feed, trip].append((station, arrives, leaves))
+            latest[feed, trip] = max(latest[feed, trip], arrives, leaves)
+        self.rides = defaultdict(set)
+        for trip, stops in sound.items():
+            for (a, _, leaves), (b, arrives, _) in itertools.combinations(stops, 2):
+                self.rides[a].add((*trip, a, b, leaves, arrives))
+        metres = {(a[0], b[0]): math.dist(a[1:], b[1:]) for a, b in itertools.product(places, repeat=2)}
+        self.walks = {pair: math.ceil(way / WALKING_M_PER_S) for pair, way in metres.items() if way <= LONGEST_WALK_M}
+
+    def journeys_from(self, origin: str, start: int):
+        """Destination, arrival and trains of each journey that is earlier than any with fewer trains."""
+        best, reached = {}, {origin: start}
+        for n_trains in itertools.count():
+            walked = sorted((reached[a] + walk, b) for (a, b), walk in self.walks.items() if a in reached)[::-1]
+            improved = {station: time for time, station in walked if time < best.get(station, math.inf)}
+            if not improved:
+                return
+            best |= improved
+            yield from ((station, time, n_trains) for station, time in improved.items() if n_trains)
+            ready = {station: time + bool(n_trains) * MIN_CHANGE_S for station, time in improved.items()}
+            caught = [(arrives, b) for a in ready for *_, b, leaves, arrives in self.rides[a] if leaves >= ready[a]]
+            reached = {station: time for time, station in sorted(caught, reverse=True)}
+
+    def good_journeys(self, origin: str) -> list[tuple]:
+        """Try every start at which a train can just be caught, and keep what no later start matches."""
+        starts = {ride[4] - walk for (a, b), walk in self.walks.items() if a == origin for ride in self.rides[b]}
+        good = defaultdict(list)
+        for start in sorted(starts, reverse=True):
+            for station, arrival, n_trains in self.journeys_from(origin, start):
+                if not any(rival <= arrival and trains <= n_trains for _, rival, trains in good[station]):
+                    good[station].append((start, arrival, n_trains))
+        return [(origin, station, *journey) for station, journeys in good.items() for journey in journeys]
+
+    def assert_can_be_travelled(self, journey) -> None:
+        place, time, has_ridden = journey.origin_id, journey.departure_s, False
+        for leg in journey.legs:
+            assert leg.from_station == place
+            if leg.trip_id:
+                assert tuple(leg) in self.rides[place] and leg.departure_s >= time + has_ridden * MIN_CHANGE_S
+            else:
+                assert (leg.departure_s, leg.arrival_s) == (time, time + self.walks[place, leg.to_station])
+            place, time, has_ridden = leg.to_station, leg.arrival_s, has_ridden or bool(leg.trip_id)
+        assert (place, time) == (journey.destination_id, journey.arrival_s)
+        assert sum(bool(leg.trip_id) for leg in journey.legs) == journey.n_trains
+
+
+def test_search_finds_exactly_the_good_journeys_of_the_day(spark):
+    express = [("F", "express", 1, "s00", "r", "d", 27000, 27000), ("F", "express", 2, "s24", "r", "d", 27060, 27060)]
+    calls, draw = random_calls(seed=11) + express, random.Random(0)
+    places = [(f"s{number:02d}", draw.uniform(0, 6000), draw.uniform(0, 6000)) for number in range(25)]
+    positions, timetable = frame(spark, "station_id string, x double, y double", places), Timetable(calls, places)
+    expected = [journey for origin, *_ in places for journey in timetable.good_journeys(origin)]
+    assert max(journey[-1] for journey in expected) >= 3 and ("s00", "s24", 27000, 27060, 1) in expected
+
+    found = search_journeys(frame(spark, CALLS_SCHEMA, calls), positions, positions).collect()
+    assert_same_rows([journey[:5] for journey in found], expected)
     for journey in found:
-        assert_can_be_travelled(journey)
-
+        timetable.assert_can_be_travelled(journey)
 
-def test_hubs_connect_the_pairs_beyond_the_local_span(spark, network):
-    options = materialize(journey_options(*network, times_s=[28800], local_span_s=1800, n_hubs=1))
-    stored = options.collect()
-    assert {journey.kind for journey in stored} == {"local", "from_hub", "to_hub"}
-    for journey in stored:
-        assert_can_be_travelled(journey)
 
-    hub = next(journey.origin_id for journey in stored if journey.kind == "from_hub")
-    inward = {journey.origin_id for journey in stored if journey.kind == "to_hub"}
-    assert inward == {at for at in PLACES if any(to == hub for to, _, _ in good_journeys(at, 0, 28800 - MIN_CHANGE_S))}
-
-    pairs = frame(spark, "origin_id string, destination_id string", list(itertools.permutations(PLACES, 2)))
-    answers = look_up_journeys(options, pairs)
-    onward = {journey.destination_id for journey in stored if journey.kind == "from_hub"}
-    assert {row[:2] for row in rows_of(answers)} >= {(a, b) for a in inward for b in onward if a != b}
-    for journey in answers.collect():
-        assert_can_be_travelled(journey)
+def test_journeys_from_the_busiest_station(spark, medium_dir):
+    network = RailNetwork.open(spark, medium_dir)
+    timetable = Timetable(
+        rows_of(network.calls_on(TYPICAL_WEEKDAY).select(network.calls.columns)), rows_of(network.stations.positions)
+    )
+    ((busiest, _),) = Counter(sorted(call[3] for call in rows_of(network.calls))).most_common(1)
+    found = station_journeys(spark, medium_dir).collect()
+    assert_same_rows([journey[:5] for journey in found], timetable.good_journeys(busiest))
+    for journey in found:
+        timetable.assert_can_be_travelled(journey)
