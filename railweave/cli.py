@@ -36,13 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--format", default="csv", help="the manifest's Spark format (default: csv)")
     build.add_argument("--column", action="append", type=_pair, metavar="OWN=NAME", help="rename a manifest column")
     build.add_argument("--run-time", type=datetime.fromisoformat, help="default: now; repeat it to restart a run")
-    build.add_argument("--route-type", action="append", type=int, help="a GTFS route type to keep (default: 2)")
-    build.add_argument(
-        "--name-rule", action="append", type=_pair, metavar="FEED=START", help="keep only routes named so in that feed"
-    )
-    build.add_argument("--publisher-url", default=DEFAULTS.publisher_url, help="the URL given to every agency")
-    build.add_argument("--id-separator", default=DEFAULTS.id_separator, help="text between feed code and id")
-    build.add_argument("--radius", type=float, default=DEFAULTS.radius_m, help="of a stop's catchment, in metres")
+    _add_settings(build)
 
     run = commands.add_parser("run", help="run a query over a folder of Parquet tables")
     run.set_defaults(command=_run)
@@ -52,33 +46,55 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--day", type=date.fromisoformat, help="the day to analyse, for queries about one day")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="the time stamp, for queries that publish")
     run.add_argument("--result", help="write the result there as Parquet instead of showing its first rows")
+    _add_settings(run)
 
     commands.add_parser("list", help="show the queries").set_defaults(command=_list)
     return parser
 
 
-def _build(arguments: argparse.Namespace) -> None:
-    settings = Settings(
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--route-type", action="append", type=int, help="a GTFS route type to keep (default: 2)")
+    command.add_argument(
+        "--name-rule", action="append", type=_pair, metavar="FEED=START", help="keep only routes named so in that feed"
+    )
+    command.add_argument("--publisher-url", default=DEFAULTS.publisher_url, help="the URL given to every agency")
+    command.add_argument("--id-separator", default=DEFAULTS.id_separator, help="text between feed code and id")
+    command.add_argument("--radius", type=float, default=DEFAULTS.radius_m, help="of a stop's catchment, in metres")
+
+
+def _settings(arguments: argparse.Namespace) -> Settings:
+    return Settings(
         route_types=tuple(arguments.route_type or DEFAULTS.route_types),
         name_rules=dict(arguments.name_rule or DEFAULTS.name_rules),
         publisher_url=arguments.publisher_url,
         id_separator=arguments.id_separator,
         radius_m=arguments.radius,
     )
+
+
+def _build(arguments: argparse.Namespace) -> None:
+    settings = _settings(arguments)
     manifest = read_manifest(create_session(), arguments.manifest, arguments.format, dict(arguments.column or ()))
     source_folder = posixpath.dirname(arguments.manifest) or "."
     build = build_from_manifest(manifest, source_folder, arguments.out, arguments.run_time or datetime.now(), settings)
     build.entries.groupBy("status").count().show()
     build.entries.where("status <> 'ready'").select("entry_id", "feed", "status").orderBy("entry_id").show(SHOWN_ROWS)
     build.members.select("file_name", "n_rows").orderBy("file_name").show()
+    if not build.malformed.isEmpty():
+        build.malformed.show(SHOWN_ROWS)
     print(f"Published {build.folder}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.query]
     options = {name: value for name in ("out", "day", "run_time") if (value := getattr(arguments, name))}
-    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+    parameters = inspect.signature(query).parameters.keys()
+    if unknown := options.keys() - parameters:
         raise SystemExit(f"{arguments.query} does not take --{min(unknown).replace('_', '-')}")
+    if "settings" in parameters:
+        options["settings"] = _settings(arguments)
+    elif _settings(arguments) != DEFAULTS:
+        raise SystemExit(f"{arguments.query} does not take merge settings")
     result = query(create_session(), arguments.data_dir, **options)
     if arguments.result:
         result.write.parquet(arguments.result)

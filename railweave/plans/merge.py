@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railweave.config import DEFAULTS, Settings
+from railweave.jobs.repair import write_repaired_feed
 from railweave.jobs.tables import write_merged_feeds, write_pruned_tables
 from railweave.network import RailNetwork
 from railweave.operators import catalog, merge
@@ -9,55 +11,64 @@ from railweave.sources.warehouse import read_feeds, read_table, read_trimmed_fee
 from railweave.storage.workspace import new_folder
 
 
-def merge_feeds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def merge_feeds(spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the eight merged tables, and count each feed's rows read and written."""
     files = read_table(spark, data_dir, "feed_files")
-    return write_merged_feeds(read_feeds(spark, data_dir), files, out or new_folder(spark, "merged"))
+    return write_merged_feeds(read_feeds(spark, data_dir), files, out or new_folder(spark, "merged"), settings)
 
 
-def merged_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_agency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The operators of rail routes, under their feed's code and the publisher's URL."""
-    return RailNetwork.open(spark, data_dir).merged["agency"]
+    return RailNetwork.open(spark, data_dir, settings).merged["agency"]
 
 
-def merged_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_routes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rail routes that pass their feed's name rule."""
-    return RailNetwork.open(spark, data_dir).merged["routes"]
+    return RailNetwork.open(spark, data_dir, settings).merged["routes"]
 
 
-def merged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trips on rail routes; without a shape in feeds that have none."""
-    return RailNetwork.open(spark, data_dir).merged["trips"]
+    return RailNetwork.open(spark, data_dir, settings).merged["trips"]
 
 
-def merged_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_stop_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calls of rail trips."""
-    return RailNetwork.open(spark, data_dir).merged["stop_times"]
+    return RailNetwork.open(spark, data_dir, settings).merged["stop_times"]
 
 
-def merged_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_stops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stops that rail trips call at."""
-    return RailNetwork.open(spark, data_dir).merged["stops"]
+    return RailNetwork.open(spark, data_dir, settings).merged["stops"]
 
 
-def merged_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly calendars of all feeds."""
-    return RailNetwork.open(spark, data_dir).merged["calendar"]
+    return RailNetwork.open(spark, data_dir, settings).merged["calendar"]
 
 
-def merged_calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_calendar_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar exceptions of all feeds."""
-    return RailNetwork.open(spark, data_dir).merged["calendar_dates"]
+    return RailNetwork.open(spark, data_dir, settings).merged["calendar_dates"]
 
 
-def merged_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The path points of all feeds."""
-    return RailNetwork.open(spark, data_dir).merged["shapes"]
+    return RailNetwork.open(spark, data_dir, settings).merged["shapes"]
 
 
-def prune_unused_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def prune_unused_rows(
+    spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the calendars and shapes that rail trips use, and count what was dropped."""
-    return write_pruned_tables(RailNetwork.open(spark, data_dir).merged, out or new_folder(spark, "pruned"))
+    return write_pruned_tables(RailNetwork.open(spark, data_dir, settings).merged, out or new_folder(spark, "pruned"))
+
+
+def repair_merged_feed(
+    spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write a feed with unique keys and sound references, and tell which trips were set aside and why."""
+    return write_repaired_feed(RailNetwork.open(spark, data_dir, settings), out or new_folder(spark, "repaired"))
 
 
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
