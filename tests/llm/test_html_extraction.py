@@ -48,7 +48,7 @@ def test_blocks(page, text):
     [
         f"<header><h1>Site</h1></header><nav>{NOISE}</nav><main>{STORY}</main><aside>{NOISE}</aside>",
         f"<article>{STORY}<div class='ad-slot'>{NOISE}</div><form>{NOISE}</form><footer>{NOISE}</footer></article>",
-        f"<div id=cookieNotice>{NOISE}</div><div>{STORY}</div><section id=comments><article>{NOISE}</article></section>",
+        f"<div id=cookieNotice>{NOISE}</div><div>{STORY}</div><div id=comments><article>{NOISE}</article></div>",
         f"<div class='has-sidebar'><div>{STORY}</div><div role=complementary>{NOISE}</div></div>",
         f"<form><div class='content-sidebar'><article>{STORY}</article></div></form>",
         f"<div>{STORY}<ul><li><a>Home</a><li><a>News</a><li><a>About</a></ul></div>",
@@ -97,9 +97,9 @@ def test_a_host_may_have_several_templates(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     long = prose(random.Random(0), 200_000)
-    rows = [(1, "http://a/", None), (2, "no host", ""), (None, None, "<p>😀"), (None, None, "<p>😀"), (3, "http://a/", long)]
+    rows = [(1, "http://a/", None), (2, "no host", ""), (3, "http://a/", long), *[(None, None, "<p>😀")] * 2]
     found = extract_main_text(table(spark, rows, PAGES, clashing="text site paths")).collect()
-    assert sorted((row.text, row.n_chars) for row in found) == [("", 0), ("", 0), (long, len(long)), ("😀", 1), ("😀", 1)]
+    assert sorted((row.text, row.n_chars) for row in found) == [("", 0)] * 2 + [(long, len(long))] + [("😀", 1)] * 2
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
@@ -107,6 +107,7 @@ def test_articles_of_the_stored_pages(spark, medium_dir):
     expected = []
     for page_id, url, page in stored_rows(medium_dir, "pages", "page_id", "url", "html"):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        plain = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n\n".join(filter(None, plain))
         expected.append((page_id, url, text, len(text)))
     assert sorted(row[:4] for row in main_texts(spark, medium_dir).collect()) == sorted(expected)

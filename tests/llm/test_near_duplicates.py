@@ -79,7 +79,8 @@ def test_parity_bitmaps_never_overstate_a_difference():
 def test_components_of_chains_stars_and_random_links(spark):
     draw = random.Random(0)
     links = [*pairwise(range(300)), *pairwise(draw.sample(range(1000, 1300), 300)), (7000, 7000), (2**62, -(2**62))]
-    links += [(leaf, 2500) for leaf in range(2000, 3000)] + [tuple(draw.sample(range(4000, 5000), 2)) for _ in range(500)]
+    links += [(leaf, 2500) for leaf in range(2000, 3000)]
+    links += [tuple(draw.sample(range(4000, 5000), 2)) for _ in range(500)]
     expected = plain_components({node for link in links for node in link}, links)
     found = smallest_reachable(table(spark, links, "doc_id long, other_id long")).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)

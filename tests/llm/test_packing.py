@@ -78,7 +78,7 @@ def test_sequences_hold_every_token_of_odd_rows(spark, tokenizer, library_ids):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "a b"), (3, "a b"), (4, " a" * 15), (5, " a" * 16)]
     rows.append((6, prose(random.Random(0), 20_000)))
     packed = pack_pieces(cut_into_pieces(table(spark, rows, clashing="ids length"), tokenizer, 16, 2), 16)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assemble_sequences(packed).collect()}
     pieces = sorted(packed.collect(), key=lambda piece: piece.piece)
 
     found, expected = defaultdict(list), defaultdict(list)
@@ -88,7 +88,8 @@ def test_sequences_hold_every_token_of_odd_rows(spark, tokenizer, library_ids):
         expected[doc_id] += [*library_ids(text), 2]
     assert found == expected
     assert count_sequences(pieces, 16) == len(sequences)
-    assert sorted(piece[:4] for piece in pieces if piece.doc_id in (4, 5)) == [(4, 0, 0, 16), (5, 0, 0, 1), (5, 1, 1, 16)]
+    at_the_limit = sorted(piece[:4] for piece in pieces if piece.doc_id in (4, 5))
+    assert at_the_limit == [(4, 0, 0, 16), (5, 0, 0, 1), (5, 1, 1, 16)]
 
 
 def test_empty_table(spark, tokenizer):

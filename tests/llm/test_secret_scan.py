@@ -38,7 +38,8 @@ def test_spans_equal_plain_matching(spark):
     rows += [(None, ACCESS), (None, HEX), (900, None), (901, ""), (902, HEX), (902, HEX), (902, "other text")]
     rows += [(903, "token=password: long-enough-value"), (904, f"é {HEX} " * 30_000)]
     found = scan_for_secrets(table(spark, rows, clashing="blob_id spans"), BlobLedger(spark), BASE_RULES).collect()
-    assert Counter((row.doc_id, tuple(row.spans)) for row in found) == Counter((n, plain_spans(text)) for n, text in rows)
+    expected = Counter((doc_id, plain_spans(text)) for doc_id, text in rows)
+    assert Counter((row.doc_id, tuple(row.spans)) for row in found) == expected
 
 
 def test_known_formats_add_spans(spark):
@@ -55,7 +56,8 @@ def test_known_formats_add_spans(spark):
 
 def test_only_unseen_blobs_and_rules_are_scanned(spark, tmp_path):
     ledger = BlobLedger(spark, str(tmp_path / "ledger"))
-    word, longer_word, digits = SecretRule("word", "x+"), SecretRule("word", "x+", min_length=2), SecretRule("n", r"\d+")
+    word, longer_word = SecretRule("word", "x+"), SecretRule("word", "x+", min_length=2)
+    digits = SecretRule("n", r"\d+")
 
     def scan(rows, *rules) -> tuple[int, dict]:
         found = scan_for_secrets(table(spark, rows), ledger, rules).collect()

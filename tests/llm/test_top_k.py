@@ -17,7 +17,8 @@ VECTORS = "vec_id long, vector array<long>"
 def plain_top_k(queries, candidates, k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        losses = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        others = (candidate for candidate in candidates if candidate[0] != query_id)
+        losses = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
         found += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(sorted(losses)[:k], 1)]
     return sorted(found)
 

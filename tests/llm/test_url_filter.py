@@ -56,7 +56,8 @@ def test_reputation_is_shared_within_a_domain_and_needs_evidence(spark):
     }
     urls = [*verdicts, *["a.spam.co.uk/"] * 400]
     pages = table(spark, [(number, f"http://{url}") for number, url in enumerate(urls)], PAGES)
-    found = sorted(judge_urls(pages, table(spark, outcomes, OUTCOMES), url_rules(spark, ["spam.co.uk/appeal/"])).collect())
+    rules = url_rules(spark, allow=["spam.co.uk/appeal/"])
+    found = sorted(judge_urls(pages, table(spark, outcomes, OUTCOMES), rules).collect())
     assert [row.verdict for row in found] == [verdicts[url] for url in urls]
     assert [found[1].domain, found[5].domain] == ["spam.co.uk", "192.0.2.1"]
 
@@ -64,11 +65,13 @@ def test_reputation_is_shared_within_a_domain_and_needs_evidence(spark):
 def test_posterior_is_close_to_that_of_the_true_prior(spark):
     draw = np.random.default_rng(0)
     n_bad = draw.binomial(20, draw.beta(4, 8, size=1500)).tolist()
-    outcomes = table(spark, [row for host, bad in enumerate(n_bad) for row in record(f"h{host}.a.test", bad, 20 - bad)], OUTCOMES)
+    rows = [row for host, bad in enumerate(n_bad) for row in record(f"h{host}.a.test", bad, 20 - bad)]
+    outcomes = table(spark, rows, OUTCOMES)
     found = {row.host: row for row in host_reputation(outcomes, outcomes).collect()}
     for host, bad in enumerate(n_bad[:20]):
         posterior = draw.beta(4 + bad, 8 + 20 - bad, size=50_000)
-        assert found[f"h{host}.a.test"][-2:] == pytest.approx((posterior.mean(), np.quantile(posterior, 0.05)), abs=0.02)
+        expected = posterior.mean(), np.quantile(posterior, 0.05)
+        assert found[f"h{host}.a.test"][-2:] == pytest.approx(expected, abs=0.02)
 
 
 def test_empty_tables(spark):
@@ -81,8 +84,8 @@ def test_rules_on_the_stored_pages(spark, medium_dir):
     assert len(found) == len(pages)
     for page_id, url in pages:
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        parts = (rule.partition("/") for rule in (*ALLOWED_URLS, *BLOCKED_URLS))
-        fitting = ["".join(rule) for rule in parts if f".{host}".endswith(f".{rule[0]}") and path.startswith("/" + rule[2])]
+        rules = (rule.split("/", 1) for rule in (*ALLOWED_URLS, *BLOCKED_URLS))
+        fitting = [f"{a}/{b}" for a, b in rules if f".{host}".endswith(f".{a}") and path.startswith(f"/{b}")]
         rule = max(fitting, key=len, default=None)
         blocked = rule in BLOCKED_URLS if rule else found[page_id].bad_share_bound > 0.5
         assert found[page_id][1:5] == (host, path, rule, "block" if blocked else "allow")
