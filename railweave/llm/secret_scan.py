@@ -101,11 +101,15 @@ def redact_secrets(
 
     Null texts stay null. Findings reach a row by its content, so null and repeated ids do no harm.
     """
-    findings = _findings(docs, docs.selectExpr("doc_id", _BLOB_ID), ledger, rules)
-    rows = docs.selectExpr("struct(*) AS row", _BLOB_ID)
+    paths = materialize(docs.selectExpr("doc_id", _BLOB_ID))
+    findings = _findings(docs, paths, ledger, rules)
+    leaking = join_salted(paths, findings, ["blob_id"], "doc_id", "n_paths").selectExpr("xxhash64(doc_id) AS doc_id")
+    # Only rows under an id with a finding need to meet the spans. The others pass as they are.
+    rows, leaking = docs.selectExpr("struct(*) AS row", _BLOB_ID, "xxhash64(doc_id) AS doc_id"), materialize(leaking)
+    marked = join_salted(join_by_id(rows, leaking, "left_semi"), findings, ["blob_id"], "doc_id", "n_paths", "left")
     clean = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_redacted("row.text", "spans", mark))
-    marked = join_salted(rows, findings, ["blob_id"], "row.doc_id", "n_paths", "left")
-    return marked.select(F.inline(F.array(F.col("row").withField("text", clean))))
+    redacted = marked.select(F.inline(F.array(F.col("row").withField("text", clean))))
+    return join_by_id(rows, leaking, "left_anti").select("row.*").union(redacted)
 
 
 def format_spans(spans: Column) -> Column:
@@ -124,7 +128,7 @@ def _findings(versions: DataFrame, paths: DataFrame, ledger: BlobLedger, rules:
         compared = blobs.join(seen, "blob_id", "left").select("blob_id", "doc_id", unseen)
         due = materialize(compared.where("size(unseen) > 0"))
         if not due.isEmpty():
-            ledger.append(_scan(_one_text_each(versions, due), rules))
+            ledger.append(_scan(_with_texts(due, versions), rules))
 
     kinds = F.lit([rule.kind for rule in rules])
     ordered = "sort_array(collect_set((start, rule, end, kind)))"
@@ -140,16 +144,11 @@ def _findings(versions: DataFrame, paths: DataFrame, ledger: BlobLedger, rules:
     )
 
 
-def _one_text_each(versions: DataFrame, due: DataFrame) -> DataFrame:
-    """Add its text to each blob that is due. Only the text at a blob's first path is moved."""
-    texts = versions.selectExpr("xxhash64(doc_id) AS doc_id", "text")
-    first_paths = join_by_id(texts, due.selectExpr("xxhash64(doc_id) AS doc_id"), "left_semi")
-    return (
-        first_paths.selectExpr(_BLOB_ID, f"{_TEXT} AS text")
-        .withColumn("copy", F.expr("row_number() OVER (PARTITION BY blob_id ORDER BY blob_id)"))
-        .where("copy = 1")
-        .join(due, "blob_id")
-    )
+def _with_texts(due: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each blob that is due the text at its first path. Its other paths match nothing, so no blob is hot."""
+    at_path = F.xxhash64("doc_id")
+    texts = versions.selectExpr("doc_id", _BLOB_ID, f"{_TEXT} AS text").withColumn("doc_id", at_path)
+    return due.withColumn("doc_id", at_path).join(texts, ["doc_id", "blob_id"])
 
 
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
@@ -164,6 +163,7 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     return (
         blobs.select("blob_id", F.inline(F.array(*scans)))
         .where("rule_version IS NOT NULL")
+        .dropDuplicates(["blob_id", "rule_version"])
         .selectExpr("blob_id", "rule_version", "posexplode_outer(matches) AS (number, hit)")
         .withColumn("end", F.expr("sum(hit.gap + hit.width) OVER (PARTITION BY blob_id, rule_version ORDER BY number)"))
         .groupBy("blob_id", "rule_version")
