@@ -10,18 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railweave.parallel import shuffle_partitions
 from railweave.storage.workspace import materialize, release
 
-_EDGES_PER_SHARE = 1_000_000
 
-
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, edges_per_share: int = 200_000) -> DataFrame:
     """Each ``doc_id`` from which a smaller id can be reached, with the smallest as its ``component_id``.
 
     ``links`` is a stored table of ``doc_id`` and ``other_id``, in which no ``doc_id`` is very frequent.
     """
-    n_shares = max(shuffle_partitions(links), links.count() // _EDGES_PER_SHARE)
+    n_shares = links.count() // edges_per_share + 1
 
     def step(edges: DataFrame, owner: str) -> DataFrame:
         homes = [f"pmod(xxhash64({end}), {n_shares}) AS {end}_home" for end in ("child", "parent")]

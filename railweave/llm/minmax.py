@@ -100,13 +100,13 @@ def signature(shingles: np.ndarray, bounds: np.ndarray, n_permutations: int) ->
 
 
 def parity_bitmaps(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """For each set, a bitmap in which every shingle flips one bit. It has two to four bits per shingle.
+    """For each set, a bitmap in which every shingle flips one bit. It has four to eight bits per shingle.
 
     Shared shingles cancel, so two bitmaps differ in no more bits than their sets differ in shingles
     (Sandes, Teodoro and Melo, Information Systems 88, 2020). Widths are powers of two; see ``fold``.
     """
     sizes = np.diff(bounds)
-    widths = 1 << np.ceil(np.log2(np.maximum(2 * sizes, _MIN_PARITY_BITS))).astype(np.int64)
+    widths = 1 << np.ceil(np.log2(np.maximum(4 * sizes, _MIN_PARITY_BITS))).astype(np.int64)
     edges = bounds_of(widths)
     bits = np.repeat(edges[:-1], sizes) + ((shingles >> 32).astype(np.int64) & np.repeat(widths - 1, sizes))
     flips = np.bincount(bits, minlength=edges[-1]).astype(np.uint8)

@@ -25,7 +25,7 @@ from railweave.parallel import join_salted, spread
 from railweave.storage.workspace import materialize, release
 
 # Factors by which a round may exceed the last: in partners per document, and in blocks compared with all others.
-_PARTNER_GROWTH = 64
+_PARTNER_GROWTH = 512
 _BLOCK_GROWTH = 16
 
 _SKETCH_PORTION_BYTES = 256 << 10

@@ -82,7 +82,7 @@ def test_components_of_chains_stars_and_random_links(spark):
     links += [(leaf, 2500) for leaf in range(2000, 3000)]
     links += [tuple(draw.sample(range(4000, 5000), 2)) for _ in range(500)]
     expected = plain_components({node for link in links for node in link}, links)
-    found = smallest_reachable(table(spark, links, "doc_id long, other_id long")).collect()
+    found = smallest_reachable(table(spark, links, "doc_id long, other_id long"), edges_per_share=200).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
