@@ -22,7 +22,7 @@ from railweave.llm.pretokenize import character_classes, word_boundaries
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # Each distinct word of a portion is walked once, so larger portions save work.
-ENCODING_PORTION_BYTES = 4 << 20
+ENCODING_PORTION_BYTES = 2 << 20
 
 # The bytes that vocabulary files write as themselves. The others are written, in order, from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
