@@ -27,9 +27,8 @@ from railweave.llm.batches import enumerate_runs
 from railweave.parallel import spread
 from railweave.storage.workspace import materialize
 
-# Squared norms below this keep every score, and every bound on one, within a long.
-_MAX_SQUARED_NORM = 2**60
-_NO_CUTOFF = -(2**61)
+_MAX_SCORE = 2**63 - 1
+_NO_CUTOFF = -_MAX_SCORE
 _QUERIES_AT_ONCE = 128
 
 
@@ -57,25 +56,31 @@ class _Phases:
         cutoffs = queries.cutoffs[:, None]
         threshold = -(-cutoffs // self.n_lists)
         lists = self._partial_scores(queries, candidates)
-        return sum(np.where(scores >= threshold, scores, threshold - 1) for scores in lists) >= cutoffs
+        at_most = sum(np.where(scores >= threshold, scores, threshold - 1) for scores in lists)
+        return (at_most >= cutoffs) | (cutoffs == _NO_CUTOFF)
 
     def resolve(self, queries: _Block, candidates: _Block, chosen: np.ndarray) -> pa.RecordBatch:
         """The exact scores of each query's k best chosen candidates, which are in the order of their ids."""
-        found = []
+        found, kind = [], _exact_type(queries, candidates)
         for query_id, vector, wanted in zip(queries.ids, queries.vectors, chosen):
             rows = np.flatnonzero(wanted & (candidates.ids != query_id))
-            scores = candidates.vectors[rows] @ vector
+            scores = candidates.vectors[rows].astype(kind) @ vector.astype(kind)
+            scores = np.clip(scores, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
             best = np.argsort(-scores, kind="stable")[: self.k]
             found.append([np.full(len(best), query_id), candidates.ids[rows[best]], scores[best]])
         return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
     def _partial_scores(self, queries: _Block, candidates: _Block) -> Iterator[np.ndarray]:
-        # Doubles multiply far faster than longs, and are exact below 2**53.
-        norms = [np.linalg.norm(block.vectors, axis=1).max() for block in (queries, candidates)]
-        kind = np.float64 if norms[0] * norms[1] < 2**52 else np.int64
+        kind = _exact_type(queries, candidates)
         slices = (np.array_split(block.vectors.astype(kind), self.n_lists, axis=1) for block in (queries, candidates))
         for left, right in zip(*slices):
-            yield (left @ right.T).astype(np.int64)
+            yield (left @ right.T).astype(object if kind is object else np.int64)
+
+
+def _exact_type(queries: _Block, candidates: _Block) -> type:
+    """The fastest number type that holds every sum of products between two blocks exactly."""
+    largest = np.prod([np.linalg.norm(block.vectors, axis=1).max() for block in (queries, candidates)])
+    return np.float64 if largest < 2**52 else object
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
@@ -90,8 +95,9 @@ def top_k_search(
 
     Both inputs have a ``vec_id`` and an integer ``vector``. A query does not find its own id, ties go to
     the smaller id, and a query with fewer candidates gets them all. A shorter or empty vector counts as
-    padded with zeros. Rows take no part if the id, the vector or a component is null, or if the norm is
-    2**30 or more, where scores could overflow. Of rows that share an id, the greatest vector counts.
+    padded with zeros. Rows take no part if the id, the vector or a component is null. Of rows that share
+    an id, the greatest vector counts. A score beyond the range of a long counts as the end of that range.
+    If either table is empty, so is the result. Other columns are ignored.
     """
     phases = _Phases(k, n_lists)
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
@@ -124,10 +130,9 @@ def top_k_search(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared_norm = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     return (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
-        .where(f"vec_id IS NOT NULL AND {squared_norm} < {_MAX_SQUARED_NORM}")
+        .where("vec_id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"), F.lit(_NO_CUTOFF).alias("cutoff"))
     )

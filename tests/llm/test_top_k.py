@@ -33,8 +33,8 @@ def test_search_over_many_blocks_is_exact(spark, largest, n_lists):
 
 
 def test_odd_vectors_and_fewer_candidates_than_k(spark):
-    usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [-1] * 5000)]
-    rows = [*usable, (1, [1, 2]), (1, [0, 9]), (None, [1]), (5, None), (6, [1, None]), (7, [2**40])]
+    usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [-1] * 5000), (7, [2**60])]
+    rows = [*usable, (1, [1, 2]), (1, [0, 9]), (None, [1]), (5, None), (6, [1, None])]
     vectors = table(spark, rows, VECTORS, clashing="score rank cutoff")
     assert sorted(top_k_search(vectors, vectors, 5).collect()) == plain_top_k(usable, usable, 5)
 
