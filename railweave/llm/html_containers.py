@@ -51,7 +51,7 @@ class ScoredPage:
     def _settle_furniture(self) -> None:
         """Add unnamed lists of links, spare what wraps the article or heads it, and pass the mark on to descendants."""
         chars, link_chars, links = Counter(), Counter(), Counter()
-        titled, wrappers = set(), set()
+        titled, wrappers, page_chars = set(), set(), sum(element.own_chars for element in self._elements)
         for element in reversed(self._elements[1:]):
             if element.tag == "h1" or element in titled:
                 titled |= {element, element.parent}
@@ -61,7 +61,8 @@ class ScoredPage:
             n_chars, n_linked, n_links = (sums[element] + n for sums, n in zip((chars, link_chars, links), own))
             is_menu = element.tag in ("ul", "ol", "div", "section", "td") and n_links >= 3 and n_linked > 0.7 * n_chars
             is_heading = element in titled and element.parent.tag in _TAG_BONUS and not is_menu
-            element.furniture = (element.furniture or is_menu) and not (element in wrappers or is_heading)
+            is_body = element in titled and element.tag in ("div", "form") and n_chars - n_linked > page_chars / 2
+            element.furniture = (element.furniture or is_menu) and not (element in wrappers or is_heading or is_body)
             if not element.furniture:
                 for sums, n in zip((chars, link_chars, links), (n_chars, n_linked, n_links)):
                     sums[element.parent] += n

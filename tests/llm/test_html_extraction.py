@@ -51,6 +51,7 @@ def test_blocks(page, text):
         f"<div id=cookieNotice>{NOISE}</div><div>{STORY}</div><div id=comments><article>{NOISE}</article></div>",
         f"<div class='has-sidebar'><div>{STORY}</div><div role=complementary>{NOISE}</div></div>",
         f"<form><div class='content-sidebar'><article>{STORY}</article></div></form>",
+        f"<nav>Home</nav><div class='layout sidebar-left'>{STORY}<div class=sidebar>Links</div></div>",
         f"<div>{STORY}<ul><li><a>Home</a><li><a>News</a><li><a>About</a></ul></div>",
         "<article><header><h1>Title</h1></header><div><p>First paragraph.<p>Second paragraph.</div></article>",
         "<div><h1>Title</h1><div class=content><p>First paragraph.<p>Second paragraph.</div></div>",
