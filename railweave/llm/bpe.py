@@ -91,7 +91,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Added tokens that occur in a text are recognised; none is inserted. A null or empty text has no ids.
     Invalid UTF-8 is read as U+FFFD. Every row gives one row, also if its id is null or repeated.
-    Time is linear in the length of a word, however long.
+    Time is linear in the length of a word, however long. Other columns are ignored, and an empty table
+    gives an empty one.
     """
     shared = tokenizer.share(docs.sparkSession)
 

@@ -27,7 +27,8 @@ def extract_main_text(pages: DataFrame, max_templates: int = 8) -> DataFrame:
     Character references are decoded, white space in a block becomes one blank, and blocks are joined by an
     empty line. A page that has none of its host's ``max_templates`` winning paths, or whose URL is null or
     names no host, uses its own best container; of equal ones, the first. Null or empty HTML gives an empty
-    text. Every row gives one row, also if its id is null or repeated.
+    text. Every row gives one row, also if its id is null or repeated, so an empty table gives none. Pages of
+    any length and depth are read whole, and other columns are ignored.
     """
     sites = _with_site(pages)
 

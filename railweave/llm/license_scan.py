@@ -38,7 +38,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
 
     Among notices of a file, or licence files of a directory, a granted licence beats "all rights reserved",
     then the higher similarity wins, and then the first by name. A file with a null ``repo`` or ``path``
-    neither inherits nor passes anything on. Every row gives one row, also if its id is null or repeated.
+    neither inherits nor passes anything on. Every row gives one row, also if its id is null or repeated,
+    so an empty table gives none. Texts of any length are searched whole, and other columns are ignored.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.substring_index("path", "/", -1).rlike(_LICENSE_FILE).eqNullSafe(True)
@@ -113,21 +114,20 @@ def _idf(n_with_term: Column, n_licenses: int) -> Column:
 def _best_matches(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The best ``match`` of each ``file_key`` that has one. A passage that many files share is scored once."""
     passages = files.selectExpr("file_key", "explode(passages) AS text").withColumn("passage", F.unhex(F.md5("text")))
-    distinct = passages.groupBy("passage", "text").agg(F.count("*").alias("n_files"))
     index, n_licenses = _index_templates(templates)
     # A term that no template has weighs as much as one that a single licence has.
     scores = (
-        _term_counts(distinct, "passage", "n_files")
+        _term_counts(passages.select("passage", "text").distinct(), "passage")
         .join(index, "term", "left")
         .withColumn("own", F.col("tf") * F.coalesce("idf", _idf(F.lit(1), n_licenses)))
         .withColumn("own", F.expr("own / sqrt(sum(own * own) OVER (PARTITION BY passage))"))
-        .select("passage", "n_files", "own", F.inline("postings"))
-        .groupBy("passage", "n_files", "license", "template")
+        .select("passage", "own", F.inline("postings"))
+        .groupBy("passage", "license", "template")
         .agg(F.expr("round(sum(own * weight), 9) AS similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
     match = f"min((int(license = '{PROPRIETARY}') AS standing, 1 - similarity AS distance, license)) AS match"
-    best = materialize(scores.groupBy("passage", "n_files").agg(F.expr(match)))
+    best = materialize(scores.groupBy("passage").agg(F.expr(match)))
     matched = join_salted(passages.drop("text"), best, ["passage"], "file_key")
     return matched.groupBy("file_key").agg(F.min("match").alias("match"))
 

@@ -1,10 +1,10 @@
 """Classes of near-duplicate documents, by banding min-max signatures and confirming links on full sets.
 
-Equal sets are reduced to one representative first. The buckets are then worked off in rounds, which
+Equal sets are reduced to one representative first. The buckets are then worked off in passes, which
 look only at members that are not yet in one class. A large bucket is cut into blocks. At first each
 block is compared within itself, and each document proposes one partner, which joins a crowd of near
-copies in linear time. Later rounds compare what is left across blocks, with growing allowances, until
-a round leaves nothing out. In the end any two members of a bucket are in one class or proven unlinked.
+copies in linear time. Later passes compare what is left across blocks, with growing allowances, until
+a pass leaves nothing out. In the end any two members of a bucket are in one class or proven unlinked.
 """
 
 import itertools
@@ -24,7 +24,7 @@ from railweave.llm.selection import join_by_id
 from railweave.parallel import join_salted, spread
 from railweave.storage.workspace import materialize, release
 
-# Factors by which a round may exceed the last: in partners per document, and in blocks compared with all others.
+# Factors by which a pass may exceed the last: in partners per document, and in blocks compared with all others.
 _PARTNER_GROWTH = 512
 _BLOCK_GROWTH = 16
 
@@ -41,20 +41,20 @@ def near_duplicate_classes(
     share an id are one document, which has the links of all its texts and the size of the largest set.
     Sizes and equality of sets rest on 64-bit shingle hashes; links are confirmed on the words themselves.
     ``block_size`` bounds the rows that a task compares at once, and has no effect on the result.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     texts = document_texts(docs).where("doc_id IS NOT NULL")
     sketches = materialize(_sketch_documents(texts, resemblance))
+    worded = sketches.where("n_shingles > 0")
     sets = materialize(
-        sketches.where("n_shingles > 0")
-        .groupBy("set_id")
-        .agg(
+        worded.groupBy("set_id").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("n_copies"),
             *(F.first(name).alias(name) for name in ("n_shingles", "buckets", "parity")),
         )
     )
     originals = sets.where("n_copies > 1").selectExpr("set_id", "n_copies", "doc_id AS other_id")
-    copies = join_salted(sketches.select("set_id", "doc_id"), originals, ["set_id"], "doc_id", "n_copies")
+    copies = join_salted(worded.select("set_id", "doc_id"), originals, ["set_id"], "doc_id", "n_copies")
     copy_links = materialize(copies.where("doc_id <> other_id").select("doc_id", "other_id").distinct())
     components = _link_sets(sets, copy_links, texts, resemblance, block_size)
     release(sets)
@@ -89,11 +89,11 @@ def _link_sets(
     member_texts = materialize(join_by_id(texts, members.select("doc_id").distinct(), "left_semi").distinct())
     bitmaps = sets.select("doc_id", "n_shingles", "parity")
     components = copy_links
-    for round_number in itertools.count():
-        tiles = _deal_into_tiles(members.join(bitmaps, "doc_id"), round_number, block_size)
-        proposals = materialize(_propose_partners(tiles, resemblance, _PARTNER_GROWTH**round_number))
+    for pass_number in itertools.count():
+        tiles = _deal_into_tiles(members.join(bitmaps, "doc_id"), pass_number, block_size)
+        proposals = materialize(_propose_partners(tiles, resemblance, _PARTNER_GROWTH**pass_number))
         confirmed = materialize(_confirm(proposals, member_texts, resemblance))
-        if round_number == 0 or not confirmed.isEmpty():
+        if pass_number == 0 or not confirmed.isEmpty():
             known, components = components, smallest_reachable(confirmed.union(components))
             release(known)
         unfinished = proposals.agg(F.bool_or("unfinished")).first()[0]
@@ -132,25 +132,24 @@ def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
             F.expr("sum(count) - max(count) AS n_outsiders"),
             F.expr("max((count, component_id)).component_id AS largest"),
         )
-        .where("n_outsiders > 0")
     )
-    mixed = join_salted(entries, buckets, ["bucket"], "doc_id", "n_members")
+    mixed = join_salted(entries, buckets, ["bucket"], "doc_id", "n_members").where("n_outsiders > 0")
     mixed = materialize(mixed.withColumn("outsider", F.expr("component_id <> largest")).drop("largest"))
     release(entries, buckets)
     return mixed
 
 
-def _deal_into_tiles(members: DataFrame, round_number: int, block_size: int) -> DataFrame:
+def _deal_into_tiles(members: DataFrame, pass_number: int, block_size: int) -> DataFrame:
     """Send each member to its tiles. A tile is a pair of blocks, of which at least one holds outsiders.
 
-    A bucket with more blocks of outsiders than the round allows only pairs each block with itself.
+    A bucket with more blocks of outsiders than the pass allows only pairs each block with itself.
     """
-    draw = f"xxhash64(doc_id, bucket, {round_number})"
+    draw = f"xxhash64(doc_id, bucket, {pass_number})"
     partner_blocks = "if(whole, sequence(0L, if(outsider, n_blocks, n_outer) - 1), array(block))"
     return (
         members.withColumn("n_outer", F.ceil(F.col("n_outsiders") / block_size))
         .withColumn("n_blocks", F.expr(f"n_outer + ceil((n_members - n_outsiders) / {block_size})"))
-        .withColumn("whole", F.col("n_outer") <= _BLOCK_GROWTH**round_number)
+        .withColumn("whole", F.col("n_outer") <= _BLOCK_GROWTH**pass_number)
         .withColumn(
             "block",
             F.expr(
@@ -166,7 +165,7 @@ def _deal_into_tiles(members: DataFrame, round_number: int, block_size: int) ->
 
 
 def _propose_partners(tiles: DataFrame, resemblance: Resemblance, limit: int) -> DataFrame:
-    """Per ``doc_id`` up to ``limit`` ``partners``. ``unfinished`` is set wherever a pair was left for a later round."""
+    """Per ``doc_id`` up to ``limit`` ``partners``. ``unfinished`` is set wherever a pair was left for a later pass."""
     schema = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "unfinished": pa.bool_()})
     compare = partial(_compare_tile, resemblance=resemblance, limit=limit + 1)
 

@@ -40,7 +40,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id
 
     Only a document's first piece can be shorter than ``capacity``. Returns ``doc_id``, ``piece``,
     ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is
-    one piece that holds ``end_id``. Every row is cut, also if its id is null or repeated.
+    one piece that holds ``end_id``. Every row is cut, also if its id is null or repeated, and
+    no token of a long text is lost. Other columns are ignored, and an empty table gives an empty one.
     """
     shared = tokenizer.share(docs.sparkSession)
 

@@ -83,7 +83,8 @@ def rank_documents(
     corpus whose chance to win is below ``pass_mark``; a clean corpus then loses nothing. ``score`` rises
     with strength from 0 to 1 and reaches ``pass_mark`` at the cut.
 
-    Every row gives one row, also if its id is null or repeated. A null text is scored as an empty one.
+    Every row gives one row, also if its id is null or repeated. A null text is scored as an empty one, and
+    a long one whole. Other columns are ignored, and an empty table gives an empty one.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

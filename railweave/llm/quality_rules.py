@@ -95,7 +95,8 @@ def judge_documents(docs: DataFrame, decisions: DecisionList) -> DataFrame:
     """``doc_id``, the ``text_statistics`` of its ``text``, ``base_failed``, the rejecting ``rule`` and ``kept``.
 
     Every row gives one row, also if its id is null or repeated. A null or empty text has no words and
-    fails the default base rule. The time for a text of n words grows as n log n.
+    fails the default base rule. The time for a text of n words grows as n log n. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     return docs.select("doc_id", _statistics("text")).selectExpr(
         "*", f"{decisions.base_rule} AS base_failed", f"{decisions.sql()} AS rule", f"{decisions.sql()} IS NULL AS kept"

@@ -85,11 +85,12 @@ def scan_for_secrets(versions: DataFrame, ledger: BlobLedger, rules: Sequence[Se
 
     A ``doc_id`` stands for one version of one path. Spans have a ``kind``, ``start`` and exclusive ``end``
     in code points, and are ordered by start and then by rule; those of different rules may overlap. A null
-    text is the empty blob. Every row gives one row, also if its id is null or repeated.
+    text is the empty blob. Every row gives one row, also if its id is null or repeated, so an empty table
+    gives none. Texts of any length are scanned whole, and other columns are ignored.
     """
     paths = materialize(versions.selectExpr("doc_id", _BLOB_ID))
     findings = _findings(versions, paths, ledger, rules)
-    return join_salted(paths, findings, ["blob_id"], "doc_id", "n_paths", "left").selectExpr(
+    return join_salted(paths, findings, ["blob_id"], "doc_id", how="left").selectExpr(
         "doc_id", "lower(hex(blob_id)) AS blob_id", "coalesce(spans, array()) AS spans"
     )
 
@@ -103,7 +104,7 @@ def redact_secrets(
     """
     paths = materialize(docs.selectExpr("doc_id", _BLOB_ID))
     findings = _findings(docs, paths, ledger, rules)
-    leaking = join_salted(paths, findings, ["blob_id"], "doc_id", "n_paths").selectExpr("xxhash64(doc_id) AS doc_id")
+    leaking = join_salted(paths, findings, ["blob_id"], "doc_id").selectExpr("xxhash64(doc_id) AS doc_id")
     # Only rows under an id with a finding need to meet the spans. The others pass as they are.
     rows, leaking = docs.selectExpr("struct(*) AS row", _BLOB_ID, "xxhash64(doc_id) AS doc_id"), materialize(leaking)
     marked = join_salted(join_by_id(rows, leaking, "left_semi"), findings, ["blob_id"], "doc_id", "n_paths", "left")

@@ -1,20 +1,19 @@
-"""The tables of a corpus, stored side by side in one folder as ``<table>.parquet``."""
+"""The tables of a corpus, stored side by side in one folder as ``<table>.parquet``.
+
+* ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``;
+* ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents;
+* ``pages``: ``page_id``, ``url``, ``html``;
+* ``embeddings``: ``vec_id``, ``embedding``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.llm.selection import is_held_out
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Scan one table with the columns that its files have, which include those in ``SCHEMAS``."""
+    """Scan one table, with any further columns that its files have."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

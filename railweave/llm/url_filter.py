@@ -59,7 +59,8 @@ def judge_urls(
     longest wins; at equal length the longer host does, and then ``block``. Incomplete rules are ignored.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or ``#``. Both
-    are empty for a null URL or one without ``://``. Every page row gives one row, whatever its id.
+    are empty for a null URL or one without ``://``. Every page row gives one row, also if its id is null or
+    repeated, so an empty table gives none. A URL may have any length, and other columns are ignored.
     """
     located = pages.select("page_id", _host("url"), _url_part("url", 2).alias("path"))
     reputation, rules = host_reputation(pages, outcomes, tolerance), materialize(_usable_rules(rules))
