@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The two
 quality models learn from the labelled documents in the folder ``sf_dir``, as they were before any
 filtering, so that the second still sees the kinds of poor text that the first has removed.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the
+last keep the columns that they are given, whatever their names. Repeated rows stay until deduplication.
 """
 
 from pyspark.sql import DataFrame, SparkSession
