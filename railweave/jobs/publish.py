@@ -57,14 +57,15 @@ def describe_members(records: DataFrame, with_ids: bool = False) -> DataFrame:
 
     ``with_ids`` adds the number and the range of the distinct values in the first column.
     """
-    n_blank = " + ".join(f"int({name} <=> '')" for name in VALUES)
-    first_value = f"nullif({VALUES[0]}, '')" if with_ids else "string(NULL)"
+    n_filled = " + ".join(f"int({name} IS NOT NULL)" for name in VALUES)
+    first_value = VALUES[0] if with_ids else "string(NULL)"
     tallies = (
         records.selectExpr("*", f"{first_value} AS id", "array_join(header, ',') AS names")
         .groupBy("archive", "file_name", "names", "id")
-        .agg(F.count_if(F.isnull("header")).alias("n_rows"), F.expr(f"sum({n_blank}) AS n_blank"))
+        .agg(F.count_if(F.isnull("header")).alias("n_rows"), F.expr(f"sum({n_filled}) AS n_filled"))
     )
-    figures = ["max(names) AS header", "sum(n_rows) AS n_rows", "sum(n_blank) AS n_blank"]
+    n_blank = "sum(n_rows) * size(split(max(names), ',')) - sum(n_filled) AS n_blank"
+    figures = ["max(names) AS header", "sum(n_rows) AS n_rows", n_blank]
     if with_ids:
         figures += ["count(id) AS n_ids", "min(id) AS min_id", "max(id) AS max_id"]
     return tallies.groupBy("archive", "file_name").agg(*map(F.expr, figures))
