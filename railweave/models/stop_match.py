@@ -1,6 +1,6 @@
 """Learn which stops are one station, from their distance, their names and the stops served next to them.
 
-No one labels the pairs, so the feeds supply examples. Two stops are taken to be the same if they
+A survey labels some pairs. Without one, the feeds supply examples: stops are taken to be the same if they
 lie on the same spot, whatever their names, or bear the same name nearby, however far apart. They
 are taken to differ if a train runs from one to the other, or to a stop that is the same as the other.
 The model then weighs the evidence for all the pairs in between, such as an abbreviated name 400 m away.
@@ -15,6 +15,7 @@ from railweave.functions.text import folded_name, station_id
 from railweave.models.folds import Scored, classify, cross_fit
 from railweave.operators.graph import connected_components, undirected
 from railweave.operators.proximity import CELL, pairs_within, with_cell
+from railweave.operators.station_review import surveyed_stops
 from railweave.operators.stations import Stations
 from railweave.operators.timetable import SHORTEST_RUN_S, hops, timed_calls
 from railweave.parallel import spread
@@ -28,12 +29,15 @@ _FEATURES = ("distance_m / 1000", "name_similarity", "name_contained", "neighbou
 _PAIR = ["source", "target"]
 
 
-def stop_match_model(stop_times: DataFrame, trips: DataFrame, stations: Stations) -> Scored:
+def stop_match_model(
+    stop_times: DataFrame, trips: DataFrame, stations: Stations, survey: DataFrame | None = None
+) -> Scored:
     """Give every located rail stop the ``station_id`` that the learnt matches lead to.
 
     ``match_score`` is the probability of its best match, null if it has no candidate, and
     ``radius_station_id`` is its station under the fixed radius. Each pair is scored by a model that
-    was trained on other regions, and the report sets that model beside the fixed radius.
+    was trained on other regions, and the report sets that model beside the fixed radius: on the examples, and
+    on the pairs with a held-out entry of the trimmed ``survey``, whose truth no model has seen.
     """
     members = materialize(_site_members(stations.points))
     sites = materialize(members.groupBy("site", "name").agg(F.avg("x").alias("x"), F.avg("y").alias("y")))
@@ -45,7 +49,7 @@ def stop_match_model(stop_times: DataFrame, trips: DataFrame, stations: Stations
     within_radius = F.col("distance_m") <= stations.settings.reach_m
     scored = materialize(
         cross_fit(
-            with_cell(_with_labels(pairs, tracks), 10 * SEARCH_M),
+            with_cell(_with_truth(_with_labels(pairs, tracks), members, survey, stations), 10 * SEARCH_M),
             CELL,
             lambda others, own: classify(others, own, _FEATURES, "same", within_radius.cast("double")),
         )
@@ -65,14 +69,17 @@ def stop_match_model(stop_times: DataFrame, trips: DataFrame, stations: Stations
             "radius_station_id",
         )
     )
-    verdicts = scored.select("same", (F.col("score") >= 0.5).alias("model"), within_radius.alias("radius"))
+    verdicts = scored.select("same", "truth", (F.col("score") >= 0.5).alias("model"), within_radius.alias("radius"))
     quality = (
-        verdicts.unpivot("same", None, "method", "matched")
+        verdicts.unpivot(["same", "truth"], None, "method", "matched")
         .groupBy("method")
         .agg(
             F.count("same").alias("n_labelled"),
             F.expr("avg(int(matched)) FILTER (WHERE same) AS same_recall"),
             F.expr("avg(int(NOT matched)) FILTER (WHERE NOT same) AS different_recall"),
+            F.count("truth").alias("n_held_out"),
+            F.expr("avg(int(matched)) FILTER (WHERE truth) AS held_out_same_recall"),
+            F.expr("avg(int(NOT matched)) FILTER (WHERE NOT truth) AS held_out_different_recall"),
         )
     )
     return Scored(predictions, quality)
@@ -135,3 +142,21 @@ def _with_labels(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
         .withColumn("same", F.expr(f"CASE WHEN {alike} THEN true WHEN apart THEN false END"))
         .drop("apart")
     )
+
+
+def _with_truth(pairs: DataFrame, members: DataFrame, survey: DataFrame | None, stations: Stations) -> DataFrame:
+    """Take ``same`` from the survey, if there is one. Held-out pairs get its verdict as ``truth`` instead."""
+    if survey is None or survey.isEmpty():
+        return pairs.withColumn("truth", F.lit(None).cast("boolean"))
+    places = (
+        members.join(surveyed_stops(survey, stations), "stop_id")
+        .groupBy("site")
+        .agg(F.expr("if(min(site_id) = max(site_id), (min(site_id) AS id, any(held_out) AS held_out), NULL)"))
+    )
+    agree, held_out = F.expr("one.id = other.id"), F.expr("one.held_out OR other.held_out")
+    return (
+        pairs.join(places.toDF("source", "one"), "source", "left")
+        .join(places.toDF("target", "other"), "target", "left")
+        .withColumns({"same": F.when(~held_out, agree), "truth": F.when(held_out, agree)})
+        .drop("one", "other")
+    )

@@ -96,18 +96,21 @@ def count_neighbour_pairs(points: DataFrame, reaches: Sequence[float]) -> DataFr
     return union_all([by_anchors, elsewhere]).groupBy("reach").agg(F.expr("sum(ordered_pairs) div 2 AS n_pairs"))
 
 
-def fusion_errors(survey: DataFrame, stations: Stations) -> DataFrame:
-    """Per real place of a trimmed survey, whether fusion ``lost`` it, ``mixed`` it with others, or ``split`` it.
-
-    Only the merged stops for which the survey names exactly one ``site_id`` count.
-    """
-    surveyed = (
+def surveyed_stops(survey: DataFrame, stations: Stations) -> DataFrame:
+    """The merged stops for which a trimmed survey names exactly one ``site_id``, and if any entry is ``held_out``."""
+    return (
         survey.withColumn("stop_id", prefixed_id(F.col("feed"), F.col("stop_id"), stations.settings.id_separator))
         .groupBy("feed", "stop_id")
-        .agg(F.min("site_id").alias("site_id"), F.max("site_id").alias("last_site_id"))
-        .where("site_id = last_site_id")
+        .agg(*map(F.expr, ["min(site_id) AS site_id", "max(site_id) AS last", "any(held_out IS TRUE) AS held_out"]))
+        .where("site_id = last")
         .join(stations.source, ["feed", "stop_id"], "left_semi")
+        .drop("last")
     )
+
+
+def fusion_errors(survey: DataFrame, stations: Stations) -> DataFrame:
+    """Per real place of a trimmed survey, whether fusion ``lost`` it, ``mixed`` it with others, or ``split`` it."""
+    surveyed = surveyed_stops(survey, stations)
     shares = materialize(surveyed.join(stations.crosswalk, "stop_id", "left").groupBy("site_id", "station_id").count())
     finding = """CASE WHEN n_stations = 0 THEN 'lost' WHEN n_foreign > 0 THEN 'mixed'
                       WHEN n_stations > 1 THEN 'split' ELSE 'right' END"""

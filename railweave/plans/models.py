@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from railweave.models import route_mode, run_time, station_profiles, stop_match
 from railweave.models.folds import Scored
 from railweave.network import RailNetwork
-from railweave.sources.warehouse import read_trimmed_feeds
-from railweave.storage.folders import write_parquet_tables
+from railweave.operators.normalize import trim_strings
+from railweave.sources.warehouse import read_table, read_trimmed_feeds
+from railweave.storage.folders import exists, write_parquet_tables
 from railweave.storage.workspace import new_folder
 
 
@@ -23,9 +24,15 @@ def run_time_model(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def stop_match_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Each rail stop's station by learnt matches, beside its station by the fixed radius."""
+    """Each rail stop's station by learnt matches, beside its station by the fixed radius.
+
+    If the folder has a ``stop_survey``, the model also learns from it and is scored on its held-out entries.
+    """
     network = RailNetwork.open(spark, data_dir)
-    scored = stop_match.stop_match_model(network.merged["stop_times"], network.merged["trips"], network.stations)
+    is_surveyed = exists(spark, f"{data_dir}/stop_survey.parquet")
+    survey = trim_strings(read_table(spark, data_dir, "stop_survey")) if is_surveyed else None
+    merged = network.merged
+    scored = stop_match.stop_match_model(merged["stop_times"], merged["trips"], network.stations, survey)
     return _write(scored, out or new_folder(spark, "stop-match"))
 
 

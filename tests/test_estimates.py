@@ -155,6 +155,8 @@ def test_stop_matches_cover_every_stop_and_report_their_quality(spark, medium_di
     rows = read_rows(f"{tmp_path}/out", "quality")
     report = {row["method"]: row["same_recall"] + row["different_recall"] for row in rows}
     assert report["model"] > report["radius"]
+    on_truth = {row["method"]: row["held_out_same_recall"] + row["held_out_different_recall"] for row in rows}
+    assert on_truth["model"] > on_truth["radius"]
 
 
 @pytest.mark.parametrize("n_sites", [256, 257, 600])
