@@ -77,18 +77,20 @@ def learn_decision_list(
     """Learn rules that reject the documents whose ``labels.quality`` is 0 and that pass the base rule.
 
     At most ``max_labels`` labelled documents are read. Learning ends when the next rule would not reject
-    ``min_support`` bad examples and twice as many bad as good ones. Without labels the list is empty.
+    ``min_support`` bad examples and twice as many bad as good ones. A rule that later ones make
+    redundant is dropped again. Without labels the list is empty.
     """
     with scratch_space():
         labelled = join_by_id(docs.select("doc_id", "text"), materialize(sample_labels(labels, max_labels)))
         for_pruning = F.expr("pmod(hash(doc_id), 3) = 0 AS for_pruning")
         examples = materialize(labelled.select("good", for_pruning, _statistics("text")))
         # The sample is small, and each of the many counts below is then a single task without a shuffle.
-        remaining, rules = materialize(examples.where(f"NOT ({base_rule})").coalesce(1)).coalesce(1), []
+        passing = materialize(examples.where(f"NOT ({base_rule})").coalesce(1)).coalesce(1)
+        remaining, rules = passing, []
         while rule := _prune(_grow(remaining.where("NOT for_pruning"), max_conditions), remaining, min_support):
             rules.append(rule)
             remaining = remaining.where(f"NOT ({_conjunction(rule)})")
-    return DecisionList(tuple(rules), base_rule)
+        return DecisionList(_without_redundant(rules, passing, min_support), base_rule)
 
 
 def judge_documents(docs: DataFrame, decisions: DecisionList) -> DataFrame:
@@ -173,4 +175,24 @@ def _prune(rule: Rule, examples: DataFrame, min_support: int) -> Rule:
 
     best = max(range(len(prefixes)), key=precision)
     n_bad, n_good = (covered[best, True, good] + covered[best, False, good] for good in (False, True))
-    return prefixes[best] if precision(best) >= 0.5 and n_bad >= max(min_support, 2 * n_good, 1) else ()
+    return prefixes[best] if precision(best) >= 0.5 and _pays_off(n_bad, n_good, min_support) else ()
+
+
+def _without_redundant(rules: list[Rule], examples: DataFrame, min_support: int) -> tuple[Rule, ...]:
+    """Drop, one at a time, the rules that do not pay off on the examples that they alone reject."""
+    if len(rules) < 2:
+        return tuple(rules)
+    counts = examples.groupBy(F.array(*map(F.expr, map(_conjunction, rules))), "good").count().collect()
+    kept = list(range(len(rules)))
+    for number in range(len(rules)):
+        alone = Counter()
+        for matches, good, count in counts:
+            if [other for other in kept if matches[other]] == [number]:
+                alone[good] += count
+        if not _pays_off(alone[False], alone[True], min_support):
+            kept.remove(number)
+    return tuple(rules[number] for number in kept)
+
+
+def _pays_off(n_bad: int, n_good: int, min_support: int) -> bool:
+    return n_bad >= max(min_support, 2 * n_good, 1)

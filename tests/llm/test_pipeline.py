@@ -14,7 +14,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, rows, labels) -> str:
-    docs = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in rows]
+    docs = [(doc_id, text, None, None, None if text is None else len(text)) for doc_id, text in rows]
     table(spark, docs, SCHEMA, clashing="kept row score spans").write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
