@@ -74,7 +74,10 @@ def test_acquire_feeds(spark, small_dir, manifest, deliveries, ready, tmp_path):
     assert len({row[2] for row in expected}) == 7
     assert_same_rows(rows_of(ingest.acquire_feeds(spark, small_dir, str(tmp_path))), expected)
 
-    unzipped = rows_of(steps.expand_archives(spark, small_dir, str(tmp_path)))
+    members = rows_of(steps.expand_archives(spark, small_dir, str(tmp_path)))
+    listed = [(feed, name) for feed in ready for name in plain.open_zip(ready[feed]["content"]).namelist()]
+    assert sorted(member[:2] for member in members) == sorted(listed)
+    unzipped = [(feed, name) for feed, name, _, refusal in members if not refusal]
     assert {feed for feed, _ in unzipped} == set(ready)
     for feed, name in unzipped:
         assert (tmp_path / f"{feed}.zip").read_bytes() == ready[feed]["content"]
