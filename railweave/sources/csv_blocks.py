@@ -36,6 +36,7 @@ _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|(?<=[^,\r\n])")*+[\r\n]'
 _FIRST_RECORD = re.compile(rf"[\r\n]*+{_RECORD}".encode())
 _WHOLE_RECORDS = re.compile(rf"(?:{_RECORD})*+".encode())
 _WELL_FORMED_RECORDS = re.compile(rf'(?:(?:[^"\r\n]++|{_QUOTED}(?=[,\r\n]))*+[\r\n])*+'.encode())
+_NEEDLESSLY_QUOTED = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
 _LINE_END = re.compile(rb"[\r\n]")
 
 
@@ -82,11 +83,15 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
                                           array_remove(split(replace(text, '\r', '\n'), '\n'), ''))"""
     parsed = f"""from_csv(record, '{", ".join(f"{name} string" for name in _FIELDS)}', map('escape', '"'))"""
     quoted = f"transform(array({parsed}), row -> array({', '.join(f'row.{name}' for name in _FIELDS)}))[0]"
+    # Most records have no comma or quote inside a value, and splitting those is several times faster than parsing.
+    fields = f"""CASE WHEN NOT contains(record, '"') THEN split(record, ',')
+                      WHEN record RLIKE r'{_NEEDLESSLY_QUOTED}' THEN split(replace(record, '"'), ',')
+                      ELSE {quoted} END"""
     values = (f"nullif(get(fields, get(places, {place})), '') AS {name}" for place, name in enumerate(VALUES))
     return (
         blocks.selectExpr(*carried, "header", places, "make_valid_utf8(string(data)) AS text")
         .selectExpr(*carried, "header", "places", f"explode(array(NULL) || {records}) AS record")
-        .withColumn("fields", F.expr(f"""if(contains(record, '"'), {quoted}, split(record, ','))"""))
+        .withColumn("fields", F.expr(fields))
         .selectExpr(*carried, "if(record IS NULL, header, NULL) AS header", *values)
     )
 
