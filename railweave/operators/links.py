@@ -1,23 +1,17 @@
 """The rail network that the timetable implies: which stations trains join, and how quickly."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railweave.functions.aggregates import lower_median
 from railweave.operators.graph import connected_components, distances_within
-from railweave.operators.ordered import Running, with_next, with_running
 from railweave.operators.patterns import distinct_runs
-from railweave.operators.timetable import ALONG_TRIP, TRIP, hops
-from railweave.parallel import spread
+from railweave.operators.rides import fastest_rides
+from railweave.operators.timetable import hops
 from railweave.storage.workspace import materialize
 
 LINK = ["from_station", "to_station"]
 
-# Rides are joined to this many successive calls at a time, which spreads a long trip over many tasks.
-_STRETCH = 32
-
 
 def station_links(calls: DataFrame) -> DataFrame:
     """The directed links between successive stations, with their traffic and exact run time figures."""
@@ -44,34 +38,10 @@ def as_edges(links: DataFrame, weight: str | None = None) -> DataFrame:
 def direct_connections(calls: DataFrame) -> DataFrame:
     """Every ordered pair of stations that a train joins without a change, with its trips and fastest ride.
 
-    The result has a row for each two stations of a trip, and little more than that is produced:
-    trips that differ only in their start time are expanded once, and a trip that circles is
-    followed from each station only until it gets there again.
+    Trips that differ only in their start time are searched once.
     """
-    runs = materialize(
-        with_running(
-            materialize(distinct_runs(calls)),
-            ALONG_TRIP,
-            n_ahead=Running(F.sum, F.lit(1), ahead=True),
-            soonest_s=Running(F.min, F.col("arrival_s"), ahead=True),
-        ).fillna({"n_ahead": 0})
-    )
-    # Boarding at the next visit instead is as good if it is no earlier and misses no arrival after it.
-    superseded = "next_departure_s BETWEEN departure_s AND next_soonest_s"
-    at_station = replace(ALONG_TRIP, keys=(*ALONG_TRIP.keys, "station_id"))
-    boardings = (
-        with_next(runs, at_station, "n_ahead", "departure_s", "soonest_s")
-        .withColumn("until", F.expr(f"if({superseded}, next_n_ahead, 0)"))
-        .selectExpr(*TRIP, "n_trips", "station_id AS from_station", "departure_s", "n_ahead AS boarded", "until")
-        .withColumn("stretch", F.explode(F.expr(f"sequence(until div {_STRETCH}, boarded div {_STRETCH})")))
-    )
-    alightings = runs.selectExpr(*TRIP, f"n_ahead div {_STRETCH} AS stretch", "n_ahead", "station_id", "arrival_s")
     return (
-        spread(boardings, *TRIP, "stretch")
-        .join(alightings.withColumnRenamed("station_id", "to_station"), [*TRIP, "stretch"])
-        .where("n_ahead BETWEEN until AND boarded AND from_station <> to_station AND departure_s <= arrival_s")
-        .groupBy(*TRIP, *LINK, "n_trips")
-        .agg(F.expr("min(arrival_s - departure_s) AS ride_s"))
+        fastest_rides(materialize(distinct_runs(calls)), carried=["n_trips"])
         .groupBy(*LINK)
         .agg(
             F.sum("n_trips").alias("n_trips"),

@@ -10,6 +10,7 @@ from railweave.operators.calendars import compact_calendars, service_days
 from railweave.operators.links import direct_connections
 from railweave.operators.normalize import trim_strings
 from railweave.operators.patterns import duplicate_trips, similar_routes
+from railweave.operators.rides import fastest_rides
 from railweave.operators.routing import earliest_arrivals
 from railweave.operators.service import cross_feed_transfers, departure_board
 from railweave.operators.timetable import interpolate_stop_times
@@ -22,7 +23,7 @@ def trip(feed: str, trip_id: str, *visits: tuple[str, int], step: int = 1) -> li
     return [(feed, trip_id, step * n, station, trip_id, "d", time, time) for n, (station, time) in enumerate(visits)]
 
 
-@pytest.mark.parametrize("jitter_s", [0, 400])
+@pytest.mark.parametrize("jitter_s", [0, 400, 900])
 def test_direct_connections_of_a_circle_line(spark, jitter_s):
     rng = random.Random(jitter_s)
     visits = [(f"s{rng.randrange(9)}", 1000 + 100 * n + rng.randint(-jitter_s, jitter_s)) for n in range(300)]
@@ -36,6 +37,41 @@ def test_direct_connections_of_a_circle_line(spark, jitter_s):
     assert_same_rows(rows_of(direct_connections(frame(spark, CALLS_SCHEMA, calls))), expected)
 
 
+def test_fastest_rides_equal_all_pairs_of_calls_whatever_the_times(spark):
+    rng = random.Random(3)
+    clocks = {
+        "random": lambda n: rng.randrange(90_000),
+        "tied": lambda n: rng.randrange(3),
+        "backwards": lambda n: 90_000 - 60 * n,
+        "wrapping": lambda n: 977 * n % 86_400,
+    }
+    calls, fastest = [], {}
+    for (name, clock), n_calls in itertools.product(clocks.items(), (1, 32, 33, 64, 65, 300)):
+        visits = [(f"s{rng.randrange(25)}", time := clock(n), time + rng.randrange(3)) for n in range(n_calls)]
+        calls += [(name, str(n_calls), 70 * n, station, "r", "d", *times) for n, (station, *times) in enumerate(visits)]
+        for (a, _, left), (b, arrived, _) in itertools.combinations(visits, 2):
+            if a != b and arrived >= left:
+                ride = name, str(n_calls), a, b
+                fastest[ride] = min(arrived - left, fastest.get(ride, arrived))
+    expected = [(*ride, seconds) for ride, seconds in fastest.items()]
+    assert_same_rows(rows_of(fastest_rides(frame(spark, CALLS_SCHEMA, calls))), expected)
+
+
+def test_fastest_rides_of_a_huge_trip_whose_times_jump(spark):
+    # Station k is only ever served k seconds after a multiple of ten. The trip has five billion pairs of calls.
+    time = "int(10 * pmod(xxhash64(id), 8640) + id % 4)"
+    calls = spark.range(100_000).selectExpr(
+        "'F' AS feed",
+        "'1' AS trip_id",
+        "int(id) AS stop_sequence",
+        "string(id % 4) AS station_id",
+        f"{time} AS arrival_s",
+        f"{time} AS departure_s",
+    )
+    expected = [("F", "1", str(a), str(b), (b - a) % 10) for a, b in itertools.permutations(range(4), 2)]
+    assert_same_rows(rows_of(fastest_rides(calls)), expected)
+
+
 def test_alike_trips_need_the_same_calls_in_the_same_order(spark):
     visits = [("a", 0), ("b", 0), ("c", 60)]
     calls = trip("F", "1", *visits) + trip("G", "9", *visits, step=50) + trip("H", "1", visits[1], visits[0], visits[2])
