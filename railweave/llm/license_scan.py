@@ -93,8 +93,11 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _index_templates(templates: DataFrame) -> tuple[DataFrame, int]:
-    """Each ``term`` with its ``idf`` and the ``postings`` of its unit-length templates, and the number of licences."""
+def _with_postings(passage_terms: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add to each ``term`` its ``idf`` and the ``postings`` of the unit-length templates that have it.
+
+    A term that no template has weighs as much as one that a single licence has.
+    """
     templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
     terms = materialize(_term_counts(templates, "license", "template"))
     n_postings, n_licenses = terms.selectExpr("count(*)", "size(collect_set(license))").first()
@@ -104,7 +107,12 @@ def _index_templates(templates: DataFrame) -> tuple[DataFrame, int]:
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "weight")).alias("postings"))
     )
-    return F.broadcast(index) if n_postings <= _MAX_BROADCAST_POSTINGS else index, n_licenses
+    release(terms)
+    if n_postings <= _MAX_BROADCAST_POSTINGS:
+        found = passage_terms.join(F.broadcast(index), "term", "left")
+    else:
+        found = join_salted(passage_terms, index, ["term"], "passage", how="left")
+    return found.withColumn("idf", F.coalesce("idf", _idf(F.lit(1), n_licenses)))
 
 
 def _idf(n_with_term: Column, n_licenses: int) -> Column:
@@ -114,12 +122,10 @@ def _idf(n_with_term: Column, n_licenses: int) -> Column:
 def _best_matches(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The best ``match`` of each ``file_key`` that has one. A passage that many files share is scored once."""
     passages = files.selectExpr("file_key", "explode(passages) AS text").withColumn("passage", F.unhex(F.md5("text")))
-    index, n_licenses = _index_templates(templates)
-    # A term that no template has weighs as much as one that a single licence has.
     scores = (
         _term_counts(passages.select("passage", "text").distinct(), "passage")
-        .join(index, "term", "left")
-        .withColumn("own", F.col("tf") * F.coalesce("idf", _idf(F.lit(1), n_licenses)))
+        .transform(_with_postings, templates)
+        .withColumn("own", F.col("tf") * F.col("idf"))
         .withColumn("own", F.expr("own / sqrt(sum(own * own) OVER (PARTITION BY passage))"))
         .select("passage", "own", F.inline("postings"))
         .groupBy("passage", "license", "template")

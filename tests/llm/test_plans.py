@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from railweave.llm import queries
+from railweave import parallel
+from railweave.llm import license_scan, queries
 from railweave.llm.license_scan import scan_licenses
 from railweave.llm.license_templates import default_templates
 from railweave.llm.quality_rules import DecisionList, keep_passing
@@ -31,6 +32,14 @@ def test_native_operators_run_no_python_and_no_cross_join(spark, small_dir, monk
         assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan)
 
 
+def test_templates_too_many_to_broadcast_give_the_same_licences(spark, small_dir, monkeypatch):
+    by_broadcast = licenses(spark, small_dir).sort("doc_id").collect()
+    monkeypatch.setattr(license_scan, "_MAX_BROADCAST_POSTINGS", 0)
+    monkeypatch.setattr(parallel, "MAX_SALTS", 2)
+    assert licenses(spark, small_dir).sort("doc_id").collect() == by_broadcast
+    assert any(row.license for row in by_broadcast)
+
+
 def test_filtering_by_rules_splits_each_text_once_and_shuffles_nothing(spark, small_dir):
     plan = plan_of(keep_passing(read_corpus_table(spark, small_dir, "documents"), DecisionList()))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
