@@ -225,5 +225,5 @@ def _confirm(proposals: DataFrame, texts: DataFrame, resemblance: Resemblance) -
 
     own = texts.selectExpr("doc_id", "binary(text) AS text")
     pairs = proposals.selectExpr("doc_id", "explode(partners) AS other_id")
-    pairs = pairs.join(own.toDF("other_id", "other_text"), "other_id")
+    pairs = join_salted(pairs, own.toDF("other_id", "other_text"), ["other_id"], "doc_id")
     return spread(pairs, "doc_id").join(own, "doc_id").mapInArrow(confirm, "doc_id long, other_id long")
