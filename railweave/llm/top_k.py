@@ -13,6 +13,7 @@ Queries and candidates meet block by block, so no side is held whole and no pair
 slices of a block stay together, which lets one task run the last two phases without a shuffle between them.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,12 +25,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railweave.llm.batches import enumerate_runs
-from railweave.parallel import spread
+from railweave.parallel import shuffle_partitions, spread
 from railweave.storage.workspace import materialize
 
 _MAX_SCORE = 2**63 - 1
 _NO_CUTOFF = -_MAX_SCORE
-_QUERIES_AT_ONCE = 128
+
+# What a task holds at once: 16 MB of components for each side, and 4 MB for each table of scores.
+_BLOCK_COMPONENTS = 1 << 21
+_SCORES_AT_ONCE = 1 << 19
+
+# Blocks are not cut below this many rows just to occupy more tasks.
+_SMALL_BLOCK = 4096
 
 
 class _Block(NamedTuple):
@@ -61,26 +68,24 @@ class _Phases:
 
     def resolve(self, queries: _Block, candidates: _Block, chosen: np.ndarray) -> pa.RecordBatch:
         """The exact scores of each query's k best chosen candidates, which are in the order of their ids."""
-        found, kind = [], _exact_type(queries, candidates)
+        found = []
         for query_id, vector, wanted in zip(queries.ids, queries.vectors, chosen):
             rows = np.flatnonzero(wanted & (candidates.ids != query_id))
-            scores = candidates.vectors[rows].astype(kind) @ vector.astype(kind)
-            scores = np.clip(scores, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+            scores = np.clip(candidates.vectors[rows] @ vector, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
             best = np.argsort(-scores, kind="stable")[: self.k]
             found.append([np.full(len(best), query_id), candidates.ids[rows[best]], scores[best]])
         return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
     def _partial_scores(self, queries: _Block, candidates: _Block) -> Iterator[np.ndarray]:
-        kind = _exact_type(queries, candidates)
-        slices = (np.array_split(block.vectors.astype(kind), self.n_lists, axis=1) for block in (queries, candidates))
+        slices = (np.array_split(block.vectors, self.n_lists, axis=1) for block in (queries, candidates))
         for left, right in zip(*slices):
-            yield (left @ right.T).astype(object if kind is object else np.int64)
+            yield (left @ right.T).astype(object if left.dtype == object else np.int64)
 
 
-def _exact_type(queries: _Block, candidates: _Block) -> type:
-    """The fastest number type that holds every sum of products between two blocks exactly."""
-    largest = np.prod([np.linalg.norm(block.vectors, axis=1).max() for block in (queries, candidates)])
-    return np.float64 if largest < 2**52 else object
+def _in_exact_type(*blocks: _Block) -> list[_Block]:
+    """Two blocks in the fastest number type that holds every sum of products between them exactly."""
+    largest = np.prod([np.linalg.norm(block.vectors, axis=1).max(initial=0) for block in blocks])
+    return [block._replace(vectors=block.vectors.astype(np.float64 if largest < 2**52 else object)) for block in blocks]
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
@@ -89,7 +94,7 @@ def quantize(embedding: Column, scale: int = 256) -> Column:
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, n_lists: int = 2, block_size: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int, n_lists: int = 2, block_size: int = 32_768
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` candidates with the highest inner product.
 
@@ -98,17 +103,21 @@ def top_k_search(
     padded with zeros. Rows take no part if the id, the vector or a component is null. Of rows that share
     an id, the greatest vector counts. A score beyond the range of a long counts as the end of that range.
     If either table is empty, so is the result. Other columns are ignored.
+
+    A block holds about ``block_size`` vectors, or fewer if they are wide; this has no effect on the result.
+    Each side is shuffled once per block of the other, so larger blocks move less.
     """
     phases = _Phases(k, n_lists)
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
-    n_asking, n_offered = (max(1, -(-side.count() // block_size)) for side in (queries, candidates))
+    n_asking = _count_blocks(queries, block_size)
+    n_offered = _count_blocks(candidates, block_size, wanted=shuffle_partitions(candidates) / n_asking)
 
     def ask_all_blocks(asking: DataFrame, choose: Callable[[_Block, _Block], np.ndarray]) -> DataFrame:
         def answer(tile: pa.Table) -> pa.Table:
-            asked, offered = _read_blocks(tile)
-            answers = []
-            for start in range(0, len(asked.ids) if len(offered.ids) else 0, _QUERIES_AT_ONCE):
-                some = _Block(*(values[start : start + _QUERIES_AT_ONCE] for values in asked))
+            asked, offered = _in_exact_type(*_read_blocks(tile))
+            answers, at_once = [], math.ceil(_SCORES_AT_ONCE / max(len(offered.ids), 1))
+            for start in range(0, len(asked.ids) if len(offered.ids) else 0, at_once):
+                some = _Block(*(values[start : start + at_once] for values in asked))
                 answers.append(phases.resolve(some, offered, choose(some, offered)))
             return pa.Table.from_batches(answers, pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64())))
 
@@ -138,6 +147,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _count_blocks(vectors: DataFrame, block_size: int, wanted: float = 1) -> int:
+    """As many blocks as keep each within its bounds, and up to ``wanted`` if that leaves none small."""
+    n_rows, n_components = vectors.selectExpr("count(*)", "coalesce(sum(size(vector)), 0)").first()
+    needed = max(1, n_rows / block_size, n_components / _BLOCK_COMPONENTS)
+    return math.ceil(max(needed, min(wanted, n_rows / _SMALL_BLOCK)))
+
+
 def _copy_blocks(vectors: DataFrame, side: str, n_blocks: int, other_side: str, n_other: int) -> DataFrame:
     """Pack vectors with distinct ids into one row per block, and copy it for each block of the other side."""
     return (
@@ -148,11 +164,14 @@ def _copy_blocks(vectors: DataFrame, side: str, n_blocks: int, other_side: str,
 
 
 def _read_blocks(tile: pa.Table) -> Iterator[_Block]:
-    """The queries and then the candidates of a tile, padded to one width."""
+    """The queries and then the candidates of a tile, at the width beyond which one side has only zeros."""
     sides = [tile.filter(pc.field("side") == side)["members"] for side in ("asking", "offered")]
     sides = [members.combine_chunks().flatten() for members in sides]
     lengths = [members.field("vector").value_lengths().to_numpy() for members in sides]
+    width = min(own_lengths.max(initial=0) for own_lengths in lengths)
     for members, own_lengths in zip(sides, lengths):
-        vectors = np.zeros((len(members), np.concatenate(lengths).max()), np.int64)
-        vectors[enumerate_runs(own_lengths)] = members.field("vector").flatten().to_numpy()
+        vectors = np.zeros((len(members), width), np.int64)
+        row, column = enumerate_runs(own_lengths)
+        counts = column < width
+        vectors[row[counts], column[counts]] = members.field("vector").flatten().to_numpy()[counts]
         yield _Block(members.field("vec_id").to_numpy(), vectors, members.field("cutoff").to_numpy())

@@ -39,6 +39,14 @@ def test_odd_vectors_and_fewer_candidates_than_k(spark):
     assert sorted(top_k_search(vectors, vectors, 5).collect()) == plain_top_k(usable, usable, 5)
 
 
+def test_one_very_wide_vector_does_not_widen_its_block(spark):
+    draw = random.Random(0)
+    rows = [(vec_id, [draw.randint(-9, 9) for _ in range(3)]) for vec_id in range(9000)]
+    candidates = table(spark, rows, VECTORS).union(spark.sql("SELECT -1L, array_repeat(10L, 3000000)"))
+    found = top_k_search(table(spark, rows[:20], VECTORS), candidates, 5)
+    assert sorted(found.collect()) == plain_top_k(rows[:20], [*rows, (-1, [10] * 3)], 5)
+
+
 def test_either_side_may_be_empty(spark):
     none, one = table(spark, [], VECTORS), table(spark, [(1, [1])], VECTORS)
     assert top_k_search(none, one, 5).collect() == top_k_search(one, none, 5).collect() == []
