@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 from railweave.llm.html_outline import CONTAINERS, HEADINGS, Element, outline
@@ -17,6 +18,18 @@ _ARTICLE_CLASS = re.compile(r"article|content|entry|post|story|main", re.IGNOREC
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+$|\d{4,}")
 _VARYING_CLASS = re.compile(r"(tag|category|author|lang|is|has)[-_]")
 
+# An inset is a named box of a few blocks inside an article, such as an appeal to subscribe.
+_INSET_TAGS = ("div", "section", "p")
+_INSET_BLOCKS = 4
+
+
+class Inset(NamedTuple):
+    """A box with the numbers of its blocks. Its ``key`` is a hash of its generalised tag and classes and its text."""
+
+    key: int
+    n_chars: int
+    blocks: range
+
 
 class Candidate(NamedTuple):
     """Sibling containers with the same tag and classes, which are read as parts of one text."""
@@ -35,10 +48,24 @@ class ScoredPage:
         self._settle_furniture()
         self.candidates = sorted(self._score_containers(), key=lambda candidate: -candidate.score)
 
-    def text(self, candidate: Candidate) -> str:
-        """The candidate's blocks without furniture, in page order and parted by empty lines."""
-        blocks = (block for part in candidate.parts for block in self._blocks[part.first : part.end])
-        return "\n\n".join(text for holder, text in blocks if not holder.furniture)
+    def text(self, candidate: Candidate, fixtures: Collection[int] = ()) -> str:
+        """The candidate's blocks without furniture or the insets with these keys, parted by empty lines."""
+        insets = self.insets(candidate) if fixtures else ()
+        fixed = {number for inset in insets if inset.key in fixtures for number in inset.blocks}
+        return self._join(number for number in _block_numbers(candidate) if number not in fixed)
+
+    def insets(self, candidate: Candidate) -> Iterator[Inset]:
+        """The boxes inside a candidate. Of several around the same blocks, the innermost counts."""
+        inside, boxes = set(candidate.parts), {}
+        for element in self._elements:
+            if element.parent in inside and not element.furniture:
+                inside.add(element)
+                if element.classes and element.tag in _INSET_TAGS and 0 < element.end - element.first <= _INSET_BLOCKS:
+                    boxes[range(element.first, element.end)] = element
+        for blocks, box in boxes.items():
+            text = self._join(blocks)
+            key = hashlib.blake2b(f"{_step(box)} {text}".encode(), digest_size=8).digest()
+            yield Inset(int.from_bytes(key, signed=True), len(text), blocks)
 
     def nominees(self, count: int) -> list[Candidate]:
         """The best candidates with different paths, of which none lies inside another."""
@@ -48,6 +75,10 @@ class ScoredPage:
                 chosen.append(candidate)
         return chosen
 
+    def _join(self, numbers: Iterable[int]) -> str:
+        blocks = (self._blocks[number] for number in numbers)
+        return "\n\n".join(text for holder, text in blocks if not holder.furniture)
+
     def _settle_furniture(self) -> None:
         """Add unnamed lists of links, spare what wraps the article or heads it, and pass the mark on to descendants."""
         chars, link_chars, links = Counter(), Counter(), Counter()
@@ -76,8 +107,8 @@ class ScoredPage:
         siblings = defaultdict(list)
         for element in content:
             if element in containers:
-                step = f"{element.tag}.{'.'.join(_generalise(element.classes))}"
-                paths[element] = hashlib.blake2b(paths[element.parent] + step.encode(), digest_size=8).digest()
+                steps = paths[element.parent] + _step(element).encode()
+                paths[element] = hashlib.blake2b(steps, digest_size=8).digest()
                 alike = element.classes or element.tag == "section"
                 siblings[(element.parent, element.tag, element.classes) if alike else element].append(element)
             else:
@@ -117,6 +148,14 @@ def _weigh_prose(content: list[Element]) -> tuple[Counter, set[Element]]:
     return scores, containers
 
 
+def _block_numbers(candidate: Candidate) -> Iterator[int]:
+    return (number for part in candidate.parts for number in range(part.first, part.end))
+
+
+def _step(element: Element) -> str:
+    return f"{element.tag}.{'.'.join(_generalise(element.classes))}"
+
+
 def _generalise(classes: tuple[str, ...]) -> list[str]:
     return sorted({_SERIAL_NUMBER.sub("", name) for name in classes if not _VARYING_CLASS.match(name)})
 

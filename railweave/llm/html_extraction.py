@@ -3,6 +3,7 @@
 A page alone can mislead: its article may be shorter than a notice or a thread of comments. But a
 host's pages share templates. Each page therefore nominates its best containers, Spark counts the votes
 per host and generalised tag-class path, and every page is read again along its host's winning paths.
+The same count finds the *fixtures*: boxes that the template puts, word for word, inside most articles.
 """
 
 import hashlib
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from railweave.llm.batches import portions
 from railweave.llm.html_containers import ScoredPage
 from railweave.parallel import join_salted
-from railweave.storage.workspace import materialize
+from railweave.storage.workspace import materialize, release
 
 _NOMINEES_PER_PAGE = 3
+_MIN_FIXTURE_ARTICLES = 5
 
 
 def extract_main_text(pages: DataFrame, max_templates: int = 8) -> DataFrame:
@@ -34,7 +36,7 @@ def extract_main_text(pages: DataFrame, max_templates: int = 8) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "html"):
-            texts, agreed = zip(*map(_read_along, batch["html"].to_pylist(), batch["paths"].to_pylist()))
+            texts, agreed = zip(*map(_read_along, *batch.select(["html", "paths", "fixtures"]).to_pydict().values()))
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "agreed": agreed})
 
     return (
@@ -50,6 +52,7 @@ def winning_paths(pages: DataFrame, max_templates: int = 8) -> DataFrame:
     A page divides one vote among its nominees by their scores. Equal texts at a path vote once, so what
     a template repeats cannot win, and copies of a page gain nothing. A path needs two different texts.
     One that does not lead must also be the favourite of its own pages, as that of a second template is.
+    ``fixtures`` are the keys of the insets that are the lesser part of most of the site's different articles.
     """
     schema = pa.schema({"site": pa.int64(), "path": pa.int64(), "text_id": pa.binary(), "vote": pa.float64()})
 
@@ -59,8 +62,7 @@ def winning_paths(pages: DataFrame, max_templates: int = 8) -> DataFrame:
             if ballots := [(site, *ballot) for site, html in pages_read for ballot in _ballots(html)]:
                 yield pa.record_batch(list(zip(*ballots)), schema=schema)
 
-    place = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("votes"), "path"))
-    return materialize(
+    tally = materialize(
         _with_site(pages)
         .where("site IS NOT NULL")
         .select("site", "html")
@@ -69,7 +71,16 @@ def winning_paths(pages: DataFrame, max_templates: int = 8) -> DataFrame:
         .agg(F.max("vote").cast("decimal(7, 6)").alias("vote"))
         .groupBy("site", "path")
         .agg(F.sum("vote").alias("votes"), F.count("*").alias("n_texts"))
-        .where("n_texts > 1")
+    )
+    winners = materialize(_leading_paths(tally, max_templates).join(_fixtures(tally), "site", "left"))
+    release(tally)
+    return winners
+
+
+def _leading_paths(tally: DataFrame, max_templates: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("votes"), "path"))
+    return (
+        tally.where("votes IS NOT NULL AND n_texts > 1")
         .withColumn("place", place)
         .where(F.col("place") <= max_templates)
         .where("place = 1 OR votes > n_texts / 2")
@@ -78,6 +89,18 @@ def winning_paths(pages: DataFrame, max_templates: int = 8) -> DataFrame:
     )
 
 
+def _fixtures(tally: DataFrame) -> DataFrame:
+    """Each fixture stands on most pages, so a site has about as few of them as one page has insets."""
+    turnout = tally.groupBy("site").agg(F.sum("votes").alias("turnout"))
+    insets = tally.where(f"votes IS NULL AND n_texts >= {_MIN_FIXTURE_ARTICLES}")
+    return (
+        join_salted(insets, turnout, ["site"], "path")
+        .where("n_texts > turnout / 2")
+        .groupBy("site")
+        .agg(F.collect_list("path").alias("fixtures"))
+    )
+
+
 def _with_site(pages: DataFrame) -> DataFrame:
     host = "regexp_extract(url, '://([^/?#]*)', 1)"
     return pages.selectExpr(
@@ -88,16 +111,20 @@ def _with_site(pages: DataFrame) -> DataFrame:
     )
 
 
-def _ballots(html: str) -> Iterator[tuple[int, bytes, float]]:
+def _ballots(html: str) -> Iterator[tuple[int, bytes, float | None]]:
+    """Each nominee's path, a hash of its text and its vote, followed by the keys of its insets without a vote."""
     page = ScoredPage(html)
     nominees = page.nominees(_NOMINEES_PER_PAGE)
     total = sum(nominee.score for nominee in nominees)
     for nominee in nominees:
-        yield nominee.path, hashlib.blake2b(page.text(nominee).encode(), digest_size=8).digest(), nominee.score / total
+        text = page.text(nominee)
+        text_id = hashlib.blake2b(text.encode(), digest_size=8).digest()
+        yield nominee.path, text_id, nominee.score / total
+        yield from ((inset.key, text_id, None) for inset in page.insets(nominee) if 2 * inset.n_chars < len(text))
 
 
-def _read_along(html: str, paths: list[int] | None) -> tuple[str, bool]:
+def _read_along(html: str, paths: list[int] | None, fixtures: list[int] | None) -> tuple[str, bool]:
     page = ScoredPage(html)
     best_at = {candidate.path: candidate for candidate in reversed(page.candidates)}
     agreed = [best_at[path] for path in paths or () if path in best_at]
-    return (page.text((agreed or page.candidates)[0]) if page.candidates else ""), bool(agreed)
+    return (page.text((agreed or page.candidates)[0], set(fixtures or ())) if page.candidates else ""), bool(agreed)

@@ -89,6 +89,24 @@ def test_a_host_outvotes_long_comments_and_repeated_notices(spark):
     assert all(row.by_consensus for row in found)
 
 
+def test_a_box_that_most_articles_of_a_host_share_goes_whatever_its_name(spark):
+    draw, box = random.Random(1), f"<div class=k3><p>{NOISE}</p></div>"
+    copied, rows, expected = prose(draw, 100), [], []
+
+    def add(host: str, article: str, *blocks: str) -> None:
+        rows.append((len(rows), f"http://{host}.example/", f"<article>{article}</article>"))
+        expected.append("\n\n".join(blocks))
+
+    for number in range(30):
+        one, two = prose(draw, 40), prose(draw, 40)
+        add("always", f"<p>{one}</p>{box}<p class=k4>{two}</p>", one, two)
+        add("seldom", f"<p>{one}</p>{box * (number < 6)}", one, *[NOISE] * (number < 6))
+        add("plain", f"<p>{one}</p><p>{NOISE}</p>", one, NOISE)
+        add("retitled", f"<h1>Title {number}</h1><div class=k3><p>{copied}</p></div>", f"Title {number}", copied)
+        add("mirror", f"<p>{copied}</p>{box}", copied, NOISE)
+    assert [row.text for row in sorted(extract_main_text(table(spark, rows, PAGES)).collect())] == expected
+
+
 def test_a_host_may_have_several_templates(spark):
     layouts = ["<div class=one><p>{}</div>"] * 6 + ["<section><p>{}</section>"] * 3 + ["<main>{}</main>"]
     rows = [(number, "http://a.example/", layout.format(f"Text {number}")) for number, layout in enumerate(layouts)]
