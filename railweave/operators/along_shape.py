@@ -1,6 +1,8 @@
 """Where along its trip's path each call lies, in order, even where the path loops or runs the other way."""
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,30 @@ SLACK_M = 0.9
 
 _COURSE = [*SHAPE, "pattern"]
 _SPLIT = 4
+_CELLS_AT_ONCE = 1 << 19
+
+
+class _Pieces(NamedTuple):
+    """Straight pieces of a line: how far along it they start, their lengths, first points and unit directions."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    origins: np.ndarray
+    headings: np.ndarray
+
+    def nearest(self, stations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each station and piece, how far into the piece its nearest place lies, and the distance to that."""
+        away = stations[:, None] - self.origins
+        ahead = np.clip((away * self.headings.conj()).real, 0, self.lengths)
+        return ahead, np.abs(away - ahead * self.headings)
 
 
 def calls_along_shapes(calls: DataFrame, positions: DataFrame, trips: DataFrame, points: DataFrame) -> DataFrame:
     """Each call of a trip that has a path, with its ``shape_id``, its place ``along_m`` and its station's ``offset_m``.
 
     Trips with the same shape and stations are one *course*, which is placed once. A task holds one course
-    at a time, and its work is the product of the course's calls and points.
+    at a time. Its work is the product of the course's calls and points, but its memory only grows with the
+    calls, and with the points times the square root of the calls.
     """
     points = materialize(points.select(*SHAPE, "shape_pt_sequence", "x", "y"))
     shaped = trips.join(usable_shapes(points), SHAPE).groupBy(*TRIP).agg(F.min("shape_id").alias("shape_id"))
@@ -69,32 +88,52 @@ def place_in_order(line: np.ndarray, stations: np.ndarray) -> tuple[np.ndarray,
     while True:
         origins = np.interp(starts, corners, line)
         headings = (np.interp(starts + lengths, corners, line) - origins) / np.maximum(lengths, 1e-9)
-        away = stations[:, None] - origins
-        ahead = np.clip((away * headings.conj()).real, 0, lengths)
-        costs = np.abs(away - ahead * headings)
-        forward = _least_sums(costs)
-
-        along, piece = np.empty(len(stations)), len(starts) - 1
-        for call in reversed(range(len(stations))):
-            piece = forward[call, : piece + 1].argmin()
-            along[call] = min(starts[piece] + ahead[call, piece], corners[-1])
-        along = np.maximum.accumulate(along)
+        along, through = _assign_in_order(_Pieces(starts, lengths, origins, headings), stations)
+        along = np.maximum.accumulate(np.minimum(along, corners[-1]))
         offsets = np.abs(np.interp(along, corners, line) - stations)
-        if offsets.sum() <= forward[-1].min() + SLACK_M * len(stations):
+        if offsets.sum() <= through.min() + SLACK_M * len(stations):
             return along, offsets
 
-        through = forward + _least_sums(costs[::-1, ::-1])[::-1, ::-1] - costs
-        promising = through.min(axis=0) <= offsets.sum()
+        promising = through <= offsets.sum()
         lengths = lengths[promising] / _SPLIT
         starts = (starts[promising, None] + lengths[:, None] * np.arange(_SPLIT)).ravel()
         lengths = np.repeat(lengths, _SPLIT)
 
 
-def _least_sums(costs: np.ndarray) -> np.ndarray:
-    """For each call and piece, the least cost of the calls up to that one, if it lies on that piece."""
+def _assign_in_order(pieces: _Pieces, stations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each call's place in the cheapest ordered assignment to pieces, and per piece the least cost of one using it.
+
+    The table of calls by pieces is never held whole. A forward sweep keeps one row per block of calls,
+    from which the backward sweep computes the block again.
+    """
+    n_pieces = len(pieces.starts)
+    size = max(math.isqrt(len(stations)), _CELLS_AT_ONCE // n_pieces)
+    firsts, before = range(0, len(stations), size), [np.zeros(n_pieces)]
+    for first in firsts[:-1]:
+        _, costs = pieces.nearest(stations[first : first + size])
+        before.append(_least_sums(costs, before[-1])[-1].copy())
+
+    along, piece = np.empty(len(stations)), n_pieces - 1
+    after, through = np.zeros(n_pieces), np.full(n_pieces, np.inf)
+    for first in reversed(firsts):
+        ahead, costs = pieces.nearest(stations[first : first + size])
+        forward, backward = _least_sums(costs, before.pop()), np.flip(_least_sums(np.flip(costs), np.flip(after)))
+        after, through = backward[0], np.minimum(through, (forward + backward - costs).min(axis=0))
+        for call in reversed(range(len(costs))):
+            piece = forward[call, : piece + 1].argmin()
+            along[first + call] = pieces.starts[piece] + ahead[call, piece]
+    return along, through
+
+
+def _least_sums(costs: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """For each call and piece, the least cost of the calls up to that one, if it lies on that piece.
+
+    ``previous`` holds these sums for the call before the first.
+    """
     sums = costs.copy()
-    for call in range(1, len(costs)):
-        sums[call] += np.minimum.accumulate(sums[call - 1])
+    for row in sums:
+        row += np.minimum.accumulate(previous)
+        previous = row
     return sums
 
 

@@ -1,6 +1,7 @@
 """Simplified and inferred paths."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from railweave.feeds import FeedSet
 from railweave.jobs.upkeep import write_inferred_shapes
 from railweave.network import RailNetwork
+from railweave.operators import along_shape
 from railweave.operators.along_shape import place_in_order
 from railweave.operators.shapes import shape_points, simplify_shapes
 from railweave.operators.track import infer_shapes
@@ -139,3 +141,23 @@ def test_calls_are_placed_in_order_and_nearly_best_on_tangled_lines(seed):
     assert 0 <= along[0] and (np.diff(along) >= 0).all() and along[-1] <= corners[-1]
     assert offsets == pytest.approx(np.abs(np.interp(along, corners, line) - stations))
     assert offsets.sum() <= least[-1] + len(stations)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_placing_calls_block_by_block_changes_nothing(seed, monkeypatch):
+    line, stations = np.random.default_rng(seed).uniform(0, 2000, (2, 30, 2)) @ [1, 1j]
+    at_once = place_in_order(line, stations)
+    monkeypatch.setattr(along_shape, "_CELLS_AT_ONCE", 1)
+    assert np.array_equal(place_in_order(line, stations), at_once)
+
+
+def test_a_very_long_trip_is_placed_in_little_memory():
+    line, places = np.linspace(0, 100_000, 1001) + 0j, np.linspace(0, 100_000, 20_000)
+    tracemalloc.start()
+    try:
+        along, offsets = place_in_order(line, places + 5j)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(along, places) and np.allclose(offsets, 5)
+    assert peak_bytes < 64 << 20
