@@ -107,7 +107,6 @@ def _with_postings(passage_terms: DataFrame, templates: DataFrame) -> DataFrame:
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "weight")).alias("postings"))
     )
-    release(terms)
     if n_postings <= _MAX_BROADCAST_POSTINGS:
         found = passage_terms.join(F.broadcast(index), "term", "left")
     else:
