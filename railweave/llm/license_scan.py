@@ -17,7 +17,7 @@ UNRECOGNISED = "NOASSERTION"
 # The templates' terms are broadcast up to this number. The whole SPDX list has about a million.
 _MAX_BROADCAST_POSTINGS = 2_000_000
 
-_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
+_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib|apache|bsd|gpl|mit))?$"
 
 # Words of which a sentence of legal text is likely to have one.
 _CUES = (
@@ -28,6 +28,15 @@ _CUES = (
 # A copyright line names a holder and a year, which no template has.
 _HOLDER = r"(?m)^[^\w\n]*copyright\W*(c\W+)?\d{4}(?!.*licen).*?(?=all rights|$)"
 
+# A title often has its version on the next line, which has no cue.
+_BREAK_BEFORE_VERSION = r"(licen[cs]e,?)\s++(?=version)"
+
+# Besides as a whole, a licence file is matched by so many of its first paragraphs: from a title to a short licence.
+_OPENING_PARAGRAPHS = (1, 2, 3, 4, 6, 8, 12, 16)
+
+# Which match prevails, best first. A licence file opens with its own licence, and those of bundled code follow.
+_OPENS_FILE, _GRANTS, _RESERVES, _UNMATCHED = range(4)
+
 
 def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Each ``doc_id``, ``repo`` and ``path`` with its ``license``, ``similarity``, ``origin`` and ``license_path``.
@@ -36,10 +45,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     anywhere in the file's ``text``, or ``inherited``; all four are null if nothing applies. A licence file
     that resembles no template, even a null or empty one, is ``NOASSERTION`` and still hides those above it.
 
-    Among notices of a file, or licence files of a directory, a granted licence beats "all rights reserved",
-    then the higher similarity wins, and then the first by name. A file with a null ``repo`` or ``path``
-    neither inherits nor passes anything on. Every row gives one row, also if its id is null or repeated,
-    so an empty table gives none. Texts of any length are searched whole, and other columns are ignored.
+    Among notices of a file, or licence files of a directory, the licence with which a licence file opens beats
+    any other, and a granted licence beats "all rights reserved". Then the higher similarity wins, and then
+    the first by name. A file with a null ``repo`` or ``path`` neither inherits nor passes anything on. Every
+    row gives one row, also if its id is null or repeated, so an empty table gives none. Texts of any length
+    are searched whole, and other columns are ignored.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.substring_index("path", "/", -1).rlike(_LICENSE_FILE).eqNullSafe(True)
@@ -51,7 +61,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
         .drop("steps")
     )
     matches = _best_matches(listed, templates, min_similarity)
-    unmatched = f"(2 AS standing, 1D AS distance, '{UNRECOGNISED}' AS license)"
+    unmatched = f"({_UNMATCHED} AS standing, 1D AS distance, '{UNRECOGNISED}' AS license)"
     own = F.expr(f"if(is_license_file, coalesce(match, {unmatched}), match)")
     matched = materialize(listed.drop("passages").join(matches, "file_key", "left").withColumn("match", own))
     release(listed)
@@ -68,13 +78,30 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """The runs of sentences with a cue, which it takes three others to break, and a licence file as a whole."""
+    """Each ``text`` within a file that may state a licence, with the best ``standing`` that its match can have."""
+
+    def ranked(texts: Column, standing: int) -> Column:
+        return F.transform(texts, lambda passage: F.struct(passage.alias("text"), F.lit(standing).alias("standing")))
+
     lowered = F.lower(text)
-    sentences = F.split(F.regexp_replace(lowered, _HOLDER, ""), r"\n|(?<=\S\S[.!?]) ")
+    openings = F.when(is_license_file, _openings(lowered)).otherwise(F.array())
+    notices = F.when(_has_cue(lowered), _notices(lowered)).otherwise(F.array())
+    return F.concat(ranked(openings, _OPENS_FILE), ranked(notices, _GRANTS)).alias("passages")
+
+
+def _openings(text: Column) -> Column:
+    """A text's first paragraphs in growing numbers, and all of it."""
+    paragraphs = F.split(F.regexp_replace(text, _HOLDER, ""), r"\n\s*\n")
+    beginnings = F.transform(F.lit(list(_OPENING_PARAGRAPHS)), lambda n: F.array_join(F.slice(paragraphs, 1, n), "\n"))
+    return F.array_union(beginnings, F.array(F.array_join(paragraphs, "\n")))
+
+
+def _notices(text: Column) -> Column:
+    """The runs of sentences with a cue, which it takes three others to break."""
+    tidied = F.regexp_replace(F.regexp_replace(text, _HOLDER, ""), _BREAK_BEFORE_VERSION, "$1 ")
+    sentences = F.split(tidied, r"\n|(?<=\S\S[.!?]) ")
     legal = F.transform(sentences, lambda sentence: F.when(_has_cue(sentence), sentence).otherwise(""))
-    runs = F.filter(F.split(F.array_join(legal, "\n"), r"\n{4,}"), _has_cue)
-    notices = F.when(_has_cue(lowered), runs).otherwise(F.array())
-    return F.when(is_license_file, F.array_prepend(notices, lowered)).otherwise(notices).alias("passages")
+    return F.filter(F.split(F.array_join(legal, "\n"), r"\n{4,}"), _has_cue)
 
 
 def _has_cue(text: Column) -> Column:
@@ -120,7 +147,7 @@ def _idf(n_with_term: Column, n_licenses: int) -> Column:
 
 def _best_matches(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The best ``match`` of each ``file_key`` that has one. A passage that many files share is scored once."""
-    passages = files.selectExpr("file_key", "explode(passages) AS text").withColumn("passage", F.unhex(F.md5("text")))
+    passages = files.selectExpr("file_key", "inline(passages)").withColumn("passage", F.unhex(F.md5("text")))
     scores = (
         _term_counts(passages.select("passage", "text").distinct(), "passage")
         .transform(_with_postings, templates)
@@ -131,10 +158,10 @@ def _best_matches(files: DataFrame, templates: DataFrame, min_similarity: float)
         .agg(F.expr("round(sum(own * weight), 9) AS similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    match = f"min((int(license = '{PROPRIETARY}') AS standing, 1 - similarity AS distance, license)) AS match"
-    best = materialize(scores.groupBy("passage").agg(F.expr(match)))
-    matched = join_salted(passages.drop("text"), best, ["passage"], "file_key")
-    return matched.groupBy("file_key").agg(F.min("match").alias("match"))
+    closest = f"min((license = '{PROPRIETARY}' AS reserves, 1 - similarity AS distance, license)) AS closest"
+    best = materialize(scores.groupBy("passage").agg(F.expr(closest)).select("passage", "closest.*"))
+    match = f"min((if(reserves, {_RESERVES}, standing) AS standing, distance, license)) AS match"
+    return join_salted(passages.drop("text"), best, ["passage"], "file_key").groupBy("file_key").agg(F.expr(match))
 
 
 def _inherited(files: DataFrame) -> DataFrame:

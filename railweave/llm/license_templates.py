@@ -27,6 +27,32 @@ _NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
 
+# The titles with which the full texts of long licences begin.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Artistic-1.0": 'The "Artistic License"',
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "CC-BY-4.0": "Attribution 4.0 International",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives 4.0 International",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 # The published texts of the short licences, and the standard headers of the long ones.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -93,11 +119,12 @@ TEXTS = {
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    """Rows of ``license`` and ``text``: full texts or headers, one-line notices and SPDX tags."""
+    """Rows of ``license`` and ``text``: full texts or headers, titles, one-line notices and SPDX tags."""
     templates = [
         *TEXTS.items(),
+        *TITLES.items(),
         *((spdx_id, f"Licensed under {name}.") for spdx_id, names in _NAMES.items() for name in names),
-        *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in _NAMES),
+        *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in _NAMES | TITLES),
     ]
     rows = ({"license": spdx_id, "text": text} for spdx_id, text in templates)
     return constant_table(spark, rows, "license: string, text: string")
