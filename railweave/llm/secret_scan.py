@@ -53,7 +53,11 @@ BASE_RULES = (
 
 # Published formats of credentials: PEM keys, prefixed service tokens, JSON Web Tokens and passwords in URLs.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]+-----)?"),
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:\s*+(?:Proc-Type|DEK-Info|Version|Comment): .*+)*+"
+        r"[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]+-----)?",
+    ),
     SecretRule("service_token", r"(?=[gxsA])\b(?:gh[pousr]_|github_pat_|glpat-|xox[abpr]-|sk_live_|AIza)[\w-]{20,}"),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("url_password", r"://[^\s:/@]++:[^\s/@]{4,}+@"),

@@ -54,6 +54,19 @@ def test_known_formats_add_spans(spark):
     assert [row.spans for row in found] == [[(kind, 2, 2 + len(text))] for kind, text in texts.items()]
 
 
+def test_no_part_of_an_escaped_encrypted_or_armoured_key_survives_redaction(spark):
+    def made_up_key(label: str, line_break: str, *headers: str) -> str:
+        return line_break.join([f"-----BEGIN {label}-----", *headers, "TUFERSBV", "UA==", f"-----END {label}-----"])
+
+    keys = [
+        made_up_key("PRIVATE KEY", r"\n"),
+        made_up_key("RSA PRIVATE KEY", "\r\n", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00", ""),
+        made_up_key("PGP PRIVATE KEY BLOCK", "\n", *["Comment: made up"] * 20_000, ""),
+    ]
+    redacted = redact_secrets(table(spark, enumerate(f'a "{key}" b' for key in keys)), BlobLedger(spark), mark="#")
+    assert [row.text for row in redacted.collect()] == ['a "#" b'] * 3
+
+
 def test_only_unseen_blobs_and_rules_are_scanned(spark, tmp_path):
     ledger = BlobLedger(spark, str(tmp_path / "ledger"))
     word, longer_word = SecretRule("word", "x+"), SecretRule("word", "x+", min_length=2)
