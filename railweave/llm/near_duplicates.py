@@ -67,9 +67,19 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """One row, with all its columns, for the smallest ``doc_id`` of each class. Rows without an id go."""
+    """One row, with all its columns, for the smallest ``doc_id`` of each class. Rows without an id go.
+
+    Of rows that share that id, the one whose text has the most bytes stays. A hash of all columns
+    settles a tie, so the choice depends neither on the order of the rows nor on which tasks ran twice.
+    """
     kept = near_duplicate_classes(docs, resemblance).where("kept").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs["*"])
+    return (
+        docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
+        .groupBy("doc_id")
+        .agg(F.expr("max_by(row, (octet_length(row.text), xxhash64(string(row)))) AS row"))
+        .join(kept, "doc_id", "left_semi")
+        .select("row.*")
+    )
 
 
 def _sketch_documents(texts: DataFrame, resemblance: Resemblance) -> DataFrame:

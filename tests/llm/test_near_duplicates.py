@@ -119,6 +119,15 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert sorted(kept.collect(), key=lambda row: row.doc_id) == [("extra", "one text", 3), ("extra", None, 6)]
 
 
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_the_order(spark):
+    rows = [(1, None, {}), (1, "short", {}), (1, "the longest", {}), (2, "tied", {"a": 1}), (2, "tied", {"b": 2})]
+    schema = "doc_id long, text string, row map<string, int>"
+    forwards, backwards = (
+        drop_near_duplicates(spark.createDataFrame(rows[::step], schema)).sort("doc_id").collect() for step in (1, -1)
+    )
+    assert forwards == backwards and [row.text for row in forwards] == ["the longest", "tied"]
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(table(spark, [])).collect() == []
 
