@@ -79,19 +79,34 @@ class ScoredPage:
         blocks = (self._blocks[number] for number in numbers)
         return "\n\n".join(text for holder, text in blocks if not holder.furniture)
 
+    def _headlines(self) -> set[Element]:
+        """Every ``h1``. Where all text seems to lie in furniture, also the ``h2`` of whatever looks like an article."""
+        furnished = set()
+        for element in self._elements:
+            if element.furniture or element.parent in furnished:
+                furnished.add(element)
+        buried = all(holder in furnished for holder, _ in self._blocks)
+        return {
+            element
+            for element in self._elements
+            if element.tag == "h1" or buried and element.tag == "h2" and _looks_like_article(element.parent)
+        }
+
     def _settle_furniture(self) -> None:
         """Add unnamed lists of links, spare what wraps the article or heads it, and pass the mark on to descendants."""
         chars, link_chars, links = Counter(), Counter(), Counter()
-        titled, wrappers, page_chars = set(), set(), sum(element.own_chars for element in self._elements)
+        titled, wrappers, page_chars = self._headlines(), set(), sum(element.own_chars for element in self._elements)
+        headed = {element.parent for element in self._elements if element.tag in HEADINGS}
         for element in reversed(self._elements[1:]):
-            if element.tag == "h1" or element in titled:
-                titled |= {element, element.parent}
-            if element.tag == "main" or element.tag == "article" and element in titled or element in wrappers:
+            if element in titled:
+                titled.add(element.parent)
+            if element.is_main or element.tag == "article" and element in titled or element in wrappers:
                 wrappers |= {element, element.parent}
             own = element.own_chars, element.own_link_chars, element.own_links
             n_chars, n_linked, n_links = (sums[element] + n for sums, n in zip((chars, link_chars, links), own))
             is_menu = element.tag in ("ul", "ol", "div", "section", "td") and n_links >= 3 and n_linked > 0.7 * n_chars
-            is_heading = element in titled and element.parent.tag in _TAG_BONUS and not is_menu
+            has_heading = element in titled or element.tag == "header" and element in headed
+            is_heading = has_heading and element.parent.tag in _TAG_BONUS and not is_menu
             is_body = element in titled and element.tag in ("div", "form") and n_chars - n_linked > page_chars / 2
             element.furniture = (element.furniture or is_menu) and not (element in wrappers or is_heading or is_body)
             if not element.furniture:
@@ -164,6 +179,10 @@ def _class_bonus(element: Element) -> float:
     return _CLASS_BONUS if any(map(_ARTICLE_CLASS.search, element.classes)) else 1.0
 
 
+def _looks_like_article(element: Element) -> bool:
+    return element.tag == "article" or not element.furniture and _class_bonus(element) > 1
+
+
 def _bonus(element: Element) -> float:
     return _TAG_BONUS.get(element.tag, 1.0) * _class_bonus(element)
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Elements by the part that they play in a page.
 _RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
@@ -32,10 +33,13 @@ _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu
     breadcrumb breadcrumbs pagination pager toolbar masthead header footer contentinfo sidebar aside complementary
     widget related recommended share sharing social newsletter subscribe signup login search cookie cookies consent
-    notice alert popup modal dialog comment comments replies""".split()
+    notice alert popup modal dialog comment comments commentlist replies respond disqus adsbygoogle""".split()
 )
 _QUALIFIERS = frozenset("has with without no is tag category".split())
 
+# A section's id of so many words is made from its heading, and so tells its topic and not its part in the page.
+_SLUG_WORDS = 3
+
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
     r"|<!--(?:-?>|.*?-->|.*)"
@@ -44,6 +48,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*+)?(?:>|\Z)|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -58,6 +63,7 @@ class Element:
     furniture: bool
     unseen: bool
     first: int
+    is_main: bool = False
     end: int = 0
     own_chars: int = 0
     own_link_chars: int = 0
@@ -93,6 +99,16 @@ def outline(html: str) -> Outline:
     return reader.finish()
 
 
+class _Traits(NamedTuple):
+    """What an element's attributes say. Without classes, its id stands for them."""
+
+    classes: tuple[str, ...] = ()
+    furniture: bool = False
+    hidden: bool = False
+    is_main: bool = False
+    is_bookmark: bool = False
+
+
 class _Reader:
     def __init__(self) -> None:
         self.outline = Outline()
@@ -111,7 +127,9 @@ class _Reader:
         if tag in _VOID or tag in ("html", "head", "body") or tag == "svg" and attributes.endswith("/"):
             self._break_line(tag)
             return
-        classes, furniture, hidden = _describe(attributes)
+        traits = _describe(tag, attributes) if attributes else _Traits()
+        if traits.is_bookmark:
+            return
         if tag in _BLOCKS:
             while self.holders[-1].tag == "p" or self.holders[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
@@ -119,9 +137,13 @@ class _Reader:
         elif tag == "a":
             self.end("a")
             self.holders[-1].own_links += 1
-        furniture = tag in _FURNITURE or furniture and tag not in HEADINGS
-        unseen = self.open[-1].unseen or hidden or tag in _UNSEEN or furniture and tag not in _BLOCKS
-        element = Element(tag, classes, self.holders[-1], furniture, unseen, len(self.outline.blocks))
+        holder = self.holders[-1]
+        if tag == "th" and holder.tag == "tr":
+            holder.furniture = False
+        furniture = tag in _FURNITURE or traits.furniture and not self._is_named_for_its_text(tag)
+        unseen = self.open[-1].unseen or traits.hidden or tag in _UNSEEN or furniture and tag not in _BLOCKS
+        is_main = tag == "main" or traits.is_main
+        element = Element(tag, traits.classes, holder, furniture, unseen, len(self.outline.blocks), is_main)
         self.open.append(element)
         self.n_open[tag] += 1
         if tag in _BLOCKS:
@@ -142,6 +164,10 @@ class _Reader:
             self._close()
         return self.outline
 
+    def _is_named_for_its_text(self, tag: str) -> bool:
+        """A "header" of a table and a "comment" in highlighted code are no furniture."""
+        return tag in HEADINGS or tag == "th" or tag == "span" and self.n_open["pre"] + self.n_open["code"] > 0
+
     def _break_line(self, tag: str) -> None:
         if tag == "br":
             self.text(" ")
@@ -164,14 +190,17 @@ class _Reader:
             self.pending.clear()
 
 
-def _describe(attributes: str) -> tuple[tuple[str, ...], bool, bool]:
-    """An element's sorted classes or else its id, whether its names mark it as furniture, and whether it is hidden."""
-    if not attributes:
-        return (), False, False
+def _describe(tag: str, attributes: str) -> _Traits:
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     classes, ids, roles = (values.get(name, "").split() for name in ("class", "id", "role"))
-    names = classes + ids + roles
-    parts = ([word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+", name)] for name in names)
-    furniture = any(not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS for words in parts)
+    names = classes + roles + [name for name in ids if tag != "section" or len(_name_words(name)) < _SLUG_WORDS]
+    furniture = values.get("aria-label", "").lower() in _FURNITURE_WORDS or any(
+        not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS for words in map(_name_words, names)
+    )
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE_STYLE.search(values["style"]))
-    return tuple(sorted(classes or ids)), furniture, hidden
+    is_bookmark = tag == "a" and bool(values) and values.keys() <= {"name", "id"}
+    return _Traits(tuple(sorted(classes or ids)), furniture, hidden, "main" in roles, is_bookmark)
+
+
+def _name_words(name: str) -> list[str]:
+    return [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name) if not word.isdigit()]

@@ -17,6 +17,7 @@ from tests.llm.corpus import prose, stored_rows, table
 PAGES = "page_id long, url string, html string"
 NOISE = "Words that are no part of the article, and that go on for longer than it does."
 STORY = "<h1>Title</h1><p>First paragraph.</p><p>Second paragraph.</p>"
+LESSER_STORY = STORY.replace("h1", "h2")
 
 
 def read_alone(page: str) -> str:
@@ -36,6 +37,10 @@ def read_alone(page: str) -> str:
         ("<article><p>text</p><p><a href=x>only a link</a></p></article>", "text\n\nonly a link"),
         ("<p>&#" + "9" * 5000 + ";</p>", "�"),
         ("plain text", "plain text"),
+        ("<pre><code>x = 1 <span class=hljs-comment># why</span></code></pre>", "x = 1 # why"),
+        ("<article><table><tr class=header><th class=col-header>Name<tr><td>v</table></article>", "Name\n\nv"),
+        ("<section id=binary-search-trees>Trees</section><section id=reader-comments-2>Nice</section>", "Trees"),
+        (f"<div id=comments><h2>Comments</h2><article>{NOISE}</article></div>", ""),
         (f"<title>t</title><nav>{NOISE}</nav><footer>{NOISE}</footer>", ""),
     ],
 )
@@ -53,6 +58,12 @@ def test_blocks(page, text):
         f"<form><div class='content-sidebar'><article>{STORY}</article></div></form>",
         f"<nav>Home</nav><div class='layout sidebar-left'>{STORY}<div class=sidebar>Links</div></div>",
         f"<div>{STORY}<ul><li><a>Home</a><li><a>News</a><li><a>About</a></ul></div>",
+        f"<div class=content-sidebar-wrap><article class=comments-open>{LESSER_STORY}</article></div>",
+        f"<form><div id=menu>Home</div><div id=content>{LESSER_STORY}</div></form>",
+        f"<div class=sidebar-right><div role=main>{LESSER_STORY}</div><aside>{NOISE}</aside></div>",
+        f"<article><a name=top>{STORY}</article><div>{NOISE}</div>",
+        f"<article>{STORY}<div id=ad1>Buy</div><div aria-label=Advertisement>Buy</div><ol class=commentlist><li>Hi",
+        "<article><header><h2>Title</h2></header><p>First paragraph.<p>Second paragraph.</article>",
         "<article><header><h1>Title</h1></header><div><p>First paragraph.<p>Second paragraph.</div></article>",
         "<div><h1>Title</h1><div class=content><p>First paragraph.<p>Second paragraph.</div></div>",
         "<section><h1>Title</h1><p>First paragraph.</section><div>Buy!</div><section>Second paragraph.</section>",
