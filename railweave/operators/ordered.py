@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from railweave.storage.workspace import materialize
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -107,6 +109,16 @@ def with_position(frame: DataFrame, ordering: Ordering, name: str = "position")
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
+def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number the rows of each group from 1 by ``order``: columns of any type, without nulls, that identify a row.
+
+    The slices are Spark's own ranges, which hold equal shares of the rows however many tie in the first columns.
+    They are drawn from a sample, so they are stored before they are used twice.
+    """
+    ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return with_position(ranged, Ordering(tuple(keys), "_range", tuple(order), width=1), name).drop("_range")
+
+
 def _fits_one_slice(frame: DataFrame, ordering: Ordering) -> bool:
     return frame.where(f"`{ordering.by}` >= {ordering.width} OR `{ordering.by}` <= -{ordering.width}").isEmpty()
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from railweave.operators.ordered import Ordering, Running, with_next, with_position, with_running
+from railweave.operators.ordered import Ordering, Running, with_next, with_position, with_rank, with_running
 from tests.compare import assert_same_rows
 from tests.datasets import frame, rows_of
 
@@ -44,6 +44,22 @@ def test_positions(rows, ordering, plain):
     assert_same_rows(rows_of(with_position(rows, ordering)), rows_of(expected))
 
 
+@pytest.fixture
+def unmerged_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_ranks_of_a_hot_group_that_ties_but_for_a_text_are_shared_out(spark, unmerged_partitions):
+    tied = spark.range(8000).selectExpr("if(id < 7000, -1, id % 50) AS key", "0 AS place", "string(id) AS tie")
+    ranked = with_rank(tied, ["key"], ["place", "tie"])
+    expected = tied.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY tie) AS position")
+    assert_same_rows(rows_of(ranked), rows_of(expected))
+    slices = spark.read.parquet(*ranked.inputFiles()).groupBy("_range").count()
+    assert max(size for _, size in rows_of(slices)) < 2000
+
+
 def test_running_totals_in_both_directions(rows, ordering, plain):
     value = F.col("value")
     earlier, later = plain.rowsBetween(Window.unboundedPreceding, -1), plain.rowsBetween(1, Window.unboundedFollowing)
