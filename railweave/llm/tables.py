@@ -3,7 +3,7 @@
 * ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``;
 * ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents;
 * ``pages``: ``page_id``, ``url``, ``html``;
-* ``embeddings``: ``vec_id``, ``embedding``.
+* ``embeddings``: ``vec_id``, ``embedding``, ``label``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
