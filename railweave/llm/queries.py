@@ -8,17 +8,22 @@ from railweave.llm.html_extraction import extract_main_text
 from railweave.llm.minmax import Resemblance
 from railweave.llm.near_duplicates import near_duplicate_classes
 from railweave.llm.packing import cut_into_pieces, pack_pieces
+from railweave.llm.periodic_runs import find_periodic_runs, most_repeated
 from railweave.llm.quality_ranker import Ranker, fit_ranker, preferences_from_labels, rank_documents
 from railweave.llm.quality_rules import DecisionList, judge_documents, learn_decision_list
 from railweave.llm.secret_scan import BASE_RULES, BlobLedger, format_spans, scan_for_secrets
 from railweave.llm.selection import is_held_out
 from railweave.llm.tables import read_corpus_table, read_training_labels
 from railweave.llm.top_k import quantize, top_k_search
+from railweave.llm.toxicity import fit_toxicity, score_toxicity
 from railweave.llm.url_filter import judge_urls, url_rules
+from railweave.llm.vector_codes import compress_vectors
 from railweave.parallel import join_salted
+from railweave.storage.workspace import materialize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+TOXIC_FROM_SCORE = 0.7
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
@@ -72,6 +77,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "quantile")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, predicted label and worst word. A third of the labels is held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = is_held_out(F.col("doc_id"), n_folds=3, fold=1)
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "word")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the most repeated one, and digests of all and of the collapsed text."""
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return (
+        find_periodic_runs(docs)
+        .withColumn("top", most_repeated(F.col("runs")))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "top.*",
+            "1000 * top.length div top.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class among those that share at least 80% of their word pairs, and whether it stays."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words=2))
@@ -96,6 +127,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four-byte code and its error, the error of its label in all, and a digest of the codebooks."""
+    codes, codebooks, _ = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), carried=["label"])
+    # Within a struct, null labels equal each other.
+    grouped = codes.withColumn("label", F.struct("label"))
+    totals = materialize(grouped.groupBy("label").agg(F.try_sum("error").alias("label_error"), F.expr("count(*) AS n")))
+    digest = F.sha2(F.lit(",".join(map(str, codebooks.ravel()))), 256).alias("codebooks_sha256")
+    return join_salted(grouped, totals, ["label"], "vec_id", "n").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest, "clipped"
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the digests of both results."""
     tokenizer = load_tokenizer(vocabulary)

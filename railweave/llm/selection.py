@@ -15,9 +15,9 @@ def join_by_id(docs: DataFrame, marks: DataFrame, how: str = "inner") -> DataFra
     return docs.join(F.broadcast(marks) if marks.count() <= MAX_BROADCAST_IDS else marks, "doc_id", how)
 
 
-def is_held_out(doc_id: Column, n_folds: int = 5) -> Column:
-    """Whether a document belongs to the fold that no model learns from. A null id does not."""
-    return (F.crc32(doc_id.cast("string").cast("binary")) % n_folds).eqNullSafe(0)
+def is_held_out(doc_id: Column, n_folds: int = 5, fold: int = 0) -> Column:
+    """Whether a document belongs to the fold that a model does not learn from. A null id does not."""
+    return (F.crc32(doc_id.cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
 def sample_labels(labels: DataFrame, max_labels: int) -> DataFrame:
