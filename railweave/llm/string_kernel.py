@@ -87,7 +87,7 @@ def _subsequences(words: Sequence[str], decay: float) -> Iterator[_Block]:
 
 
 def _norms(codes: np.ndarray, decay: float) -> np.ndarray:
-    """The root of each word's kernel with itself: over equal middle characters, the matches before times those after."""
+    """The root of each word's kernel with itself: per equal middle character, matches before times matches after."""
     gaps = np.subtract.outer(*[np.arange(codes.shape[1])] * 2) - 1
     fading = np.tril(decay ** np.abs(gaps), -1)
     equal = (codes[:, :, None] == codes[:, None, :]).astype(float)

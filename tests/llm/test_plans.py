@@ -35,7 +35,7 @@ def test_native_operators_run_no_python_and_no_cross_join(spark, small_dir, monk
 def test_templates_too_many_to_broadcast_give_the_same_licences(spark, small_dir, monkeypatch):
     by_broadcast = licenses(spark, small_dir).sort("doc_id").collect()
     monkeypatch.setattr(license_scan, "_MAX_BROADCAST_POSTINGS", 0)
-    monkeypatch.setattr(parallel, "MAX_SALTS", 2)
+    monkeypatch.setattr(parallel, "MIN_SALTED_ROWS", 2)
     assert licenses(spark, small_dir).sort("doc_id").collect() == by_broadcast
     assert any(row.license for row in by_broadcast)
 
