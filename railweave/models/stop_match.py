@@ -18,7 +18,6 @@ from railweave.operators.proximity import CELL, pairs_within, with_cell
 from railweave.operators.station_review import surveyed_stops
 from railweave.operators.stations import Stations
 from railweave.operators.timetable import SHORTEST_RUN_S, hops, timed_calls
-from railweave.parallel import spread
 from railweave.storage.workspace import materialize
 
 SITE_M = 100.0
@@ -97,11 +96,11 @@ def _site_members(points: DataFrame) -> DataFrame:
 def candidate_pairs(sites: DataFrame) -> DataFrame:
     """Every two sites within the search distance, the smaller as ``source``, with what their names have in common.
 
-    The rule is the same at any density. The sites of a crowded cell are dealt over many tasks.
+    The rule is the same at any density. The pairs of a crowded cell are shared among many tasks.
     """
     others = sites.withColumnsRenamed({"site": "target", "name": "other_name"})
     return (
-        pairs_within(spread(sites, "site").withColumnRenamed("site", "source"), others, SEARCH_M, spread_by="source")
+        pairs_within(sites.withColumnRenamed("site", "source"), others, SEARCH_M, tiled=True)
         .where("source < target")
         .withColumn("both_named", F.expr("name <> '' AND other_name <> ''"))
         .selectExpr(

@@ -13,7 +13,7 @@ from railweave.operators.ordered import with_position
 from railweave.operators.patterns import trip_fingerprints
 from railweave.operators.shapes import SHAPE, usable_shapes
 from railweave.operators.timetable import ALONG_TRIP, CALL, TRIP
-from railweave.parallel import spread
+from railweave.parallel import join_salted, spread
 from railweave.storage.workspace import materialize
 
 # How far, per call, a trip's summed offsets may exceed the least possible sum.
@@ -42,9 +42,9 @@ class _Pieces(NamedTuple):
 def calls_along_shapes(calls: DataFrame, positions: DataFrame, trips: DataFrame, points: DataFrame) -> DataFrame:
     """Each call of a trip that has a path, with its ``shape_id``, its place ``along_m`` and its station's ``offset_m``.
 
-    Trips with the same shape and stations are one *course*, which is placed once. A task holds one course
-    at a time. Its work is the product of the course's calls and points, but its memory only grows with the
-    calls, and with the points times the square root of the calls.
+    Trips with the same shape and stations are one *course*, which is placed once. The courses of a shape are
+    dealt over all tasks, which hold one at a time. Its work is the product of its calls and points, but its
+    memory only grows with the calls, and with the points times the square root of the calls.
     """
     points = materialize(points.select(*SHAPE, "shape_pt_sequence", "x", "y"))
     shaped = trips.join(usable_shapes(points), SHAPE).groupBy(*TRIP).agg(F.min("shape_id").alias("shape_id"))
@@ -66,8 +66,7 @@ def calls_along_shapes(calls: DataFrame, positions: DataFrame, trips: DataFrame,
 
     keys = courses.select(*_COURSE).schema.toDDL()
     places = (
-        spread(stations, *SHAPE)
-        .join(lines, SHAPE)
+        spread(join_salted(materialize(stations), lines, SHAPE, "pattern"), *_COURSE)
         .mapInArrow(place, f"{keys}, along array<double>, offsets array<double>")
         .selectExpr(*_COURSE, "posexplode(arrays_zip(along, offsets)) AS (index, place)")
         .selectExpr(*_COURSE, "index + 1 AS position", "place.along AS along_m", "place.offsets AS offset_m")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railweave.feeds import union_all
 from railweave.functions.geo import MILLIMETRE, distance_to, distance_to_box, distance_to_far_corner
-from railweave.parallel import join_salted
+from railweave.parallel import join_tiled
 from railweave.storage.workspace import materialize
 
 CELL = ["cell_x", "cell_y"]
@@ -44,16 +44,16 @@ def buffer_points(points: DataFrame, radius: float | str, size: float) -> DataFr
 
 
 def pairs_within(
-    probes: DataFrame, targets: DataFrame, reach: float, on: Sequence[str] = (), spread_by: str | None = None
+    probes: DataFrame, targets: DataFrame, reach: float, on: Sequence[str] = (), tiled: bool = False
 ) -> DataFrame:
     """Join each probe to the targets within reach that agree with it in the columns ``on``.
 
-    The target's position becomes ``near_x``, ``near_y``, and ``distance_m`` is added. With ``spread_by``,
-    the probes of a crowded cell are dealt over many tasks by that column.
+    The target's position becomes ``near_x``, ``near_y``, and ``distance_m`` is added. If the join is
+    ``tiled``, the cells are counted first, and the pairs of a crowded one are shared among all tasks.
     """
     size = 2.0 * reach
     visits, filed = buffer_points(probes, reach, size), with_cell(targets, size).withColumnsRenamed(_AS_TARGET)
-    met = join_salted(visits, filed, [*on, *CELL], spread_by) if spread_by else visits.join(filed, [*on, *CELL])
+    met = join_tiled(visits, filed, [*on, *CELL]) if tiled else visits.join(filed, [*on, *CELL])
     return met.drop(*CELL).withColumn("distance_m", distance_to("near_x", "near_y")).where(F.col("distance_m") <= reach)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from railweave.feeds import union_all
 from railweave.operators.ordered import Ordering, Running, with_running
 from railweave.operators.timetable import ALONG_TRIP, TRIP
-from railweave.parallel import join_salted, spread
+from railweave.parallel import join_salted, join_tiled, spread
 from railweave.storage.workspace import materialize
 
 _STRETCH = 32
@@ -73,7 +73,7 @@ def _across_cuts(placed: DataFrame, trip: list[str]) -> DataFrame:
         .drop("by_s")
     )
     origins = departures.groupBy(*cut, "from_station").agg(first, last)
-    asked = join_salted(spread(arrivals, *arrivals.columns), origins, cut, "to_station, arrival_s")
+    asked = join_tiled(arrivals, origins, cut)
     after_all = asked.where("arrival_s >= last_s").withColumnRenamed("last_s", "departure_s")
     amid = asked.where("arrival_s >= first_s AND arrival_s < last_s").drop("first_s", "last_s")
     return union_all([after_all, _with_last_departure(amid, departures, [*cut, "from_station"])])

@@ -23,7 +23,6 @@ from railweave.functions.text import station_id, title_case
 from railweave.operators.footprints import drop_buried_discs, footprint_centroids
 from railweave.operators.projection import located_points, point_coordinates, unproject_points
 from railweave.operators.proximity import CELL_CAPACITY, Heaps, groups_within, least_within, pairs_within
-from railweave.parallel import spread
 from railweave.storage.workspace import materialize
 
 
@@ -164,13 +163,13 @@ def remap_stop_times(stop_times: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def proximity_pairs(points: DataFrame, reach: float) -> DataFrame:
     """Every ordered pair of stop ids within reach, each id with itself too, at their least distance.
 
-    The result itself is quadratic in the stops at one place, so nothing else is built on it. Probes
-    are spread by id, which shares that output among all tasks.
+    The result itself is quadratic in the stops at one place, so nothing else is built on it. The join
+    is tiled by the pairs that each cell gives, which shares that output among all tasks.
     """
     places = points.select("stop_id", "x", "y").distinct()
     neighbours = places.withColumnRenamed("stop_id", "neighbour_id")
     return (
-        pairs_within(spread(places, "stop_id"), neighbours, reach)
+        pairs_within(places, neighbours, reach, tiled=True)
         .groupBy("stop_id", "neighbour_id")
         .agg(F.min("distance_m").alias("distance_m"))
     )

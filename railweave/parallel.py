@@ -1,16 +1,23 @@
 """Keeping the cluster busy: jobs side by side, rows spread before they multiply, and hot keys split."""
 
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MAX_CONCURRENT_JOBS = 8
-MAX_SALTED_KEYS = 1024
-MAX_SALTS = 256
+
+# The work of a join is cut into this many shares for each partition, so that hashing them evens out.
+SHARES_PER_PARTITION = 8
+
+# Less work than this is not worth splitting, however small the rest is.
+MIN_SALTED_ROWS = 32
+MIN_TILED_PAIRS = 10_000
 
 
 def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
@@ -41,18 +48,73 @@ def join_salted(
     n_rows: str | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join in which no key sends all its ``rows`` to one task.
+    """An inner or left join in which no key sends more than a share of all ``rows`` to one task.
 
-    The rows of the heaviest keys are dealt out by their columns ``spread_by``, and ``table`` is copied
-    for those keys alone. Their rows are counted first, unless ``table`` has the count in a column ``n_rows``.
+    A heavier key is split into parts in proportion to its rows, which are dealt out by their columns
+    ``spread_by``, and its rows of ``table`` are copied to each part. The rows are counted first, unless ``table``
+    has one row for each key with the count in a column ``n_rows``.
     """
-    key = f"xxhash64({', '.join(keys)})"
-    counts = table.selectExpr(key, f"{n_rows} AS count") if n_rows else rows.groupBy(F.expr(key)).count()
-    heavy = counts.where(F.col("count") > MAX_SALTS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
-    if not heavy:
+    key = F.xxhash64(*keys).alias("_key")
+    loads = table.select(key, F.col(n_rows).alias("count")) if n_rows else rows.groupBy(key).count()
+    heavy = _heavy_keys(loads.withColumnRenamed("count", "work"), MIN_SALTED_ROWS)
+    grids = {row["_key"]: (row.n_shares, 1) for row in heavy}
+    if not grids:
         return rows.join(table, list(keys), how)
-    hashes = ", ".join(f"{row[0]}L" for row in heavy)
-    n_salts = f"if({key} IN ({hashes}), {min(shuffle_partitions(rows), MAX_SALTS)}, 1)"
-    dealt = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {n_salts}))"))
-    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {n_salts} - 1))"))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt, copied = _in_tiles(rows, table, keys, grids, spread_by, "0")
+    return dealt.join(copied, [*keys, "_tile"], how).drop("_tile")
+
+
+def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which every task makes about the same share of the *output*.
+
+    A key with many rows on both sides is small going in and huge coming out, which adaptive execution does not
+    see. So the rows of each key are counted, and the pairs of a heavy one are cut into a grid of nearly square
+    tiles. A left row goes to one row of tiles and a right row to one column, so each pair meets exactly once,
+    and the copies grow only with the root of the tiles. The number of partitions is fixed, so that small
+    tiles are not merged into one task again.
+    """
+    key = F.xxhash64(*keys).alias("_key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    sizes = sides.groupBy("_key").agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(!is_left) AS n_right"))
+    grids = {}
+    for row in _heavy_keys(sizes.selectExpr("*", "(n_left + 1D) * (n_right + 1) - 1 AS work"), MIN_TILED_PAIRS):
+        height = min(row.n_shares, math.ceil(math.sqrt(row.n_shares * (row.n_left + 1) / (row.n_right + 1))))
+        grids[row["_key"]] = height, math.ceil(row.n_shares / height)
+    if not grids:
+        return spread(left, *keys).join(right, list(keys))
+
+    def pinned(rows: DataFrame) -> DataFrame:
+        # A key that Spark knew to be constant would leave the join, which would then shuffle anew.
+        opaque = rows.select(*rows.drop(*keys).columns, F.inline(F.array(F.struct(*keys))))
+        return spread(opaque, *keys, "_tile")
+
+    left, right = map(pinned, _in_tiles(left, right, keys, grids, ", ".join(left.columns), ", ".join(right.columns)))
+    return left.join(right, [*keys, "_tile"]).drop("_tile")
+
+
+def _heavy_keys(loads: DataFrame, least_work: int) -> list[Row]:
+    """The keys whose ``work`` exceeds one share of the total, with their ``n_shares``.
+
+    There are fewer of them than there are shares, whatever the size of the data.
+    """
+    n_shares = SHARES_PER_PARTITION * shuffle_partitions(loads)
+    share = loads.select(F.greatest(F.sum("work") / n_shares, F.lit(least_work))).scalar()
+    return loads.withColumn("n_shares", F.ceil(F.col("work") / share)).where("n_shares > 1").collect()
+
+
+def _in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: Mapping[int, tuple], left_by: str, right_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Repeat the rows for each ``_tile`` that they lie in. ``grids`` has height and width by the hash of a key."""
+    listed = pa.table([list(grids), *map(list, zip(*grids.values()))], ["_key", "_height", "_width"])
+    heavy = F.broadcast(left.sparkSession.createDataFrame(listed))
+
+    def placed(rows: DataFrame, tiles: str) -> DataFrame:
+        sized = rows.join(heavy, F.xxhash64(*keys) == F.col("_key"), "left").fillna(1, ["_height", "_width"])
+        return sized.withColumn("_tile", F.explode(F.expr(tiles))).drop(*listed.column_names)
+
+    first = f"pmod(xxhash64({left_by}), _height) * _width"
+    return (
+        placed(left, f"sequence({first}, {first} + _width - 1)"),
+        placed(right, f"sequence(pmod(xxhash64({right_by}), _width), _height * _width - 1, _width)"),
+    )

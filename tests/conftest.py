@@ -36,6 +36,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def nothing_is_small(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return data_set("sf0.001")

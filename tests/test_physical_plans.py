@@ -4,7 +4,6 @@ import contextlib
 import io
 import re
 
-import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from railweave.config import Settings
@@ -21,13 +20,6 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_merge_and_fusion_need_no_python_broadcast_or_single_partition(spark, rough_dir, nothing_is_small, monkeypatch):
     plans = []
     write_parquet = DataFrameWriter.parquet
