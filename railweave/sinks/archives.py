@@ -130,9 +130,10 @@ def _lay_out(sizes: pa.Table, modified: datetime) -> pa.Table:
             crc = append_crc(crc, block["crc"], block["n_bytes"])
         members.append(Member(file_name, offset, size, crc, modified))
         frame = local_header(members[-1])
-        rows.append({"offset": offset, "data": frame})
+        rows.append({"offset": offset, "data": frame, "n_bytes": len(frame)})
         rows += [block | {"offset": offset + len(frame) + block["start"]} for block in blocks]
         offset += len(frame) + size
-    rows.append({"offset": offset, "data": central_directory(members, offset)})
+    directory = central_directory(members, offset)
+    rows.append({"offset": offset, "data": directory, "n_bytes": len(directory)})
     names = {"archive": archive, "zip_name": f"{safe_name(archive)}.zip"}
     return pa.Table.from_pylist([row | names for row in rows], _LAYOUT)

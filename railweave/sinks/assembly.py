@@ -1,60 +1,208 @@
-"""Single files put together from byte ranges of part files. No two tasks ever write to one file."""
+"""Single files of any size, put together by many tasks from byte ranges of part files.
 
-from collections.abc import Iterator
+A file is cut into *segments* of equal size, and a task copies a segment. How they become one file depends on the store:
+
+* HDFS joins files without moving their blocks, so each segment is written as a file;
+* S3, like any store with a Hadoop multipart uploader, takes each segment as one part of an upload;
+* on a mounted file system, each segment is written in its place and read back afterwards.
+
+Only in a store that offers none of these is a file written as one stream.
+"""
+
+import errno
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from importlib.resources import files
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.parallel import spread
-from railweave.storage.folders import can_concatenate, concatenate, passing_folder
-from railweave.storage.task_files import appearing_at, create_file, open_file
+from railweave.sources.row_io import expand_rows
+from railweave.storage.folders import concatenate, has_capability, passing_folder, qualified, rename
+from railweave.storage.java_classes import add_java_class
+from railweave.storage.task_files import COPY_BYTES, appearing_at, create_file, open_file, resolve
+from railweave.storage.workspace import materialize, scratch_space
+
+# A multiple of any page size, so that writers in place share no page, and above the smallest part that S3 takes.
+SEGMENT_BYTES = 128 << 20
 
-SEGMENT_BYTES = 256 << 20
+# The most parts that S3 joins. A file that would need more gets longer segments.
+MAX_SEGMENTS = 10_000
+
+_CONTENT = ["offset", "n_bytes", "data", "part", "part_offset"]
+_UPLOADS = "'railweave.StoreUploads'"
+
+# What the mount of an object store answers to a write into an existing file.
+_NOT_IN_PLACE = (errno.ENOTSUP, errno.EPERM, errno.EINVAL, errno.ESPIPE)
 
 
 def assemble_files(pieces: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Write the files that ``pieces`` describes. Only these descriptions are shuffled.
+    """Write the files that the stored table ``pieces`` describes. Only these descriptions are shuffled.
 
-    A piece belongs at ``offset`` in the file ``name``. It is either ``data``, or ``n_bytes`` from
-    ``part_offset`` of the file ``part``. Where the store joins files without copying, as HDFS does, many
-    tasks write one segment each. Elsewhere a file can only be written as a stream, so its pieces are
-    copied in order, one at a time.
+    A piece has ``n_bytes`` that belong at ``offset`` in the file ``name``. They are either its ``data``, or lie
+    at ``part_offset`` of the file ``part`` in the same store. Each file appears when it is complete, and any
+    task may be repeated.
     """
     spark = pieces.sparkSession
-    if not can_concatenate(spark, folder):
-        _copy_pieces(pieces.withColumn("target", F.concat(F.lit(f"{folder}/"), "name")))
-        return
-
-    with passing_folder(spark, folder) as segments:
-        pieces = pieces.withColumn("segment", F.expr(f"offset div {segment_bytes}"))
-        files = pieces.groupBy("name").agg(F.sort_array(F.collect_set("segment")).alias("numbers"))
-        large = files.where("size(numbers) > 1")
-        target = F.when(F.isnull("numbers"), F.concat(F.lit(f"{folder}/"), "name")).otherwise(
-            F.concat(F.lit(f"{segments}/"), "name", F.lit("."), "segment")
+    folder = qualified(spark, folder)
+    beyond = pieces.where(f"offset + n_bytes > {segment_bytes}")
+    if (join := _way_of_joining(spark, folder)) and not beyond.isEmpty():
+        step = f"{segment_bytes} * (1 + (size - 1) div {segment_bytes * MAX_SEGMENTS}) AS step"
+        large = beyond.groupBy("name").agg(F.expr("max(offset + n_bytes) AS size")).selectExpr("*", step)
+        with scratch_space():
+            if join(large, materialize(_cut_into_segments(pieces.join(large, "name"))), folder):
+                pieces = pieces.join(large, "name", "left_anti")
+    _write_whole(pieces.withColumn("target", _path_in(folder)))
+
+
+def _way_of_joining(spark: SparkSession, folder: str) -> Callable[[DataFrame, DataFrame, str], bool] | None:
+    if folder.startswith("file:"):
+        return _write_in_place
+    if has_capability(spark, folder, "fs.capability.paths.concat"):
+        return _write_and_concatenate
+    if has_capability(spark, folder, "fs.capability.multipart.uploader"):
+        return _upload_in_parts
+    return None
+
+
+def _cut_into_segments(pieces: DataFrame) -> DataFrame:
+    """Give each piece its ``segment``, cutting those that cross a multiple of their file's ``step``."""
+    return (
+        pieces.where("n_bytes > 0")
+        .withColumn("segment", F.expr("explode(sequence(offset div step, (offset + n_bytes - 1) div step))"))
+        .withColumn("skipped", F.expr("greatest(0, segment * step - offset)"))
+        .withColumn("length", F.expr("least(n_bytes, (segment + 1) * step - offset) - skipped"))
+        .selectExpr(
+            "name",
+            "segment",
+            "offset + skipped AS offset",
+            "length AS n_bytes",
+            "substring(data, int(skipped) + 1, int(length)) AS data",
+            "part",
+            "part_offset + skipped AS part_offset",
         )
-        _copy_pieces(pieces.join(large, "name", "left").withColumn("target", target))
-        for name, numbers in large.toLocalIterator():
-            concatenate(spark, [f"{segments}/{name}.{number}" for number in numbers], f"{folder}/{name}")
+    )
+
+
+def _write_and_concatenate(large: DataFrame, segments: DataFrame, folder: str) -> bool:
+    spark = large.sparkSession
+    with passing_folder(spark, folder) as hidden:
+        _write_whole(segments.withColumn("target", F.concat_ws(".", _path_in(hidden), "segment")))
+        for name, size, step in large.toLocalIterator():
+            sources = [f"{hidden}/{name}.{offset // step}" for offset in range(0, size, step)]
+            concatenate(spark, sources, f"{folder}/{name}")
+    return True
+
+
+def _upload_in_parts(large: DataFrame, segments: DataFrame, folder: str) -> bool:
+    """The handles are stored between the steps, so a lost executor repeats no more than its unfinished parts."""
+    add_java_class(large.sparkSession, files("railweave.storage") / "StoreUploads.java")
+    # Rows are spread by target, not by name: Spark drops a repartitioning that only repeats that of a grouping.
+    named = spread(large.withColumn("target", _path_in(folder)), "target")
+    uploads = materialize(named.selectExpr("*", f"reflect({_UPLOADS}, 'start', target) AS upload"))
+    try:
+        piece = "if(part IS NULL, base64(data), concat_ws(',', base64(binary(part)), part_offset, n_bytes))"
+        listed = F.expr(f"array_join(sort_array(collect_list((offset, {piece} AS piece))).piece, ' ') AS pieces")
+        parts = segments.groupBy("name", "segment").agg(listed, F.sum("n_bytes").alias("length")).join(uploads, "name")
+        is_last = "(segment + 1) * step >= size"
+        put = f"reflect({_UPLOADS}, 'put', target, upload, int(segment + 1), {is_last}, pieces, length) AS handle"
+        handles = materialize(spread(parts, "target", "segment").selectExpr("target", "upload", "segment", put))
+        in_order = F.expr("array_join(sort_array(collect_list((segment, handle))).handle, ' ') AS handles")
+        ready = spread(handles, "target").groupBy("target", "upload").agg(in_order)
+        _run(ready.selectExpr(f"reflect({_UPLOADS}, 'complete', target, upload, handles)"))
+    except Exception:
+        _run(uploads.selectExpr(f"try_reflect({_UPLOADS}, 'abort', target, upload)"))
+        raise
+    return True
+
 
+def _write_in_place(large: DataFrame, segments: DataFrame, folder: str) -> bool:
+    """Tell whether it worked. The mount of an object store may refuse such writes, or keep only one writer's."""
 
-def _copy_pieces(pieces: DataFrame) -> None:
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for target, of_target in groupby(rows, itemgetter("target")):
+    def reserve(target: str, size: int) -> Iterator[tuple]:
+        with open(resolve(target)[1], "ab") as file:
+            yield (_unless_refused(file.truncate, size) is not None,)
+
+    def fill(target: str, offset: int, pieces: list[dict]) -> int:
+        crc = 0
+        with open(resolve(target)[1], "r+b") as file:
+            file.seek(offset)
+            for data in _contents(pieces):
+                file.write(data)
+                crc = zlib.crc32(data, crc)
+        return crc
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (target, _), group in groupby(_rows(batches), itemgetter("target", "segment")):
+            pieces = list(group)
+            start, end = pieces[0]["offset"], pieces[-1]["offset"] + pieces[-1]["n_bytes"]
+            crc = pa.array([_unless_refused(fill, target, start, pieces)], pa.int64())
+            yield pa.record_batch({"target": [target], "start": [start], "end": [end], "crc": crc})
+
+    def read_back(target: str, start: int, end: int) -> Iterator[tuple]:
+        crc = 0
+        with open_file(target) as file:
+            for offset in range(start, min(end, file.size()), COPY_BYTES):
+                crc = zlib.crc32(file.read_at(min(COPY_BYTES, end - offset), offset), crc)
+        yield (crc,)
+
+    spark = large.sparkSession
+    with passing_folder(spark, folder) as hidden:
+        large, segments = (rows.withColumn("target", _path_in(hidden)) for rows in (large, segments))
+        if expand_rows(large, reserve, ["target", "size"], "reserved boolean").where("NOT reserved").count():
+            return False
+        ordered = spread(segments, "target", "segment").sortWithinPartitions("target", "offset")
+        written = materialize(ordered.mapInArrow(write, "target string, start bigint, end bigint, crc bigint"))
+        found = expand_rows(spread(written, "target", "start"), read_back, ["target", "start", "end"], "found bigint")
+        if found.where("NOT crc <=> found").count():
+            return False
+        for name, target in large.select("name", "target").toLocalIterator():
+            rename(spark, target, f"{folder}/{name}")
+    return True
+
+
+def _write_whole(pieces: DataFrame) -> None:
+    """Have one task write each ``target`` from start to end."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for target, of_target in groupby(_rows(batches), itemgetter("target")):
             with appearing_at(target) as partial, create_file(partial) as stream:
-                for part, of_part in groupby(of_target, itemgetter("part")):
-                    stream.writelines(_read_ranges(part, of_part) if part else map(itemgetter("data"), of_part))
+                stream.writelines(_contents(of_target))
         yield from ()
 
-    ordered = spread(pieces.select("target", "offset", "data", "part", "part_offset", "n_bytes"), "target")
-    written = ordered.sortWithinPartitions("target", "offset").mapInArrow(copy, "target string")
-    written.write.format("noop").mode("append").save()
+    ordered = spread(pieces.select("target", *_CONTENT), "target").sortWithinPartitions("target", "offset")
+    _run(ordered.mapInArrow(write, "target string"))
+
+
+def _contents(pieces: Iterable[dict]) -> Iterator[bytes]:
+    for part, of_part in groupby(pieces, itemgetter("part")):
+        if part is None:
+            yield from map(itemgetter("data"), of_part)
+        else:
+            with open_file(part) as source:
+                yield from (source.read_at(piece["n_bytes"], piece["part_offset"]) for piece in of_part)
+
+
+def _unless_refused[T](write: Callable[..., T], *arguments) -> T | None:
+    try:
+        return write(*arguments)
+    except OSError as error:
+        if error.errno not in _NOT_IN_PLACE:
+            raise
+        return None
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _path_in(folder: str) -> Column:
+    return F.concat(F.lit(f"{folder}/"), "name")
 
 
-def _read_ranges(part: str, pieces: Iterator[dict]) -> Iterator[bytes]:
-    with open_file(part) as source:
-        for piece in pieces:
-            yield source.read_at(piece["n_bytes"], piece["part_offset"])
+def _run(effects: DataFrame) -> None:
+    effects.write.format("noop").mode("append").save()

@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def first_subfolder(spark: SparkSession, folder: str, other_than: str) -> str | None:
+    """The path of some folder in ``folder``, hidden or not, that does not have that name."""
+    file_system, location = locate(spark, folder)
+    listing = file_system.listStatusIterator(location) if file_system.exists(location) else None
+    while listing and listing.hasNext():
+        status = listing.next()
+        if status.isDirectory() and status.getPath().getName() != other_than:
+            return status.getPath().toString()
+    return None
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free, making the folder above it if need be."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 @contextmanager
 def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield an unused hidden path that is renamed to ``target`` when the block succeeds.
@@ -47,8 +80,7 @@ def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
         file_system.mkdirs(staging_location)
         if exists(spark, target):
             raise FileExistsError(target)
-        if not file_system.rename(staging_location, locate(spark, target)[1]):
-            raise OSError(f"could not rename {staging} to {target}")
+        rename(spark, staging, target)
     except BaseException:
         file_system.delete(staging_location, True)
         raise
@@ -66,10 +98,10 @@ def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def can_concatenate(spark: SparkSession, folder: str) -> bool:
-    """Whether the store itself can join files there."""
+def has_capability(spark: SparkSession, folder: str, capability: str) -> bool:
+    """Whether the store declares one of Hadoop's path capabilities there."""
     file_system, location = locate(spark, folder)
-    return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+    return file_system.hasPathCapability(location, capability)
 
 
 def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
@@ -80,8 +112,7 @@ def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> Non
         locations[index] = locate(spark, source)[1]
     file_system.create(joined).close()
     file_system.concat(joined, locations)
-    if not file_system.rename(joined, locate(spark, target)[1]):
-        raise OSError(f"could not rename {joined} to {target}")
+    rename(spark, f"{sources[0]}.joined", target)
 
 
 def write_parquet_tables(

@@ -48,6 +48,15 @@ def is_present(path: str) -> bool:
     return file_system.get_file_info(inner).type != fs.FileType.NotFound
 
 
+def file_sizes(path: str) -> list[int]:
+    """The size of a file, or the sizes of the files at any depth of a folder."""
+    file_system, inner = resolve(path)
+    found = [file_system.get_file_info(inner)]
+    if found[0].type == fs.FileType.Directory:
+        found = file_system.get_file_info(fs.FileSelector(inner, recursive=True))
+    return [entry.size for entry in found if entry.is_file]
+
+
 @contextmanager
 def appearing_at(target: str) -> Iterator[str]:
     """Yield an unused hidden path for a file or folder that becomes ``target`` when the block succeeds.

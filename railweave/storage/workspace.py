@@ -41,7 +41,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(
-    frame: DataFrame, partition_by: str | None = None, options: Mapping[str, int] | None = None
+    frame: DataFrame, partition_by: str | None = None, options: Mapping[str, int | str] | None = None
 ) -> DataFrame:
     """Compute a frame once and return a scan of the result. ``options`` go to the Parquet writer."""
     spark = frame.sparkSession
