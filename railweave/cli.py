@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from railweave.config import DEFAULTS, Settings
 from railweave.jobs.build import build_from_manifest
+from railweave.jobs.publish import published_archives
 from railweave.plans.index import QUERIES
 from railweave.session import create_session
 from railweave.sources.manifest import read_manifest
@@ -48,6 +49,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="write the result there as Parquet instead of showing its first rows")
     _add_settings(run)
 
+    snapshots = commands.add_parser("snapshots", help="show the published runs and their archives, oldest first")
+    snapshots.set_defaults(command=_snapshots)
+    snapshots.add_argument("exports", help="the folder that the runs were published in")
+
     commands.add_parser("list", help="show the queries").set_defaults(command=_list)
     return parser
 
@@ -80,8 +85,7 @@ def _build(arguments: argparse.Namespace) -> None:
     build.entries.groupBy("status").count().show()
     build.entries.where("status <> 'ready'").select("entry_id", "feed", "status").orderBy("entry_id").show(SHOWN_ROWS)
     build.members.select("file_name", "n_rows").orderBy("file_name").show()
-    if not build.malformed.isEmpty():
-        build.malformed.show(SHOWN_ROWS)
+    build.faults.groupBy("table_name", "fault").count().orderBy("table_name", "fault").show(SHOWN_ROWS)
     print(f"Published {build.folder}")
 
 
@@ -102,6 +106,11 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(SHOWN_ROWS, truncate=40)
 
 
+def _snapshots(arguments: argparse.Namespace) -> None:
+    for label, path in published_archives(create_session(), arguments.exports).items():
+        print(label, path, sep="\t")
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")

@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railweave.config import DEFAULTS, Settings
 from railweave.functions.times import run_label
-from railweave.jobs.acquire import acquire_feeds, ready_archives, recorded
+from railweave.jobs.acquire import read_record, ready_archives, recorded, report_entries, store_newest_archives
 from railweave.jobs.publish import describe_members, read_back, write_snapshot
 from railweave.operators.merge import merge_feeds
 from railweave.operators.stations import consolidate_stops
 from railweave.parallel import run_concurrently
 from railweave.sources.fetch import fetch_deliveries
 from railweave.sources.gtfs import load_archives
-from railweave.storage.folders import exists
+from railweave.storage.commits import committed_location, require_free
 from railweave.storage.workspace import materialize, retain, scratch_space
 
 
 class Build(NamedTuple):
-    """Where a run was published, the fate of each manifest entry, the files as read back, and malformed input."""
+    """Where a run was published, the fate of each manifest entry, the files as read back, and the faulty records."""
 
     folder: str
     entries: DataFrame
     members: DataFrame
-    malformed: DataFrame
+    faults: DataFrame
 
 
 def build_from_manifest(
@@ -43,30 +43,33 @@ def build_feed(
 ) -> Build:
     """Merge the manifest's ready feeds and publish the result.
 
-    ``<out>/sources/<run label>/`` keeps the source archives and the report on every entry.
-    ``<out>/exports/<run label>/`` appears last and all at once, so a run that was stopped has
+    ``<out>/sources/<run label>/`` keeps the source archives, the report on every entry and the faulty records.
+    ``<out>/exports/<run label>/`` is committed last and all at once, so a run that was stopped has
     published nothing and can be started again with the same time. Its intermediate tables are removed.
 
     Raises:
         FileExistsError: If that run is already published.
     """
-    sources, published = _run_folders(manifest.sparkSession, out, run_time)
-    entries = acquire_feeds(manifest, deliveries, sources, unzip=False)
+    spark = manifest.sparkSession
+    sources, published = _run_folders(spark, out, run_time)
+    entries, stored = store_newest_archives(manifest, deliveries, sources)
+    earlier = read_record(spark, sources, "report")
     with scratch_space():
-        loaded = load_archives(ready_archives(entries), settings=settings, inspected=True)
-        feed = consolidate_stops(merge_feeds(loaded.feeds, loaded.files, settings), settings)
+        loaded = load_archives(stored if earlier is None else ready_archives(earlier), settings=settings)
+        merged = merge_feeds(loaded.feeds, loaded.files, settings, store_calls=True)
         steps = [
-            lambda: recorded(manifest.sparkSession, sources, "malformed_files", lambda: loaded.malformed),
-            lambda: write_snapshot(feed, f"{out}/exports", run_time),
+            lambda: consolidate_stops(merged, settings),
+            lambda: recorded(spark, sources, "report", lambda: report_entries(entries, loaded.archives)),
+            lambda: recorded(spark, sources, "quarantine", lambda: loaded.faults),
         ]
-        malformed, index = run_concurrently(manifest.sparkSession, operator.call, steps)
+        feed, report, faults = run_concurrently(spark, operator.call, steps)
+        index = write_snapshot(feed, f"{out}/exports", run_time)
         members = retain(materialize(describe_members(read_back(index), with_ids=True).drop("archive")))
-    return Build(published, entries, members, malformed)
+    return Build(committed_location(spark, published), report, members, faults)
 
 
 def _run_folders(spark: SparkSession, out: str, run_time: datetime) -> tuple[str, str]:
     """The folders of a run's sources and of its export, which must not exist yet."""
     sources, published = (f"{out}/{part}/{run_label(run_time)}" for part in ("sources", "exports"))
-    if exists(spark, published):
-        raise FileExistsError(published)
+    require_free(spark, published)
     return sources, published

@@ -1,13 +1,15 @@
 """Unzip a run's feeds for as long as they are needed, then remove the files and account for every member."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from railweave.jobs.acquire import acquire_feeds, ready_archives, recorded
-from railweave.sources.archives import expand_archives, fingerprint_files
-from railweave.storage.folders import passing_folder
+from railweave.jobs.acquire import RECORDS, recorded, report_entries, store_newest_archives, unpacked_files
+from railweave.parallel import spread
+from railweave.sources.archives import expand_archives
+from railweave.sources.row_io import expand_rows
+from railweave.storage.folders import first_subfolder, passing_folder
+from railweave.storage.task_files import file_sizes, safe_name
 from railweave.storage.workspace import materialize, scratch_space
 
 
@@ -16,26 +18,40 @@ def unpack_use_and_clear(
 ) -> DataFrame:
     """Store a run's archives in ``folder``, pass the list of their unpacked files to ``use``, and remove those files.
 
-    Returns per ready feed the members refused, the files and bytes removed, and the size of the archive kept.
-    The run's record ``members`` gives the reason for each refusal. The files lie in a folder that this call
-    makes under a new name, and nothing else is ever removed. That folder also goes if the job fails. A
-    finished run is not unpacked again, and gives the same account.
+    Returns per ready feed the members refused, the files and bytes that lay in its folder when that was removed,
+    and the size of the archive kept. The run's record ``cleared`` gives the reason for each refusal. The feeds are
+    unpacked in a folder that this call makes under a new name, and nothing else is ever removed. That folder also
+    goes if the job fails. A finished run is not unpacked again, and gives the same account.
+
+    Raises:
+        ValueError: If ``folder`` holds files that another job has unpacked. They are not this job's to remove,
+            and the run must not be reported as cleared while they remain.
     """
     spark = manifest.sparkSession
-    ready = ready_archives(acquire_feeds(manifest, deliveries, folder, unzip=False))
+    if foreign := first_subfolder(spark, folder, other_than=RECORDS):
+        raise ValueError(f"{foreign} was unpacked by another job, and this one removes only its own files")
 
     def unpack_and_clear() -> DataFrame:
+        entries, stored = store_newest_archives(manifest, deliveries, folder)
         with passing_folder(spark, folder) as unpacked:
-            files = materialize(expand_archives(ready, unpacked))
+            expanded = materialize(expand_archives(stored, unpacked))
             if use:
-                use(files)
-        return files.drop("path")
+                use(unpacked_files(expanded))
+            return report_entries(entries, materialize(_with_files_found(expanded, unpacked)))
+
+    def measure(path: str) -> Iterator[tuple]:
+        yield (sum(file_sizes(path)),)
 
     with scratch_space():
-        members = recorded(spark, folder, "members", unpack_and_clear)
-    account = members.groupBy("feed").agg(
-        F.count("refusal").alias("n_refused"),
-        F.expr("count_if(refusal IS NULL) AS n_removed"),
-        F.expr("sum(if(refusal IS NULL, n_bytes, 0)) AS bytes_removed"),
-    )
-    return account.join(fingerprint_files(ready).selectExpr("feed", "n_bytes AS kept_bytes"), "feed")
+        ready = recorded(spark, folder, "cleared", unpack_and_clear).where("status = 'ready'")
+    n_refused = "bigint(size(array_compact(members.refusal))) AS n_refused"
+    account = ready.selectExpr("feed", n_refused, "n_removed", "bytes_removed", "path")
+    return expand_rows(spread(account, "feed"), measure, ["path"], "kept_bytes bigint", drop=["path"])
+
+
+def _with_files_found(feeds: DataFrame, folder: str) -> DataFrame:
+    def count(feed: str) -> Iterator[tuple]:
+        sizes = file_sizes(f"{folder}/{safe_name(feed)}")
+        yield len(sizes), sum(sizes)
+
+    return expand_rows(spread(feeds, "feed"), count, ["feed"], "n_removed bigint, bytes_removed bigint")

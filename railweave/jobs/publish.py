@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.feeds import FeedSet, feed_codes
@@ -11,8 +11,8 @@ from railweave.operators.normalize import trim_strings
 from railweave.parallel import spread
 from railweave.sinks.archives import pack_archives
 from railweave.sources.archives import read_member_ranges
-from railweave.sources.csv_blocks import VALUES, parse_blocks
-from railweave.storage.folders import staged_folder
+from railweave.sources.csv_records import split_records, unquoted
+from railweave.storage.commits import committed_folder, committed_location, list_committed
 from railweave.storage.workspace import materialize
 
 # The earliest time that a ZIP can state; for archives that belong to no run.
@@ -22,34 +22,40 @@ _UNDATED = datetime(1980, 1, 1)
 def write_snapshot(feed: FeedSet, root: str, run_time: datetime) -> DataFrame:
     """Publish one feed in ``<root>/<run label>/`` as eight text files and a ZIP of them.
 
-    The folder appears when it is complete. Returns the index that :func:`read_back` takes.
+    The folder is committed when it is complete. Returns the index that :func:`read_back` takes.
 
     Raises:
         FileExistsError: If that run is already published.
     """
     spark = feed["routes"].sparkSession
     label = run_label(run_time)
-    name = F.lit(f"merged-gtfs {label}")
-    with staged_folder(spark, f"{root}/{label}") as staging:
+    name = F.lit(_archive_name(label))
+    with committed_folder(spark, f"{root}/{label}") as staging:
         archives = spark.range(1, numPartitions=1).select(name.alias("archive"))
         index = pack_archives(feed, name, archives, staging, run_time, loose_files=True)
     return _with_paths(index, f"{root}/{label}")
 
 
+def published_archives(spark: SparkSession, root: str) -> dict[str, str]:
+    """The label of each run that is published in ``root``, oldest first, with the path of its ZIP."""
+    return {label: f"{folder}/{_archive_name(label)}.zip" for label, folder in list_committed(spark, root).items()}
+
+
 def repack_feeds(feeds: FeedSet, folder: str) -> DataFrame:
     """Write each feed, trimmed but otherwise whole, as ``<feed>.zip`` in a new folder.
 
-    The folder appears when it is complete. Returns the index that :func:`read_back` takes.
+    The folder is committed when it is complete. Returns the index that :func:`read_back` takes.
     """
     archives = materialize(feed_codes(feeds).withColumnRenamed("feed", "archive"))
-    with staged_folder(archives.sparkSession, folder) as staging:
+    with committed_folder(archives.sparkSession, folder) as staging:
         index = pack_archives(feeds.map(trim_strings), F.col("feed"), archives, staging, _UNDATED)
     return _with_paths(index, folder)
 
 
 def read_back(index: DataFrame) -> DataFrame:
-    """Parse written archives again, block by block in parallel, into records of plain text."""
-    return parse_blocks(read_member_ranges(spread(index, "path", "file_name", "start")))
+    """Split written archives into records again, block by block in parallel. Headers are those at ``start`` 0."""
+    blocks = read_member_ranges(spread(index, "path", "file_name", "start")).withColumn("first_record", F.lit(0))
+    return split_records(blocks, ["archive", "file_name", "start"]).drop("record_number")
 
 
 def describe_members(records: DataFrame, with_ids: bool = False) -> DataFrame:
@@ -57,19 +63,23 @@ def describe_members(records: DataFrame, with_ids: bool = False) -> DataFrame:
 
     ``with_ids`` adds the number and the range of the distinct values in the first column.
     """
-    n_filled = " + ".join(f"int({name} IS NOT NULL)" for name in VALUES)
-    first_value = VALUES[0] if with_ids else "string(NULL)"
+    first_field = "if(start > 0, nullif(fields[0], ''), NULL)" if with_ids else "string(NULL)"
+    n_blank = "sum(size(fields) - size(array_remove(fields, ''))) AS n_blank"
     tallies = (
-        records.selectExpr("*", f"{first_value} AS id", "array_join(header, ',') AS names")
-        .groupBy("archive", "file_name", "names", "id")
-        .agg(F.count_if(F.isnull("header")).alias("n_rows"), F.expr(f"sum({n_filled}) AS n_filled"))
+        records.selectExpr("*", f"{first_field} AS id", "if(start = 0, record, NULL) AS names")
+        .groupBy("archive", "file_name", "names", unquoted("id").alias("id"))
+        .agg(F.expr("count_if(start > 0) AS n_rows"), F.expr(n_blank))
     )
-    n_blank = "sum(n_rows) * size(split(max(names), ',')) - sum(n_filled) AS n_blank"
-    figures = ["max(names) AS header", "sum(n_rows) AS n_rows", n_blank]
+    figures = ["max(names) AS header", "sum(n_rows) AS n_rows", "sum(n_blank) AS n_blank"]
     if with_ids:
         figures += ["count(id) AS n_ids", "min(id) AS min_id", "max(id) AS max_id"]
     return tallies.groupBy("archive", "file_name").agg(*map(F.expr, figures))
 
 
-def _with_paths(index: DataFrame, folder: str) -> DataFrame:
+def _archive_name(label: str) -> str:
+    return f"merged-gtfs {label}"
+
+
+def _with_paths(index: DataFrame, target: str) -> DataFrame:
+    folder = committed_location(index.sparkSession, target)
     return index.withColumn("path", F.concat(F.lit(f"{folder}/"), "zip_name")).drop("zip_name")

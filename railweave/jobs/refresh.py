@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from railweave.config import DEFAULTS, Settings
 from railweave.feeds import FeedSet, count_rows, feed_codes
-from railweave.jobs.acquire import check_entries
+from railweave.jobs.acquire import report_entries
 from railweave.schema import TABLES
 from railweave.sources.gtfs import load_archives
-from railweave.sources.manifest import with_archives
+from railweave.sources.manifest import resolve_entries, with_archives
 from railweave.storage.store import KeyedStore, append_batch
 from railweave.storage.workspace import materialize
 
@@ -33,6 +33,10 @@ class FeedStore:
         """The manifest entries that each refresh, numbered by ``batch``, could not use, and why."""
         return self.spark.read.parquet(f"{self.folder}/rejected_entries")
 
+    def quarantine(self) -> DataFrame:
+        """The faulty records of the releases that each refresh, numbered by ``batch``, has loaded."""
+        return self.spark.read.parquet(f"{self.folder}/quarantine")
+
     def refresh(self, manifest: DataFrame, deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """Load the newest release of every ready feed, in one commit; feeds with a broken release stay as they are.
 
@@ -41,12 +45,16 @@ class FeedStore:
         """
         stored, before = self._store.read(), self.feeds()
         version = self._store.last_version() + 1
-        report = materialize(check_entries(manifest, deliveries))
-        ready = report.where("status = 'ready'").select("feed", "delivery_id")
-        fresh = ready.join(stored, ["feed", "delivery_id"], "left_anti")
+        entries = materialize(resolve_entries(manifest, deliveries))
+        known, unknown = (entries.join(stored, ["feed", "delivery_id"], how) for how in ("left_semi", "left_anti"))
+        loaded = load_archives(with_archives(unknown.drop("status"), deliveries), settings=settings)
+        report = materialize(report_entries(unknown, loaded.archives))
+        fresh = report.where("status = 'ready'").select("feed", "delivery_id")
+        ready = fresh.select("feed").union(known.select("feed"))
 
         append_batch(report.where("status <> 'ready'"), f"{self.folder}/rejected_entries", version)
-        self._store.commit(version, fresh, **load_archives(with_archives(fresh, deliveries), settings=settings).feeds)
+        append_batch(loaded.faults, f"{self.folder}/quarantine", version)
+        self._store.commit(version, fresh, **loaded.feeds)
 
         outcome = "CASE WHEN was_stored AND is_ready THEN 'replaced' WHEN is_ready THEN 'added' ELSE 'kept' END"
         return (

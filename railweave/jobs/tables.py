@@ -19,12 +19,12 @@ from railweave.storage.workspace import materialize
 
 
 def write_loaded_feeds(loaded: LoadedFeeds, folder: str) -> DataFrame:
-    """Store the eight typed tables, their ``feed_files``, the essential ``missing_columns`` and ``malformed_files``.
+    """Store the eight typed tables, their ``feed_files``, the essential ``missing_columns`` and the ``quarantine``.
 
     Returns, per feed and table, whether the file was ``present`` and its numbers of rows and nulls.
     """
     tables = {**loaded.feeds, "feed_files": loaded.files, "missing_columns": missing_essentials(loaded.files)}
-    written = write_parquet_tables(tables | {"malformed_files": loaded.malformed}, folder)
+    written = write_parquet_tables(tables | {"quarantine": loaded.faults}, folder)
     nulls = {
         table: written[table].selectExpr("feed", " + ".join(f"int(`{name}` IS NULL)" for name in columns) + " AS nulls")
         for table, columns in GTFS_COLUMNS.items()
@@ -44,6 +44,18 @@ def write_loaded_feeds(loaded: LoadedFeeds, folder: str) -> DataFrame:
     )
 
 
+def write_quarantine(loaded: LoadedFeeds, folder: str) -> DataFrame:
+    """Store each faulty record with its fault as the table ``quarantine``, and return that."""
+    return write_parquet_tables({"quarantine": loaded.faults}, folder)["quarantine"]
+
+
+def with_quarantine(loaded: LoadedFeeds, folder: str | None) -> FeedSet:
+    """The loaded tables, after their faulty records have been stored, if there is a folder for them."""
+    if folder:
+        write_quarantine(loaded, folder)
+    return loaded.feeds
+
+
 def write_merged_feeds(feeds: FeedSet, files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the eight merged tables. Returns each feed's ``rows_in`` and ``rows_out`` per table."""
     return count_rows(rows_in=feeds, rows_out=write_parquet_tables(merge_feeds(feeds, files, settings), folder))

@@ -24,6 +24,7 @@ class RailNetwork:
 
     def __init__(self, feeds: FeedSet, files: DataFrame, settings: Settings = DEFAULTS):
         self.feeds = feeds
+        self.files = files
         self.settings = settings
         self.merged = merge_feeds(feeds, files, settings)
 
@@ -32,6 +33,10 @@ class RailNetwork:
         """The network of the unpacked feeds whose tables lie in ``data_dir``."""
         return cls(read_feeds(spark, data_dir), read_table(spark, data_dir, "feed_files"), settings)
 
+    def merged_with_stored_calls(self) -> FeedSet:
+        """``merged`` for a job that writes both the stops and the timetable, which is then pruned only once."""
+        return merge_feeds(self.feeds, self.files, self.settings, store_calls=True)
+
     @cached_property
     def stations(self) -> Stations:
         """The stops, fused."""

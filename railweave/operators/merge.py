@@ -14,6 +14,7 @@ from railweave.feeds import FeedSet
 from railweave.functions.text import prefixed_id
 from railweave.operators.catalog import column_presence, feeds_with_shapes
 from railweave.operators.normalize import conform, trim_strings
+from railweave.storage.workspace import materialize
 
 PREFIXED_IDS = ("route_id", "service_id", "trip_id", "stop_id", "shape_id")
 
@@ -21,17 +22,20 @@ PREFIXED_IDS = ("route_id", "service_id", "trip_id", "stop_id", "shape_id")
 TRIP_LOOKUPS = {"calendar": "service_id", "calendar_dates": "service_id", "shapes": "shape_id"}
 
 
-def merge_feeds(feeds: FeedSet, files: DataFrame, settings: Settings = DEFAULTS) -> FeedSet:
+def merge_feeds(feeds: FeedSet, files: DataFrame, settings: Settings = DEFAULTS, store_calls: bool = False) -> FeedSet:
     """Trim all feeds, keep the chosen routes and the rows that they use, and prefix the ids.
 
     Calendars and shapes stay whole. ``files`` lists the feeds' headers, which tell where agency ids
-    can be trusted.
+    can be trusted. The kept calls also decide which stops stay, so a job that needs both tables sets
+    ``store_calls``, and the largest table is read and pruned only once.
     """
-    kept = select_service(feeds.map(trim_strings), files, settings)
+    kept = select_service(feeds.map(trim_strings), files, settings, store_calls)
     return FeedSet(lambda table: conform(collapse_agencies(namespace_ids(kept[table], settings.id_separator)), table))
 
 
-def select_service(feeds: FeedSet, files: DataFrame, settings: Settings = DEFAULTS) -> FeedSet:
+def select_service(
+    feeds: FeedSet, files: DataFrame, settings: Settings = DEFAULTS, store_calls: bool = False
+) -> FeedSet:
     """Keep the chosen routes of trimmed feeds, with their agencies, trips, calls and stops. Ids are unchanged."""
 
     def plan(table: str) -> DataFrame:
@@ -42,7 +46,8 @@ def select_service(feeds: FeedSet, files: DataFrame, settings: Settings = DEFAUL
             case "trips":
                 return default_shape_ids(prune_trips(rows, kept["routes"]), feeds_with_shapes(feeds["shapes"]))
             case "stop_times":
-                return prune_stop_times(rows, prune_trips(feeds["trips"], kept["routes"]))
+                calls = prune_stop_times(rows, prune_trips(feeds["trips"], kept["routes"]))
+                return materialize(calls) if store_calls else calls
             case "stops":
                 return prune_stops(rows, kept["stop_times"])
             case "agency":

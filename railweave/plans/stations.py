@@ -20,7 +20,8 @@ def consolidate_stations(
     spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fuse nearby rail stops into stations; write them with the crosswalk and the re-keyed timetable."""
-    return write_stations(RailNetwork.open(spark, data_dir, settings).merged, out or new_folder(spark, "stations"))
+    merged = RailNetwork.open(spark, data_dir, settings).merged_with_stored_calls()
+    return write_stations(merged, out or new_folder(spark, "stations"), settings)
 
 
 def station_crosswalk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

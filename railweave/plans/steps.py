@@ -9,7 +9,8 @@ from railweave import feeds as feed_sets
 from railweave.config import DEFAULTS
 from railweave.feeds import FeedSet
 from railweave.functions import text
-from railweave.jobs.acquire import acquire_feeds, unpacked_files
+from railweave.jobs.acquire import acquire_feeds, recorded, unpacked_files
+from railweave.jobs.tables import with_quarantine
 from railweave.network import RailNetwork
 from railweave.operators import catalog, merge, normalize, proximity
 from railweave.schema import TABLES
@@ -38,8 +39,14 @@ def expand_archives(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def scan_required(spark: SparkSession, data_dir: str, out: str | None = None, table: str = "trips") -> DataFrame:
-    """Unzip the ready feeds, and read from their folders a table that every feed must have."""
-    return load_files(_unzip(spark, data_dir, out), [table]).feeds[table]
+    """Unzip the ready feeds, and read from their folders a table that every feed must have.
+
+    The run's folder ``out`` also gets the table's faulty records.
+    """
+    loaded = load_files(_unzip(spark, data_dir, out), [table])
+    if out:
+        recorded(spark, out, f"quarantine_{table}", lambda: loaded.faults)
+    return loaded.feeds[table]
 
 
 def scan_optional(spark: SparkSession, data_dir: str, out: str | None = None, table: str = "calendar") -> DataFrame:
@@ -47,17 +54,21 @@ def scan_optional(spark: SparkSession, data_dir: str, out: str | None = None, ta
     return scan_required(spark, data_dir, out, table)
 
 
-def apply_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path points of every delivery, with coordinates and sequence numbers parsed from their text."""
-    return scan_archives(read_table(spark, data_dir, "feed_archives").select("delivery_id", "content"), "shapes")
+def apply_types(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The path points of every delivery, with their numbers parsed from text. ``out`` gets the faulty records."""
+    loaded = scan_archives(read_table(spark, data_dir, "feed_archives").select("delivery_id", "content"), "shapes")
+    return with_quarantine(loaded, out)["shapes"]
+
 
+def union_feeds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Append the ready feeds that are new to the unpacked ones, and count each feed's rows per table.
 
-def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the ready feeds that are new to the unpacked ones, and count each feed's rows per table."""
+    ``out`` gets the faulty records of the new feeds.
+    """
     stored = read_feeds(spark, data_dir)
     known = feed_sets.feed_codes(stored)
-    new = load_archives(manifest.newest_archives(*read_inbox(spark, data_dir)).join(known, "feed", "left_anti")).feeds
-    return feed_sets.count_rows(n_rows=feed_sets.union_feeds(stored, new))
+    new = load_archives(manifest.newest_archives(*read_inbox(spark, data_dir)).join(known, "feed", "left_anti"))
+    return feed_sets.count_rows(n_rows=feed_sets.union_feeds(stored, with_quarantine(new, out)))
 
 
 def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +164,7 @@ def write_tables(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def _unzip(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
-    folder = out or new_folder(spark, "sources")
-    acquire_feeds(*read_inbox(spark, data_dir), folder)
-    return unpacked_files(spark, folder)
+    return unpacked_files(acquire_feeds(*read_inbox(spark, data_dir), out or new_folder(spark, "sources")))
 
 
 def _rail_service(spark: SparkSession, data_dir: str) -> FeedSet:

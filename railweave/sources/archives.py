@@ -15,14 +15,15 @@ import struct
 import zlib
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railweave.schema import FILE_OF_TABLE, REQUIRED_FILES, TABLE_OF_FILE
-from railweave.sources.csv_blocks import BLOCK_BYTES, BLOCK_SCHEMA, cut_blocks
+from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS, REQUIRED_FILES, TABLE_OF_FILE
+from railweave.sources.csv_blocks import BLOCK_SCHEMA, Block, cut_blocks
 from railweave.sources.row_io import expand_rows
 from railweave.storage.task_files import COPY_BYTES, appearing_at, create_file, is_present, open_file, safe_name
 
@@ -34,8 +35,8 @@ _DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, Value
 # What a file system answers to a name that it cannot hold.
 _BAD_NAME = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL, errno.EILSEQ)
 
-# Up to this much of an archive is held back until its checksums are confirmed. More is checked in a pass of its own.
-_HELD_BYTES = 64 << 20
+_VERDICT = "status string, n_bytes bigint"
+_MEMBER = "file_name: string, n_bytes: bigint, path: string, refusal: string"
 
 
 def inspect_archives(archives: DataFrame, keep_content: bool = False) -> DataFrame:
@@ -46,14 +47,10 @@ def inspect_archives(archives: DataFrame, keep_content: bool = False) -> DataFra
 
     def inspect(source: Source) -> Iterator[tuple]:
         with _open_archive(source) as archive:
-            if archive is None or not _are_intact(archive, TABLE_OF_FILE.keys() & archive.namelist()):
-                status = "unreadable"
-            else:
-                status = "ready" if set(REQUIRED_FILES) <= set(archive.namelist()) else "missing_file"
-        yield status, _size(source)
+            yield _status(archive), _size(source)
 
     drop = [] if keep_content else ["content"]
-    return expand_rows(archives, inspect, [_source_column(archives)], "status string, n_bytes bigint", drop)
+    return expand_rows(archives, inspect, [_source_column(archives)], _VERDICT, drop)
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -84,7 +81,7 @@ def store_archives(archives: DataFrame, folder: str) -> DataFrame:
     def store(feed: str, source: Source) -> Iterator[tuple]:
         path = None if source is None else f"{folder}/{safe_name(feed)}.zip"
         if path and not is_present(path):
-            with appearing_at(path) as partial, _open_bytes(source) as stream, create_file(partial) as target:
+            with appearing_at(path) as hidden, _open_bytes(source) as stream, create_file(hidden) as target:
                 shutil.copyfileobj(stream, target, COPY_BYTES)
         yield (path,)
 
@@ -92,75 +89,73 @@ def store_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def expand_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Unzip ready archives into folders named by ``feed``; one row per file, with ``file_name`` and ``n_bytes``.
+    """Unzip the ready archives into folders named by ``feed``, inspecting all of them in the same pass.
 
-    A member has either the ``path`` that it was written to or a ``refusal``: ``unsafe_name`` if it would
-    leave the folder, ``damaged``, or ``unstorable`` if the file system cannot hold its name beside the
-    others. Of members with one name the last counts. A feed's folder appears when it is complete, and a
-    folder already there is left alone.
+    Adds ``status`` and ``n_bytes`` as :func:`inspect_archives` does, and for a ready archive its ``members``,
+    each with ``file_name`` and ``n_bytes``. A member has either the ``path`` that it was written to or a
+    ``refusal``: ``unsafe_name`` if it would leave the folder, ``damaged``, or ``unstorable`` if the file
+    system cannot hold its name beside the others. Of members with one name the last counts. A feed's folder
+    appears when it is complete, and a folder already there is left alone.
     """
 
-    def expand(feed: str, source: Source) -> Iterator[tuple]:
-        home, report = f"{folder}/{safe_name(feed)}", []
-        with _open_archive(source) as archive, appearing_at(home) as partial:
-            members = {member.filename: member for member in archive.infolist() if not member.is_dir()}
+    def unpack_all(archive: ZipFile, home: str) -> list[tuple]:
+        members, report = {member.filename: member for member in archive.infolist() if not member.is_dir()}, []
+        with appearing_at(home) as hidden:
             for name in sorted(members, key=lambda name: (name.count("/"), name)):
-                refusal = _unpack(archive, name, partial)
+                if (refusal := _unpack(archive, name, hidden)) == "damaged" and name in TABLE_OF_FILE:
+                    raise BadZipFile(name)
                 path = None if refusal else f"{home}/{posixpath.normpath(name)}"
                 report.append((name, members[name].file_size, path, refusal))
-        yield from report
+        return report
+
+    def expand(feed: str, source: Source) -> Iterator[tuple]:
+        with _open_archive(source) as archive:
+            if _is_complete(archive):
+                members = _unless_damaged(unpack_all, archive, f"{folder}/{safe_name(feed)}")
+                yield "ready" if members else "unreadable", _size(source), members
+            else:
+                yield _status(archive), _size(source), None
 
-    produced = "file_name string, n_bytes bigint, path string, refusal string"
+    produced = f"{_VERDICT}, members array<struct<{_MEMBER}>>"
     return expand_rows(archives, expand, ["feed", _source_column(archives)], produced, drop=["content"])
 
 
-def archive_blocks(
-    archives: DataFrame,
-    tables: Collection[str],
-    required: Collection[str] = (),
-    inspected: bool = False,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Cut the tables' files into CSV blocks. No other member is inflated.
+def archive_blocks(archives: DataFrame, tables: Collection[str], whole_feeds: bool = True) -> DataFrame:
+    """Cut the tables' files into CSV blocks and inspect the archives, inflating each member once.
 
-    An archive gives none if it is unreadable, lacks a ``required`` file, or has damage in one of those
-    tables. Archives that were ``inspected`` and found ready are streamed without a further check.
+    An archive's blocks have a ``file_name``, and are followed by one row with its ``status`` and ``n_bytes``.
+    A checksum is known only at a member's end, so that row also tells whether the blocks are ``withdrawn``.
+    For ``whole_feeds`` the status is that of :func:`inspect_archives`. Otherwise only the tables' files count.
     """
-    wanted = [FILE_OF_TABLE[table] for table in tables]
-
-    def blocks_of(archive: ZipFile, names: list[str]) -> Iterator[tuple]:
-        for name in names:
-            with archive.open(name) as member:
-                yield from ((name, *block) for block in cut_blocks(member, block_bytes))
 
     def cut(source: Source) -> Iterator[tuple]:
         with _open_archive(source) as archive:
-            if archive is None or not (present := set(archive.namelist())).issuperset(required):
-                return
-            names = [name for name in wanted if name in present]
-            if sum(archive.getinfo(name).file_size for name in names) <= _HELD_BYTES:
-                yield from _unless_damaged(list, blocks_of(archive, names)) or ()
-            elif inspected or _are_intact(archive, names):
-                yield from blocks_of(archive, names)
+            usable = _is_complete(archive) if whole_feeds else archive is not None
+            names = [FILE_OF_TABLE[table] for table in tables if usable and FILE_OF_TABLE[table] in archive.namelist()]
+            try:
+                for name in names:
+                    columns = list(GTFS_COLUMNS[TABLE_OF_FILE[name]])
+                    for block in cut_blocks(partial(archive.open, name), columns):
+                        yield name, *block, None, None, False
+                status = _status(archive, intact=names) if whole_feeds or archive is None else "ready"
+            except (*_DAMAGE, OSError) as error:
+                _raise_unless_damage(error)
+                status = "unreadable"
+        yield None, *[None] * len(Block._fields), status, _size(source), bool(names) and status != "ready"
 
-    source = [_source_column(archives)]
-    return expand_rows(archives, cut, source, BLOCK_SCHEMA, drop=source)
+    produced = f"file_name string, {BLOCK_SCHEMA}, {_VERDICT}, withdrawn boolean"
+    return expand_rows(archives, cut, [_source_column(archives)], produced, drop=["content"])
 
 
 def read_member_ranges(ranges: DataFrame) -> DataFrame:
-    """Read the CSV blocks that this library wrote at ``start``, ``n_bytes`` of the member ``file_name`` of a ZIP."""
+    """Read the ``data`` that this library wrote at ``start``, ``n_bytes`` of a ZIP's member ``file_name``."""
 
     def read(path: str, file_name: str, start: int, n_bytes: int) -> Iterator[tuple]:
-        with open_file(path) as stream, ZipFile(stream) as archive:
-            with archive.open(file_name) as member:
-                header_line = member.readline()
-            header, first = header_line.decode().rstrip("\n").split(","), max(start, len(header_line))
-            with archive.open(file_name) as member:
-                member.seek(first)
-                yield file_name, header, header, member.read(start + n_bytes - first), None
+        with open_file(path) as stream, ZipFile(stream) as archive, archive.open(file_name) as member:
+            member.seek(start)
+            yield (member.read(n_bytes),)
 
-    arguments = ["path", "file_name", "start", "n_bytes"]
-    return expand_rows(ranges, read, arguments, BLOCK_SCHEMA, drop=arguments)
+    return expand_rows(ranges, read, ["path", "file_name", "start", "n_bytes"], "data binary", drop=["path"])
 
 
 def fingerprint_files(files: DataFrame) -> DataFrame:
@@ -197,19 +192,32 @@ def _open_archive(source: Source) -> Iterator[ZipFile | None]:
         yield None if lost_its_start else archive
 
 
+def _status(archive: ZipFile | None, intact: Collection[str] = ()) -> str:
+    """Whether an archive can be loaded. Members that are known to be ``intact`` are not read again."""
+    if archive is None or not _are_intact(archive, (TABLE_OF_FILE.keys() & archive.namelist()).difference(intact)):
+        return "unreadable"
+    return "ready" if _is_complete(archive) else "missing_file"
+
+
+def _is_complete(archive: ZipFile | None) -> bool:
+    return archive is not None and set(REQUIRED_FILES) <= set(archive.namelist())
+
+
 def _unless_damaged[T](read: Callable[..., T], *arguments) -> T | None:
     """The result of reading from an archive, or None if that meets damage."""
     try:
         return read(*arguments)
-    except _DAMAGE:
-        return None
-    except OSError as error:
-        # The bzip2 codec reports damage this way. A failure of the storage must fail the task instead.
-        if "Invalid" not in str(error):
-            raise
+    except (*_DAMAGE, OSError) as error:
+        _raise_unless_damage(error)
         return None
 
 
+def _raise_unless_damage(error: Exception) -> None:
+    """The bzip2 codec reports damage as an ``OSError``. A failure of the storage must fail the task instead."""
+    if not isinstance(error, _DAMAGE) and "Invalid" not in str(error):
+        raise error
+
+
 def _are_intact(archive: ZipFile, names: Collection[str]) -> bool:
     """Whether these members unpack to their checksums."""
 
@@ -234,7 +242,7 @@ def _unpack(archive: ZipFile, name: str, folder: str) -> str | None:
     path = f"{folder}/{posixpath.normpath(name)}"
 
     def write() -> bool:
-        with appearing_at(path) as partial, archive.open(name) as member, create_file(partial) as target:
+        with appearing_at(path) as hidden, archive.open(name) as member, create_file(hidden) as target:
             shutil.copyfileobj(member, target, COPY_BYTES)
         return True
 

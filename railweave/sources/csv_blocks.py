@@ -1,145 +1,175 @@
-"""Read CSV files whose layouts differ, matching columns by header name.
+"""Cut a CSV stream into *blocks* of whole records, which any executor can then parse.
 
 Spark's CSV source binds all files of a scan to one column order, cannot look into archives, and
-cannot split a file that has line breaks within quotes. So the task that opens a file only cuts it
-into *blocks* of whole records, each with a copy of the header. Blocks can go to any executor, where
-Spark parses them. A very large feed is thus parsed by the whole cluster.
+cannot split a file that has line breaks within quotes. So the task that opens a file only finds where its
+records end, and ``csv_records`` parses the blocks all over the cluster.
+
+A record may have any length. One that is longer than a block is read field by field, with the state of
+its quotes carried from one piece of the stream to the next, and its unwanted fields are never held.
 """
 
 import codecs
-import csv
-import io
-import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator, Sequence
+from contextlib import ExitStack
 from typing import BinaryIO, NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS
-
 BLOCK_BYTES = 1 << 20
-MAX_RECORD_BYTES = 4 << 20
-BLOCK_SCHEMA = "file_name string, header array<string>, columns array<string>, data binary, fault string"
-
-# A record's values, in the order of its table's columns.
-VALUES = [f"value_{place}" for place in range(max(map(len, GTFS_COLUMNS.values())))]
-
-# Spark's parser needs a fixed number of fields. A wider file is narrowed to the columns that some table has.
-_KNOWN_COLUMNS = sorted({name for columns in GTFS_COLUMNS.values() for name in columns})
-_FIELDS = [f"field_{place}" for place in range(len(_KNOWN_COLUMNS))]
+HELD_VALUE_BYTES = 16 << 20
+BLOCK_SCHEMA = (
+    "header array<string>, places array<int>, n_fields bigint, first_record bigint, data binary, open_quote boolean"
+)
 
-# In practice a quote opens a quoted field only at the start of a field; anywhere else it is ordinary text.
-_QUOTED = r'(?<![^,\r\n])"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|(?<=[^,\r\n])")*+[\r\n]'
-_FIRST_RECORD = re.compile(rf"[\r\n]*+{_RECORD}".encode())
-_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD})*+".encode())
-_WELL_FORMED_RECORDS = re.compile(rf'(?:(?:[^"\r\n]++|{_QUOTED}(?=[,\r\n]))*+[\r\n])*+'.encode())
-_NEEDLESSLY_QUOTED = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
-_LINE_END = re.compile(rb"[\r\n]")
+# A quote opens a quoted value only at the start of a field; anywhere else it is ordinary text.
+IN_QUOTES = r'(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{IN_QUOTES}"|(?<=[^,\r\n])")++[\r\n]'
+_RECORD_OR_REST = re.compile(rf"[\r\n]*+(?:{_RECORD}|(.+))".encode(), re.DOTALL)
+_QUOTED_AND_PLAIN = re.compile(rf'(?:"({IN_QUOTES})")?(.*)'.encode(), re.DOTALL)
+_TO_CLOSING_QUOTE = re.compile(IN_QUOTES.encode())
+_TO_FIELD_END = re.compile(rb"[^,\r\n]*+")
+_LINE_BREAKS = re.compile(rb"[\r\n]*+")
 
 
 class Block(NamedTuple):
-    """Well-formed records with these trimmed ``columns``, and the ``fault`` of the file that was met there, if any."""
+    """Either a file's ``header``, which is record 0, or the ``data`` of the records from ``first_record`` on.
 
-    header: list[str]
-    columns: list[str]
+    ``places`` tells which field of those records holds each wanted column, or is -1 for one that the file
+    lacks. A record matches the header if it has ``n_fields``. ``open_quote`` marks a block of one record
+    whose last value ran to the end of the file.
+    """
+
+    header: list[str] | None
+    places: list[int]
+    n_fields: int
+    first_record: int
     data: bytes
-    fault: str | None = None
+    open_quote: bool = False
 
 
 def cut_blocks(
-    stream: BinaryIO, block_bytes: int = BLOCK_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+    open_stream: Callable[[], BinaryIO],
+    columns: Sequence[str],
+    block_bytes: int = BLOCK_BYTES,
+    held_bytes: int = HELD_VALUE_BYTES,
 ) -> Iterator[Block]:
-    """Yield a file's records in blocks of bounded size; at least one block, even for an empty file.
+    """Yield a file's header, also if the file is empty, and then all its records. ``columns`` are the wanted ones.
 
-    A quote that is still open after ``max_record_bytes`` is closed at the end of its record's first line,
-    so the records after it survive. One that is open at the end of the file is closed there. Both give the
-    fault ``unclosed_quote``. A single line beyond that size is left out, with the fault ``overlong_line``.
+    No more than ``held_bytes`` of a value are held before its end has been seen. A longer one is then fetched
+    whole from a second stream. If its quote never closes, the value is closed after that many bytes, so a lost
+    quote in a huge file costs no more memory than that.
     """
-    header = None
-    for data, well_formed, fault in _runs_of_records(stream, block_bytes, max_record_bytes):
-        if header is None and (first := _FIRST_RECORD.match(data)):
-            header, data = next(_read_records(first[0])), data[first.end() :]
-        if fault:
-            logging.getLogger(__name__).warning("%s in a CSV file with the header %s", fault, header)
-        if header or fault:
-            yield _make_block(header or [""], data, well_formed, fault)
-    if header is None:
-        yield Block([""], [""], b"")
-
-
-def parse_blocks(blocks: DataFrame) -> DataFrame:
-    """Turn blocks into records whose :data:`VALUES` are untrimmed text.
-
-    An empty field is null, like a column that a file or a short record lacks. Each block also gives one
-    row without values, the only one that has the ``header``, so that files without records stay visible.
-    """
-    carried = [name for name in blocks.columns if name not in ("header", "columns", "data")]
-    layouts = ", ".join(f"'{FILE_OF_TABLE[table]}', array{tuple(columns)}" for table, columns in GTFS_COLUMNS.items())
-    places = f"transform(map({layouts})[file_name], name -> int(array_position(columns, name)) - 1) AS places"
-    records = r"""if(contains(text, '"'), regexp_extract_all(text, r'(?:[^"\r\n]++|"[^"]*+")++', 0),
-                                          array_remove(split(replace(text, '\r', '\n'), '\n'), ''))"""
-    parsed = f"""from_csv(record, '{", ".join(f"{name} string" for name in _FIELDS)}', map('escape', '"'))"""
-    quoted = f"transform(array({parsed}), row -> array({', '.join(f'row.{name}' for name in _FIELDS)}))[0]"
-    # Most records have no comma or quote inside a value, and splitting those is several times faster than parsing.
-    fields = f"""CASE WHEN NOT contains(record, '"') THEN split(record, ',')
-                      WHEN record RLIKE r'{_NEEDLESSLY_QUOTED}' THEN split(replace(record, '"'), ',')
-                      ELSE {quoted} END"""
-    values = (f"nullif(get(fields, get(places, {place})), '') AS {name}" for place, name in enumerate(VALUES))
-    return (
-        blocks.selectExpr(*carried, "header", places, "make_valid_utf8(string(data)) AS text")
-        .selectExpr(*carried, "header", "places", f"explode(array(NULL) || {records}) AS record")
-        .withColumn("fields", F.expr(fields))
-        .selectExpr(*carried, "if(record IS NULL, header, NULL) AS header", *values)
-    )
-
-
-def _runs_of_records(stream: BinaryIO, block_bytes: int, limit: int) -> Iterator[tuple[bytes, bool, str | None]]:
-    """Runs of whole records, each with whether its quoting is well formed, and its fault."""
-    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    while True:
-        more = stream.read(max(block_bytes, min(len(pending), limit - len(pending))))
-        pending += more or b"\n"
+    with _Reader(open_stream, block_bytes, held_bytes) as reader:
+        reader.find_record()
+        names, n_columns = reader.single_record()
+        header = list(map(_unquoted, names.values()))
+        trimmed = [name.strip() for name in header]
+        places = [trimmed.index(name) if name in trimmed else -1 for name in columns]
+        yield Block(header, places, n_columns, 0, b"", reader.in_quotes)
+
+        number = 1
+        while reader.find_record():
+            data, n_records = reader.whole_records()
+            if n_records:
+                yield Block(None, places, n_columns, number, data)
+            else:
+                fields, n_fields = reader.single_record(wanted=places)
+                data = b"".join(fields.get(place, b"") + b"," for place in places)
+                n_left_out = n_fields - len(places) - 1
+                yield Block(None, list(range(len(places))), n_columns - n_left_out, number, data, reader.in_quotes)
+            number += n_records or 1
+
+
+class _Reader(ExitStack):
+    """A place in a CSV stream, and whether it lies within quotes. At most about one block is read ahead."""
+
+    def __init__(self, open_stream: Callable[[], BinaryIO], block_bytes: int, held_bytes: int):
+        super().__init__()
+        self._open_stream, self._block_bytes, self._held_bytes = open_stream, block_bytes, held_bytes
+        self._stream, self._second_stream = self.enter_context(open_stream()), None
+        self._buffer, self._buffer_offset = self._stream.read(len(codecs.BOM_UTF8)), 0
+        self._at = len(self._buffer) if self._buffer == codecs.BOM_UTF8 else 0
+        self.in_quotes = False
+
+    def find_record(self) -> bool:
+        """Pass over empty lines, and tell whether a record follows."""
+        for _ in self._run(_LINE_BREAKS):
+            pass
+        return bool(self._peek())
+
+    def whole_records(self) -> tuple[bytes, int]:
+        """The records that end within the next block, as they are written, and their number."""
+        ended = False
+        while not ended and (missing := self._block_bytes - len(self._buffer) + self._at) > 0:
+            ended = not self._read(missing)
+        ahead = self._buffer[self._at :] + b"\n" * ended
+        if b'"' in ahead:
+            # The added byte makes sure that there is a rest.
+            *records, rest = _RECORD_OR_REST.findall(ahead + b".")
+            return self._take(len(ahead) + 1 - len(rest)), len(records)
+        data = self._take(max(map(ahead.rfind, b"\r\n")) + 1)
+        lines = data.splitlines()
+        return data, len(lines) - lines.count(b"")
+
+    def single_record(self, wanted: Container[int] | None = None) -> tuple[dict[int, bytes], int]:
+        """The next record's fields at the ``wanted`` places, or all, as they are written, and how many it has."""
+        fields, place = {}, 0
         while True:
-            sound = end = max(map(pending.rfind, b"\r\n")) + 1
-            if b'"' in pending:
-                sound = _WELL_FORMED_RECORDS.match(pending).end()
-                end = _WHOLE_RECORDS.match(pending, sound).end()
-            if pending[:end].strip(b"\r\n"):
-                yield pending[:end], sound == end, None
-            pending = pending[end:]
-            if len(pending) <= limit:
-                break
-            if line_end := _LINE_END.search(pending):
-                line = pending[: line_end.start()]
-                yield line + (b"\n" if _WHOLE_RECORDS.fullmatch(line + b"\n") else b'"\n'), False, "unclosed_quote"
+            if wanted is None or place in wanted:
+                fields[place] = self._whole_field()
             else:
-                yield b"", True, "overlong_line"
-                while not (line_end := _LINE_END.search(pending)):
-                    pending = stream.read(block_bytes) or b"\n"
-            pending = pending[line_end.end() :]
-        if not more:
-            if pending:
-                yield pending[:-1] + b'"\n', False, "unclosed_quote"
-            return
-
-
-def _make_block(header: list[str], data: bytes, well_formed: bool, fault: str | None) -> Block:
-    """Rewrite the rare blocks that Spark's parser would misread: those with stray quotes or too many columns."""
-    columns = [name.strip() for name in header]
-    if well_formed and len(columns) <= len(_FIELDS):
-        return Block(header, columns, data, fault)
-    records = _read_records(data)
-    if len(columns) > len(_FIELDS):
-        places = {name: columns.index(name) for name in _KNOWN_COLUMNS if name in columns}
-        records = ([record[at] if at < len(record) else "" for at in places.values()] or [""] for record in records)
-        columns = list(places)
-    csv.writer(rewritten := io.StringIO()).writerows(records)
-    return Block(header, columns, rewritten.getvalue().encode(), fault)
-
-
-def _read_records(data: bytes) -> Iterator[list[str]]:
-    csv.field_size_limit(max(csv.field_size_limit(), len(data)))
-    return filter(None, csv.reader(io.StringIO(data.decode(errors="replace"), newline="")))
+                for _ in self._field_pieces():
+                    pass
+            place += 1
+            if self._take(1) != b",":
+                return fields, place
+
+    def _whole_field(self) -> bytes:
+        start, held = self._buffer_offset + self._at, bytearray()
+        for piece in self._field_pieces():
+            held += piece[: self._held_bytes - len(held)]
+        if self.in_quotes:
+            return bytes(held) + b'"' * (held.count(b'"') % 2)
+        n_bytes = self._buffer_offset + self._at - start
+        if n_bytes == len(held):
+            return bytes(held)
+        # This stream only ever moves forward, so a compressed file is inflated twice at most.
+        self._second_stream = self._second_stream or self.enter_context(self._open_stream())
+        while self._second_stream.read(min(start - self._second_stream.tell(), self._block_bytes)):
+            pass
+        return self._second_stream.read(n_bytes)
+
+    def _field_pieces(self) -> Iterator[bytes]:
+        # A doubled quote that the end of the buffer cuts in two closes the value and opens it again.
+        while self._peek() == b'"':
+            self.in_quotes = not self.in_quotes
+            yield self._take(1)
+            if self.in_quotes:
+                yield from self._run(_TO_CLOSING_QUOTE)
+        yield from self._run(_TO_FIELD_END)
+
+    def _run(self, pattern: re.Pattern) -> Iterator[bytes]:
+        """What the pattern matches from here on, through as many buffers as it takes."""
+        while self._peek():
+            yield self._take(pattern.match(self._buffer, self._at).end() - self._at)
+            if self._at < len(self._buffer):
+                return
+
+    def _peek(self) -> bytes:
+        if self._at == len(self._buffer):
+            self._read(self._block_bytes)
+        return self._buffer[self._at : self._at + 1]
+
+    def _take(self, n_bytes: int) -> bytes:
+        taken = self._buffer[self._at : self._at + n_bytes]
+        self._at += len(taken)
+        return taken
+
+    def _read(self, n_bytes: int) -> bool:
+        more = self._stream.read(n_bytes)
+        self._buffer, self._buffer_offset, self._at = self._buffer[self._at :] + more, self._buffer_offset + self._at, 0
+        return bool(more)
+
+
+def _unquoted(field: bytes) -> str:
+    quoted, plain = _QUOTED_AND_PLAIN.match(field).groups(b"")
+    return (quoted.replace(b'""', b'"') + plain).decode(errors="replace")

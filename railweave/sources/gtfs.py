@@ -1,57 +1,83 @@
-"""Load GTFS feeds, zipped or unpacked, into trimmed and typed tables."""
+"""Load GTFS feeds, zipped or unpacked, into trimmed and typed tables.
 
-from collections.abc import Collection, Iterator
-from typing import NamedTuple
+Every file is read once, and its blocks are stored as they are, in one folder per table. Each table is then a
+scan of its own blocks, which Spark splits by size. No record is shuffled, and none is written before it is typed.
+"""
+
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railweave.config import DEFAULTS, Settings
 from railweave.feeds import FeedSet
-from railweave.functions.text import cleaned
-from railweave.operators.normalize import apply_types, conform
 from railweave.parallel import spread
-from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS, REQUIRED_FILES, TABLES
+from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS, REQUIRED_FILES, TABLE_OF_FILE, TABLES
 from railweave.sources.archives import archive_blocks
-from railweave.sources.csv_blocks import BLOCK_SCHEMA, VALUES, cut_blocks, parse_blocks
+from railweave.sources.csv_blocks import BLOCK_SCHEMA, Block, cut_blocks
+from railweave.sources.csv_records import record_faults, typed_rows
 from railweave.sources.row_io import expand_rows
 from railweave.storage.task_files import open_file
 from railweave.storage.workspace import materialize
 
+# Spark reads thousands of rows at a time. With rows of a megabyte, only small row groups keep that within bounds.
+_FEW_BLOCKS_PER_GROUP = {
+    "compression": "snappy",
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.enable.dictionary": False,
+}
+
 
-class LoadedFeeds(NamedTuple):
-    """The eight tables, and the ``feed``, ``file_name`` and ``header`` of each file that they were read from.
+class LoadedFeeds:
+    """The tables that some files hold, and all that was found out about those files on the way.
 
-    ``malformed`` has the ``feed``, ``file_name`` and ``fault`` of the files that could not be read as they are.
+    Every frame starts with the ``keys`` that tell the feeds apart. Tables that were not read are empty.
     """
 
-    feeds: FeedSet
-    files: DataFrame
-    malformed: DataFrame
+    def __init__(self, blocks: DataFrame, keys: Sequence[str], settings: Settings):
+        part = "CASE WHEN withdrawn THEN 'withdrawn' WHEN first_record > 0 THEN file_name ELSE 'about' END"
+        self._keys, self._null_tokens = list(keys), settings.null_tokens
+        self._stored = self._sound = materialize(blocks.withColumn("part", F.expr(part)), "part", _FEW_BLOCKS_PER_GROUP)
+        if not (withdrawn := self._stored.where("part = 'withdrawn'")).isEmpty():
+            self._sound = self._stored.join(withdrawn.select(*keys), self._keys, "left_anti")
+        self.feeds = FeedSet(self._table)
 
+    @property
+    def files(self) -> DataFrame:
+        """The ``file_name`` and ``header`` of each file that was read."""
+        return self._sound.where("part = 'about' AND header IS NOT NULL").select(*self._keys, "file_name", "header")
 
-def scan_archives(
-    archives: DataFrame, table: str, required: Collection[str] = (), settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Read one table from every readable archive that has the ``required`` files.
+    @property
+    def faults(self) -> DataFrame:
+        """The records and values that could not be taken as they are; see ``record_faults``."""
+        return record_faults(self._sound, self._keys, self._null_tokens)
 
-    The archives' other columns, such as a feed code or delivery id, are put before each record.
-    """
-    keys = [name for name in archives.columns if name not in ("content", "path")]
-    records = _records(archive_blocks(archives, [table], required))
-    return _typed(records.where("header IS NULL"), table, keys, settings)
+    @property
+    def archives(self) -> DataFrame:
+        """The rows of the archives that were offered, without their content, with ``status`` and ``n_bytes``."""
+        verdicts = self._stored.where("part IN ('about', 'withdrawn') AND status IS NOT NULL")
+        return verdicts.drop("file_name", *Block._fields, "withdrawn", "part")
+
+    def _table(self, table: str) -> DataFrame:
+        blocks = self._sound.where(F.col("part") == FILE_OF_TABLE[table])
+        return typed_rows(blocks, table, self._keys, self._null_tokens)
+
+
+def load_archives(archives: DataFrame, tables: Collection[str] = TABLES, settings: Settings = DEFAULTS) -> LoadedFeeds:
+    """Read the tables of every ready archive. Each row of ``archives`` is one ``feed``; optional files may lack."""
+    return LoadedFeeds(archive_blocks(archives, tables), ["feed"], settings)
 
 
-def load_archives(
-    archives: DataFrame, tables: Collection[str] = TABLES, settings: Settings = DEFAULTS, inspected: bool = False
-) -> LoadedFeeds:
-    """Read the tables of every complete archive in one pass. Each row of ``archives`` is one ``feed``.
+def scan_archives(archives: DataFrame, table: str, settings: Settings = DEFAULTS) -> LoadedFeeds:
+    """Read one table from every archive in which its file is intact, whatever the other members are like.
 
-    Optional files may be absent. Tables that are not asked for come back empty. ``inspected`` says that
-    the archives are known to be ready.
+    The archives' other columns, such as a delivery id, tell them apart and are put before each record.
     """
-    source = archives.select(*(name for name in archives.columns if name in ("feed", "content", "path")))
-    return _load(archive_blocks(source, tables, REQUIRED_FILES, inspected), settings)
+    keys = [name for name in archives.columns if name not in ("content", "path")]
+    return LoadedFeeds(archive_blocks(archives, [table], whole_feeds=False), keys, settings)
 
 
 def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,32 +97,10 @@ def load_files(files: DataFrame, tables: Collection[str] = TABLES, settings: Set
     if incomplete := counted.where(F.col("n_required") < len(REQUIRED_FILES)).first():
         raise ValueError(f"feed {incomplete.feed} lacks one of {', '.join(REQUIRED_FILES)}")
 
-    def cut(file_name: str, path: str) -> Iterator[tuple]:
-        with open_file(path) as stream:
-            for block in cut_blocks(stream):
-                yield file_name, *block
+    def cut(file_name: str, path: str) -> Iterator[Block]:
+        return cut_blocks(partial(open_file, path), list(GTFS_COLUMNS[TABLE_OF_FILE[file_name]]))
 
     wanted = files.where(F.col("file_name").isin([FILE_OF_TABLE[table] for table in tables]))
     sources = spread(wanted.select("feed", "file_name", "path"), "path")
-    return _load(expand_rows(sources, cut, ["file_name", "path"], BLOCK_SCHEMA, drop=["path"]), settings)
-
-
-def _records(blocks: DataFrame) -> DataFrame:
-    """Share the blocks out evenly, then parse and trim them."""
-    return parse_blocks(blocks.hint("rebalance")).withColumns({name: cleaned(name) for name in VALUES})
-
-
-def _load(blocks: DataFrame, settings: Settings) -> LoadedFeeds:
-    records = _records(blocks).withColumn("part", F.expr("if(header IS NULL, file_name, 'headers')"))
-    stored = materialize(records, partition_by="part")
-    part = F.col("part")
-    return LoadedFeeds(
-        FeedSet(lambda table: _typed(stored.where(part == FILE_OF_TABLE[table]), table, ["feed"], settings)),
-        stored.where(part == "headers").select("feed", "file_name", "header").distinct(),
-        stored.where(part == "headers").select("feed", "file_name", "fault").dropna().distinct(),
-    )
-
-
-def _typed(records: DataFrame, table: str, keys: Collection[str], settings: Settings) -> DataFrame:
-    named = records.withColumnsRenamed(dict(zip(VALUES, GTFS_COLUMNS[table])))
-    return apply_types(conform(named, table, keys), table, settings.null_tokens)
+    blocks = expand_rows(sources, cut, ["file_name", "path"], BLOCK_SCHEMA, drop=["path"])
+    return LoadedFeeds(blocks.selectExpr("*", "string(NULL) AS status", "false AS withdrawn"), ["feed"], settings)

@@ -60,8 +60,9 @@ class FeedIngest(StreamJob):
 
         releases = materialize(self._newer_releases(inspected.where("status = 'ready'")))
         archives = with_archives(releases.select("feed", "delivery_id"), rows)
-        loaded = load_archives(archives, [*INGESTED_TABLES, "shapes"], self.settings, inspected=True)
-        merged = merge_feeds(loaded.feeds, loaded.files, self.settings)
+        loaded = load_archives(archives, [*INGESTED_TABLES, "shapes"], self.settings)
+        append_batch(loaded.faults, f"{self.folder}/quarantine", batch_id)
+        merged = merge_feeds(loaded.feeds, loaded.files, self.settings, store_calls=True)
         self._store.commit(batch_id, releases, **{table: merged[table] for table in INGESTED_TABLES})
 
     def table(self, name: str) -> DataFrame:
@@ -72,6 +73,10 @@ class FeedIngest(StreamJob):
         """The deliveries that were set aside, each with its ``reason``."""
         return self.spark.read.parquet(f"{self.folder}/rejected").drop("batch")
 
+    def quarantine(self) -> DataFrame:
+        """The faulty records of the releases that each ``batch`` has loaded."""
+        return self.spark.read.parquet(f"{self.folder}/quarantine")
+
     def result(self) -> DataFrame:
         """Each feed's current release, and its rows in the four tables."""
         counts = (

@@ -9,6 +9,8 @@ from collections import Counter
 
 from railweave.schema import GTFS_COLUMNS, REQUIRED_FILES
 
+_DECIMAL = re.compile(r"[-+]?(?=\.?[0-9])[0-9]*\.?[0-9]*(e[-+]?[0-9]+)?")
+
 
 def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
     try:
@@ -47,6 +49,7 @@ def ready_feeds(manifest: list[dict], deliveries: list[dict]) -> dict[str, dict]
 
 
 def parse_csv(data: bytes) -> list[list[str]]:
+    csv.field_size_limit(1 << 30)
     return [record for record in csv.reader(io.StringIO(data.decode("utf-8-sig"), newline="")) if record]
 
 
@@ -60,9 +63,26 @@ def read_table(content: bytes | None, table: str) -> list[tuple]:
     return [tuple(_typed(record.get(name), kind) for name, kind in GTFS_COLUMNS[table].items()) for record in named]
 
 
+def read_faults(content: bytes, table: str) -> list[tuple]:
+    """The record number, fault, column and value of all that reading a table's file pads, cuts or turns to null."""
+    archive = open_zip(content)
+    if f"{table}.txt" not in archive.namelist():
+        return []
+    # A line put after the file is a record of its own, unless a quote is still open.
+    *records, last = parse_csv(archive.read(f"{table}.txt") + b"\nend")
+    faults = [] if last == ["end"] else [(len(records), "open_quote", None, None)]
+    for number, record in enumerate(records[1:], 1):
+        if len(record) != len(records[0]):
+            faults.append((number, "short_record" if len(record) < len(records[0]) else "long_record", None, None))
+        for name, text in zip(map(str.strip, records[0]), map(str.strip, record)):
+            if text and _typed(text, GTFS_COLUMNS[table].get(name, "string")) is None:
+                faults.append((number, "bad_number", name, text))
+    return faults
+
+
 def _typed(text: str | None, kind: str):
     if not text or kind == "string":
         return text or None
-    if not re.fullmatch(r"[-+]?[0-9.]+(e[-+]?[0-9]+)?", text.lower()) or not math.isfinite(number := float(text)):
+    if not _DECIMAL.fullmatch(text.lower()) or not math.isfinite(number := float(text)):
         return None
     return number if kind == "double" else int(number) if number.is_integer() and -(2**31) <= number < 2**31 else None

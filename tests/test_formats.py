@@ -2,45 +2,79 @@
 
 import csv
 import io
+import itertools
 import random
+import tracemalloc
 import zipfile
 import zlib
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from railweave.schema import GTFS_COLUMNS
 from railweave.sinks.zip_layout import ZIP64_FROM, Member, append_crc, central_directory, local_header
-from railweave.sources.csv_blocks import BLOCK_SCHEMA, cut_blocks, parse_blocks
+from railweave.sources.csv_blocks import BLOCK_SCHEMA, cut_blocks
+from railweave.sources.csv_records import split_records, unquoted
 from railweave.storage.task_files import safe_name
-from tests.datasets import frame, rows_of
+from tests.datasets import frame, make_zip, rows_of
 from tests.plain_ingest import parse_csv
 
 settings.register_profile("repeatable", database=None, deadline=None, derandomize=True, max_examples=200)
 settings.load_profile("repeatable")
 
 RECORDS = st.lists(st.lists(st.text(',"\r\n ał\ufeff', max_size=6), min_size=1, max_size=4), max_size=12)
+STOPS = list(GTFS_COLUMNS["stops"])
 
 
 def assert_cut_between_records(data: bytes, block_bytes: int) -> None:
-    blocks = list(cut_blocks(io.BytesIO(data), block_bytes))
     header, *records = parse_csv(data)
-    assert all(block.header == header for block in blocks)
-    assert [record for block in blocks for record in parse_csv(b"\n" + block.data)] == records
-
-
-def read_with_spark(spark, files: list[bytes]) -> list[tuple[list[str], Counter]]:
-    """Each file's header and its records, read as a stops file."""
-    blocks = [(n, "stops.txt", *block) for n, data in enumerate(files) for block in cut_blocks(io.BytesIO(data), 64)]
-    headers, records = {}, defaultdict(Counter)
-    for number, _, _, header, *values in rows_of(parse_blocks(frame(spark, f"number int, {BLOCK_SCHEMA}", blocks))):
-        if header is None:
-            records[number][tuple(values[:4])] += 1
-        else:
-            headers[number] = header
-    return [(headers[number], records[number]) for number in range(len(files))]
+    wanted = [header[1].strip(), "absent", header[0]]
+    first, *blocks = cut_blocks(lambda: io.BytesIO(data), wanted, block_bytes)
+    found = [
+        (number, len(record) - block.n_fields, [dict(enumerate(record)).get(place, "") for place in block.places])
+        for block in blocks
+        for number, record in enumerate(parse_csv(b"\n" + block.data), block.first_record)
+    ]
+    assert first.header == header
+    assert found == [(n, len(row) - len(header), [[*row, ""][1], "", row[0]]) for n, row in enumerate(records, 1)]
+
+
+def read_with_spark(spark, files: list[bytes], block_bytes: int = 64) -> list[tuple[list[str], Counter]]:
+    """Each file's header and its untrimmed records, read as a stops file."""
+    cut = [list(cut_blocks(partial(io.BytesIO, data), STOPS, block_bytes)) for data in files]
+    blocks = frame(spark, f"number int, {BLOCK_SCHEMA}", [(n, *block) for n, file in enumerate(cut) for block in file])
+    fields = (f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(STOPS))
+    split = split_records(blocks, ["number", "places"]).selectExpr("number", *fields)
+    records = defaultdict(Counter)
+    for number, *values in rows_of(split.withColumns({name: unquoted(name) for name in STOPS})):
+        records[number][tuple(value or None for value in values)] += 1
+    return [(file[0].header, records[number]) for number, file in enumerate(cut)]
+
+
+class EndlessFile(io.RawIOBase):
+    """A made-up file that is never held: a start, one piece many times over, and an end."""
+
+    def __init__(self, start: bytes, piece: bytes, n_pieces: int, end: bytes):
+        self.pieces, self.pending = itertools.chain([start], itertools.repeat(piece, n_pieces), [end]), b""
+
+    def read(self, size: int) -> bytes:
+        self.pending = self.pending or next(self.pieces, b"")
+        data, self.pending = self.pending[:size], self.pending[size:]
+        return data
+
+
+def cut_with_peak_memory(*file) -> tuple[list, int]:
+    tracemalloc.start()
+    try:
+        blocks = list(cut_blocks(partial(EndlessFile, *file), STOPS, block_bytes=1 << 16, held_bytes=1 << 17))
+        return blocks, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
 
 
 @given(RECORDS, st.sampled_from(["\n", "\r\n"]), st.sampled_from(["utf-8", "utf-8-sig"]), st.integers(1, 64))
@@ -55,13 +89,14 @@ def test_malformed_files_are_cut_between_records(body, block_bytes):
     assert_cut_between_records(("x,y\n" + body * 60).encode(), block_bytes)
 
 
-def test_any_text_is_parsed_as_the_standard_library_parses_it(spark):
+@pytest.mark.parametrize("block_bytes", [5, 64, 10_000])
+def test_any_text_is_parsed_as_the_standard_library_parses_it(spark, block_bytes):
     # Made-up noise: random runs of separators, quotes and letters.
     rng = random.Random(6)
     alphabets = [',,""\r\n ał😀\ufeff', ",,\r\na\\"] * 400
     bodies = ["".join(rng.choices(alphabet, k=rng.randrange(40))) * 30 for alphabet in alphabets]
     files = [f'stop_lon,"x,\n""y",\u00a0stop_id ,"stop_name"\r\n{body}'.encode() for body in bodies]
-    for data, (header, records) in zip(files, read_with_spark(spark, files)):
+    for data, (header, records) in zip(files, read_with_spark(spark, files, block_bytes)):
         names, *expected = parse_csv(data)
         padded = [[field or None for field in record] + [None] * 4 for record in expected]
         assert header == names
@@ -81,15 +116,28 @@ def test_degenerate_files(spark):
     assert found == list(cases.values())
 
 
-def test_an_unclosed_quote_costs_no_other_record_and_no_memory():
-    # The missing quote and the endless line are made up.
-    sound = b"".join(b"%d,plain\n" % number for number in range(5000))
-    data = b'stop_id,stop_name\nA,"open\n' + sound + b"B," + b"x" * 20_000 + b"\nC,last"
-    blocks = list(cut_blocks(io.BytesIO(data), block_bytes=500, max_record_bytes=2000))
-    assert max(len(block.data) for block in blocks) <= 2500
-    assert [block.fault for block in blocks if block.fault] == ["unclosed_quote", "overlong_line"]
-    records = [record for block in blocks for record in parse_csv(block.data)]
-    assert records == [["A", "open"], *parse_csv(sound), ["C", "last"]]
+@pytest.mark.parametrize(("start", "number"), [(b'stop_id,note\nA,x\n"', 2), (b'stop_id,note\nA,"', 1), (b'"stop', 0)])
+def test_a_quote_that_never_closes_runs_to_the_end_in_bounded_memory(start, number):
+    blocks, peak = cut_with_peak_memory(start, b'1,""plain""\n' * 5000, 800, b"")
+    assert [(block.first_record, block.open_quote) for block in blocks] == [(n, n == number) for n in range(number + 1)]
+    assert len(parse_csv(blocks[-1].data + b"\nnext")) == 1 + bool(number) and peak < 2 << 20
+
+
+@pytest.mark.parametrize(("quote", "piece"), [(b"", b"x" * 60_000), (b'"', b'line, ""one""\r\n' * 4000)], ids=len)
+def test_an_unwanted_value_is_never_held(quote, piece):
+    blocks, peak = cut_with_peak_memory(b"note,stop_id\nx,A\n" + quote, piece, 800, quote + b",B\ny,C")
+    assert [row[block.places[0]] for block in blocks for row in parse_csv(block.data)] == ["A", "B", "C"]
+    assert not any(block.open_quote for block in blocks) and peak < 1 << 20
+
+
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_values_beyond_what_is_held_are_fetched_whole_from_one_more_stream(compression):
+    names = [f'{number}, "ł"\n' * 3000 if number % 2 else "x" * 9000 for number in range(8)]
+    csv.writer(text := io.StringIO()).writerows([["stop_name"], *zip(names)])
+    archive = zipfile.ZipFile(io.BytesIO(make_zip({"stops.txt": text.getvalue().encode("utf-8-sig")}, compression)))
+    open_member = Mock(side_effect=partial(archive.open, "stops.txt"))
+    _, *blocks = cut_blocks(open_member, ["stop_name"], block_bytes=500, held_bytes=2000)
+    assert [parse_csv(block.data)[0][0] for block in blocks] == names and open_member.call_count == 2
 
 
 def test_a_file_may_have_any_number_of_columns(spark):

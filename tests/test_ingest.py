@@ -125,6 +125,19 @@ def test_load_feed_tables(spark, small_dir, ready, tmp_path):
         assert_same_rows(stored(f"{tmp_path}/out", table), records(ready, table))
 
 
+def test_quarantine_bad_records(spark, medium_dir, tmp_path):
+    releases = plain.ready_feeds(*(read_rows(medium_dir, name) for name in ("feed_manifest", "feed_archives")))
+    expected = [
+        (feed, table, *fault)
+        for feed, release in releases.items()
+        for table in TABLES
+        for fault in plain.read_faults(release["content"], table)
+    ]
+    assert {"short_record", "bad_number"} <= {row[3] for row in expected}
+    assert_same_rows(rows_of(ingest.quarantine_bad_records(spark, medium_dir, f"{tmp_path}/out")), expected)
+    assert all((row["raw_value"] or "") in row["record"] for row in read_rows(f"{tmp_path}/out", "quarantine"))
+
+
 def test_built_archive_holds_the_merge_of_the_ready_feeds(spark, small_dir, ready, tmp_path):
     summary = {row[0]: row[1:] for row in rows_of(ingest.build_merged_feed(spark, small_dir, f"{tmp_path}/out"))}
     archive = (tmp_path / "out" / "exports" / RUN_LABEL / f"merged-gtfs {RUN_LABEL}.zip").read_bytes()
@@ -205,7 +218,7 @@ def test_stream_feed_ingest(spark, small_dir, manifest, deliveries, tmp_path):
 
 def test_repacked_archives_read_back_as_the_trimmed_rows(spark, rough_dir, tmp_path):
     ingest.repack_feeds(spark, rough_dir, f"{tmp_path}/out")
-    archives = {path.stem: {"content": path.read_bytes()} for path in (tmp_path / "out").iterdir()}
+    archives = {path.stem: {"content": path.read_bytes()} for path in (tmp_path / "out").glob("*.zip")}
     for table in TABLES:
         expected = defined_rows(f"clean_{table}", rough_dir, table)
         assert_same_rows([row[1:] for row in records(archives, table)], expected, tolerance=0)

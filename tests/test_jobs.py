@@ -3,16 +3,15 @@
 import io
 import zipfile
 from datetime import timedelta
-from functools import partial
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import urlparse
 from urllib.response import addinfourl
 
 import pytest
-from pyspark.sql import functions as F
 
 from railweave.cli import main
+from railweave.config import Settings
 from railweave.feeds import FeedSet
 from railweave.jobs import acquire, publish
 from railweave.jobs.build import build_feed
@@ -29,7 +28,8 @@ from railweave.sources import fetch
 from railweave.sources.gtfs import list_feed_files, load_archives, load_files
 from railweave.sources.manifest import read_manifest
 from railweave.sources.warehouse import read_table
-from railweave.storage import folders, store
+from railweave.storage import store
+from railweave.storage.commits import MARKER
 from tests import plain_ingest as plain
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.datasets import CARRIER_FEED, CITY_FEED, RUN_LABEL, RUN_TIME, frame, inbox, make_zip, read_rows, rows_of
@@ -73,9 +73,16 @@ def files_under(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
-def test_command_line_builds_the_hand_derived_feed(spark, tmp_path, capsys):
+@pytest.mark.parametrize("n_lines", [0, 600_000])
+def test_command_line_builds_the_hand_derived_feed(spark, tmp_path, capsys, n_lines):
+    # Made-up filling: up to 6 MB in a value that is published, and as much in a column that is not.
+    filling = 'a, "b"\r\ncd' * n_lines
+    quoted = filling.replace('"', '""')
+    trips = CITY_FEED["trips.txt"].replace("lines", f"lines{quoted}")
+    stops = CITY_FEED["stops.txt"].replace("stop_name", "stop_name,note").replace("Zgierz", f'Zgierz,"{quoted}"')
+    merged_trips = [MERGED_PAIR["trips"][0], ("SKMWr1", "SKMWd1", "SKMWt1", f"two\nlines{filling}", None)]
     (tmp_path / "web.zip").write_bytes(make_zip(CARRIER_FEED))
-    (tmp_path / "city feed.zip").write_bytes(make_zip(CITY_FEED))
+    (tmp_path / "city feed.zip").write_bytes(make_zip(CITY_FEED | {"trips.txt": trips, "stops.txt": stops}))
     (tmp_path / "list.csv").write_text(
         f"code,source_type,address,remark\nAA,U,{(tmp_path / 'web.zip').as_uri()},x\nSKMW,F,city feed,x\n"
         "GONE,F,nowhere,x\nBAD,U,no url at all,x\nLOWER,f,city feed,x\nDRAFT,F,city feed,\n"
@@ -85,12 +92,13 @@ def test_command_line_builds_the_hand_derived_feed(spark, tmp_path, capsys):
     main(command)
 
     export = files_under(tmp_path / "out" / "exports" / RUN_LABEL)
+    del export[MARKER], export[f".{MARKER}.crc"]
     content = export.pop(f"merged-gtfs {RUN_LABEL}.zip")
     archive = plain.open_zip(content)
     assert {name: archive.read(name) for name in archive.namelist()} == export
     assert {member.compress_type for member in archive.infolist()} == {zipfile.ZIP_STORED}
     assert b"0.00001" in export["shapes.txt"]
-    for table, rows in MERGED_PAIR.items():
+    for table, rows in (MERGED_PAIR | {"trips": merged_trips}).items():
         assert_same_rows(plain.read_table(content, table), rows)
 
     sources = tmp_path / "out" / "sources" / RUN_LABEL
@@ -100,7 +108,11 @@ def test_command_line_builds_the_hand_derived_feed(spark, tmp_path, capsys):
     assert rejected == {"GONE": "not_found", "BAD": "not_found", "LOWER": "skipped", "DRAFT": "incomplete"}
     failures = read_rows(f"{sources}/_run", "failed_transfers")
     assert {row["location"] for row in failures} == {"nowhere.zip", "no url at all"}
+    faults = sorted((row["table_name"], row["fault"]) for row in read_rows(f"{sources}/_run", "quarantine"))
+    assert faults == [("shapes", "bad_number"), *[("stop_times", "short_record")] * 2, *[("stops", "short_record")] * 2]
 
+    main(["snapshots", f"{tmp_path}/out/exports"])
+    assert capsys.readouterr().out.endswith(f"exports/{RUN_LABEL}/merged-gtfs {RUN_LABEL}.zip\n")
     with pytest.raises(SystemExit):
         main(command)
     assert "exists already" in capsys.readouterr().err
@@ -169,6 +181,23 @@ def test_every_member_is_unpacked_or_refused_and_then_cleared_away(spark, tmp_pa
     assert load_archives(frame(spark, "feed string, content binary", [("F", content)])).feeds["stops"].count() == 3
 
 
+def test_clean_up_counts_what_it_finds_and_leaves_what_another_job_unpacked(spark, tmp_path):
+    def add_a_file(files):
+        Path(urlparse(files.first().path).path).with_name("index.bin").write_text("12345")
+
+    sources = inbox(spark, {"F": make_zip(CITY_FEED), "BROKEN": b"cut"})
+    with pytest.raises(Stopped):
+        unpack_use_and_clear(*sources, f"{tmp_path}/own", stop)
+    (account,) = unpack_use_and_clear(*sources, f"{tmp_path}/own", add_a_file).collect()
+    assert (account.n_removed, account.bytes_removed) == (len(CITY_FEED) + 1, sum(map(len, CITY_FEED.values())) + 5)
+
+    acquire.acquire_feeds(*sources, f"{tmp_path}/other")
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="other/F was unpacked by another job"):
+        unpack_use_and_clear(*sources, f"{tmp_path}/other")
+    assert files_under(tmp_path) == before
+
+
 def test_a_manifest_may_have_line_breaks_in_its_remarks(spark, tmp_path):
     (tmp_path / "list.csv").write_text('remark,feed,source_type,address\n"two\nlines",A,F,a\n')
     assert rows_of(read_manifest(spark, f"{tmp_path}/list.csv")) == [("two\nlines", "A", "F", "a", 1)]
@@ -216,31 +245,8 @@ def test_missing_essential_columns_and_malformed_files_are_reported(spark, tmp_p
     write_loaded_feeds(load_archives(frame(spark, "feed string, content binary", [("F", content)])), f"{tmp_path}/out")
     missing = {(row["file_name"], row["column_name"]) for row in read_rows(f"{tmp_path}/out", "missing_columns")}
     assert missing == {("stops.txt", "stop_lat"), ("routes.txt", "route_id"), ("routes.txt", "route_type")}
-    malformed = read_rows(f"{tmp_path}/out", "malformed_files")
-    assert malformed == [{"feed": "F", "file_name": "stops.txt", "fault": "unclosed_quote"}]
-
-
-@pytest.mark.parametrize("store_joins_files", [True, False])
-def test_many_tasks_assemble_one_archive(spark, tmp_path, monkeypatch, store_joins_files):
-    if store_joins_files:
-        # Without its checksum layer, the local file system can join files as HDFS does.
-        locate = folders.locate
-        monkeypatch.setattr(folders, "locate", lambda *place: (locate(*place)[0].getRawFileSystem(), locate(*place)[1]))
-        monkeypatch.setattr(archives, "assemble_files", partial(archives.assemble_files, segment_bytes=500_000))
-    assert folders.can_concatenate(spark, str(tmp_path)) == store_joins_files
-    stops = spark.range(0, 60_000, numPartitions=3).selectExpr(
-        "'F' AS feed",
-        "string(id) AS stop_id",
-        "concat('Ł, \"', id, '\"\\r\\nx') AS stop_name",
-        "id / 7e9 AS stop_lat",
-        "19D AS stop_lon",
-    )
-    names = frame(spark, "archive string", [("F",)])
-    feeds = FeedSet.of(spark, stops=stops)
-    index = archives.pack_archives(feeds, F.col("feed"), names, str(tmp_path), RUN_TIME, block_bytes=1000)
-    assert index.where("file_name = 'stops.txt'").count() > 4
-    assert_same_rows(plain.read_table((tmp_path / "F.zip").read_bytes(), "stops"), rows_of(stops.drop("feed")), 0)
-    assert list(files_under(tmp_path)) == ["F.zip"]
+    (fault,) = (row for row in read_rows(f"{tmp_path}/out", "quarantine") if row["table_name"] == "stops")
+    assert (fault["feed"], fault["record_number"], fault["fault"]) == ("F", 1, "open_quote")
 
 
 def test_published_runs_are_never_touched(spark, tmp_path):
@@ -293,6 +299,12 @@ def test_station_job_writes_crosswalk_timetable_and_left_out_stops(spark, rough_
         assert_same_table(spark.read.parquet(f"{tmp_path}/out/{table}.parquet"), run_sql(definition(name), rough_dir))
 
 
+def test_station_job_takes_the_radius(spark, small_dir):
+    wide = Settings(radius_m=5000)
+    expected = stations.station_crosswalk(spark, small_dir, wide).select("station_id").distinct().count()
+    assert stations.consolidate_stations(spark, small_dir, settings=wide).count() == expected
+
+
 def test_every_stop_time_is_either_accepted_or_quarantined(spark, rough_dir, tmp_path):
     faulty = quality.validate_stop_times(spark, rough_dir, f"{tmp_path}/out")
     accepted = spark.read.parquet(f"{tmp_path}/out/accepted.parquet")
