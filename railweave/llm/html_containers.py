@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from railweave.llm.html_outline import CONTAINERS, HEADINGS, Element, outline
@@ -18,18 +18,6 @@ _ARTICLE_CLASS = re.compile(r"article|content|entry|post|story|main", re.IGNOREC
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+$|\d{4,}")
 _VARYING_CLASS = re.compile(r"(tag|category|author|lang|is|has)[-_]")
 
-# An inset is a named box of a few blocks inside an article, such as an appeal to subscribe.
-_INSET_TAGS = ("div", "section", "p")
-_INSET_BLOCKS = 4
-
-
-class Inset(NamedTuple):
-    """A box with the numbers of its blocks. Its ``key`` is a hash of its generalised tag and classes and its text."""
-
-    key: int
-    n_chars: int
-    blocks: range
-
 
 class Candidate(NamedTuple):
     """Sibling containers with the same tag and classes, which are read as parts of one text."""
@@ -40,44 +28,48 @@ class Candidate(NamedTuple):
 
 
 class ScoredPage:
-    """A page's ``candidates``, best first. A ``path`` is a hash of the generalised tags and classes from the root."""
+    """A page's ``blocks`` without furniture, and its ``candidates``, best first.
+
+    A ``path`` is a hash of the generalised tags and classes from the root.
+    """
 
     def __init__(self, html: str):
         page = outline(html)
         self._elements, self._blocks = page.elements, page.blocks
+        self._titled = self._headlines()
         self._settle_furniture()
+        self.blocks = [text for holder, text in page.blocks if not holder.furniture]
+        self._kept_before = [0, *accumulate(int(not holder.furniture) for holder, _ in page.blocks)]
+        self._headline_at = {
+            element.parent: element.first
+            for element in reversed(self._elements[1:])
+            if element in self._titled and not element.furniture
+        }
         self.candidates = sorted(self._score_containers(), key=lambda candidate: -candidate.score)
 
-    def text(self, candidate: Candidate, fixtures: Collection[int] = ()) -> str:
-        """The candidate's blocks without furniture or the insets with these keys, parted by empty lines."""
-        insets = self.insets(candidate) if fixtures else ()
-        fixed = {number for inset in insets if inset.key in fixtures for number in inset.blocks}
-        return self._join(number for number in _block_numbers(candidate) if number not in fixed)
+    def spans(self, candidate: Candidate, with_lead: bool = True) -> list[tuple[int, int]]:
+        """For each part of a candidate, its first place in ``blocks`` and its number of them.
 
-    def insets(self, candidate: Candidate) -> Iterator[Inset]:
-        """The boxes inside a candidate. Of several around the same blocks, the innermost counts."""
-        inside, boxes = set(candidate.parts), {}
-        for element in self._elements:
-            if element.parent in inside and not element.furniture:
-                inside.add(element)
-                if element.classes and element.tag in _INSET_TAGS and 0 < element.end - element.first <= _INSET_BLOCKS:
-                    boxes[range(element.first, element.end)] = element
-        for blocks, box in boxes.items():
-            text = self._join(blocks)
-            key = hashlib.blake2b(f"{_step(box)} {text}".encode(), digest_size=8).digest()
-            yield Inset(int.from_bytes(key, signed=True), len(text), blocks)
-
-    def nominees(self, count: int) -> list[Candidate]:
-        """The best candidates with different paths, of which none lies inside another."""
-        chosen: list[Candidate] = []
-        for candidate in self.candidates:
-            if len(chosen) < count and all(_apart(candidate, other) for other in chosen):
-                chosen.append(candidate)
-        return chosen
+        The body of a story may lie beside its headline and lead. Its first part then reaches back to those.
+        """
+        bounds, body = [[part.first, part.end] for part in candidate.parts], candidate.parts[0]
+        if with_lead and body not in self._titled and body.parent in self._headline_at and _is_story(body.parent):
+            bounds[0][0] = min(body.first, self._headline_at[body.parent])
+        return [(self._kept_before[first], self._kept_before[end] - self._kept_before[first]) for first, end in bounds]
 
-    def _join(self, numbers: Iterable[int]) -> str:
-        blocks = (self._blocks[number] for number in numbers)
-        return "\n\n".join(text for holder, text in blocks if not holder.furniture)
+    def text(self, candidate: Candidate, with_lead: bool = True) -> str:
+        """The candidate's blocks, parted by empty lines."""
+        spans = self.spans(candidate, with_lead)
+        return "\n\n".join(block for first, n_blocks in spans for block in self.blocks[first : first + n_blocks])
+
+    def nominees(self) -> list[Candidate]:
+        """The candidates that have a path of their own and share no text with a better nominee."""
+        taken, chosen = bytearray(len(self._blocks)), {}
+        for candidate in self.candidates:
+            first, end = candidate.parts[0].first, candidate.parts[-1].end
+            if candidate.path not in chosen and taken.find(1, first, end) < 0:
+                taken[first:end], chosen[candidate.path] = b"\1" * (end - first), candidate
+        return list(chosen.values())
 
     def _headlines(self) -> set[Element]:
         """Every ``h1``. Where all text seems to lie in furniture, also the ``h2`` of whatever looks like an article."""
@@ -95,8 +87,14 @@ class ScoredPage:
     def _settle_furniture(self) -> None:
         """Add unnamed lists of links, spare what wraps the article or heads it, and pass the mark on to descendants."""
         chars, link_chars, links = Counter(), Counter(), Counter()
-        titled, wrappers, page_chars = self._headlines(), set(), sum(element.own_chars for element in self._elements)
+        titled, wrappers, page_chars = self._titled, set(), sum(element.own_chars for element in self._elements)
         headed = {element.parent for element in self._elements if element.tag in HEADINGS}
+        in_article, in_story = set(), set()
+        for element in self._elements[1:]:
+            if element.parent.tag == "article" or element.parent in in_article:
+                in_article.add(element)
+            if _is_story(element.parent) or element.parent in headed or element.parent in in_story:
+                in_story.add(element)
         for element in reversed(self._elements[1:]):
             if element in titled:
                 titled.add(element.parent)
@@ -108,7 +106,10 @@ class ScoredPage:
             has_heading = element in titled or element.tag == "header" and element in headed
             is_heading = has_heading and element.parent.tag in _TAG_BONUS and not is_menu
             is_body = element in titled and element.tag in ("div", "form") and n_chars - n_linked > page_chars / 2
-            element.furniture = (element.furniture or is_menu) and not (element in wrappers or is_heading or is_body)
+            # Within an article, neither a suspect name nor a list of links is enough alone.
+            is_suspect = element.suspect and (element not in in_story or n_linked > n_chars / 2)
+            element.furniture |= is_suspect or is_menu and element not in in_article
+            element.furniture &= not (element in wrappers or is_heading or is_body)
             if not element.furniture:
                 for sums, n in zip((chars, link_chars, links), (n_chars, n_linked, n_links)):
                     sums[element.parent] += n
@@ -163,10 +164,6 @@ def _weigh_prose(content: list[Element]) -> tuple[Counter, set[Element]]:
     return scores, containers
 
 
-def _block_numbers(candidate: Candidate) -> Iterator[int]:
-    return (number for part in candidate.parts for number in range(part.first, part.end))
-
-
 def _step(element: Element) -> str:
     return f"{element.tag}.{'.'.join(_generalise(element.classes))}"
 
@@ -183,10 +180,9 @@ def _looks_like_article(element: Element) -> bool:
     return element.tag == "article" or not element.furniture and _class_bonus(element) > 1
 
 
-def _bonus(element: Element) -> float:
-    return _TAG_BONUS.get(element.tag, 1.0) * _class_bonus(element)
+def _is_story(element: Element) -> bool:
+    return element.is_main or _looks_like_article(element)
 
 
-def _apart(one: Candidate, other: Candidate) -> bool:
-    disjoint = one.parts[-1].end <= other.parts[0].first or other.parts[-1].end <= one.parts[0].first
-    return disjoint and one.path != other.path
+def _bonus(element: Element) -> float:
+    return _TAG_BONUS.get(element.tag, 1.0) * _class_bonus(element)

@@ -1,130 +1,114 @@
 """The main text of web pages, taken from the container on which the pages of each host agree.
 
 A page alone can mislead: its article may be shorter than a notice or a thread of comments. But a
-host's pages share templates. Each page therefore nominates its best containers, Spark counts the votes
-per host and generalised tag-class path, and every page is read again along its host's winning paths.
-The same count finds the *fixtures*: boxes that the template puts, word for word, inside most articles.
+host's pages share templates. Each page therefore divides one vote among its containers, Spark counts the
+votes per host and generalised tag-class path, and every page's text is taken again along the path that wins.
+
+A page is parsed once. Its blocks are stored, and only paths and scores are shuffled.
 """
 
 import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from railweave.llm.batches import portions
 from railweave.llm.html_containers import ScoredPage
 from railweave.parallel import join_salted
 from railweave.storage.workspace import materialize, release
 
-_NOMINEES_PER_PAGE = 3
-_MIN_FIXTURE_ARTICLES = 5
+_CANDIDATE = "path: long, score: double, vote: double, text_id: binary, spans: array<struct<first: int, n_blocks: int>>"
+_READING = f"blocks array<string>, content_id binary, candidates array<struct<{_CANDIDATE}>>"
+
+# A path with half the support of another needs eight times its score to win on a page.
+_SUPPORT_POWER = 3
 
 
-def extract_main_text(pages: DataFrame, max_templates: int = 8) -> DataFrame:
-    """``page_id`` and ``url`` with the article ``text`` of the whole ``html``, its ``n_chars``, and ``by_consensus``.
+def extract_main_text(pages: DataFrame) -> DataFrame:
+    """``page_id`` and ``url`` with the article ``text`` of the whole ``html``, its ``n_chars``, and ``outvoted``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and hidden elements go.
     Character references are decoded, white space in a block becomes one blank, and blocks are joined by an
-    empty line. A page that has none of its host's ``max_templates`` winning paths, or whose URL is null or
-    names no host, uses its own best container; of equal ones, the first. Null or empty HTML gives an empty
-    text. Every row gives one row, also if its id is null or repeated, so an empty table gives none. Pages of
-    any length and depth are read whole, and other columns are ignored.
-    """
-    sites = _with_site(pages)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "html"):
-            texts, agreed = zip(*map(_read_along, *batch.select(["html", "paths", "fixtures"]).to_pydict().values()))
-            yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "agreed": agreed})
-
-    return (
-        join_salted(sites, winning_paths(pages, max_templates), ["site"], "page_id, url", how="left")
-        .mapInArrow(extract, "page_id long, url string, text string, agreed boolean")
-        .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "agreed AS by_consensus")
-    )
+    empty line. A container is chosen by its own score and its path's support at the host, and ``outvoted``
+    tells whether that overruled the page. Without any support, as for a URL that is null or names no host, the
+    page's best container is taken; of equal ones, the first. Null or empty HTML gives an empty text.
 
-
-def winning_paths(pages: DataFrame, max_templates: int = 8) -> DataFrame:
-    """A stored table of each ``site``, a hash of the host, with the ``paths`` of its articles by falling support.
-
-    A page divides one vote among its nominees by their scores. Equal texts at a path vote once, so what
-    a template repeats cannot win, and copies of a page gain nothing. A path needs two different texts.
-    One that does not lead must also be the favourite of its own pages, as that of a second template is.
-    ``fixtures`` are the keys of the insets that are the lesser part of most of the site's different articles.
+    Every row gives one row, also if its id is null or repeated, so an empty table gives none. A host may have any
+    number of templates, pages of any length and depth are read whole, and other columns are ignored.
     """
-    schema = pa.schema({"site": pa.int64(), "path": pa.int64(), "text_id": pa.binary(), "vote": pa.float64()})
-
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "html"):
-            pages_read = zip(batch["site"].to_pylist(), batch["html"].to_pylist())
-            if ballots := [(site, *ballot) for site, html in pages_read for ballot in _ballots(html)]:
-                yield pa.record_batch(list(zip(*ballots)), schema=schema)
-
-    tally = materialize(
-        _with_site(pages)
-        .where("site IS NOT NULL")
-        .select("site", "html")
-        .mapInArrow(nominate, "site long, path long, text_id binary, vote double")
-        .groupBy("site", "path", "text_id")
-        .agg(F.max("vote").cast("decimal(7, 6)").alias("vote"))
-        .groupBy("site", "path")
-        .agg(F.sum("vote").alias("votes"), F.count("*").alias("n_texts"))
-    )
-    winners = materialize(_leading_paths(tally, max_templates).join(_fixtures(tally), "site", "left"))
-    release(tally)
-    return winners
-
-
-def _leading_paths(tally: DataFrame, max_templates: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("votes"), "path"))
-    return (
-        tally.where("votes IS NOT NULL AND n_texts > 1")
-        .withColumn("place", place)
-        .where(F.col("place") <= max_templates)
-        .where("place = 1 OR votes > n_texts / 2")
-        .groupBy("site")
-        .agg(F.expr("sort_array(collect_list((place, path))).path AS paths"))
+    read = materialize(read_pages(pages).withColumn("page_key", F.monotonically_increasing_id()))
+    support = materialize(path_support(read).where("support > 0"))
+    listed = read.select("page_key", "site", F.posexplode("candidates").alias("place", "candidate"))
+    offered = listed.select("page_key", "site", "place", "candidate.path", "candidate.score")
+    overruled = materialize(
+        join_salted(offered, support, ["site", "path"], "page_key", "n_rows")
+        .groupBy("page_key")
+        .agg(F.expr(f"min_by(place, (-score * pow(support, {_SUPPORT_POWER}), place)) AS place"))
+        .where("place > 0")
     )
-
-
-def _fixtures(tally: DataFrame) -> DataFrame:
-    """Each fixture stands on most pages, so a site has about as few of them as one page has insets."""
-    turnout = tally.groupBy("site").agg(F.sum("votes").alias("turnout"))
-    insets = tally.where(f"votes IS NULL AND n_texts >= {_MIN_FIXTURE_ARTICLES}")
+    release(support)
+    chosen = "transform(get(candidates.spans, coalesce(place, 0)), at -> slice(blocks, at.first + 1, at.n_blocks))"
     return (
-        join_salted(insets, turnout, ["site"], "path")
-        .where("n_texts > turnout / 2")
-        .groupBy("site")
-        .agg(F.collect_list("path").alias("fixtures"))
+        read.join(overruled, "page_key", "left")
+        .withColumn("text", F.expr(rf"coalesce(array_join(flatten({chosen}), '\n\n'), '')"))
+        .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "place IS NOT NULL AS outvoted")
     )
 
 
-def _with_site(pages: DataFrame) -> DataFrame:
+def read_pages(pages: DataFrame) -> DataFrame:
+    """Each page's ``site``, a hash of the host, its ``blocks`` of text, and its best ``candidates`` for each path."""
     host = "regexp_extract(url, '://([^/?#]*)', 1)"
-    return pages.selectExpr(
+    sites = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "string(url) AS url",
-        "make_valid_utf8(coalesce(string(html), '')) AS html",
         f"if({host} <> '', xxhash64(lower({host})), NULL) AS site",
+        "make_valid_utf8(coalesce(string(html), '')) AS html",
     )
+    schema = StructType.fromDDL(f"page_id long, url string, site long, {_READING}")
+    arrow_schema = to_arrow_schema(schema)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "html"):
+            readings = map(list, zip(*map(_read_page, batch["html"].to_pylist())))
+            yield pa.record_batch([*batch.drop_columns("html").columns, *readings], schema=arrow_schema)
 
-def _ballots(html: str) -> Iterator[tuple[int, bytes, float | None]]:
-    """Each nominee's path, a hash of its text and its vote, followed by the keys of its insets without a vote."""
-    page = ScoredPage(html)
-    nominees = page.nominees(_NOMINEES_PER_PAGE)
-    total = sum(nominee.score for nominee in nominees)
-    for nominee in nominees:
-        text = page.text(nominee)
-        text_id = hashlib.blake2b(text.encode(), digest_size=8).digest()
-        yield nominee.path, text_id, nominee.score / total
-        yield from ((inset.key, text_id, None) for inset in page.insets(nominee) if 2 * inset.n_chars < len(text))
+    return sites.mapInArrow(read, schema)
+
+
+def path_support(read: DataFrame) -> DataFrame:
+    """For each ``site`` and ``path``, the ``support``: its votes over one more than the pages that have it.
+
+    Copies of a page count once. A text that stands on several different pages is the template's own, and its
+    votes are void, so a long notice cannot win. ``n_rows`` counts all pages that have the path.
+    """
+    return (
+        read.where("site IS NOT NULL")
+        .select("site", "content_id", F.inline("candidates"))
+        .groupBy("site", "path", "text_id", "content_id")
+        .agg(F.max("vote").cast("decimal(10, 9)").alias("vote"), F.expr("count(*) AS n_rows"))
+        .groupBy("site", "path", "text_id")
+        .agg(*map(F.expr, ["if(count(*) = 1, max(vote), 0) AS vote", "count(*) AS n_pages", "sum(n_rows) AS n_rows"]))
+        .groupBy("site", "path")
+        .agg(F.expr("double(sum(vote)) / (sum(n_pages) + 1) AS support"), F.expr("sum(n_rows) AS n_rows"))
+    )
 
 
-def _read_along(html: str, paths: list[int] | None, fixtures: list[int] | None) -> tuple[str, bool]:
+def _read_page(html: str) -> tuple[list[str], bytes, list[tuple]]:
+    """The page divides its vote among its nominees by their scores. Other candidates get none."""
     page = ScoredPage(html)
-    best_at = {candidate.path: candidate for candidate in reversed(page.candidates)}
-    agreed = [best_at[path] for path in paths or () if path in best_at]
-    return (page.text((agreed or page.candidates)[0], set(fixtures or ())) if page.candidates else ""), bool(agreed)
+    nominees = {nominee.path: nominee for nominee in page.nominees()}
+    total, listed = sum(nominee.score for nominee in nominees.values()), {}
+    for candidate in page.candidates:
+        if candidate.path not in listed:
+            nominee = nominees.get(candidate.path)
+            ballot = (nominee.score / total, _digest(page.text(nominee, with_lead=False))) if nominee else (0.0, None)
+            listed[candidate.path] = (candidate.path, candidate.score, *ballot, page.spans(candidate))
+    return page.blocks, _digest("\n".join(page.blocks)), list(listed.values())
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode(), digest_size=8).digest()

@@ -28,13 +28,25 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark page furniture, and first words that make a name describe something else.
+# Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu
-    breadcrumb breadcrumbs pagination pager toolbar masthead header footer contentinfo sidebar aside complementary
-    widget related recommended share sharing social newsletter subscribe signup login search cookie cookies consent
-    notice alert popup modal dialog comment comments commentlist replies respond disqus adsbygoogle""".split()
+    """ad ads advert adverts advertisement sponsored promo nav navbar breadcrumb breadcrumbs pagination pager toolbar
+    masthead footer contentinfo sidebar aside newsletter subscribe signup popup comment comments commentlist disqus
+    adsbygoogle""".split()
 )
+
+# Words that may also be a text's topic. They are sure signs only beside each other or the words for parts of a layout.
+_AMBIGUOUS_WORDS = frozenset(
+    """advertising sponsor banner navigation menu header complementary widget related recommended share sharing social
+    login search cookie cookies consent notice alert modal dialog replies respond""".split()
+)
+_LAYOUT_WORDS = _AMBIGUOUS_WORDS.union(
+    """area bar block box container panel section slot unit wrap wrapper inner outer top bottom left right inline site
+    page main global mobile primary secondary legal privacy article articles entry post posts story stories content list
+    item items link links button buttons btn icon icons tools form js""".split()
+)
+
+# First words that make a name describe something else.
 _QUALIFIERS = frozenset("has with without no is tag category".split())
 
 # A section's id of so many words is made from its heading, and so tells its topic and not its part in the page.
@@ -64,6 +76,7 @@ class Element:
     unseen: bool
     first: int
     is_main: bool = False
+    suspect: bool = False
     end: int = 0
     own_chars: int = 0
     own_link_chars: int = 0
@@ -104,6 +117,7 @@ class _Traits(NamedTuple):
 
     classes: tuple[str, ...] = ()
     furniture: bool = False
+    suspect: bool = False
     hidden: bool = False
     is_main: bool = False
     is_bookmark: bool = False
@@ -116,10 +130,13 @@ class _Reader:
         self.holders = self.open[:]
         self.n_open: Counter[str] = Counter()
         self.pending: list[str] = []
+        self.pending_is_prose = False
 
     def text(self, raw: str) -> None:
         if not self.open[-1].unseen:
             self.pending.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
+            if not raw.isspace() and (self.open[-1] is self.holders[-1] or not self.open[-1].furniture):
+                self.pending_is_prose |= bool(raw)
             if self.n_open["a"]:
                 self.holders[-1].own_link_chars += len(self.pending[-1].strip())
 
@@ -140,10 +157,12 @@ class _Reader:
         holder = self.holders[-1]
         if tag == "th" and holder.tag == "tr":
             holder.furniture = False
-        furniture = tag in _FURNITURE or traits.furniture and not self._is_named_for_its_text(tag)
-        unseen = self.open[-1].unseen or traits.hidden or tag in _UNSEEN or furniture and tag not in _BLOCKS
-        is_main = tag == "main" or traits.is_main
-        element = Element(tag, traits.classes, holder, furniture, unseen, len(self.outline.blocks), is_main)
+        name_counts = (traits.furniture or traits.suspect) and not self._is_named_for_its_text(tag)
+        in_inline_furniture = self.open[-1] is not holder and self.open[-1].furniture
+        furniture = tag in _FURNITURE or traits.furniture and name_counts or in_inline_furniture
+        unseen = self.open[-1].unseen or traits.hidden or tag in _UNSEEN
+        is_main, suspect = tag == "main" or traits.is_main, traits.suspect and name_counts
+        element = Element(tag, traits.classes, holder, furniture, unseen, len(self.outline.blocks), is_main, suspect)
         self.open.append(element)
         self.n_open[tag] += 1
         if tag in _BLOCKS:
@@ -183,23 +202,25 @@ class _Reader:
         return element.tag
 
     def _end_block(self) -> None:
+        """Inline furniture goes only where it is all that a block has. In running text it is part of the sentence."""
         if self.pending:
-            if text := " ".join("".join(self.pending).split()):
+            if self.pending_is_prose and (text := " ".join("".join(self.pending).split())):
                 self.outline.blocks.append((self.holders[-1], text))
                 self.holders[-1].own_chars += len(text)
-            self.pending.clear()
+            self.pending, self.pending_is_prose = [], False
 
 
 def _describe(tag: str, attributes: str) -> _Traits:
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     classes, ids, roles = (values.get(name, "").split() for name in ("class", "id", "role"))
     names = classes + roles + [name for name in ids if tag != "section" or len(_name_words(name)) < _SLUG_WORDS]
-    furniture = values.get("aria-label", "").lower() in _FURNITURE_WORDS or any(
-        not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS for words in map(_name_words, names)
-    )
+    worded = [words for words in map(_name_words, names) if words and words[0] not in _QUALIFIERS]
+    worded.append([values.get("aria-label", "").lower()])
+    suspects = [words for words in worded if not _AMBIGUOUS_WORDS.isdisjoint(words)]
+    furniture = not all(map(_FURNITURE_WORDS.isdisjoint, worded)) or any(map(_LAYOUT_WORDS.issuperset, suspects))
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE_STYLE.search(values["style"]))
     is_bookmark = tag == "a" and bool(values) and values.keys() <= {"name", "id"}
-    return _Traits(tuple(sorted(classes or ids)), furniture, hidden, "main" in roles, is_bookmark)
+    return _Traits(tuple(sorted(classes or ids)), furniture, bool(suspects), hidden, "main" in roles, is_bookmark)
 
 
 def _name_words(name: str) -> list[str]:

@@ -4,6 +4,7 @@ import html
 import random
 import re
 import time
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -41,6 +42,9 @@ def read_alone(page: str) -> str:
         ("<article><table><tr class=header><th class=col-header>Name<tr><td>v</table></article>", "Name\n\nv"),
         ("<section id=binary-search-trees>Trees</section><section id=reader-comments-2>Nice</section>", "Trees"),
         (f"<div id=comments><h2>Comments</h2><article>{NOISE}</article></div>", ""),
+        ("<p>At <b class=share-price>9</b>, said <a class=related>Al</a>.<p><b class=ad><i>Buy", "At 9, said Al."),
+        ("<article><p>a<section id=binary-search>b</section><div class=social-impact>c</div>", "a\n\nb\n\nc"),
+        ("<article><p>Sources<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul></article>", "Sources\n\na\n\nb\n\nc"),
         (f"<title>t</title><nav>{NOISE}</nav><footer>{NOISE}</footer>", ""),
     ],
 )
@@ -66,6 +70,8 @@ def test_blocks(page, text):
         "<article><header><h2>Title</h2></header><p>First paragraph.<p>Second paragraph.</article>",
         "<article><header><h1>Title</h1></header><div><p>First paragraph.<p>Second paragraph.</div></article>",
         "<div><h1>Title</h1><div class=content><p>First paragraph.<p>Second paragraph.</div></div>",
+        f"<article>{STORY}<div class=share-bar>Share</div><p class=related-reading><a>More</a></article>",
+        f"<div class=cookie-policy>{NOISE}</div><div>{STORY}<ins class=adsbygoogle><div>{NOISE}</div></ins></div>",
         "<section><h1>Title</h1><p>First paragraph.</section><div>Buy!</div><section>Second paragraph.</section>",
     ],
 )
@@ -97,32 +103,64 @@ def test_a_host_outvotes_long_comments_and_repeated_notices(spark):
     assert {read_alone(page) for *_, page in rows}.isdisjoint(articles)
     found = sorted(extract_main_text(table(spark, rows, PAGES)).collect())
     assert [row.text for row in found] == articles
-    assert all(row.by_consensus for row in found)
-
-
-def test_a_box_that_most_articles_of_a_host_share_goes_whatever_its_name(spark):
-    draw, box = random.Random(1), f"<div class=k3><p>{NOISE}</p></div>"
-    copied, rows, expected = prose(draw, 100), [], []
-
-    def add(host: str, article: str, *blocks: str) -> None:
-        rows.append((len(rows), f"http://{host}.example/", f"<article>{article}</article>"))
-        expected.append("\n\n".join(blocks))
-
-    for number in range(30):
-        one, two = prose(draw, 40), prose(draw, 40)
-        add("always", f"<p>{one}</p>{box}<p class=k4>{two}</p>", one, two)
-        add("seldom", f"<p>{one}</p>{box * (number < 6)}", one, *[NOISE] * (number < 6))
-        add("plain", f"<p>{one}</p><p>{NOISE}</p>", one, NOISE)
-        add("retitled", f"<h1>Title {number}</h1><div class=k3><p>{copied}</p></div>", f"Title {number}", copied)
-        add("mirror", f"<p>{copied}</p>{box}", copied, NOISE)
-    assert [row.text for row in sorted(extract_main_text(table(spark, rows, PAGES)).collect())] == expected
-
-
-def test_a_host_may_have_several_templates(spark):
-    layouts = ["<div class=one><p>{}</div>"] * 6 + ["<section><p>{}</section>"] * 3 + ["<main>{}</main>"]
-    rows = [(number, "http://a.example/", layout.format(f"Text {number}")) for number, layout in enumerate(layouts)]
+    assert all(row.outvoted for row in found)
+
+
+def extracted(spark, pages) -> list[str]:
+    rows = [(number, "http://a.example/", page) for number, page in enumerate(pages)]
+    return [row.text for row in sorted(extract_main_text(table(spark, rows, PAGES)).collect())]
+
+
+def test_the_headline_and_lead_beside_a_body_stay():
+    lead, body = prose(random.Random(0), 80), prose(random.Random(1), 300)
+    page = f"<main><h1>Title</h1><div class=intro>{lead}</div><div class=text><p>{body}</div></main>"
+    assert read_alone(page) == f"Title\n\n{lead}\n\n{body}"
+
+
+def test_what_all_articles_of_a_host_say_stays(spark):
+    steps = [prose(random.Random(number), 40) for number in range(30)]
+    recipe = "<article><p class=label>Ingredients</p><div class=step>Preheat the oven.</div><p>{}</article>"
+    assert extracted(spark, map(recipe.format, steps)) == [f"Ingredients\n\nPreheat the oven.\n\n{s}" for s in steps]
+
+
+def test_a_host_may_have_any_number_of_templates(spark):
+    articles = [prose(random.Random(number), 100 if number % 3 else 8) for number in range(90)]
+    boxes = "".join(f"<div class=box{number}><p>{NOISE * 4}</div>" for number in range(3))
+    pages = [f"{boxes}<div class=t{number // 3}><p>{article}</div>" for number, article in enumerate(articles)]
+    assert extracted(spark, pages) == articles
+
+
+@pytest.mark.parametrize("n_second", [1, 10])
+def test_the_leading_path_does_not_displace_the_article_of_a_second_template(spark, n_second):
+    articles = [prose(random.Random(number), 300) for number in range(100)]
+    layouts = ["<div class=content><p>Teaser.</div><article>{}</article>"] * n_second + ["<div class=content>{}"] * 99
+    assert extracted(spark, map(str.format, layouts, articles)) == articles
+
+
+def test_the_vote_equals_a_plain_count(spark):
+    draw, rows = random.Random(2), []
+    for number in range(300):
+        texts = [draw.choice([NOISE, prose(draw, draw.randint(1, 9 * size))]) for size in range(1, 7)]
+        boxes = [f"<div class=k{place}><p>{text}" for place, text in enumerate(texts)]
+        page = "".join(box + "</div>" * (draw.random() < 0.9) for box in boxes if draw.random() < 0.6)
+        rows += [(number, f"http://h{number % 7}/", page)] * draw.randint(1, 2)
+    read = [(url, ScoredPage(page)) for _, url, page in rows]
+    ballots = defaultdict(lambda: defaultdict(dict))
+    for url, page in read:
+        nominees = {nominee.path: nominee for nominee in page.nominees()}
+        for path in {candidate.path for candidate in page.candidates}:
+            vote = nominees[path].score / sum(other.score for other in nominees.values()) if path in nominees else 0
+            ballots[url, path][vote and page.text(nominees[path])][tuple(page.blocks)] = vote
+    support = {
+        key: sum(sum(by.values()) for by in texts.values() if len(by) == 1) / (1 + sum(map(len, texts.values())))
+        for key, texts in ballots.items()
+    }
+    expected = [
+        page.text(max(page.candidates, key=lambda one: one.score * support[url, one.path] ** 3)) if page.blocks else ""
+        for url, page in read
+    ]
     found = sorted(extract_main_text(table(spark, rows, PAGES)).collect())
-    assert [(row.text, row.by_consensus) for row in found] == [(f"Text {number}", number < 9) for number in range(10)]
+    assert [row.text for row in found] == expected and 20 < sum(row.outvoted for row in found) < 400
 
 
 def test_odd_rows_and_an_empty_table(spark):
