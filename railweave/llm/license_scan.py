@@ -22,9 +22,22 @@ _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesse
 # Words of which a sentence of legal text is likely to have one.
 _CUES = (
     "licen", "copyright", "rights", "permission", "permit", "warrant", "distribut", "software", "liab",
-    "damages", "public domain", "creative commons",
+    "damages", "public domain", "creative commons", "commercial", "prohibit", "not be used",
 )
 
+# Wording that declares a licence, whichever it is, and the expression in an SPDX tag without its range of versions.
+_DECLARATION = r"""(?x) licen[cs]ed\W+under\b | spdx-license-identifier:
+    | \b(?:(?:released|distributed|available|provided)\W+under|governed\W+by|subject\W+to)\b[^;]{0,80}licen[cs]e"""
+_TAG = r"(?m)spdx-license-identifier:[ \t]*(\S.*?)(?:-only|-or-later)?[^\w\n)]*$"
+
+# Limits on use that no free licence has, and the parts of the identifiers of licences that have them anyway.
+_LIMITED_USES = r"commercial(?:ly|\W+(?:use|purpose))|machine\W+learning|artificial\W+intelligence|\btrain(?:ing)?\b"
+_RESTRICTION = rf"""(?x) non-?commercial\W+(?:use|purpose|research) | commons\W+clause | good,?\W+not\W+evil
+    | (?:personal|academic|research|educational|evaluation|internal)\W+(?:use|purposes?)\W+only
+    | \b(?:no|not\W+for)\W+(?:{_LIMITED_USES}) | \b(?:can)?not\W+(?:be\W+used|use)\b[^.]{{0,80}}?(?:{_LIMITED_USES})
+    | (?:{_LIMITED_USES})[^.]{{0,80}}?(?:prohibited|forbidden|not\W+(?:permitted|allowed))"""
+_RESTRICTIVE = rf"-NC-|-ND-|{PROPRIETARY}"
+
 # A copyright line names a holder and a year, which no template has.
 _HOLDER = r"(?m)^[^\w\n]*copyright\W*(c\W+)?\d{4}(?!.*licen).*?(?=all rights|$)"
 
@@ -35,7 +48,7 @@ _BREAK_BEFORE_VERSION = r"(licen[cs]e,?)\s++(?=version)"
 _OPENING_PARAGRAPHS = (1, 2, 3, 4, 6, 8, 12, 16)
 
 # Which match prevails, best first. A licence file opens with its own licence, and those of bundled code follow.
-_OPENS_FILE, _GRANTS, _RESERVES, _UNMATCHED = range(4)
+_UNKNOWN_TERMS, _OPENS_FILE, _GRANTS, _UNKNOWN_NOTICE, _RESERVES, _UNMATCHED = range(6)
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float = 0.5) -> DataFrame:
@@ -45,6 +58,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     anywhere in the file's ``text``, or ``inherited``; all four are null if nothing applies. A licence file
     that resembles no template, even a null or empty one, is ``NOASSERTION`` and still hides those above it.
 
+    The scan errs on the safe side. ``NOASSERTION`` also goes to a file whose notice declares a licence that no
+    template matches, to one whose SPDX tag is not exactly one known licence, and to one that adds ``restrictions``,
+    such as a ban on commercial use or on training, to a licence that has none. None of these inherits. A licence
+    file may be known by its opening alone, so ``whole_similarity`` tells how close all of it is to any template.
+
     Among notices of a file, or licence files of a directory, the licence with which a licence file opens beats
     any other, and a granted licence beats "all rights reserved". Then the higher similarity wins, and then
     the first by name. A file with a null ``repo`` or ``path`` neither inherits nor passes anything on. Every
@@ -56,15 +74,27 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     passages = _passages(F.coalesce(F.col("text").cast("string"), F.lit("")), is_license_file)
     listed = materialize(
         files.select("doc_id", "repo", "path", steps.alias("steps"), is_license_file.alias("is_license_file"), passages)
+        .withColumn("restrictions", F.array_distinct(F.flatten(F.transform("passages.text", _restrictions))))
         .withColumn("directory", F.expr("slice(steps, 1, greatest(size(steps) - 1, 0))"))
         .withColumn("file_key", F.monotonically_increasing_id())
         .drop("steps")
     )
-    matches = _best_matches(listed, templates, min_similarity)
-    unmatched = f"({_UNMATCHED} AS standing, 1D AS distance, '{UNRECOGNISED}' AS license)"
-    own = F.expr(f"if(is_license_file, coalesce(match, {unmatched}), match)")
-    matched = materialize(listed.drop("passages").join(matches, "file_key", "left").withColumn("match", own))
-    release(listed)
+    matches = materialize(_best_matches(listed, templates, min_similarity))
+    has_terms = "is_license_file OR size(restrictions) > 0"
+    is_qualified = F.expr("size(restrictions) > 0") & ~F.col("match.license").rlike(_RESTRICTIVE)
+    details = (
+        F.when(is_qualified, F.expr(_unrecognised(_UNKNOWN_TERMS)))
+        .otherwise(F.col("match"))
+        .withField("restrictions", F.col("restrictions"))
+        .withField("whole_similarity", F.col("whole_similarity"))
+    )
+    matched = materialize(
+        listed.drop("passages")
+        .join(matches, "file_key", "left")
+        .withColumn("match", F.expr(f"coalesce(match, if({has_terms}, {_unrecognised(_UNMATCHED)}, NULL))"))
+        .withColumn("match", details)
+    )
+    release(listed, matches)
     return join_salted(matched, _inherited(matched), ["repo", "directory"], "file_key", "n_files", "left").selectExpr(
         "doc_id",
         "repo",
@@ -74,9 +104,19 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
         """CASE WHEN is_license_file THEN 'license_file' WHEN match IS NOT NULL THEN 'header'
                 WHEN nearest IS NOT NULL THEN 'inherited' END AS origin""",
         "if(match IS NULL, nearest.path, path) AS license_path",
+        "coalesce(match, nearest.match).restrictions AS restrictions",
+        "coalesce(match, nearest.match).whole_similarity AS whole_similarity",
     )
 
 
+def _unrecognised(standing: int) -> str:
+    return f"({standing} AS standing, 1D AS distance, '{UNRECOGNISED}' AS license)"
+
+
+def _restrictions(passage: Column) -> Column:
+    return F.regexp_extract_all(passage, F.lit(_RESTRICTION), 0)
+
+
 def _passages(text: Column, is_license_file: Column) -> Column:
     """Each ``text`` within a file that may state a licence, with the best ``standing`` that its match can have."""
 
@@ -148,20 +188,33 @@ def _idf(n_with_term: Column, n_licenses: int) -> Column:
 def _best_matches(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The best ``match`` of each ``file_key`` that has one. A passage that many files share is scored once."""
     passages = files.selectExpr("file_key", "inline(passages)").withColumn("passage", F.unhex(F.md5("text")))
+    distinct = passages.select("passage", "text").distinct()
     scores = (
-        _term_counts(passages.select("passage", "text").distinct(), "passage")
+        _term_counts(distinct, "passage")
         .transform(_with_postings, templates)
         .withColumn("own", F.col("tf") * F.col("idf"))
         .withColumn("own", F.expr("own / sqrt(sum(own * own) OVER (PARTITION BY passage))"))
         .select("passage", "own", F.inline("postings"))
         .groupBy("passage", "license", "template")
         .agg(F.expr("round(sum(own * weight), 9) AS similarity"))
-        .where(F.col("similarity") >= min_similarity)
     )
-    closest = f"min((license = '{PROPRIETARY}' AS reserves, 1 - similarity AS distance, license)) AS closest"
-    best = materialize(scores.groupBy("passage").agg(F.expr(closest)).select("passage", "closest.*"))
-    match = f"min((if(reserves, {_RESERVES}, standing) AS standing, distance, license)) AS match"
-    return join_salted(passages.drop("text"), best, ["passage"], "file_key").groupBy("file_key").agg(F.expr(match))
+    close = f"(license = '{PROPRIETARY}' AS reserves, 1 - similarity AS distance, license)"
+    closest = F.expr(f"min(if(similarity >= {min_similarity!r}, {close}, NULL)) AS closest")
+    known = templates.select(F.collect_set(F.regexp_replace(F.lower("license"), "-only$|-or-later$", ""))).scalar()
+    unknown_tags = F.array_except(F.regexp_extract_all("text", F.lit(_TAG)), known)
+    best = materialize(
+        distinct.withColumn("has_unknown_tag", F.size(unknown_tags) > 0)
+        .select("passage", "has_unknown_tag", F.col("text").rlike(_DECLARATION).alias("declares"))
+        .join(scores.groupBy("passage").agg(closest, F.max("similarity").alias("similarity")), "passage", "left")
+    )
+    match = f"""min(CASE WHEN has_unknown_tag THEN {_unrecognised(_UNKNOWN_TERMS)}
+                         WHEN NOT closest.reserves THEN (standing, closest.distance, closest.license)
+                         WHEN declares THEN {_unrecognised(_UNKNOWN_NOTICE)}
+                         WHEN closest.reserves THEN ({_RESERVES} AS standing, closest.distance, closest.license)
+                    END) AS match"""
+    whole = f"max_by(similarity, if(standing = {_OPENS_FILE}, n_chars, NULL)) AS whole_similarity"
+    sized = passages.select("file_key", "standing", "passage", F.length("text").alias("n_chars"))
+    return join_salted(sized, best, ["passage"], "file_key").groupBy("file_key").agg(F.expr(match), F.expr(whole))
 
 
 def _inherited(files: DataFrame) -> DataFrame:

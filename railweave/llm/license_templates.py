@@ -25,6 +25,14 @@ _NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
 }
 
 # The titles with which the full texts of long licences begin.
@@ -38,6 +46,8 @@ TITLES = {
     "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
     "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
     "CC-BY-ND-4.0": "Attribution-NoDerivatives 4.0 International",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike 4.0 International",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives 4.0 International",
     "EPL-1.0": "Eclipse Public License - v 1.0",
     "EPL-2.0": "Eclipse Public License - v 2.0",
     "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
