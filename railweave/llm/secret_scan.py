@@ -15,7 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railweave.llm.selection import join_by_id
+from railweave.llm.selection import join_by_id, probably_among
 from railweave.parallel import join_salted
 from railweave.storage.folders import list_names, staged_folder
 from railweave.storage.workspace import materialize, new_folder, scratch_space
@@ -56,7 +56,7 @@ FORMAT_RULES = (
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:\s*+(?:Proc-Type|DEK-Info|Version|Comment): .*+)*+"
-        r"[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]+-----)?",
+        r"(?:[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]+-----|(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{32,}+)++)",
     ),
     SecretRule("service_token", r"(?=[gxsA])\b(?:gh[pousr]_|github_pat_|glpat-|xox[abpr]-|sk_live_|AIza)[\w-]{20,}"),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
@@ -65,6 +65,16 @@ FORMAT_RULES = (
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
+# Long numbers and commit hashes are worth reporting, but only a hexadecimal string that is called a secret is removed.
+_CALLED_SECRET = r"(?<=(?i:key|token|secret|passw|credential|bearer|authoriz).{1,32})"
+REDACTION_RULES = (
+    *(rule for rule in DEFAULT_RULES if rule.kind != "hex"),
+    SecretRule("named_hex", rf"[0-9a-f](?=[0-9a-f]{{15}})(?<![0-9a-f]{{2}}){_CALLED_SECRET}[0-9a-f]++"),
+)
+
+# A position in a text is found by counting from its start, so a long one is first cut into chunks of this size.
+_CHUNK_CHARS = 512
+
 
 class BlobLedger:
     """A folder of scan results that grows by one whole subfolder per run. Without ``folder`` it starts empty."""
@@ -100,11 +110,12 @@ def scan_for_secrets(versions: DataFrame, ledger: BlobLedger, rules: Sequence[Se
 
 
 def redact_secrets(
-    docs: DataFrame, ledger: BlobLedger, rules: Sequence[SecretRule] = DEFAULT_RULES, mark: str = "[REDACTED]"
+    docs: DataFrame, ledger: BlobLedger, rules: Sequence[SecretRule] = REDACTION_RULES, mark: str = "[REDACTED]"
 ) -> DataFrame:
     """All rows and columns, with ``mark`` in place of each stretch of ``text`` that findings cover.
 
-    Null texts stay null. Findings reach a row by its content, so null and repeated ids do no harm.
+    Null texts stay null. Findings reach a row by its content, so null and repeated ids do no harm. A text of
+    any length takes a few times its size in memory, and an empty table gives an empty one.
     """
     paths = materialize(docs.selectExpr("doc_id", _BLOB_ID))
     findings = _findings(docs, paths, ledger, rules)
@@ -132,8 +143,10 @@ def _findings(versions: DataFrame, paths: DataFrame, ledger: BlobLedger, rules:
         unseen = F.array_except(current, F.expr("coalesce(seen, array())")).alias("unseen")
         compared = blobs.join(seen, "blob_id", "left").select("blob_id", "doc_id", unseen)
         due = materialize(compared.where("size(unseen) > 0"))
-        if not due.isEmpty():
-            ledger.append(_scan(_with_texts(due, versions), rules))
+        if n_due := due.count():
+            # The texts that the ledger knows are left behind at the scan, unless they are too few to matter.
+            offered = probably_among(versions, due, "doc_id") if 2 * n_due < blobs.count() else versions
+            ledger.append(_scan(_with_texts(due, offered), rules))
 
     kinds = F.lit([rule.kind for rule in rules])
     ordered = "sort_array(collect_set((start, rule, end, kind)))"
@@ -196,10 +209,13 @@ def _redacted(text: str, spans: str, mark: str) -> Column:
         filter(
             zip_with(
                 concat(array(0L), sort_array({spans}.end)),
-                concat(sort_array({spans}.start), array(size(characters))),
-                (start, end) -> struct(int(start) + 1 AS first, int(end - start) AS width)
+                concat(sort_array({spans}.start), array(length({text}))),
+                (start, end) -> struct(int(start) AS first, int(end - start) AS width)
             ),
             (stretch, number) -> stretch.width > 0 OR number IN (0, size({spans}))
         )"""
-    clear_parts = f"transform({stretches}, stretch -> array_join(slice(characters, stretch.first, stretch.width), ''))"
-    return F.array_join(F.expr(f"transform(array(split({text}, '')), characters -> {clear_parts})[0]"), mark)
+    first, offset = f"int(stretch.first div {_CHUNK_CHARS}) + 1", f"stretch.first % {_CHUNK_CHARS} + 1"
+    around = f"array_join(slice(chunks, {first}, int(stretch.width div {_CHUNK_CHARS}) + 2), '')"
+    clear_parts = f"transform({stretches}, stretch -> substring({around}, {offset}, stretch.width))"
+    chunks = f"regexp_extract_all({text}, '(?s).{{1,{_CHUNK_CHARS}}}+', 0)"
+    return F.array_join(F.expr(f"transform(array({chunks}), chunks -> {clear_parts})[0]"), mark)

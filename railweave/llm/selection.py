@@ -15,6 +15,19 @@ def join_by_id(docs: DataFrame, marks: DataFrame, how: str = "inner") -> DataFra
     return docs.join(F.broadcast(marks) if marks.count() <= MAX_BROADCAST_IDS else marks, "doc_id", how)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, null included, and a few others, for an exact join to follow.
+
+    The rows are not shuffled. They meet a Bloom filter of at most ``MAX_BROADCAST_IDS`` 64-bit words, which lets
+    through about one in a hundred others for five million wanted keys, and more beyond that.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(MAX_BROADCAST_IDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`, {seed}))" for seed in range(3)))
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
+    marked = rows.select(F.struct("*").alias("row"), word.alias("word"), bits.alias("bits"))
+    return marked.join(F.broadcast(bloom), "word").where("bits & mask = bits").select("row.*")
+
+
 def is_held_out(doc_id: Column, n_folds: int = 5, fold: int = 0) -> Column:
     """Whether a document belongs to the fold that a model does not learn from. A null id does not."""
     return (F.crc32(doc_id.cast("string").cast("binary")) % n_folds).eqNullSafe(fold)

@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter
 
+from railweave.llm import secret_scan
 from railweave.llm.queries import secret_findings
 from railweave.llm.secret_scan import BASE_RULES, BlobLedger, SecretRule, redact_secrets, scan_for_secrets
+from railweave.storage.workspace import materialize
 from tests.llm.corpus import stored_rows, table
 
 # Made up for the tests.
@@ -93,12 +95,37 @@ def test_redaction_covers_overlapping_and_touching_spans(spark):
         None: None,
     }
     docs = table(spark, [(None, text) for text in [*texts, HEX]], clashing="spans row blob_id")
-    redacted = redact_secrets(docs, BlobLedger(spark), mark="#")
+    redacted = redact_secrets(docs, BlobLedger(spark), BASE_RULES, mark="#")
     assert redacted.columns == docs.columns
     assert Counter(redacted.collect()) == Counter((None, text, *["extra"] * 3) for text in [*texts.values(), "#"])
 
 
+def test_redaction_spares_numbers_hashes_and_prose_about_keys(spark):
+    header = "-----BEGIN PRIVATE KEY-----"
+    spared = [f"pi is 3.14159265358979323846 and commit {HEX}", f"A file starts with {header} and then has lines."]
+    removed = {f"My API key is {HEX}.": "My API key is #.", f"{header}\n{'TUFE' * 16}\nwas cut off": "#\nwas cut off"}
+    redacted = redact_secrets(table(spark, enumerate([*spared, *removed])), BlobLedger(spark), mark="#")
+    assert [row.text for row in sorted(redacted.collect())] == [*spared, *removed.values()]
+
+
+def test_a_secret_in_a_very_long_text(spark):
+    half = "repeat('some wörds 😀 ', int(id) + 1000000)"
+    docs = spark.range(1).selectExpr("id AS doc_id", f"{half} || '{ACCESS} ' || {half} AS text")
+    redacted = redact_secrets(materialize(docs), BlobLedger(spark), mark="#")
+    assert redacted.selectExpr("length(text)", "instr(text, '#')").collect() == [(26_000_002, 13_000_001)]
+
+
+def test_a_second_run_moves_only_the_new_texts(spark, monkeypatch):
+    ledger, join, moved = BlobLedger(spark), secret_scan._with_texts, []
+    monkeypatch.setattr(secret_scan, "_with_texts", lambda due, rows: moved.append(rows.count()) or join(due, rows))
+    old, new = [(number, f"text {number}") for number in range(2000)], [(None, HEX), *enumerate([ACCESS] * 19, 2000)]
+    scan_for_secrets(table(spark, old), ledger)
+    assert scan_for_secrets(table(spark, old + new), ledger).where("size(spans) > 0").count() == 20
+    assert moved == [2000, 2]
+
+
 def test_empty_table(spark):
+    assert redact_secrets(table(spark, []), BlobLedger(spark)).collect() == []
     assert scan_for_secrets(table(spark, []), BlobLedger(spark)).collect() == []
 
 
