@@ -26,6 +26,7 @@ from railweave.storage.workspace import materialize, release
 
 # Factors by which a pass may exceed the last: in partners per document, and in blocks compared with all others.
 _PARTNER_GROWTH = 512
+_PARTNERS_PER_SLICE = 32
 _BLOCK_GROWTH = 16
 
 _SKETCH_PORTION_BYTES = 256 << 10
@@ -234,6 +235,12 @@ def _confirm(proposals: DataFrame, texts: DataFrame, resemblance: Resemblance) -
             yield batch.select(["doc_id", "other_id"]).filter(pa.array(linked))
 
     own = texts.selectExpr("doc_id", "binary(text) AS text")
-    pairs = proposals.selectExpr("doc_id", "explode(partners) AS other_id")
+    # A document with many partners meets them in slices, and its text is copied once for each further slice.
+    pairs = proposals.selectExpr("doc_id", "posexplode(partners) AS (place, other_id)").selectExpr(
+        "doc_id", "other_id", f"place div {_PARTNERS_PER_SLICE} AS slice"
+    )
+    further = join_by_id(own, pairs.select("doc_id", "slice").where("slice > 0").distinct())
+    sliced = own.selectExpr("*", "0L AS slice").unionByName(further)
     pairs = join_salted(pairs, own.toDF("other_id", "other_text"), ["other_id"], "doc_id")
-    return spread(pairs, "doc_id").join(own, "doc_id").mapInArrow(confirm, "doc_id long, other_id long")
+    met = spread(pairs, "doc_id", "slice").join(sliced, ["doc_id", "slice"])
+    return met.mapInArrow(confirm, "doc_id long, other_id long")
