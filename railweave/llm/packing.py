@@ -79,25 +79,26 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     keyed = materialize(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece_key")))
     short = keyed.selectExpr("piece_key", "row.length").where(F.col("length").between(1, capacity - 1))
     places = _best_places(_evolve_islands(short, capacity, evolution))
-    is_full = F.col("row.length") == capacity
-    return keyed.join(places, "piece_key", "left").select(
-        "row.*",
-        F.when(is_full, F.col("piece_key")).otherwise(F.col("sequence_id")).alias("sequence_id"),
-        F.when(is_full, 0).otherwise(F.col("offset")).alias("offset"),
-    )
+    # A full piece is a sequence by itself, and stays where it is.
+    is_full = F.col("row.length").eqNullSafe(capacity)
+    full = keyed.where(is_full).selectExpr("row.*", "piece_key AS sequence_id", "0L AS offset")
+    return full.union(keyed.where(~is_full).join(places, "piece_key", "left").select("row.*", "sequence_id", "offset"))
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with the ``ids`` of its pieces end to end, and their ``offsets`` for attention masks."""
-    return (
-        packed.where("sequence_id IS NOT NULL")
-        .groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
-        .selectExpr(
-            "sequence_id",
-            "aggregate(pieces.ids, X'', (head, tail) -> concat(head, tail)) AS ids",
-            "pieces.offset AS offsets",
-        )
+def assemble_sequences(packed: DataFrame, capacity: int) -> DataFrame:
+    """Each ``sequence_id`` with the ``ids`` of its pieces end to end, their ``offsets`` and their ``doc_ids``.
+
+    Only the pieces that are shorter than ``capacity`` are shuffled, so a long text costs no more than a short
+    one here. Pieces without a sequence are left out, and an empty table gives an empty one.
+    """
+    piece = F.struct("offset", "ids", "doc_id")
+    alone = packed.where(F.col("length") == capacity).select("sequence_id", F.array(piece).alias("pieces"))
+    short = packed.where(F.col("length") < capacity).where("sequence_id IS NOT NULL")
+    return alone.union(short.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)))).selectExpr(
+        "sequence_id",
+        "aggregate(pieces.ids, X'', (head, tail) -> concat(head, tail)) AS ids",
+        "pieces.offset AS offsets",
+        "pieces.doc_id AS doc_ids",
     )
 
 

@@ -74,14 +74,19 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 100_000
 
 
 def rank_documents(
-    docs: DataFrame, ranker: Ranker, drop_share: float | None = None, pass_mark: float = 0.3
+    docs: DataFrame,
+    ranker: Ranker,
+    drop_share: float | None = None,
+    labels: DataFrame | None = None,
+    pass_mark: float = 0.3,
 ) -> DataFrame:
     """``doc_id`` with the ``strength`` of its ``text``, its ``quantile``, a ``score`` and whether it is ``kept``.
 
     ``quantile`` is the share of all documents that are at most as strong. Those with a quantile up to
-    ``drop_share`` go, so ties stay together. By default that share is estimated as the share of the
-    corpus whose chance to win is below ``pass_mark``; a clean corpus then loses nothing. ``score`` rises
-    with strength from 0 to 1 and reaches ``pass_mark`` at the cut.
+    ``drop_share`` go, so ties stay together. Unless it is given, that share is the one that misjudges the fewest
+    of these documents' ``labels``. If those lack a class, it is the share whose chance to win is below
+    ``pass_mark``, so a clean corpus loses nothing. ``score`` rises with strength from 0 to 1 and reaches
+    ``pass_mark`` at the cut.
 
     Every row gives one row, also if its id is null or repeated. A null text is scored as an empty one, and
     a long one whole. Other columns are ignored, and an empty table gives an empty one.
@@ -94,17 +99,19 @@ def rank_documents(
     bounded = f"greatest(least(strength, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})"
     strengths = materialize(document_texts(docs).mapInArrow(measure, "doc_id long, strength double"))
     strengths = strengths.withColumn("step", F.floor(F.expr(bounded) * _STEPS_PER_UNIT))
-    histogram = strengths.groupBy("step").count().toArrow().sort_by("step")
-    steps, counts = (column.to_numpy() for column in histogram.columns)
+    steps, counts, n_good, n_poor = _histogram(strengths, labels)
     quantiles = np.cumsum(counts) / max(counts.sum(), 1)
 
     pass_odds = math.log(pass_mark / (1 - pass_mark))
-    if drop_share is None:
+    if drop_share is None and n_good.any() and n_poor.any():
+        drop_share = quantiles[steps < _best_cut(steps, n_good, n_poor)].max(initial=0)
+    elif drop_share is None:
         drop_share = quantiles[steps + 1 <= pass_odds * _STEPS_PER_UNIT].max(initial=0)
-    # Any strength between the two sides is that quantile. The one nearest to the pass mark keeps scores calibrated.
+    # Any strength between the two sides is that quantile. With one side empty, scores move as little as they can.
     lowest = (steps[quantiles <= drop_share] + 1.0).max(initial=-np.inf)
     highest = (steps[quantiles > drop_share] - 1e-6).min(initial=np.inf)
-    shift = pass_odds - min(max(pass_odds, lowest / _STEPS_PER_UNIT), highest / _STEPS_PER_UNIT)
+    middle = (lowest + highest) / 2 if np.isfinite([lowest, highest]).all() else pass_odds * _STEPS_PER_UNIT
+    shift = pass_odds - min(max(middle, lowest), highest) / _STEPS_PER_UNIT
 
     by_step = docs.sparkSession.createDataFrame(pa.table({"step": steps, "quantile": quantiles}))
     return (
@@ -115,16 +122,40 @@ def rank_documents(
 
 
 def keep_highly_ranked(
-    docs: DataFrame, ranker: Ranker, drop_share: float | None = None, pass_mark: float = 0.3
+    docs: DataFrame,
+    ranker: Ranker,
+    drop_share: float | None = None,
+    labels: DataFrame | None = None,
+    pass_mark: float = 0.3,
 ) -> DataFrame:
     """The rows, with all their columns, that ``rank_documents`` keeps.
 
-    Rows without an id go, and rows that share an id go if any of them is rejected.
+    Rows without an id go, and rows that share an id go if any of them is rejected. Long texts are
+    judged whole, and an empty table gives an empty one.
     """
-    rejected = rank_documents(docs, ranker, drop_share, pass_mark).where("NOT kept").select("doc_id")
+    rejected = rank_documents(docs, ranker, drop_share, labels, pass_mark).where("NOT kept").select("doc_id")
     return join_by_id(docs.where("doc_id IS NOT NULL"), rejected, "left_anti").select(docs["*"])
 
 
+def _histogram(strengths: DataFrame, labels: DataFrame | None) -> list[np.ndarray]:
+    """The steps that occur, in order, with their numbers of documents, of good labels and of poor ones."""
+    marks = strengths.selectExpr("step", "int(NULL) AS quality")
+    if labels is not None:
+        usable = labels.selectExpr("doc_id", "int(quality)").where("quality IN (0, 1)").distinct()
+        marks = marks.union(strengths.join(usable, "doc_id").select("step", "quality"))
+    counts = (F.count_if(F.col("quality").eqNullSafe(quality)) for quality in (None, 1, 0))
+    return [column.to_numpy() for column in marks.groupBy("step").agg(*counts).toArrow().sort_by("step").columns]
+
+
+def _best_cut(steps: np.ndarray, n_good: np.ndarray, n_poor: np.ndarray) -> float:
+    """The step that leaves the fewest labels on the wrong side, in the middle of the widest gap between labels."""
+    labelled = n_good + n_poor > 0
+    ends = np.concatenate([[steps[0] - 1], steps[labelled], [steps[-1] + 1]])
+    errors = n_poor.sum() + np.concatenate([[0], np.cumsum((n_good - n_poor)[labelled])])
+    gap = np.where(errors == errors.min(), np.diff(ends), 0).argmax()
+    return (ends[gap] + ends[gap + 1]) / 2
+
+
 def _collect_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted ids of a sample of bounded size, and a row of features for each."""
 

@@ -7,7 +7,7 @@ from railweave.llm.bpe import decode_documents, encode_documents, load_tokenizer
 from railweave.llm.html_extraction import extract_main_text
 from railweave.llm.minmax import Resemblance
 from railweave.llm.near_duplicates import near_duplicate_classes
-from railweave.llm.packing import cut_into_pieces, pack_pieces
+from railweave.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from railweave.llm.periodic_runs import find_periodic_runs, most_repeated
 from railweave.llm.quality_ranker import Ranker, fit_ranker, preferences_from_labels, rank_documents
 from railweave.llm.quality_rules import DecisionList, judge_documents, learn_decision_list
@@ -72,7 +72,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and predicted label, from a ranker that never saw the held-out labels."""
-    ranked = rank_documents(read_corpus_table(spark, data_dir, "documents"), learnt_ranker(spark, data_dir))
+    docs, labels = read_corpus_table(spark, data_dir, "documents"), read_training_labels(spark, data_dir)
+    ranked = rank_documents(docs, learnt_ranker(spark, data_dir), labels=labels)
     held_out, predicted = is_held_out(F.col("doc_id")), F.col("kept").cast("int")
     return ranked.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "quantile")
 
@@ -152,14 +153,16 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """The place of every piece of every document in training sequences of 1,024 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    """The place of every piece of every document in training sequences, with a checksum in place of its ids."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, load_tokenizer(vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Pack documents with a checksum in place of each piece's ids, so that no token is shuffled."""
+def training_sequences(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The documents' token ids, packed into sequences of at most 1,024."""
     pieces = cut_into_pieces(docs, load_tokenizer(vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 def learnt_rules(spark: SparkSession, data_dir: str) -> DecisionList:

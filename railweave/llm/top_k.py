@@ -89,7 +89,10 @@ def _in_exact_type(*blocks: _Block) -> list[_Block]:
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component, and null for one that is null or not finite."""
+    """``floor(scale * x)`` for each component, and null for one that is null or not finite.
+
+    A component beyond the range of a long counts as the end of that range.
+    """
     return F.transform(embedding, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale)))
 
 

@@ -3,10 +3,12 @@
 import random
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 
+from railweave.llm import packing
 from railweave.llm.genetic import Island
 from railweave.llm.packing import Evolution, assemble_sequences, cut_into_pieces, pack_pieces
 from railweave.llm.queries import packed_pieces
@@ -74,11 +76,41 @@ def test_impossible_lengths_get_no_place(spark):
     assert packed.select("sequence_id", "offset").collect() == [(None, None)] * 3
 
 
+def test_small_cases_reach_the_exact_optimum():
+    @cache
+    def fewest_bins(lengths: tuple[int, ...], room: int = 0) -> int:
+        rests = ((length, lengths[:place] + lengths[place + 1 :]) for place, length in enumerate(lengths))
+        options = (fewest_bins(rest, room - n) if n <= room else 1 + fewest_bins(rest, 100 - n) for n, rest in rests)
+        return min(options, default=0)
+
+    n_greedy_optimal = n_bred_optimal = 0
+    for seed in range(40):
+        lengths = [length - seed % 2 for length in triplets(3, seed)]
+        island = Island(np.array(lengths), 100, np.random.default_rng(seed))
+        founders = island.found(4)
+        n_greedy_optimal += island.cost(founders[0])[0] == fewest_bins(tuple(lengths))
+        n_bred_optimal += island.cost(island.evolve(founders, 4, 100)[0])[0] == fewest_bins(tuple(lengths))
+    assert n_greedy_optimal <= 20 and n_bred_optimal >= 36
+
+
+def test_an_elite_moves_one_island_along_the_ring_in_each_epoch(spark):
+    lengths = triplets(5, seed=0)
+    perfect, wasteful = [item // 3 for item in range(15)], list(range(15))
+    rows = [(0, island, wasteful, lengths, [wasteful if island else perfect]) for island in range(3)]
+    islands = table(spark, rows, packing._ISLAND)
+    for epoch in range(3):
+        islands = packing._run_epoch(islands, 100, Evolution(n_children=0), epoch)
+        homes = islands.where("lengths IS NOT NULL").collect()
+        assert {home.island for home in homes if home.population[0] == perfect} == set(range(epoch + 1))
+
+
 def test_sequences_hold_every_token_of_odd_rows(spark, tokenizer, library_ids):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "a b"), (3, "a b"), (4, " a" * 15), (5, " a" * 16)]
     rows.append((6, prose(random.Random(0), 20_000)))
     packed = pack_pieces(cut_into_pieces(table(spark, rows, clashing="ids length"), tokenizer, 16, 2), 16)
-    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed, 16).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
+    assert len(sequences) == len(assembled) and assemble_sequences(packed.limit(0), 16).isEmpty()
     pieces = sorted(packed.collect(), key=lambda piece: piece.piece)
 
     found, expected = defaultdict(list), defaultdict(list)

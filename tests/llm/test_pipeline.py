@@ -1,11 +1,14 @@
 """The stages of the corpus pipeline on planted cases."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import LABELS, labelled_corpus, prose, table
+from railweave.llm.queries import END_OF_DOCUMENT
+from tests.llm.corpus import LABELS, labelled_corpus, prose, stored_rows, table
 
 # Made up for the test.
 CREDENTIAL = "password=not-a-real-password"
@@ -20,6 +23,19 @@ def write_corpus(spark, folder, rows, labels) -> str:
     return str(folder)
 
 
+def tokens_in(sequences) -> Counter:
+    return Counter(
+        (doc_id, token)
+        for row in sequences.collect()
+        for doc_id, piece in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]), strict=True)
+        for token in piece.tolist()
+    )
+
+
+def tokens_of(rows, library_ids) -> Counter:
+    return Counter((doc_id, token) for doc_id, text in rows for token in [*library_ids(text), END_OF_DOCUMENT])
+
+
 @pytest.fixture(scope="module")
 def labelled():
     return labelled_corpus(200, seed=0)
@@ -35,7 +51,7 @@ def corpus_dir(spark, labelled, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows + planted + odd, labels)
 
 
-def test_each_stage_takes_effect_on_unfiltered_rows(spark, corpus_dir, labelled):
+def test_each_stage_takes_effect_on_unfiltered_rows(spark, corpus_dir, labelled, library_ids):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     *filters, (_, pack) = corpus_pipeline.STAGES
     results = [stage(spark, docs, corpus_dir) for _, stage in filters]
@@ -48,13 +64,14 @@ def test_each_stage_takes_effect_on_unfiltered_rows(spark, corpus_dir, labelled)
     assert given.keys() - distinct.keys() == {None, 1001, 1002}
     clean = given.pop(1003).text.replace(CREDENTIAL, "[REDACTED]")
     assert redacted.pop(1003)[:5] == (1003, clean, None, None, len(clean)) and redacted == given
-    assert pack(spark, docs, corpus_dir).where("piece = 0").count() == docs.count()
+    assert tokens_in(pack(spark, docs, corpus_dir)) == tokens_of(docs.select("doc_id", "text").collect(), library_ids)
 
 
-def test_run_packs_the_clean_documents_once(spark, corpus_dir, labelled):
-    first_pieces = corpus_pipeline.run(spark, corpus_dir).where("piece = 0").collect()
-    clean = [doc_id for doc_id, _, good in labelled if good]
-    assert sorted(piece.doc_id for piece in first_pieces) == [*clean, 1000, 1003, 1006]
+def test_run_packs_the_clean_documents_once(spark, corpus_dir, labelled, library_ids):
+    texts = dict(stored_rows(corpus_dir, "documents", "doc_id", "text"))
+    clean = [*(doc_id for doc_id, _, good in labelled if good), 1000, 1003, 1006]
+    expected = [(doc_id, texts[doc_id].replace(CREDENTIAL, "[REDACTED]")) for doc_id in clean]
+    assert tokens_in(corpus_pipeline.run(spark, corpus_dir)) == tokens_of(expected, library_ids)
 
 
 def test_empty_tables(spark, tmp_path):

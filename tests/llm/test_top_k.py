@@ -62,3 +62,8 @@ def test_stored_embeddings_equal_the_sql(spark, small_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small_dir}/embeddings.parquet").create_view("embeddings")
         assert_same_table(nearest_vectors(spark, small_dir), connection.sql(NEAREST_VECTORS_SQL).to_arrow_table())
+
+
+def test_a_huge_component_counts_as_the_end_of_the_range(spark):
+    embeddings = table(spark, [([3e38, -3e38],)], "embedding array<float>")
+    assert embeddings.select(quantize(F.col("embedding"))).first()[0] == [2**63 - 1, -(2**63)]

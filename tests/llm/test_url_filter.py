@@ -1,6 +1,7 @@
 """URL rules against plain matching, and how reputation passes between hosts. All hosts are made up."""
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -74,6 +75,33 @@ def test_posterior_is_close_to_that_of_the_true_prior(spark):
         assert found[f"h{host}.a.test"][-2:] == pytest.approx(expected, abs=0.02)
 
 
+def test_posterior_equals_plain_shrinking_through_three_levels(spark):
+    draw, counts = np.random.default_rng(1), {}
+    for suffix, domain, host in np.ndindex(3, 4, 5):
+        share = draw.beta(1 + suffix + domain, 6 - domain)
+        counts[f"h{host}.d{domain}.s{suffix}"] = draw.multinomial(draw.integers(1, 30), [share, 1 - share])
+    posterior = {"": sum(counts.values()) + 0.5}
+    for depth in (1, 2, 3):
+        families = defaultdict(lambda: defaultdict(int))
+        for host, own in counts.items():
+            name = ".".join(host.split(".")[-depth:])
+            families[name.partition(".")[2]][name] += own
+        excess = per_correlation = 0
+        for family in families.values():
+            bad, good = np.array(list(family.values())).T
+            n, share, freedom = bad + good, bad.sum() / (bad + good).sum(), len(family) - 1
+            excess += n @ (bad / n - share) ** 2 - freedom * share * (1 - share)
+            per_correlation += share * (1 - share) * (n.sum() - n @ n / n.sum() - freedom)
+        strength = np.clip(per_correlation / excess - 1, 1, 200)
+        for parent, family in families.items():
+            for name, own in family.items():
+                others = posterior[parent] - own
+                posterior[name] = own + others * strength / (strength + others.sum() + 1)
+    outcomes = table(spark, [row for host, own in counts.items() for row in record(host, *own)], OUTCOMES)
+    found = {row.host: row.bad_share for row in host_reputation(outcomes, outcomes).collect()}
+    assert found == pytest.approx({host: posterior[host][0] / posterior[host].sum() for host in counts})
+
+
 def test_empty_tables(spark):
     assert judge_urls(table(spark, [], PAGES), table(spark, [], OUTCOMES), url_rules(spark)).collect() == []
 
