@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from railweave.llm.near_duplicates import drop_near_duplicates
 from railweave.llm.quality_ranker import keep_highly_ranked
 from railweave.llm.quality_rules import keep_passing
-from railweave.llm.queries import learnt_ranker, learnt_rules, packing_plan
+from railweave.llm.queries import learnt_ranker, learnt_rules, training_sequences
 from railweave.llm.secret_scan import BlobLedger, redact_secrets
-from railweave.llm.tables import read_corpus_table
+from railweave.llm.tables import read_corpus_table, read_training_labels
 from railweave.storage.workspace import materialize, release, retain, scratch_space
 
 
@@ -26,8 +26,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the pairwise ranker rejects, and those without an id."""
-    return keep_highly_ranked(docs, learnt_ranker(spark, sf_dir))
+    """Drop the weakest share of the documents, as large as their labels suggest, and those without an id."""
+    return keep_highly_ranked(docs, learnt_ranker(spark, sf_dir), labels=read_training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a training sequence. A null text is packed as an empty one."""
-    return packing_plan(docs)
+    """Pack the token ids of every row into training sequences. A null text is packed as an empty one."""
+    return training_sequences(docs)
 
 
 STAGES = [
