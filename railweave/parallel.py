@@ -1,7 +1,7 @@
 """Keeping the cluster busy: jobs side by side, rows spread before they multiply, and hot keys split."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
@@ -57,11 +57,12 @@ def join_salted(
     key = F.xxhash64(*keys).alias("_key")
     loads = table.select(key, F.col(n_rows).alias("count")) if n_rows else rows.groupBy(key).count()
     heavy = _heavy_keys(loads.withColumnRenamed("count", "work"), MIN_SALTED_ROWS)
-    grids = {row["_key"]: (row.n_shares, 1) for row in heavy}
-    if not grids:
+    if not heavy:
         return rows.join(table, list(keys), how)
-    dealt, copied = _in_tiles(rows, table, keys, grids, spread_by, "0")
-    return dealt.join(copied, [*keys, "_tile"], how).drop("_tile")
+    salts = [{"_key": row["_key"], "_salts": row.n_shares} for row in heavy]
+    dealt = _with_counts(rows, keys, salts).withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), _salts)"))
+    copied = _with_counts(table, keys, salts).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,20 +77,24 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     key = F.xxhash64(*keys).alias("_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     sizes = sides.groupBy("_key").agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(!is_left) AS n_right"))
-    grids = {}
+    grids = []
     for row in _heavy_keys(sizes.selectExpr("*", "(n_left + 1D) * (n_right + 1) - 1 AS work"), MIN_TILED_PAIRS):
         height = min(row.n_shares, math.ceil(math.sqrt(row.n_shares * (row.n_left + 1) / (row.n_right + 1))))
-        grids[row["_key"]] = height, math.ceil(row.n_shares / height)
+        grids.append({"_key": row["_key"], "_height": height, "_width": math.ceil(row.n_shares / height)})
     if not grids:
         return spread(left, *keys).join(right, list(keys))
 
-    def pinned(rows: DataFrame) -> DataFrame:
+    def in_tiles(rows: DataFrame, tiles: str) -> DataFrame:
+        copies = _with_counts(rows, keys, grids).withColumn("_tile", F.explode(F.expr(tiles)))
         # A key that Spark knew to be constant would leave the join, which would then shuffle anew.
-        opaque = rows.select(*rows.drop(*keys).columns, F.inline(F.array(F.struct(*keys))))
+        opaque = copies.select(*rows.drop(*keys).columns, "_tile", F.inline(F.array(F.struct(*keys))))
         return spread(opaque, *keys, "_tile")
 
-    left, right = map(pinned, _in_tiles(left, right, keys, grids, ", ".join(left.columns), ", ".join(right.columns)))
-    return left.join(right, [*keys, "_tile"]).drop("_tile")
+    first = f"pmod(xxhash64({', '.join(left.columns)}), _height) * _width"
+    across = in_tiles(left, f"sequence({first}, {first} + _width - 1)")
+    top = f"pmod(xxhash64({', '.join(right.columns)}), _width)"
+    down = in_tiles(right, f"sequence({top}, _height * _width - 1, _width)")
+    return across.join(down, [*keys, "_tile"]).drop("_tile")
 
 
 def _heavy_keys(loads: DataFrame, least_work: int) -> list[Row]:
@@ -102,19 +107,7 @@ def _heavy_keys(loads: DataFrame, least_work: int) -> list[Row]:
     return loads.withColumn("n_shares", F.ceil(F.col("work") / share)).where("n_shares > 1").collect()
 
 
-def _in_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: Mapping[int, tuple], left_by: str, right_by: str
-) -> tuple[DataFrame, DataFrame]:
-    """Repeat the rows for each ``_tile`` that they lie in. ``grids`` has height and width by the hash of a key."""
-    listed = pa.table([list(grids), *map(list, zip(*grids.values()))], ["_key", "_height", "_width"])
-    heavy = F.broadcast(left.sparkSession.createDataFrame(listed))
-
-    def placed(rows: DataFrame, tiles: str) -> DataFrame:
-        sized = rows.join(heavy, F.xxhash64(*keys) == F.col("_key"), "left").fillna(1, ["_height", "_width"])
-        return sized.withColumn("_tile", F.explode(F.expr(tiles))).drop(*listed.column_names)
-
-    first = f"pmod(xxhash64({left_by}), _height) * _width"
-    return (
-        placed(left, f"sequence({first}, {first} + _width - 1)"),
-        placed(right, f"sequence(pmod(xxhash64({right_by}), _width), _height * _width - 1, _width)"),
-    )
+def _with_counts(rows: DataFrame, keys: Sequence[str], heavy: list[dict[str, int]]) -> DataFrame:
+    """Add the columns that ``heavy`` gives by the hash ``_key`` of a key. They are 1 for all other keys."""
+    listed = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(heavy)))
+    return rows.join(listed, F.xxhash64(*keys) == F.col("_key"), "left").fillna(1, listed.columns).drop("_key")
