@@ -8,6 +8,9 @@ Every stage reads texts of any length whole and turns an empty table into an emp
 last keep the columns that they are given, whatever their names. Repeated rows stay until deduplication.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from railweave.llm.secret_scan import BlobLedger, redact_secrets
 from railweave.llm.tables import read_corpus_table, read_training_labels
 from railweave.storage.workspace import materialize, release, retain, scratch_space
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rules or the learnt rules reject, null and empty texts among them."""
@@ -27,12 +32,14 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the weakest share of the documents, as large as their labels suggest, and those without an id."""
-    return keep_highly_ranked(docs, learnt_ranker(spark, sf_dir), labels=read_training_labels(spark, sf_dir))
+    with _small_batches(spark):
+        return keep_highly_ranked(docs, learnt_ranker(spark, sf_dir), labels=read_training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group linked by sharing 80% of their five-word shingles."""
-    return drop_near_duplicates(docs)
+    with _small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +49,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of every row into training sequences. A null text is packed as an empty one."""
-    return training_sequences(docs)
+    with _small_batches(spark):
+        return training_sequences(docs)
 
 
 STAGES = [
@@ -63,3 +71,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python a thousand at a time. Executors keep the buffers of their largest batch across stages."""
+    earlier = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, 1000)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS, earlier)
