@@ -2,11 +2,11 @@
 
 The dimensions are cut into m slices. Each slice keeps a list of partial scores, and a score is their sum.
 
-1. Every list of every block of candidates names its k best. The k-th best score among all that were
-   named is a *cutoff* that the true k-th best cannot fall below.
-2. The cutoffs go out to all blocks, and each list reports the entries that reach the *uniform
-   threshold*, cutoff / m. A candidate that no list reports cannot reach the cutoff. Nor can one whose
-   reported parts, with the threshold in place of the others, fall short of it.
+1. Every list of every block of candidates names its leading entries, and gives as its *ceiling* the best
+   one that it did not name. The k-th best score among the named is a *cutoff* that the true one cannot fall below.
+2. The cutoff goes out to the blocks whose ceilings add up to it. There, only the lists whose ceiling reaches
+   the *uniform threshold*, cutoff / m, are read again, and report the entries that reach it. A candidate is
+   out if its reported parts, with the ceiling or threshold in place of the others, fall short of the cutoff.
 3. The scores of the few candidates that remain are resolved exactly.
 
 Queries and candidates meet block by block, so no side is held whole and no pair is ever a row. The
@@ -23,13 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from railweave.llm.batches import enumerate_runs
 from railweave.parallel import shuffle_partitions, spread
-from railweave.storage.workspace import materialize
+from railweave.storage.workspace import materialize, release
 
 _MAX_SCORE = 2**63 - 1
-_NO_CUTOFF = -_MAX_SCORE
 
 # What a task holds at once: 16 MB of components for each side, and 4 MB for each table of scores.
 _BLOCK_COMPONENTS = 1 << 21
@@ -38,11 +38,27 @@ _SCORES_AT_ONCE = 1 << 19
 # Blocks are not cut below this many rows just to occupy more tasks.
 _SMALL_BLOCK = 4096
 
+# A list names one in so many of its entries, and at least k + 1, as one may be the query itself.
+_ENTRIES_PER_NAMED = 128
+
+# A row of the stored candidates is a whole block, so a reader must get only few at a time.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 1 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
+_LONGS = pa.list_(pa.int64())
+_BEST = pa.schema({"query_id": pa.int64(), "vec_id": _LONGS, "score": _LONGS})
+_GATHERED = pa.schema([*_BEST, ("ceilings", _LONGS), ("bound", pa.int64())])
+
 
 class _Block(NamedTuple):
+    """Vectors by id. The ``limits`` of a query in the second phase are its cutoff and the lists' ceilings."""
+
     ids: np.ndarray
     vectors: np.ndarray
-    cutoffs: np.ndarray
+    limits: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -50,36 +66,58 @@ class _Phases:
     k: int
     n_lists: int
 
-    def gather_local_lists(self, queries: _Block, candidates: _Block) -> np.ndarray:
-        """Which candidates lead a list. One more than k is named, as one may be the query itself."""
-        named = np.zeros((len(queries.ids), len(candidates.ids)), bool)
-        n_named = min(self.k + 1, len(candidates.ids))
-        for scores in self._partial_scores(queries, candidates):
-            np.put_along_axis(named, np.argpartition(scores, -n_named)[:, -n_named:], True, axis=1)
-        return named
-
-    def collect_sufficient(self, queries: _Block, candidates: _Block) -> np.ndarray:
-        """Which candidates can reach the cutoff, going by the entries that reach the uniform threshold."""
-        cutoffs = queries.cutoffs[:, None]
-        threshold = -(-cutoffs // self.n_lists)
-        lists = self._partial_scores(queries, candidates)
-        at_most = sum(np.where(scores >= threshold, scores, threshold - 1) for scores in lists)
-        return (at_most >= cutoffs) | (cutoffs == _NO_CUTOFF)
-
-    def resolve(self, queries: _Block, candidates: _Block, chosen: np.ndarray) -> pa.RecordBatch:
-        """The exact scores of each query's k best chosen candidates, which are in the order of their ids."""
-        found = []
+    def gather_local_lists(self, queries: _Block, candidates: _Block) -> pa.RecordBatch:
+        """The best of the named candidates. If some go unnamed, also the ``ceilings`` and their sum, the ``bound``."""
+        n_queries, n_candidates = len(queries.ids), len(candidates.ids)
+        n_unnamed = n_candidates - max(self.k + 1, n_candidates // _ENTRIES_PER_NAMED)
+        named = np.full((n_queries, n_candidates), n_unnamed <= 0)
+        limits = [[None] * n_queries] * 2
+        if n_unnamed > 0:
+            ceilings = []
+            for asked, offered in self._slices(queries, candidates):
+                scores = _partial_scores(asked, offered)
+                order = np.argpartition(scores, n_unnamed - 1)
+                np.put_along_axis(named, order[:, n_unnamed:], True, axis=1)
+                ceilings.append(scores[np.arange(n_queries), order[:, n_unnamed - 1]])
+            limits = [_as_longs(np.column_stack(ceilings)).tolist(), _as_longs(sum(ceilings))]
+        return pa.record_batch([*self._resolve(queries, candidates, named), *limits], schema=_GATHERED)
+
+    def collect_sufficient(self, queries: _Block, candidates: _Block) -> pa.RecordBatch:
+        """The best of the candidates that can reach the cutoff, going by the entries that reach the threshold."""
+        limits = queries.limits.astype(object if np.abs(queries.limits).max() >= 2**53 else np.int64)
+        cutoffs, *ceilings = np.hsplit(limits, 1 + self.n_lists)
+        thresholds, at_most = -(-cutoffs // self.n_lists), 0
+        for ceiling, (asked, offered) in zip(ceilings, self._slices(queries, candidates)):
+            reading = np.flatnonzero(ceiling >= thresholds)
+            scores, threshold = _partial_scores(asked[reading], offered), thresholds[reading]
+            parts = np.repeat(ceiling.astype(np.result_type(ceiling, scores)), len(offered), axis=1)
+            parts[reading] = np.where(scores >= threshold, scores, threshold - 1)
+            at_most = at_most + parts
+        # Every lower score ties with a cutoff at the end of the range.
+        sufficient = (at_most >= cutoffs) | (cutoffs == -_MAX_SCORE)
+        return pa.record_batch(self._resolve(queries, candidates, sufficient), schema=_BEST)
+
+    def _resolve(self, queries: _Block, candidates: _Block, chosen: np.ndarray) -> list:
+        """Columns with each query's k best chosen candidates, which are in the order of their ids, and exact scores."""
+        ids, best_scores = [], []
         for query_id, vector, wanted in zip(queries.ids, queries.vectors, chosen):
             rows = np.flatnonzero(wanted & (candidates.ids != query_id))
-            scores = np.clip(candidates.vectors[rows] @ vector, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+            scores = _as_longs(candidates.vectors[rows] @ vector)
             best = np.argsort(-scores, kind="stable")[: self.k]
-            found.append([np.full(len(best), query_id), candidates.ids[rows[best]], scores[best]])
-        return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+            ids.append(candidates.ids[rows[best]])
+            best_scores.append(scores[best])
+        return [queries.ids, ids, best_scores]
+
+    def _slices(self, *blocks: _Block) -> Iterator[tuple[np.ndarray, ...]]:
+        return zip(*(np.array_split(block.vectors, self.n_lists, axis=1) for block in blocks))
 
-    def _partial_scores(self, queries: _Block, candidates: _Block) -> Iterator[np.ndarray]:
-        slices = (np.array_split(block.vectors, self.n_lists, axis=1) for block in (queries, candidates))
-        for left, right in zip(*slices):
-            yield (left @ right.T).astype(object if left.dtype == object else np.int64)
+
+def _partial_scores(asked: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    return (asked @ offered.T).astype(object if asked.dtype == object else np.int64)
+
+
+def _as_longs(scores: np.ndarray) -> np.ndarray:
+    return np.clip(scores, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
 
 
 def _in_exact_type(*blocks: _Block) -> list[_Block]:
@@ -108,37 +146,78 @@ def top_k_search(
     If either table is empty, so is the result. Other columns are ignored.
 
     A block holds about ``block_size`` vectors, or fewer if they are wide; this has no effect on the result.
-    Each side is shuffled once per block of the other, so larger blocks move less.
+    The first phase shuffles each side once per block of the other, so larger blocks move less.
     """
-    phases = _Phases(k, n_lists)
-    queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
-    n_asking = _count_blocks(queries, block_size)
-    n_offered = _count_blocks(candidates, block_size, wanted=shuffle_partitions(candidates) / n_asking)
-
-    def ask_all_blocks(asking: DataFrame, choose: Callable[[_Block, _Block], np.ndarray]) -> DataFrame:
-        def answer(tile: pa.Table) -> pa.Table:
-            asked, offered = _in_exact_type(*_read_blocks(tile))
-            answers, at_once = [], math.ceil(_SCORES_AT_ONCE / max(len(offered.ids), 1))
-            for start in range(0, len(asked.ids) if len(offered.ids) else 0, at_once):
-                some = _Block(*(values[start : start + at_once] for values in asked))
-                answers.append(phases.resolve(some, offered, choose(some, offered)))
-            return pa.Table.from_batches(answers, pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64())))
-
-        tiles = _copy_blocks(asking, "asking", n_asking, "offered", n_offered).unionByName(
-            _copy_blocks(candidates, "offered", n_offered, "asking", n_asking)
-        )
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            spread(tiles, "asking", "offered")
-            .groupBy("asking", "offered")
-            .applyInArrow(answer, "query_id long, vec_id long, score long")
-            .select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
+    return ThresholdSearch(queries, candidates, k, n_lists, block_size).results()
+
+
+class ThresholdSearch:
+    """A ``top_k_search`` whose first phase has run and is stored, with the packed blocks of its candidates."""
+
+    def __init__(self, queries: DataFrame, candidates: DataFrame, k: int, n_lists: int = 2, block_size: int = 32_768):
+        self._phases = _Phases(k, n_lists)
+        self._queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
+        n_asking = _count_blocks(self._queries, block_size)
+        n_offered = _count_blocks(candidates, block_size, wanted=shuffle_partitions(candidates) / n_asking)
+        self._blocks_per_query = n_asking / max(self._queries.count(), 1)
+        self._blocks = materialize(_packed(candidates, "offered", F.lit(n_offered)), options=_SMALL_ROW_GROUPS)
+        release(candidates)
+
+        asking = _copied(_packed(self._queries, "asking", F.lit(n_asking)), "offered", F.lit(n_offered))
+        offered = _copied(self._blocks, "asking", F.lit(n_asking))
+        self._gathered = materialize(_meet(asking, offered, self._phases.gather_local_lists, _GATHERED))
+        self._leaders = materialize(self._ranked(_entries(self._gathered)))
+        cutoffs = self._leaders.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff")
+        self._unsettled = materialize(
+            self._gathered.join(cutoffs, "query_id")
+            .where("bound >= cutoff")
+            .selectExpr("query_id AS vec_id", "offered", "n_candidates", "cutoff", "ceilings")
         )
 
-    kth_best = ask_all_blocks(queries, phases.gather_local_lists).where(F.col("rank") == k)
-    cutoffs = queries.join(kth_best.selectExpr("query_id AS vec_id", "score"), "vec_id", "left")
-    return ask_all_blocks(cutoffs.withColumn("cutoff", F.coalesce("score", "cutoff")), phases.collect_sufficient)
+    def results(self) -> DataFrame:
+        """Run the other phases. A block travels once per full block of queries that it left unsettled, if any."""
+        n_tiles = F.ceil(F.count("*") * self._blocks_per_query).alias("n_tiles")
+        loads = self._unsettled.groupBy("offered").agg(n_tiles)
+        asked = self._unsettled.join(self._queries, "vec_id").withColumn("limits", F.expr("array(cutoff) || ceilings"))
+        asking = _packed(asked.join(loads, "offered"), "asking", F.col("n_tiles"), "offered")
+        offered = _copied(self._blocks.join(loads, "offered"), "asking", F.col("n_tiles")).drop("n_tiles")
+        collected = _entries(_meet(asking, offered, self._phases.collect_sufficient, _BEST))
+        return self._ranked(collected.unionByName(self._leaders.drop("rank")).distinct())
+
+    def skipped_share(self) -> float:
+        """The share of all partial scores that the second phase need not compute; a guide to choosing ``n_lists``."""
+        n_lists = self._phases.n_lists
+        n_read = f"size(filter(ceilings, ceiling -> cast(ceiling AS decimal(19)) * {n_lists} >= cutoff))"
+        computed = self._unsettled.selectExpr(f"sum(double(n_candidates) * {n_read})").first()[0]
+        total = self._gathered.selectExpr(f"sum(double(n_candidates)) * {n_lists}").first()[0]
+        return 1 - computed / total if computed else 1.0
+
+    def _ranked(self, entries: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return entries.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self._phases.k)
+
+
+def _meet(
+    asking: DataFrame, offered: DataFrame, phase: Callable[[_Block, _Block], pa.RecordBatch], schema: pa.Schema
+) -> DataFrame:
+    """Run a phase on each tile. Its rows gain the number of the ``offered`` block and that block's ``n_candidates``."""
+
+    def answer(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        queries, candidates = _in_exact_type(*_read_blocks(tile))
+        n_candidates, answers = len(candidates.ids), []
+        at_once = math.ceil(_SCORES_AT_ONCE / max(n_candidates, 1))
+        for start in range(0, len(queries.ids) if n_candidates else 0, at_once):
+            answers.append(phase(_Block(*(values[start : start + at_once] for values in queries)), candidates))
+        found = pa.Table.from_batches(answers, schema)
+        found = found.append_column("offered", pa.repeat(key[1], len(found)))
+        return found.append_column("n_candidates", pa.repeat(n_candidates, len(found)))
+
+    tiles = spread(asking.unionByName(offered), "asking", "offered").groupBy("asking", "offered")
+    return tiles.applyInArrow(answer, from_arrow_schema(schema).add("offered", "long").add("n_candidates", "long"))
+
+
+def _entries(answers: DataFrame) -> DataFrame:
+    return answers.selectExpr("query_id", "inline(arrays_zip(vec_id, score))")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -146,7 +225,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
         vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
         .where("vec_id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
         .groupBy("vec_id")
-        .agg(F.max("vector").alias("vector"), F.lit(_NO_CUTOFF).alias("cutoff"))
+        .agg(F.max("vector").alias("vector"), F.expr("cast(array() AS array<long>) AS limits"))
     )
 
 
@@ -157,13 +236,16 @@ def _count_blocks(vectors: DataFrame, block_size: int, wanted: float = 1) -> int
     return math.ceil(max(needed, min(wanted, n_rows / _SMALL_BLOCK)))
 
 
-def _copy_blocks(vectors: DataFrame, side: str, n_blocks: int, other_side: str, n_other: int) -> DataFrame:
-    """Pack vectors with distinct ids into one row per block, and copy it for each block of the other side."""
-    return (
-        vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias(side))
-        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector", "cutoff"))).alias("members"))
-        .selectExpr("*", f"'{side}' AS side", f"explode(sequence(0L, {n_other - 1})) AS {other_side}")
-    )
+def _packed(vectors: DataFrame, side: str, n_blocks: Column, *within: str) -> DataFrame:
+    """Pack vectors with distinct ids into one row per block, whose number is in the column ``side``."""
+    members = F.sort_array(F.collect_list(F.struct("vec_id", "vector", "limits"))).alias("members")
+    block = F.pmod(F.xxhash64("vec_id"), n_blocks).alias(side)
+    return vectors.groupBy(*within, block).agg(members, F.lit(side).alias("side"))
+
+
+def _copied(blocks: DataFrame, other_side: str, n_other: Column) -> DataFrame:
+    """A copy of each block for each block of the other side."""
+    return blocks.withColumn(other_side, F.explode(F.sequence(F.lit(0).cast("long"), n_other - 1)))
 
 
 def _read_blocks(tile: pa.Table) -> Iterator[_Block]:
@@ -177,4 +259,5 @@ def _read_blocks(tile: pa.Table) -> Iterator[_Block]:
         row, column = enumerate_runs(own_lengths)
         counts = column < width
         vectors[row[counts], column[counts]] = members.field("vector").flatten().to_numpy()[counts]
-        yield _Block(members.field("vec_id").to_numpy(), vectors, members.field("cutoff").to_numpy())
+        limits = members.field("limits").flatten().to_numpy().reshape(len(members), -1 if len(members) else 0)
+        yield _Block(members.field("vec_id").to_numpy(), vectors, limits)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railweave.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from railweave.llm.top_k import quantize, top_k_search
+from railweave.llm.top_k import ThresholdSearch, quantize, top_k_search
 from tests.compare import assert_same_table
 from tests.llm.corpus import table
 
@@ -32,6 +32,30 @@ def test_search_over_many_blocks_is_exact(spark, largest, n_lists):
     assert sorted(found.collect()) == plain_top_k(rows[::3], rows, 5)
 
 
+def test_the_cutoff_spares_most_partial_scores(spark):
+    draw = random.Random(1)
+    rows = [(vec_id, [round(draw.gauss(0, 50)) for _ in range(8)]) for vec_id in range(6000)]
+    search = ThresholdSearch(table(spark, rows[:40], VECTORS), table(spark, rows, VECTORS), 5, block_size=300)
+    assert sorted(search.results().collect()) == plain_top_k(rows[:40], rows, 5)
+    assert 0.8 < search.skipped_share() < 1
+
+
+@pytest.mark.parametrize(("hidden", "skipped"), [([60, 60], 0), ([90, 20], 0.5)])
+def test_a_winner_that_leads_no_list_is_found_by_the_threshold(spark, hidden, skipped):
+    rows = list(enumerate([[100, 0]] * 10 + [[0, 100]] * 2 + [hidden]))
+    search = ThresholdSearch(table(spark, [(-1, [1, 1])], VECTORS), table(spark, rows, VECTORS), 1)
+    assert search.results().collect() == [(-1, 1, 12, sum(hidden))]
+    assert search.skipped_share() == skipped
+
+
+def test_scores_beyond_the_range_tie_at_its_ends(spark):
+    rows = [(vec_id, [2**62 - vec_id, 2**61 + vec_id % 7]) for vec_id in range(30)]
+    queries = table(spark, [(-1, [-8, -8]), (-2, [8, 80])], VECTORS)
+    ends = {-2: 2**63 - 1, -1: 1 - 2**63}
+    expected = [(query_id, vec_id + 1, vec_id, end) for query_id, end in ends.items() for vec_id in range(2)]
+    assert sorted(top_k_search(queries, table(spark, rows, VECTORS), 2).collect()) == expected
+
+
 def test_odd_vectors_and_fewer_candidates_than_k(spark):
     usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [-1] * 5000), (7, [2**60])]
     rows = [*usable, (1, [1, 2]), (1, [0, 9]), (None, [1]), (5, None), (6, [1, None])]
