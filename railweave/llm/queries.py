@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railweave.llm.blob_ledger import BlobLedger
 from railweave.llm.bpe import decode_documents, encode_documents, load_tokenizer
 from railweave.llm.html_extraction import extract_main_text
 from railweave.llm.minmax import Resemblance
@@ -11,7 +12,7 @@ from railweave.llm.packing import assemble_sequences, cut_into_pieces, pack_piec
 from railweave.llm.periodic_runs import find_periodic_runs, most_repeated
 from railweave.llm.quality_ranker import Ranker, fit_ranker, preferences_from_labels, rank_documents
 from railweave.llm.quality_rules import DecisionList, judge_documents, learn_decision_list
-from railweave.llm.secret_scan import BASE_RULES, BlobLedger, format_spans, scan_for_secrets
+from railweave.llm.secret_scan import BASE_RULES, format_spans, scan_for_secrets
 from railweave.llm.selection import is_held_out
 from railweave.llm.tables import read_corpus_table, read_training_labels
 from railweave.llm.top_k import quantize, top_k_search

@@ -8,19 +8,17 @@ positions, never the secrets. All of it is native Spark SQL.
 
 import hashlib
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railweave.llm.selection import join_by_id, probably_among
+from railweave.llm.blob_ledger import BlobLedger
+from railweave.llm.selection import join_by_id, probably_among, surely_not_among
 from railweave.parallel import join_salted
-from railweave.storage.folders import list_names, staged_folder
-from railweave.storage.workspace import materialize, new_folder, scratch_space
+from railweave.storage.workspace import materialize, scratch_space
 
-_LEDGER = "blob_id binary, rule_version string, spans array<struct<start: long, end: long>>"
 _TEXT = "coalesce(string(text), '')"
 _BLOB_ID = f"unhex(sha2({_TEXT}, 256)) AS blob_id"
 
@@ -76,24 +74,6 @@ REDACTION_RULES = (
 _CHUNK_CHARS = 512
 
 
-class BlobLedger:
-    """A folder of scan results that grows by one whole subfolder per run. Without ``folder`` it starts empty."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = folder or new_folder(spark, "ledger")
-
-    def read(self) -> DataFrame:
-        """One row per ``blob_id`` and ``rule_version``, or more if runs overlapped, with the ``spans`` found."""
-        runs = [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder)]
-        return self.spark.read.schema(_LEDGER).parquet(*runs)
-
-    def append(self, entries: DataFrame) -> None:
-        """Add all the entries or, if the run is stopped, none."""
-        with staged_folder(self.spark, f"{self.folder}/scan-{uuid.uuid4().hex}") as staging:
-            entries.write.parquet(staging)
-
-
 def scan_for_secrets(versions: DataFrame, ledger: BlobLedger, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
     """``doc_id``, the ``blob_id`` of its whole ``text``, and its ``spans``, after bringing the ledger up to date.
 
@@ -139,21 +119,13 @@ def _findings(versions: DataFrame, paths: DataFrame, ledger: BlobLedger, rules:
     current = F.lit([rule.version for rule in rules])
     blobs = materialize(paths.groupBy("blob_id").agg(F.count("*").alias("n_paths"), F.min("doc_id").alias("doc_id")))
     with scratch_space():
-        seen = ledger.read().groupBy("blob_id").agg(F.collect_set("rule_version").alias("seen"))
-        unseen = F.array_except(current, F.expr("coalesce(seen, array())")).alias("unseen")
-        compared = blobs.join(seen, "blob_id", "left").select("blob_id", "doc_id", unseen)
-        due = materialize(compared.where("size(unseen) > 0"))
-        if n_due := due.count():
-            # The texts that the ledger knows are left behind at the scan, unless they are too few to matter.
-            offered = probably_among(versions, due, "doc_id") if 2 * n_due < blobs.count() else versions
-            ledger.append(_scan(_with_texts(due, offered), rules))
+        _update_ledger(versions.select("doc_id", "text"), paths, blobs, ledger, rules)
 
     kinds = F.lit([rule.kind for rule in rules])
     ordered = "sort_array(collect_set((start, rule, end, kind)))"
     return materialize(
-        ledger.read()
+        ledger.findings()
         .withColumn("rule", F.array_position(current, F.col("rule_version")).cast("int"))
-        .select("blob_id", "rule", F.inline("spans"))
         .where("rule > 0")
         .withColumn("kind", F.element_at(kinds, F.col("rule")))
         .groupBy("blob_id")
@@ -162,6 +134,37 @@ def _findings(versions: DataFrame, paths: DataFrame, ledger: BlobLedger, rules:
     )
 
 
+def _update_ledger(
+    versions: DataFrame, paths: DataFrame, blobs: DataFrame, ledger: BlobLedger, rules: Sequence[SecretRule]
+) -> None:
+    """Scan each of the ``blobs`` with the rules that have not seen it, and shuffle few of the texts to do so.
+
+    If few blobs are due, the other texts are left behind where they are read. If most are, as in a first run
+    or with a new rule, those at a single path that lack the usual rules are scanned where they are read.
+    """
+    known, n_blobs = ledger.blobs().drop("spans"), blobs.count()
+    if known.count() > 2 * n_blobs:
+        known = probably_among(known, blobs, "blob_id")
+    seen = known.groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+    unseen = F.array_except(F.lit([rule.version for rule in rules]), F.expr("coalesce(seen, array())"))
+    due = materialize(
+        blobs.join(seen, "blob_id", "left").withColumn("unseen", unseen).where("size(unseen) > 0").drop("seen")
+    )
+    n_due = due.count()
+    if not n_due:
+        return
+    if 2 * n_due < n_blobs:
+        texts = _with_texts(due, probably_among(versions, due, "doc_id"))
+    else:
+        usual = F.lit(due.groupBy("unseen").count().orderBy(F.desc("count"), "unseen").first().unseen)
+        lone = due.where((F.col("n_paths") == 1) & (F.col("unseen") == usual))
+        others = materialize(paths.join(lone, "blob_id", "left_anti").select("doc_id"))
+        in_place = surely_not_among(versions, others, "doc_id").selectExpr(_BLOB_ID, f"{_TEXT} AS text")
+        joined = _with_texts(due, probably_among(versions, others, "doc_id"))
+        texts = in_place.withColumn("unseen", usual).unionByName(joined.select("blob_id", "text", "unseen"))
+    ledger.append(_scan(texts, rules))
+
+
 def _with_texts(due: DataFrame, versions: DataFrame) -> DataFrame:
     """Add to each blob that is due the text at its first path. Its other paths match nothing, so no blob is hot."""
     at_path = F.xxhash64("doc_id")
@@ -170,22 +173,23 @@ def _with_texts(due: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """Ledger entries for the ``unseen`` rules of each blob. A running sum of widths turns matches into positions."""
+    """A ledger row for each blob and its ``unseen`` rules. A running sum of widths turns matches into positions."""
     scans = (
-        F.when(
-            F.array_contains("unseen", rule.version),
-            F.struct(F.lit(rule.version).alias("rule_version"), _matches(F.col("text"), rule).alias("matches")),
+        F.struct(
+            F.lit(rule.version).alias("rule_version"),
+            F.when(F.array_contains("unseen", rule.version), _matches(F.col("text"), rule)).alias("matches"),
         )
         for rule in rules
     )
+    spans = "collect_list(if(hit.passes, (rule_version, end - hit.width AS start, end), NULL)) AS spans"
     return (
-        blobs.select("blob_id", F.inline(F.array(*scans)))
-        .where("rule_version IS NOT NULL")
-        .dropDuplicates(["blob_id", "rule_version"])
-        .selectExpr("blob_id", "rule_version", "posexplode_outer(matches) AS (number, hit)")
+        blobs.select("blob_id", F.col("unseen").alias("rule_versions"), F.array(*scans).alias("scans"))
+        .dropDuplicates(["blob_id"])
+        .selectExpr("blob_id", "rule_versions", "inline_outer(filter(scans, scan -> scan.matches IS NOT NULL))")
+        .selectExpr("blob_id", "rule_versions", "rule_version", "posexplode_outer(matches) AS (number, hit)")
         .withColumn("end", F.expr("sum(hit.gap + hit.width) OVER (PARTITION BY blob_id, rule_version ORDER BY number)"))
-        .groupBy("blob_id", "rule_version")
-        .agg(F.expr("collect_list(if(hit.passes, (end - hit.width AS start, end), NULL)) AS spans"))
+        .groupBy("blob_id", "rule_versions")
+        .agg(F.expr(spans))
     )
 
 

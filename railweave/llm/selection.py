@@ -21,11 +21,20 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The rows are not shuffled. They meet a Bloom filter of at most ``MAX_BROADCAST_IDS`` 64-bit words, which lets
     through about one in a hundred others for five million wanted keys, and more beyond that.
     """
+    return _with_bloom_test(rows, wanted, key).where("passes").select("row.*")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that ``probably_among`` leaves behind."""
+    return _with_bloom_test(rows, wanted, key).where("NOT passes").select("row.*")
+
+
+def _with_bloom_test(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word = F.pmod(F.xxhash64(key), F.lit(MAX_BROADCAST_IDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`, {seed}))" for seed in range(3)))
     bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
     marked = rows.select(F.struct("*").alias("row"), word.alias("word"), bits.alias("bits"))
-    return marked.join(F.broadcast(bloom), "word").where("bits & mask = bits").select("row.*")
+    return marked.join(F.broadcast(bloom), "word", "left").selectExpr("row", "(bits & mask) <=> bits AS passes")
 
 
 def is_held_out(doc_id: Column, n_folds: int = 5, fold: int = 0) -> Column:

@@ -6,8 +6,9 @@ import re
 from collections import Counter
 
 from railweave.llm import secret_scan
+from railweave.llm.blob_ledger import BlobLedger
 from railweave.llm.queries import secret_findings
-from railweave.llm.secret_scan import BASE_RULES, BlobLedger, SecretRule, redact_secrets, scan_for_secrets
+from railweave.llm.secret_scan import BASE_RULES, SecretRule, redact_secrets, scan_for_secrets
 from railweave.storage.workspace import materialize
 from tests.llm.corpus import stored_rows, table
 
@@ -121,7 +122,20 @@ def test_a_second_run_moves_only_the_new_texts(spark, monkeypatch):
     old, new = [(number, f"text {number}") for number in range(2000)], [(None, HEX), *enumerate([ACCESS] * 19, 2000)]
     scan_for_secrets(table(spark, old), ledger)
     assert scan_for_secrets(table(spark, old + new), ledger).where("size(spans) > 0").count() == 20
-    assert moved == [2000, 2]
+    assert moved == [0, 2]
+
+
+def test_a_first_run_and_a_new_rule_move_only_the_copies(spark, monkeypatch, nothing_is_small):
+    ledger, join, moved = BlobLedger(spark), secret_scan._with_texts, []
+    monkeypatch.setattr(secret_scan, "_with_texts", lambda due, rows: moved.append(rows.count()) or join(due, rows))
+    docs = table(spark, enumerate([*(f"text {number}" for number in range(500)), *[HEX] * 7]))
+    scan_for_secrets(docs, ledger, BASE_RULES[:2])
+    assert scan_for_secrets(docs, ledger, BASE_RULES).where("size(spans) > 0").count() == 7
+    assert moved == [7, 7] and ledger.read().count() == 3 * 501
+
+    few = scan_for_secrets(table(spark, [(1, HEX), (2, "text 3")]), ledger, BASE_RULES)
+    assert [row.spans for row in sorted(few.collect())] == [[("hex", 0, 18)], []]
+    assert ledger.read().count() == 3 * 501
 
 
 def test_empty_table(spark):
