@@ -14,11 +14,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railweave.llm.blob_ledger import BlobLedger
 from railweave.llm.near_duplicates import drop_near_duplicates
 from railweave.llm.quality_ranker import keep_highly_ranked
 from railweave.llm.quality_rules import keep_passing
 from railweave.llm.queries import learnt_ranker, learnt_rules, training_sequences
-from railweave.llm.secret_scan import BlobLedger, redact_secrets
+from railweave.llm.secret_scan import redact_secrets
 from railweave.llm.tables import read_corpus_table, read_training_labels
 from railweave.storage.workspace import materialize, release, retain, scratch_space
 
