@@ -1,11 +1,11 @@
 """Where along its trip's path each call lies, in order, even where the path loops or runs the other way."""
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +19,11 @@ from railweave.storage.workspace import materialize
 # How far, per call, a trip's summed offsets may exceed the least possible sum.
 SLACK_M = 0.9
 
+# A line is copied once for about this many calls, which costs little beside placing them.
+_CALLS_PER_BUNDLE = 256
+
 _COURSE = [*SHAPE, "pattern"]
+_BUNDLE = [*SHAPE, "bundle"]
 _SPLIT = 4
 _CELLS_AT_ONCE = 1 << 19
 
@@ -43,38 +47,42 @@ def calls_along_shapes(calls: DataFrame, positions: DataFrame, trips: DataFrame,
     """Each call of a trip that has a path, with its ``shape_id``, its place ``along_m`` and its station's ``offset_m``.
 
     Trips with the same shape and stations are one *course*, which is placed once. The courses of a shape are
-    dealt over all tasks, which hold one at a time. Its work is the product of its calls and points, but its
-    memory only grows with the calls, and with the points times the square root of the calls.
+    dealt into bundles of a few hundred calls, each with its own copy of the points. Calls and points travel as
+    single rows, and a task holds one bundle at a time. The work for a course is the product of its calls and
+    points, but its memory only grows with the calls, and with the points times the square root of the calls.
     """
     points = materialize(points.select(*SHAPE, "shape_pt_sequence", "x", "y"))
     shaped = trips.join(usable_shapes(points), SHAPE).groupBy(*TRIP).agg(F.min("shape_id").alias("shape_id"))
-    courses = materialize(trip_fingerprints(calls, "station_id").join(shaped, TRIP).select(*_COURSE, "trip_id"))
+    patterned = trip_fingerprints(calls, "station_id").join(shaped, TRIP)
+    courses = materialize(patterned.select(*_COURSE, "trip_id", "n_calls"))
+    leaders = courses.groupBy(*_COURSE, "n_calls").agg(F.min("trip_id").alias("trip_id"))
+    n_bundles = F.least(F.count("*"), F.ceil(F.sum("n_calls") / _CALLS_PER_BUNDLE)).alias("n_bundles")
+    loads = materialize(leaders.groupBy(*SHAPE).agg(F.count("*").alias("n_courses"), n_bundles))
+
     numbered = with_position(calls, ALONG_TRIP)
     stations = (
-        numbered.join(courses.groupBy(*_COURSE).agg(F.min("trip_id").alias("trip_id")), TRIP)
+        numbered.join(join_salted(leaders, loads, SHAPE, "trip_id", "n_courses"), TRIP)
         .join(positions, "station_id")
-        .groupBy(*_COURSE)
-        .agg(F.expr("sort_array(collect_list((position, x, y))) AS stations"))
-    )
-    lines = points.groupBy(*SHAPE).agg(F.expr("sort_array(collect_list((shape_pt_sequence, x, y))) AS line"))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            placed = (place_in_order(*map(_as_plane, course)) for course in zip(batch["line"], batch["stations"]))
-            along, offsets = map(pa.array, zip(*placed))
-            yield batch.select(_COURSE).append_column("along", along).append_column("offsets", offsets)
-
-    keys = courses.select(*_COURSE).schema.toDDL()
-    places = (
-        spread(join_salted(materialize(stations), lines, SHAPE, "pattern"), *_COURSE)
-        .mapInArrow(place, f"{keys}, along array<double>, offsets array<double>")
-        .selectExpr(*_COURSE, "posexplode(arrays_zip(along, offsets)) AS (index, place)")
-        .selectExpr(*_COURSE, "index + 1 AS position", "place.along AS along_m", "place.offsets AS offset_m")
+        .selectExpr(*_COURSE, "pmod(xxhash64(pattern), n_bundles) AS bundle", "trip_id", "position", "x", "y")
     )
+    lines = points.join(loads, SHAPE).selectExpr(*points.columns, "explode(sequence(0L, n_bundles - 1)) AS bundle")
+    bundles = spread(stations.unionByName(lines, allowMissingColumns=True), *_BUNDLE)
+    keys = bundles.select(*_COURSE, "position").schema.toDDL()
+    places = bundles.groupBy(*_BUNDLE).applyInArrow(_place_bundle, f"{keys}, along_m double, offset_m double")
     placed = numbered.join(courses, TRIP).join(places, [*_COURSE, "position"])
     return placed.select(*CALL, "shape_id", "along_m", "offset_m")
 
 
+def _place_bundle(rows: pa.Table) -> pa.Table:
+    """Place the courses of a bundle, whose calls have a ``position``, on the line that its other rows form."""
+    is_point = pc.field("position").is_null()
+    line = _as_plane(rows.filter(is_point).sort_by("shape_pt_sequence"))
+    calls = rows.filter(~is_point).sort_by([("trip_id", "ascending"), ("position", "ascending")])
+    courses = np.split(_as_plane(calls), np.cumsum(calls["trip_id"].value_counts().field("counts")))[:-1]
+    along, offsets = np.hstack([np.empty((2, 0)), *(place_in_order(line, stations) for stations in courses)])
+    return calls.select([*_COURSE, "position"]).append_column("along_m", [along]).append_column("offset_m", [offsets])
+
+
 def place_in_order(line: np.ndarray, stations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places along a line that never decrease and are nearest to the stations in sum, and their offsets.
 
@@ -136,5 +144,5 @@ def _least_sums(costs: np.ndarray, previous: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _as_plane(points: pa.ListScalar) -> np.ndarray:
-    return points.values.field("x").to_numpy() + 1j * points.values.field("y").to_numpy()
+def _as_plane(points: pa.Table) -> np.ndarray:
+    return points["x"].to_numpy() + 1j * points["y"].to_numpy()

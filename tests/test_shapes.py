@@ -4,7 +4,9 @@ import itertools
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from railweave.feeds import FeedSet
 from railweave.jobs.upkeep import write_inferred_shapes
@@ -15,6 +17,7 @@ from railweave.operators.shapes import shape_points, simplify_shapes
 from railweave.operators.track import infer_shapes
 from railweave.plans import shapes
 from railweave.sources.warehouse import read_trimmed_feeds
+from railweave.storage.workspace import materialize
 from tests.datasets import frame, read_rows, rows_of
 
 
@@ -161,3 +164,35 @@ def test_a_very_long_trip_is_placed_in_little_memory():
         tracemalloc.stop()
     assert np.allclose(along, places) and np.allclose(offsets, 5)
     assert peak_bytes < 64 << 20
+
+
+def one_busy_shape(spark) -> tuple:
+    """Calls, stations, trips and points: 3,000 different courses of 8 calls, 30 m beside one straight line."""
+    calls = spark.range(24_000).selectExpr(
+        "'A' AS feed", "string(id div 8) AS trip_id", "int(id % 8) AS stop_sequence", "id div 8 + id % 8 AS station_id"
+    )
+    positions = spark.range(3007).selectExpr("id AS station_id", "100D * id AS x", "30D AS y")
+    trips = spark.range(3000).selectExpr("'A' AS feed", "string(id) AS trip_id", "'s' AS shape_id")
+    points = spark.range(32).selectExpr(
+        "'A' AS feed", "'s' AS shape_id", "int(id) AS shape_pt_sequence", "10000D * id AS x", "0D AS y"
+    )
+    return tuple(map(materialize, (calls, positions, trips, points)))
+
+
+def test_every_bundle_of_a_busy_shape_gets_the_whole_line(spark):
+    placed = along_shape.calls_along_shapes(*one_busy_shape(spark))
+    errors = placed.selectExpr("round(along_m - 100 * (int(trip_id) + stop_sequence), 6)", "round(offset_m - 30, 6)")
+    assert rows_of(errors) == [(0, 0)] * 24_000
+
+
+def test_the_courses_of_a_busy_shape_are_shared_by_all_tasks(spark, monkeypatch, nothing_is_small):
+    place_bundle = along_shape._place_bundle
+
+    def task_as_offset(rows: pa.Table) -> pa.Table:
+        placed, task = place_bundle(rows).drop_columns("offset_m"), float(TaskContext.get().partitionId())
+        return placed.append_column("offset_m", pa.repeat(task, len(placed)))
+
+    monkeypatch.setattr(along_shape, "_place_bundle", task_as_offset)
+    placed = along_shape.calls_along_shapes(*one_busy_shape(spark))
+    loads = [load for _, load in rows_of(placed.groupBy("offset_m").count())]
+    assert len(loads) == 8 and sum(loads) == 24_000 and max(loads) < sum(loads) / 4
