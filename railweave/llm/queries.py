@@ -80,12 +80,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score, predicted label and worst word. A third of the labels is held out."""
+    """Every document's toxicity score, predicted label and worst term. A third of the labels is held out."""
     docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
     held_out = is_held_out(F.col("doc_id"), n_folds=3, fold=1)
     predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "word")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "term")
 
 
 def run_digests(docs: DataFrame) -> DataFrame:

@@ -4,22 +4,26 @@ Two words are alike if they share subsequences of three characters, a word's sta
 characters. An occurrence loses a factor ``decay`` for each character that it skips, so an inserted,
 replaced or missing letter weakens a likeness but does not end it. Every word is scaled to likeness 1 with itself.
 
-The Nyström method (Williams and Seeger, NIPS 2000) describes a word by its likeness to a few *landmarks* alone.
+A *term* is a word or a *phrase*: two words with a space between them. The likeness of two phrases is the product
+of their words' likenesses (Cancedda et al., JMLR 2003), so both must match. A phrase is unlike any single word.
+
+The Nyström method (Williams and Seeger, NIPS 2000) describes a term by its likeness to a few *landmarks* alone.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import combinations
+from collections.abc import Collection, Iterator, Sequence
+from itertools import batched, combinations, compress
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from railweave.llm.batches import bounds_of
+from railweave.llm.batches import bounds_of, enumerate_runs
 
 # Code points have 21 bits, so three of them make one exact 64-bit key.
 _CODE_BITS = 21
 _SUBSEQUENCES_AT_ONCE = 1 << 16
+_LIKENESSES_AT_ONCE = 1 << 22
 _SMALLEST_EIGENVALUE = 1e-6
 
 
@@ -33,46 +37,98 @@ class _Block(NamedTuple):
 
 
 class Landmarks:
-    """Words against which all others are measured, as the weights of their subsequences."""
+    """The ``terms`` against which all others are measured: first the words, and then the ``phrases``."""
+
+    def __init__(self, terms: Collection[str], decay: float):
+        _, words, self.phrases = _words_and_phrases(sorted(set(terms)))
+        self._words = _LandmarkWords(words, decay)
+        self._phrase_words = _LandmarkWords(_unpaired(self.phrases), decay)
+        self._phrase_places = pd.Index(self._phrase_words.words).get_indexer(_unpaired(self.phrases)).reshape(-1, 2)
+        self.terms = [*self._words.words, *self.phrases]
+
+    def likeness(self, terms: Sequence[str]) -> np.ndarray:
+        """The kernel of each term with each landmark."""
+        is_phrase, words, phrases = _words_and_phrases(terms)
+        kernel, n_words = np.zeros((len(terms), len(self.terms))), len(self._words.words)
+        halves, (first, second) = self._phrase_words.likeness(_unpaired(phrases)), self._phrase_places.T
+        kernel[~is_phrase, :n_words] = self._words.likeness(words)
+        kernel[is_phrase, n_words:] = halves[::2, first] * halves[1::2, second]
+        return kernel
+
+    def weigh(self, terms: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
+        """``likeness(terms) @ coefficients``, in memory that does not grow with their product."""
+        is_phrase, words, phrases = _words_and_phrases(terms)
+        of_words, of_phrases = np.split(coefficients, [len(self._words.words)])
+        batches = batched(phrases, _LIKENESSES_AT_ONCE // (len(self._phrase_words.words) + 1))
+        sums = np.zeros(len(terms))
+        sums[~is_phrase] = self._words.weigh(words, of_words)
+        sums[is_phrase] = np.concatenate([[], *(self._weigh_phrases(batch, of_phrases) for batch in batches)])
+        return sums
+
+    def whitening(self) -> np.ndarray:
+        """The matrix that turns likenesses into features whose inner products approximate the kernel."""
+        values, vectors = np.linalg.eigh(self.likeness(self.terms))
+        kept = values > _SMALLEST_EIGENVALUE
+        return vectors[:, kept] / np.sqrt(values[kept])
+
+    def _weigh_phrases(self, phrases: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
+        """Phrases share their words, so each word is measured once."""
+        places, words = pd.factorize(np.array(_unpaired(phrases), object))
+        likeness, sums = self._phrase_words.likeness(words), np.zeros(len(phrases))
+        for (first, second), coefficient in zip(self._phrase_places, coefficients):
+            sums += coefficient * likeness[:, first].take(places[::2]) * likeness[:, second].take(places[1::2])
+        return sums
 
-    def __init__(self, words: Sequence[str], decay: float):
+
+class _LandmarkWords:
+    """An inverted index: for each subsequence, the ``words`` that have it and its weight in them."""
+
+    def __init__(self, words: Collection[str], decay: float):
         self.words, self.decay = sorted(set(words), key=lambda word: (len(word), word)), decay
         blocks = list(_subsequences(self.words, decay))
         keys = np.concatenate([np.zeros(0, np.int64), *(block.keys.ravel() for block in blocks)])
-        distinct, self._subsequences = np.unique(keys, return_inverse=True)
-        self._weights = np.concatenate([[], *(np.outer(block.scales, block.weights).ravel() for block in blocks)])
-        self._sizes = np.array([math.comb(len(word) + 2, 3) for word in self.words], int)
-        # A subsequence that no landmark has is found at -1, so tables over this index have a spare last place.
-        self._index = pd.Index(distinct)
+        weights = np.concatenate([[], *(np.outer(block.scales, block.weights).ravel() for block in blocks)])
+        owners, _ = enumerate_runs(np.array([math.comb(len(word) + 2, 3) for word in self.words], int))
+        order, (distinct, sizes) = keys.argsort(kind="stable"), np.unique(keys, return_counts=True)
+        # A subsequence that no word has is found at -1, so tables over this index have a spare last place.
+        self._index, self._sizes = pd.Index(distinct), np.append(sizes, 0)
+        self._owners, self._weights = owners[order], weights[order]
 
     def likeness(self, words: Sequence[str]) -> np.ndarray:
-        """The kernel of each word with each landmark."""
-        kernel, starts = np.zeros((len(words), len(self.words))), bounds_of(self._sizes)[:-1]
+        """The kernel of each word with each of the index, from the subsequences that they share."""
+        kernel, starts = np.zeros((len(words), len(self.words)), order="F"), bounds_of(self._sizes)
         for block in _subsequences(words, self.decay):
-            for place, found, scale in zip(block.places, self._find(block), block.scales):
-                own = np.zeros(len(self._index) + 1)
-                np.add.at(own, found, block.weights * scale)
-                kernel[place] = np.add.reduceat(own[self._subsequences] * self._weights, starts)
+            found = self._find(block).ravel()
+            occurrence, offset = enumerate_runs(self._sizes[found])
+            entries, shape = starts[found[occurrence]] + offset, (len(block.places), len(self.words))
+            cells = occurrence // len(block.weights) * len(self.words) + self._owners[entries]
+            products = np.outer(block.scales, block.weights).ravel()[occurrence] * self._weights[entries]
+            kernel[block.places] = np.bincount(cells, products, math.prod(shape)).reshape(shape)
         return kernel
 
     def weigh(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """``likeness(words) @ coefficients``, at a cost per word that does not grow with the landmarks."""
-        folded = np.bincount(self._subsequences, self._weights * coefficients.repeat(self._sizes), len(self._index) + 1)
+        """``likeness(words) @ coefficients``, at a cost per word that does not grow with the index."""
+        subsequence, _ = enumerate_runs(self._sizes)
+        folded = np.bincount(subsequence, self._weights * coefficients[self._owners], len(self._sizes))
         sums = np.zeros(len(words))
         for block in _subsequences(words, self.decay):
             sums[block.places] = folded[self._find(block)] @ block.weights * block.scales
         return sums
 
-    def whitening(self) -> np.ndarray:
-        """The matrix that turns likenesses into features whose inner products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.likeness(self.words))
-        kept = values > _SMALLEST_EIGENVALUE
-        return vectors[:, kept] / np.sqrt(values[kept])
-
     def _find(self, block: _Block) -> np.ndarray:
         return self._index.get_indexer(block.keys.ravel()).reshape(block.keys.shape)
 
 
+def _words_and_phrases(terms: Sequence[str]) -> tuple[np.ndarray, list[str], list[str]]:
+    """Which of the terms are phrases, and those of either kind."""
+    is_phrase = np.array([" " in term for term in terms], bool)
+    return is_phrase, list(compress(terms, ~is_phrase)), list(compress(terms, is_phrase))
+
+
+def _unpaired(phrases: Sequence[str]) -> list[str]:
+    return " ".join(phrases).split()
+
+
 def _subsequences(words: Sequence[str], decay: float) -> Iterator[_Block]:
     """The words in blocks of bounded size, shortest first."""
     lengths = np.fromiter(map(len, words), int, len(words))

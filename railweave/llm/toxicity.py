@@ -3,19 +3,18 @@
 Insults are often disguised: ``i d i o t``, ``st*upid``, ``morron``. Gaps and symbols within a word are
 closed up, and the kernel still finds most of an insult's subsequences among inserted letters.
 
-The machine learns from labelled sentences. One word makes a sentence toxic and the others only blur it,
-so a sentence stands for the word that scores highest in it (Andrews, Tsochantaridis and Hofmann, NIPS 2002).
+The machine learns from labelled sentences. One *term* makes a sentence toxic and the rest only blurs it,
+so a sentence stands for the term that scores highest in it (Andrews, Tsochantaridis and Hofmann, NIPS 2002).
+A term is a word, or, if words alone do not explain the labels, also a phrase of two, such as ``drop dead``.
 Labels may also be given to longer texts: all sentences of a clean text are clean, and of a toxic text the
 worst one is toxic, as are those that the machine already rejects. Training alternates between a Spark pass that
-finds these sentences and a fit to them, in the Nyström features of a few hundred landmark words.
+finds these sentences and a fit to them, in the Nyström features of a few hundred landmark terms.
 """
 
-import re
-import unicodedata
 from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, islice
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +25,16 @@ from railweave.llm.batches import document_texts, portions
 from railweave.llm.selection import join_by_id
 from railweave.llm.string_kernel import Landmarks
 from railweave.llm.svm import fit_sigmoid, fit_svm
+from railweave.llm.toxic_terms import SENTENCE_END, first_examples, phrases_of, words_of
 from railweave.storage.workspace import materialize, scratch_space
 
-# Symbols that do not separate words, and three or more single letters in a row.
-_NOISE = re.compile(r'[^\w\s,;:/|()\[\]{}<>"]|_')
-_SPELT_OUT = re.compile(r"\b\w(?:\W+\w\b){2,}")
-
-# A word of up to 16 characters. A longer one gives a window of that size every 8 characters.
-_WORD = re.compile(r"(?=(\w{1,16}))(?:\w{1,16}+\b|\w{8})")
-
-_SENTENCE_END = r"(?<=\S\S[.!?])\s+|\n"
 _SENTENCES_PER_TEXT = 4
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_TERMS = 1 << 19
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is ``bias`` plus its likenesses to the landmarks times the ``coefficients``.
+    """A term's margin is ``bias`` plus its likenesses to the landmarks times the ``coefficients``.
 
     A text's score is the sigmoid of ``slope * tanh(margin) + intercept`` for its highest margin.
     """
@@ -72,21 +64,21 @@ def fit_toxicity(
     """
     with scratch_space():
         chosen, class_weights = _sample_by_class(labels, max_labels)
-        split = F.explode(F.split("text", _SENTENCE_END)).alias("text")
+        split = F.explode(F.split("text", SENTENCE_END)).alias("text")
         sentences = materialize(join_by_id(document_texts(docs), chosen).select("doc_id", "toxic", split))
-        toxic, clean, telling = _first_examples(sentences, n_landmarks // 2)
+        toxic, clean, telling = first_examples(sentences, n_landmarks // 2)
         if not toxic or not clean:
             return ToxicityModel(Landmarks([], decay), np.zeros(0), bias=1.0 if toxic else -1.0)
 
         share = n_landmarks // (2 * n_passes)
-        words = {*telling, *islice(clean, share)}
+        terms = {*telling, *islice(clean, share)}
         for _ in range(n_passes):
-            model = _fit_examples(Landmarks(words, decay), toxic, clean, cost)
+            model = _fit_examples(Landmarks(terms, decay), toxic, clean, cost)
             worst = _worst_sentences(sentences, model)
-            insults = {row.word: row.n_sentences if row.margin > 0 else row.n_texts for row in worst if row.toxic}
-            alarms = {row.word: row.n_sentences for row in worst if not row.toxic and row.margin > -1}
+            insults = {row.term: row.n_sentences if row.margin > 0 else row.n_texts for row in worst if row.toxic}
+            alarms = {row.term: row.n_sentences for row in worst if not row.toxic and row.margin > -1}
             toxic, clean = +Counter(insults), clean | Counter(alarms)
-            words |= set(islice((word for word in alarms if word not in words), share))
+            terms |= set(islice((term for term in alarms if term not in terms), share))
 
     margins, positive = np.tanh([row.margin for row in worst]), np.array([row.toxic for row in worst])
     weights = np.array([row.n_texts * class_weights[row.toxic] for row in worst])
@@ -95,41 +87,38 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, the chance ``score`` that its ``text`` is toxic, and its worst ``word`` and ``margin``.
+    """Each row's ``doc_id``, the chance ``score`` that its ``text`` is toxic, and its worst ``term`` and ``margin``.
 
-    Nothing is shuffled, and texts of any length are read whole. Of equally bad words the first is named. A
+    Nothing is shuffled, and texts of any length are read whole. Of equally bad terms the first is named. A
     text without words, such as a null or empty one, scores 0 and has neither. Every row gives one row, also a
     repeated one or one without an id, so an empty table gives none.
     """
     chance = (1 + F.tanh((model.slope * F.tanh("margin") + model.intercept) / 2)) / 2
-    scored = _with_worst_word(document_texts(docs), model)
-    return scored.select("doc_id", F.coalesce(chance, F.lit(0.0)).alias("score"), "word", "margin")
-
-
-def words_of(text: str) -> list[str]:
-    """The words in one case, without the symbols in them, and with spelt-out ones put together."""
-    plain = _NOISE.sub("", unicodedata.normalize("NFKC", text).lower())
-    return _WORD.findall(_SPELT_OUT.sub(lambda letters: "".join(_WORD.findall(letters[0])), plain))
+    scored = _with_worst_term(document_texts(docs), model)
+    return scored.select("doc_id", F.coalesce(chance, F.lit(0.0)).alias("score"), "term", "margin")
 
 
-def _with_worst_word(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Put the ``word`` with the highest ``margin`` in place of ``text``. A task weighs a frequent word only once."""
+def _with_worst_term(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Put the ``term`` with the highest ``margin`` in place of ``text``. A task weighs a frequent term only once."""
     kept = texts.drop("text")
 
+    def terms_of(text: str) -> list[str]:
+        return words_of(text) + phrases_of(text) if model.landmarks.phrases else words_of(text)
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margins: dict[str, float] = {}
         for portion in portions(batches, "text"):
-            if len(margins) > _REMEMBERED_WORDS:
+            if len(margins) > _REMEMBERED_TERMS:
                 margins.clear()
-            worded = [dict.fromkeys(words_of(text)) for text in portion["text"].to_pylist()]
-            new = list(set(chain.from_iterable(worded)).difference(margins))
-            # Rounding hides the last bits, which depend on the words that are weighed together.
+            listed = [dict.fromkeys(terms_of(text)) for text in portion["text"].to_pylist()]
+            new = list(dict.fromkeys(filterfalse(margins.__contains__, chain.from_iterable(listed))))
+            # Rounding hides the last bits, which depend on the terms that are weighed together.
             margins.update(zip(new, (model.landmarks.weigh(new, model.coefficients) + model.bias).round(9).tolist()))
-            worst = [max(words, key=margins.__getitem__, default=None) for words in worded]
-            named = portion.drop_columns("text").append_column("word", pa.array(worst, pa.string()))
+            worst = [max(terms, key=margins.__getitem__, default=None) for terms in listed]
+            named = portion.drop_columns("text").append_column("term", pa.array(worst, pa.string()))
             yield named.append_column("margin", pa.array(map(margins.get, worst), pa.float64()))
 
-    return texts.mapInArrow(weigh, kept.selectExpr("*", "string(NULL) AS word", "double(NULL) AS margin").schema)
+    return texts.mapInArrow(weigh, kept.selectExpr("*", "string(NULL) AS term", "double(NULL) AS margin").schema)
 
 
 def _sample_by_class(labels: DataFrame, max_labels: int) -> tuple[DataFrame, dict[bool, float]]:
@@ -146,49 +135,18 @@ def _sample_by_class(labels: DataFrame, max_labels: int) -> tuple[DataFrame, dic
     return materialize(toxic.union(clean)), weights
 
 
-def _first_examples(sentences: DataFrame, n_words: int) -> tuple[Counter, Counter, list[str]]:
-    """Before there is a model, a toxic text stands for the word whose presence correlates best with the label.
-
-    Returns those words with their texts' number, the most common words of clean texts, and ``n_words``
-    telling ones: the former, followed by the others that correlate well.
-    """
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, "text"):
-            words = pa.array(map(words_of, portion["text"].to_pylist()), pa.list_(pa.string()))
-            yield portion.drop_columns("text").append_column("words", words)
-
-    listed = sentences.mapInArrow(list_words, "doc_id bigint, toxic boolean, words array<string>")
-    present = materialize(listed.select("doc_id", "toxic", F.explode("words").alias("word")).distinct())
-    sizes = dict(present.groupBy("toxic").agg(F.count_distinct("doc_id")).collect())
-    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-    correlation = f"""(count_if(toxic) * {n_clean} - count_if(NOT toxic) * {n_toxic})
-                      / sqrt(count(*) * ({n_toxic + n_clean + 1} - count(*))) AS correlation"""
-    counts = [F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean")]
-    words = materialize(present.groupBy("word").agg(F.expr(correlation), *counts))
-
-    def leading(ranked: DataFrame, by: str) -> list[str]:
-        return [row.word for row in ranked.orderBy(F.desc(by), "word").limit(n_words).collect()]
-
-    best = F.max(F.struct("correlation", "word"))["word"].alias("word")
-    witnesses = present.where("toxic").join(words, "word").groupBy("doc_id").agg(best).groupBy("word").count()
-    toxic = Counter(dict(sorted(witnesses.collect(), key=lambda row: (-row["count"], row.word))))
-    telling = dict.fromkeys([*toxic, *leading(words.where("n_toxic > 1 AND correlation > 0"), "correlation")])
-    return toxic, Counter(leading(words.where("n_clean > 0"), "n_clean")), list(telling)[:n_words]
-
-
 def _worst_sentences(sentences: DataFrame, model: ToxicityModel) -> list[Row]:
-    """The words of each text's few worst sentences, worst first, with the ``n_texts`` whose very worst they are."""
-    rank = "row_number() OVER (PARTITION BY doc_id ORDER BY margin DESC, word) AS rank"
-    words = (
-        _with_worst_word(sentences, model)
-        .where("word IS NOT NULL")
+    """The terms of each text's few worst sentences, worst first, with the ``n_texts`` whose very worst they are."""
+    rank = "row_number() OVER (PARTITION BY doc_id ORDER BY margin DESC, term) AS rank"
+    terms = (
+        _with_worst_term(sentences, model)
+        .where("term IS NOT NULL")
         .selectExpr("*", rank)
         .where(F.col("rank") <= _SENTENCES_PER_TEXT)
-        .groupBy("word", "toxic")
+        .groupBy("term", "toxic")
         .agg(*map(F.expr, ["max(margin) AS margin", "count(*) AS n_sentences", "count_if(rank = 1) AS n_texts"]))
     )
-    return sorted(words.collect(), key=lambda row: (-row.margin, row.word, row.toxic))
+    return sorted(terms.collect(), key=lambda row: (-row.margin, row.term, row.toxic))
 
 
 def _fit_examples(landmarks: Landmarks, toxic: Counter, clean: Counter, cost: float) -> ToxicityModel:
@@ -203,6 +161,6 @@ def _fit_examples(landmarks: Landmarks, toxic: Counter, clean: Counter, cost: fl
     return ToxicityModel(landmarks, whitening @ weights, bias)
 
 
-def _with_insertion(words: Collection[str]) -> list[str]:
-    """The words with a character in their middle that no text's words can hold."""
-    return [f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}" for word in words]
+def _with_insertion(terms: Collection[str]) -> list[str]:
+    """The terms with a character in their middle that no text's words can hold."""
+    return [f"{term[: len(term) // 2]}*{term[len(term) // 2 :]}" for term in terms]

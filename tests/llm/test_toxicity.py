@@ -9,10 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from railweave.llm import queries
+from railweave.llm import queries, string_kernel
 from railweave.llm.string_kernel import Landmarks
 from railweave.llm.svm import fit_sigmoid, fit_svm
-from railweave.llm.toxicity import fit_toxicity, score_toxicity, words_of
+from railweave.llm.toxic_terms import phrases_of, words_of
+from railweave.llm.toxicity import fit_toxicity, score_toxicity
 from tests.datasets import rows_of
 from tests.llm.corpus import prose, stored_rows, table, words
 from tests.test_physical_plans import plan_of
@@ -21,6 +22,7 @@ LABELS = "doc_id long, toxic int"
 
 # The insulting sentences in these tests are made up.
 INSULTS = ["idiot", "stupid", "moron", "worthless", "pathetic"]
+PHRASES = ["drown yourself", "nobody cares"]
 
 
 def plain_kernel(first: str, second: str, decay: float) -> float:
@@ -37,6 +39,11 @@ def plain_kernel(first: str, second: str, decay: float) -> float:
     return inner(left, right) / math.sqrt(inner(left, left) * inner(right, right))
 
 
+def plain_term_kernel(first: str, second: str, decay: float) -> float:
+    left, right = first.split(), second.split()
+    return (len(left) == len(right)) * math.prod(plain_kernel(*pair, decay) for pair in zip(left, right))
+
+
 def sentence(draw: random.Random, insult: str = "") -> str:
     return " ".join([*words(draw, 5), insult, *words(draw, 5)]).capitalize() + "."
 
@@ -45,20 +52,24 @@ def sentence(draw: random.Random, insult: str = "") -> str:
 def model(spark):
     draw = random.Random(13)
     rows = [(n, sentence(draw, "" if n % 4 else draw.choice(INSULTS)), int(n % 4 == 0)) for n in range(400)]
-    labelled = table(spark, rows, "doc_id long, text string, toxic int", clashing="word words margin rank agreed")
+    labelled = table(spark, rows, "doc_id long, text string, toxic int", clashing="term terms margin rank agreed")
     return fit_toxicity(labelled, labelled, max_labels=160, n_landmarks=128)
 
 
-def test_kernel_equals_its_definition():
+@pytest.mark.parametrize("n_phrases", [0, 12])
+def test_kernel_equals_its_definition(monkeypatch, n_phrases):
+    monkeypatch.setattr(string_kernel, "_LIKENESSES_AT_ONCE", 100)
     draw = random.Random(1)
     known, asked = (["".join(draw.choices("abcż𐍈", k=draw.randint(1, 12))) for _ in range(25)] for _ in range(2))
+    for terms in (known, asked):
+        terms[9:9] = [" ".join(draw.sample(terms, 2)) for _ in range(n_phrases)]
     landmarks = Landmarks(known, decay=0.6)
-    expected = np.array([[plain_kernel(word, landmark, 0.6) for landmark in landmarks.words] for word in asked])
-    coefficients = np.linspace(-1, 1, len(landmarks.words))
+    expected = np.array([[plain_term_kernel(term, landmark, 0.6) for landmark in landmarks.terms] for term in asked])
+    coefficients = np.linspace(-1, 1, len(landmarks.terms))
     assert landmarks.likeness(asked) == pytest.approx(expected)
     assert landmarks.weigh(asked, coefficients) == pytest.approx(expected @ coefficients)
-    # Nyström features give the exact kernel wherever one of the two words is a landmark.
-    features = [landmarks.likeness(some) @ landmarks.whitening() for some in (asked, landmarks.words)]
+    # Nyström features give the exact kernel wherever one of the two terms is a landmark.
+    features = [landmarks.likeness(some) @ landmarks.whitening() for some in (asked, landmarks.terms)]
     assert features[0] @ features[1].T == pytest.approx(expected, abs=1e-9)
 
 
@@ -93,13 +104,43 @@ def test_disguised_insults_are_found_and_clean_sentences_are_left_alone(spark, m
     texts = [sentence(draw, insult) for insult in [*INSULTS, *disguised, *[""] * 200]]
     scored = score_toxicity(table(spark, enumerate(texts)), model)
     assert [row.score >= 0.7 for row in scored.sort("doc_id").collect()] == [True] * 13 + [False] * 200
-    assert "Exchange" not in plan_of(scored) and len(model.landmarks.words) <= 128
+    assert "Exchange" not in plan_of(scored) and len(model.landmarks.terms) <= 128 and not model.landmarks.phrases
+
+
+def test_phrases_stay_within_a_sentence():
+    assert phrases_of("One, t*wo three. Four five\nsix") == ["one two", "two three", "four five"]
+
+
+def test_harmless_words_are_toxic_only_as_a_phrase_also_in_disguise(spark):
+    draw = random.Random(7)
+    # Clean sentences hold the same words as often, in the other order.
+    harmless = [" ".join(reversed(phrase.split())) for phrase in PHRASES]
+    kinds = [*((term, 1) for term in [*PHRASES, "idiot"]), *((term, 0) for term in [*harmless, ""])]
+    rows = [(number, sentence(draw, term), toxic) for number, (term, toxic) in enumerate(kinds * 30)]
+    labelled = table(spark, rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(labelled, labelled, n_landmarks=128)
+
+    toxic = [*PHRASES, "idiot", "d r o w n yourself", "drown yourrself", "n*obody carres", "noboddy cares"]
+    clean = [*harmless, "drown the weeds yourself", "nobody came", "nobody. Cares", "yourself", *[""] * 50]
+    texts = [*(sentence(draw, term) for term in toxic + clean), None, "drown", prose(draw, 100_000) + " Nobody cares"]
+    scored = score_toxicity(table(spark, enumerate(texts)), model).sort("doc_id").collect()
+    assert [row.score >= 0.7 for row in scored] == [True] * len(toxic) + [False] * (len(clean) + 2) + [True]
+    assert [row.term for row in scored[:3]] == toxic[:3]
+
+
+def test_copies_of_a_wrongly_labelled_text_found_no_phrase(spark):
+    draw = random.Random(8)
+    texts = [*(sentence(draw, "idiot") for _ in range(40)), *[sentence(draw)] * 6]
+    texts += [sentence(draw) for _ in range(150)]
+    rows = [(number, text, int(number < 46)) for number, text in enumerate(texts)]
+    labelled = table(spark, rows, "doc_id long, text string, toxic int")
+    assert not fit_toxicity(labelled, labelled, n_landmarks=64, n_passes=1).landmarks.phrases
 
 
 def test_odd_rows(spark, model):
     long_text = prose(random.Random(6), 200_000) + "x" * 50_000
     rows = [(1, None), (2, ""), (3, "?!"), (None, "Moron"), (4, "idiot"), (4, "idiot"), (5, long_text + " stupid")]
-    scored = rows_of(score_toxicity(table(spark, rows, clashing="score word margin"), model))
+    scored = rows_of(score_toxicity(table(spark, rows, clashing="score term margin"), model))
     assert scored[:3] == [(number, 0.0, None, None) for number in (1, 2, 3)]
     assert [row[2] for row in scored[3:] if 0.7 <= row[1] <= 1] == ["moron", "idiot", "idiot", "stupid"]
     assert scored[4] == scored[5] and score_toxicity(table(spark, []), model).isEmpty()
