@@ -6,7 +6,9 @@ word extends with that period. Runs may overlap and lie within each other. Words
 white space and compared exactly.
 """
 
+import re
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,6 +31,10 @@ class Run(NamedTuple):
 _RUNS = pa.list_(pa.struct(dict.fromkeys(Run._fields, pa.int64())))
 _FOUND = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "runs": _RUNS, "collapsed": pa.string()})
 
+# Splitting or joining all words of a long text at once would take many times its size.
+_WHOLE_WORDS = re.compile(rb".{1,65536}\S*", re.DOTALL)
+_WORDS_PER_JOIN = 1 << 14
+
 
 def find_periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
     """Each row's ``doc_id`` and ``n_words``, the ``runs`` of its ``text``, and that text ``collapsed``.
@@ -39,18 +45,15 @@ def find_periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: int =
 
     Nothing is shuffled. A null or empty text has no words, no runs and an empty collapsed text. Every row
     gives one row, also a repeated one or one without an id, so an empty table gives none. A text of any
-    length is read whole, in time n log n and with a few hundred bytes for each of its n words.
+    length is read whole, in time n log n and for prose with about 160 bytes for each of its n words.
     """
     if min_repeats < 2:
         raise ValueError("a run has at least two periods")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text"):
-            found = []
-            for text in portion["text"].cast(pa.large_binary()).to_pylist():
-                words = text.split()
-                runs = maximal_runs(words, min_words, min_repeats)
-                found.append((len(words), runs, b" ".join(without_repeats(words, runs))))
+            texts = portion["text"].cast(pa.large_binary()).to_pylist()
+            found = [search_text(text, min_words, min_repeats) for text in texts]
             yield pa.record_batch([portion["doc_id"], *map(list, zip(*found))], schema=_FOUND)
 
     return document_texts(docs).mapInArrow(search, from_arrow_schema(_FOUND))
@@ -65,6 +68,14 @@ def most_repeated(runs: Column) -> Column:
     return F.aggregate(runs, F.get(runs, 0), better)
 
 
+def search_text(text: bytes, min_words: int, min_repeats: int) -> tuple[int, list[Run], bytes]:
+    """A text's number of words, its runs and its collapsed form. Equal words are held only once."""
+    held: dict[bytes, bytes] = {}
+    words = [held.setdefault(word, word) for stretch in _WHOLE_WORDS.finditer(text) for word in stretch[0].split()]
+    runs = maximal_runs(words, min_words, min_repeats)
+    return len(words), runs, b" ".join(map(b" ".join, batched(without_repeats(words, runs), _WORDS_PER_JOIN)))
+
+
 def maximal_runs(words: Sequence[bytes], min_words: int, min_repeats: int) -> list[Run]:
     """Extend the square with which each repetition begins for as long as its period holds, and keep the long ones."""
     runs = []

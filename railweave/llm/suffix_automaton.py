@@ -9,48 +9,69 @@ The segments are the preferred paths of a link-cut forest, so visiting and recol
 *access*, in logarithmic amortised time (Sleator and Tarjan, JACM 1985).
 """
 
-from collections.abc import Hashable, Iterator, Sequence
+from array import array
+from collections.abc import Hashable, Iterator, MutableSequence, Sequence
 
 # The state of the empty suffix. It lies on no coloured path, so the forest also uses it for "no state".
 _ROOT = 0
 
+# Lists are faster, but for longer texts it counts more that arrays take a fraction of their memory.
+_WORDS_IN_LISTS = 1 << 16
+
 
 def first_squares(words: Sequence[Hashable]) -> Iterator[tuple[int, int]]:
     """The ``start`` and smallest ``period`` of every square that cannot be moved one word to the left.
 
     There is exactly one for each maximal repetition. State ``n`` is that of the first ``n`` words, and clones
-    follow after those. Such a state has only the move to the next one until it becomes a suffix link, so
-    its table of moves is made only then.
+    follow after those. All moves into a state read the same word, its *label*. Most states have one move, of
+    which only the target is kept; a state gets a table of moves when it branches.
     """
-    n_prefixes = len(words) + 1
-    lengths, links = list(range(n_prefixes)), [_ROOT] * n_prefixes
-    moves: list[dict | None] = [{}, *[None] * len(words)]
+    prefixes = range(len(words) + 1)
+    lengths = list(prefixes) if len(words) <= _WORDS_IN_LISTS else array("i", prefixes)
+    labels, links, only_move = [None, *words], _all_roots(lengths), lengths[1:] + lengths[:1]
+    moves: list[dict | None] = [None] * len(prefixes)
+    moves[_ROOT] = {}
     paths = ColouredPaths(lengths)
     for end, word in enumerate(words, 1):
-        state = links[end - 1]
-        while (target := moves[state].setdefault(word, end)) == end and state:
+        state, target = end - 1, end
+        while target == end:
             state = links[state]
+            if (branches := moves[state]) is not None:
+                target = branches.setdefault(word, end)
+            elif labels[known := only_move[state]] == word:
+                target = known
+            else:
+                moves[state] = {labels[known]: known, word: end}
+            if state == _ROOT:
+                break
         if target == end:
             continue
 
-        onward = moves[target] or {words[target]: target + 1}
-        if lengths[target] == lengths[state] + 1:
-            link, moves[target] = target, onward
-        else:
+        link = target
+        if lengths[target] > lengths[state] + 1:
             link = len(lengths)
             lengths.append(lengths[state] + 1)
+            labels.append(word)
             links.append(links[target])
-            moves.append(onward.copy())
+            only_move.append(only_move[target])
+            moves.append(moves[target] and moves[target].copy())
             links[target] = link
             paths.insert_above(target)
-            while moves[state][word] == target:
-                moves[state][word] = link
-                state = links[state]
+            # The suffixes of a state that branches branch too.
+            while not moves[state] and only_move[state] == target:
+                only_move[state], state = link, links[state]
+            while moves[state] and moves[state][word] == target:
+                moves[state][word], state = link, links[state]
         links[end] = link
         for period in paths.access(end, link):
             yield end - 2 * period, period
 
 
+def _all_roots(lengths: MutableSequence[int]) -> MutableSequence[int]:
+    """A table like ``lengths`` that names the root for every state. The root's number is also its length."""
+    return lengths[:1] * len(lengths)
+
+
 class ColouredPaths:
     """The tree of suffix links, cut into paths of one colour. Each path is a splay tree ordered by length.
 
@@ -58,10 +79,10 @@ class ColouredPaths:
     each prefix is a path of its own, coloured with its own end.
     """
 
-    def __init__(self, lengths: list[int]):
+    def __init__(self, lengths: MutableSequence[int]):
         self.lengths = lengths
-        self.colour = lengths.copy()
-        self.left, self.right, self.parent, self.above = ([_ROOT] * len(lengths) for _ in range(4))
+        self.colour = lengths[:]
+        self.left, self.right, self.parent, self.above = (_all_roots(lengths) for _ in range(4))
 
     def insert_above(self, state: int) -> None:
         """Put the newest state between ``state`` and its suffix link. It takes over the upper part of the path."""

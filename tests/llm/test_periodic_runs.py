@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railweave.llm import suffix_automaton
-from railweave.llm.periodic_runs import find_periodic_runs, maximal_runs
+from railweave.llm.periodic_runs import find_periodic_runs, maximal_runs, search_text
 from railweave.llm.queries import run_digests
 from tests.datasets import rows_of
 from tests.llm.corpus import table, words
@@ -62,7 +63,9 @@ def test_the_automaton_finds_exactly_the_runs_that_trying_every_period_finds(tex
 
 
 @pytest.mark.parametrize("text", [fibonacci_word(13), "".join("a" * n + "b" for n in range(50)), "a" * 90 + "ba" * 90])
-def test_texts_that_are_full_of_squares(text):
+@pytest.mark.parametrize("words_in_lists", [0, 10_000])
+def test_texts_that_are_full_of_squares(monkeypatch, text, words_in_lists):
+    monkeypatch.setattr(suffix_automaton, "_WORDS_IN_LISTS", words_in_lists)
     assert maximal_runs(list(text), 2, 2) == plain_runs(list(text), 2, 2)
 
 
@@ -74,6 +77,21 @@ def test_deep_chains_of_suffix_links_cost_few_rotations(monkeypatch, text):
     assert 0 < len(rotated) < len(text) * np.log2(len(text))
 
 
+def test_a_long_loop_takes_little_memory_for_each_word():
+    text = b"and so on " * 25_000
+    tracemalloc.start()
+    try:
+        assert search_text(text, 24, 3) == (75_000, [(0, 75_000, 3)], b"and so on")
+        assert tracemalloc.get_traced_memory()[1] < 80 * 75_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_very_long_words_and_gaps_are_not_cut():
+    word = b"x" * 100_000
+    assert search_text((word + b"\x0b" * 70_000) * 3, 2, 3) == (3, [(0, 3, 1)], word)
+
+
 def test_digests_equal_the_plain_version(spark):
     draw = random.Random(11)
     texts = [draw.choice([" ", "\t\r\n", "\x0b\x0c"]).join(looping_text(draw)) for _ in range(150)]
