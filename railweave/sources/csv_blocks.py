@@ -46,6 +46,14 @@ class Block(NamedTuple):
     open_quote: bool = False
 
 
+class Progress(NamedTuple):
+    """How many bytes a reader has passed, how many records began in them, and whether a quote is open."""
+
+    offset: int
+    n_records: int
+    in_quotes: bool
+
+
 def cut_blocks(
     open_stream: Callable[[], BinaryIO],
     columns: Sequence[str],
@@ -79,6 +87,20 @@ def cut_blocks(
             number += n_records or 1
 
 
+def pass_over_records(open_stream: Callable[[], BinaryIO]) -> Iterator[Progress]:
+    """Count a file's records without holding any. Reports after the first, also if there is none, and every block."""
+    with _Reader(open_stream, BLOCK_BYTES, held_bytes=0) as reader:
+        total = int(reader.find_record())
+        reader.single_record(wanted=())
+        yield Progress(reader.offset, total, reader.in_quotes)
+        while reader.find_record():
+            _, n_records = reader.whole_records()
+            if not n_records:
+                reader.single_record(wanted=())
+            total += n_records or 1
+            yield Progress(reader.offset, total, reader.in_quotes)
+
+
 class _Reader(ExitStack):
     """A place in a CSV stream, and whether it lies within quotes. At most about one block is read ahead."""
 
@@ -90,6 +112,11 @@ class _Reader(ExitStack):
         self._at = len(self._buffer) if self._buffer == codecs.BOM_UTF8 else 0
         self.in_quotes = False
 
+    @property
+    def offset(self) -> int:
+        """The number of bytes that have been passed."""
+        return self._buffer_offset + self._at
+
     def find_record(self) -> bool:
         """Pass over empty lines, and tell whether a record follows."""
         for _ in self._run(_LINE_BREAKS):
@@ -124,12 +151,12 @@ class _Reader(ExitStack):
                 return fields, place
 
     def _whole_field(self) -> bytes:
-        start, held = self._buffer_offset + self._at, bytearray()
+        start, held = self.offset, bytearray()
         for piece in self._field_pieces():
             held += piece[: self._held_bytes - len(held)]
         if self.in_quotes:
             return bytes(held) + b'"' * (held.count(b'"') % 2)
-        n_bytes = self._buffer_offset + self._at - start
+        n_bytes = self.offset - start
         if n_bytes == len(held):
             return bytes(held)
         # This stream only ever moves forward, so a compressed file is inflated twice at most.
@@ -166,7 +193,7 @@ class _Reader(ExitStack):
 
     def _read(self, n_bytes: int) -> bool:
         more = self._stream.read(n_bytes)
-        self._buffer, self._buffer_offset, self._at = self._buffer[self._at :] + more, self._buffer_offset + self._at, 0
+        self._buffer, self._buffer_offset, self._at = self._buffer[self._at :] + more, self.offset, 0
         return bool(more)
 
 

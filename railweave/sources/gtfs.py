@@ -1,12 +1,13 @@
 """Load GTFS feeds, zipped or unpacked, into trimmed and typed tables.
 
-Every file is read once, and its blocks are stored as they are, in one folder per table. Each table is then a
+Every file is cut into blocks, which are stored as they are, in one folder per table. Each table is then a
 scan of its own blocks, which Spark splits by size. No record is shuffled, and none is written before it is typed.
 """
 
 from collections.abc import Collection, Iterator, Sequence
-from functools import partial
+from fnmatch import fnmatchcase
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +16,11 @@ from railweave.feeds import FeedSet
 from railweave.parallel import spread
 from railweave.schema import FILE_OF_TABLE, GTFS_COLUMNS, REQUIRED_FILES, TABLE_OF_FILE, TABLES
 from railweave.sources.archives import archive_blocks
-from railweave.sources.csv_blocks import BLOCK_SCHEMA, Block, cut_blocks
+from railweave.sources.csv_blocks import BLOCK_SCHEMA, Block
+from railweave.sources.csv_ranges import RANGE_BYTES, cut_stretch, split_between_records
 from railweave.sources.csv_records import record_faults, typed_rows
 from railweave.sources.row_io import expand_rows
-from railweave.storage.task_files import open_file
+from railweave.storage.task_files import resolve
 from railweave.storage.workspace import materialize
 
 # Spark reads thousands of rows at a time. With rows of a megabyte, only small row groups keep that within bounds.
@@ -82,14 +84,27 @@ def scan_archives(archives: DataFrame, table: str, settings: Settings = DEFAULTS
 
 def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``feed``, ``file_name`` and ``path`` of the text files in ``<folder>/<feed>/``."""
+
+    def list_folder(home: str) -> Iterator[tuple]:
+        file_system, location = resolve(home)
+        for file in file_system.get_file_info(FileSelector(location)):
+            if file.is_file and fnmatchcase(file.base_name, "[!._]*.txt"):
+                yield file.base_name, f"{home}/{file.base_name}"
+
+    # Spark's scan leaves out empty files, so it only finds the feeds' folders, which the tasks then list.
     paths = spark.read.format("binaryFile").load(f"{folder}/[!._]*/*.txt")
-    steps = F.split("path", "/")
-    return paths.select(F.element_at(steps, -2).alias("feed"), F.element_at(steps, -1).alias("file_name"), "path")
+    homes = paths.select(F.regexp_replace("path", "/[^/]*$", "").alias("home")).distinct()
+    files = expand_rows(spread(homes, "home"), list_folder, ["home"], "file_name string, path string")
+    return files.select(F.substring_index("home", "/", -1).alias("feed"), "file_name", "path")
 
 
-def load_files(files: DataFrame, tables: Collection[str] = TABLES, settings: Settings = DEFAULTS) -> LoadedFeeds:
+def load_files(
+    files: DataFrame, tables: Collection[str] = TABLES, settings: Settings = DEFAULTS, range_bytes: int = RANGE_BYTES
+) -> LoadedFeeds:
     """Read unpacked feeds, given the ``feed``, ``file_name`` and ``path`` of their files.
 
+    A file of more than ``range_bytes`` is shared among tasks, so one huge feed does not hold up the others.
+
     Raises:
         ValueError: If a feed lacks one of the five required files.
     """
@@ -97,10 +112,11 @@ def load_files(files: DataFrame, tables: Collection[str] = TABLES, settings: Set
     if incomplete := counted.where(F.col("n_required") < len(REQUIRED_FILES)).first():
         raise ValueError(f"feed {incomplete.feed} lacks one of {', '.join(REQUIRED_FILES)}")
 
-    def cut(file_name: str, path: str) -> Iterator[Block]:
-        return cut_blocks(partial(open_file, path), list(GTFS_COLUMNS[TABLE_OF_FILE[file_name]]))
+    def cut(file_name: str, path: str, *stretch: int) -> Iterator[Block]:
+        return cut_stretch(path, list(GTFS_COLUMNS[TABLE_OF_FILE[file_name]]), *stretch)
 
     wanted = files.where(F.col("file_name").isin([FILE_OF_TABLE[table] for table in tables]))
-    sources = spread(wanted.select("feed", "file_name", "path"), "path")
-    blocks = expand_rows(sources, cut, ["file_name", "path"], BLOCK_SCHEMA, drop=["path"])
+    stretches = split_between_records(wanted.select("feed", "file_name", "path"), range_bytes)
+    stretch = ["path", "start", "end", "n_earlier"]
+    blocks = expand_rows(spread(stretches, "path", "start"), cut, ["file_name", *stretch], BLOCK_SCHEMA, drop=stretch)
     return LoadedFeeds(blocks.selectExpr("*", "string(NULL) AS status", "false AS withdrawn"), ["feed"], settings)
