@@ -21,7 +21,7 @@ from railweave.sources.csv_blocks import Block, cut_blocks, pass_over_records
 from railweave.sources.row_io import expand_rows
 from railweave.storage.task_files import open_file
 
-RANGE_BYTES = 128 << 20
+RANGE_BYTES = 32 << 20
 
 _LINE_BREAK = re.compile(rb"[\r\n]")
 _SEARCH_BYTES = 1 << 16
