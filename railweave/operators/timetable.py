@@ -126,8 +126,9 @@ def daily_train_km(calls: DataFrame, positions: DataFrame, days: DataFrame) -> D
         .groupBy(*SERVICE)
         .agg(F.count("*").alias("n_trips"), F.sum("length_m").alias("length_m"))
     )
+    # Spark takes the days to be as small as the calendars that they are expanded from, and would broadcast them.
     return (
-        days.join(services, SERVICE)
+        days.join(services.hint("shuffle_hash"), SERVICE)
         .groupBy("feed", "service_date")
         .agg(F.sum("n_trips").alias("n_trips"), (F.sum("length_m") / 1000).alias("train_km"))
     )
