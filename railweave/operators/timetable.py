@@ -11,6 +11,7 @@ from railweave.functions.geo import distance_to
 from railweave.functions.times import time_seconds, time_text
 from railweave.operators.calendars import SERVICE
 from railweave.operators.ordered import Ordering, Running, with_next, with_position, with_running
+from railweave.parallel import Placement
 from railweave.storage.workspace import materialize
 
 TRIP = ["feed", "trip_id"]
@@ -31,6 +32,8 @@ def timed_calls(stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame) -
     """One row per call of the merged timetable that has a station, a sequence number and a time.
 
     If only one of its times is valid, it stands for both. Of contradicting rows, the earliest wins.
+    The stop times are shuffled once, by feed and trip, and stations and trips are brought to them. The calls
+    come out trip by trip, which keeps them small when they are stored or shuffled again.
     """
     # Untimed rows are dropped after the aggregation: a filter before it would parse every time twice.
     call = F.expr(
@@ -38,20 +41,30 @@ def timed_calls(stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame) -
                    coalesce(departure, arrival) AS departure_s, coalesce(arrival, departure) AS arrival_s, station_id
                ) END) AS call"""
     )
+    numbered = with_seconds(stop_times.where("stop_sequence IS NOT NULL"))
+    placement = Placement(numbered, *TRIP)
+    trip = [*ALONG_TRIP.keys, *placement.keys]
     calls = (
-        stop_times.where("stop_sequence IS NOT NULL")
-        .join(crosswalk, "stop_id")
-        .transform(with_seconds)
-        .groupBy(*ALONG_TRIP.keys, "stop_sequence")
+        with_stations(numbered.select(*CALL, "stop_id", "arrival", "departure"), crosswalk, placement)
+        .groupBy(*trip, "stop_sequence")
         .agg(call)
         .where("call IS NOT NULL")
     )
-    runs = trips.groupBy(*TRIP).agg(F.expr("min((route_id, service_id IS NULL AS no_service, service_id)) AS run"))
-    return calls.join(runs, TRIP).select(
+    run = F.expr("min((route_id, service_id IS NULL AS no_service, service_id)) AS run")
+    runs = placement.place(trips.groupBy(*TRIP).agg(run))
+    return calls.join(runs.hint("shuffle_hash"), trip).select(
         *CALL, "call.station_id", "run.route_id", "run.service_id", "call.arrival_s", "call.departure_s"
     )
 
 
+def with_stations(stop_times: DataFrame, crosswalk: DataFrame, placement: Placement) -> DataFrame:
+    """Place the stop times, and keep those that have a ``station_id``. A partition gets only the stops it needs."""
+    stop = ["stop_id", *placement.keys]
+    needed = placement.label(stop_times).select(*stop).distinct()
+    stations = placement.move(needed.join(crosswalk.select("stop_id", "station_id").hint("shuffle_hash"), "stop_id"))
+    return placement.place(stop_times).join(stations.hint("shuffle_hash"), stop)
+
+
 def hops(calls: DataFrame) -> DataFrame:
     """Each hop under its first call's key, with ``from_station``, ``to_station`` and ``run_s``, even if negative."""
     return (
