@@ -1,15 +1,52 @@
 """How far one can get from a station, one train at a time. Pass ``k`` finds what ``k`` trains reach."""
 
 import itertools
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railweave.operators.ordered import Running, with_running
+from railweave.operators.ordered import Ordering, Running, with_running
 from railweave.operators.patterns import trip_fingerprints
 from railweave.operators.service import MIN_CHANGE_S
 from railweave.operators.timetable import ALONG_TRIP, TRIP
-from railweave.storage.workspace import materialize, supersede
+from railweave.parallel import Placement
+from railweave.storage.workspace import materialize, release, supersede
+
+
+class PlacedCalls:
+    """Calls that stay in their partitions during a ``with`` block, so a pass shuffles only the stations it reached."""
+
+    def __init__(self, calls: DataFrame):
+        self._stored = materialize(calls)
+        self._placement = Placement(self._stored, *TRIP)
+        self._along_trip = ALONG_TRIP.checked(self._stored)
+        self.calls = self._placement.place(self._stored).persist()
+        self._served = materialize(self.calls.select("station_id", *self._placement.keys).distinct())
+
+    def __enter__(self) -> "PlacedCalls":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.calls.unpersist()
+        release(self._stored, self._served)
+
+    def along_trip(self, by: Sequence[str] = ()) -> Ordering:
+        """The order of the rows that :meth:`onward` gives for one trip."""
+        return replace(self._along_trip, keys=(*ALONG_TRIP.keys, *by, *self._placement.keys))
+
+    def onward(self, waiting: DataFrame, can_board: Column, by: Sequence[str] = ()) -> DataFrame:
+        """For each search ``by``, the calls of each trip from the first one at which it ``can_board``.
+
+        ``waiting`` has one row per search and ``station_id``. Its other columns are null at other stations.
+        """
+        station, trip = ["station_id", *self._placement.keys], [*TRIP, *self._placement.keys]
+        present = self._placement.move(waiting.join(self._served, "station_id")).hint("shuffle_hash")
+        chances = self.calls.join(present, station).where(can_board)
+        first = chances.groupBy(*by, *trip).agg(F.min("stop_sequence").alias("first_chance"))
+        ridden = self.calls.join(first.hint("shuffle_hash"), trip).where("stop_sequence >= first_chance")
+        return ridden.join(present, [*by, *station], "left")
 
 
 def busiest_station(calls: DataFrame) -> DataFrame:
@@ -42,22 +79,22 @@ def earliest_arrivals(calls: DataFrame, origins: DataFrame, start_s: int, change
     Times may run backwards within a trip. A call is reached if the trip could be boarded at an
     earlier call, no later than it arrives here.
     """
-    calls = materialize(calls.drop("route_id", "service_id"))
     best = materialize(origins.selectExpr("station_id", f"{start_s} AS arrival_s", "0 AS n_trains"))
-    for n_trains in itertools.count(1):
-        waiting = best.where(f"n_trains = {n_trains - 1}").selectExpr(
-            "station_id", f"arrival_s + if(n_trains = 0, 0, {change_s}) AS ready_s"
-        )
-        boarding = Running(F.min, F.expr("if(departure_s >= ready_s, departure_s, NULL)"))
-        offered = calls.join(waiting, "station_id", "left")
-        caught = offered.join(offered.where("departure_s >= ready_s").select(*TRIP).distinct(), TRIP, "left_semi")
-        arrivals = (
-            with_running(caught, ALONG_TRIP, boarded_s=boarding)
-            .where("boarded_s <= arrival_s")
-            .selectExpr("station_id", "arrival_s", f"{n_trains} AS n_trains")
-        )
-        earliest = F.min(F.struct("arrival_s", "n_trains")).alias("journey")
-        found = best.unionByName(arrivals).groupBy("station_id").agg(earliest)
-        best = supersede(best, found.select("station_id", "journey.*"))
-        if best.where(f"n_trains = {n_trains}").isEmpty():
-            return best
+    with PlacedCalls(calls.drop("route_id", "service_id")) as placed:
+        for n_trains in itertools.count(1):
+            waiting = best.where(f"n_trains = {n_trains - 1}").selectExpr(
+                "station_id", f"arrival_s + if(n_trains = 0, 0, {change_s}) AS ready_s"
+            )
+            boarding = Running(F.min, F.expr("if(departure_s >= ready_s, departure_s, NULL)"))
+            caught = placed.onward(waiting, F.expr("departure_s >= ready_s"))
+            arrivals = (
+                with_running(caught, placed.along_trip(), boarded_s=boarding)
+                .where("boarded_s <= arrival_s")
+                .groupBy("station_id")
+                .agg(F.min("arrival_s").alias("arrival_s"), F.lit(n_trains).alias("n_trains"))
+            )
+            earliest = F.min(F.struct("arrival_s", "n_trains")).alias("journey")
+            found = best.unionByName(arrivals).groupBy("station_id").agg(earliest)
+            best = supersede(best, found.select("station_id", "journey.*"))
+            if best.where(f"n_trains = {n_trains}").isEmpty():
+                return best
