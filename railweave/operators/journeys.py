@@ -4,6 +4,7 @@ A journey is *good* if no other to the same station starts as late, arrives as e
 trains. The method is range RAPTOR (Delling, Pajor and Werneck, 2012) written as joins, with one train
 per pass. All start times share a pass: each call only has to know the latest start from which it can
 be reached, so a pass costs one row per origin and call, however many trains leave the origin.
+The timetable is shuffled once. After that a pass moves only journeys, and only at the stations that it reaches.
 """
 
 import itertools
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railweave.feeds import union_all
-from railweave.operators.ordered import Ordering, Running, with_running
+from railweave.operators.ordered import Running, with_running
 from railweave.operators.proximity import pairs_within
+from railweave.operators.routing import PlacedCalls
 from railweave.operators.service import MIN_CHANGE_S
 from railweave.operators.timetable import ALONG_TRIP, TRIP
 from railweave.storage.workspace import materialize, release
@@ -22,7 +24,7 @@ LONGEST_WALK_M = 800.0
 WALKING_M_PER_S = 1.1
 
 _PLACE = ["origin_id", "station_id"]
-_ALONG_RIDE = Ordering(("origin_id", *ALONG_TRIP.keys), ALONG_TRIP.by)
+_TIMES = [*_PLACE, "start_s", "arrival_s", "n_trains"]
 _LEG = "struct<feed string, trip_id string, from_station string, to_station string, departure_s int, arrival_s int>"
 
 
@@ -32,22 +34,24 @@ def search_journeys(calls: DataFrame, positions: DataFrame, origins: DataFrame)
     A leg without a trip is a walk; there may be one before, between and after trains. Calls at which a
     trip's times run backwards are not used, and a journey that is no quicker than walking is left out.
     """
-    timetable, walks = materialize(_sound_calls(calls)), materialize(_walks(positions))
-    departures = materialize(timetable.select("station_id", "departure_s").distinct())
+    walks = materialize(_walks(positions))
     on_foot = materialize(walks.join(origins, "station_id", "left_semi").toDF(*_PLACE, "walk_s"))
 
-    boardings = on_foot.join(departures, "station_id").withColumn("start_s", F.expr("departure_s - walk_s"))
-    passes, front = [], []
-    for n_trains in itertools.count(1):
-        offered = materialize(_trips_caught(boardings, timetable))
-        reached = _walk_on(_ride(offered), walks, on_foot).withColumn("n_trains", F.lit(n_trains))
-        superseded, front = front, [materialize(_unbeaten(union_all([reached, *front])))]
-        release(offered, *superseded)
-        passes.append(materialize(front[0].where(f"n_trains = {n_trains}")))
-        if passes[-1].isEmpty():
-            release(timetable, walks, departures, on_foot, *front)
-            return _with_legs(passes)
-        boardings = _change_trains(passes[-1], departures)
+    passes = []
+    with PlacedCalls(_sound_calls(calls)) as timetable:
+        offered = timetable.onward(on_foot, F.lit(True), ["origin_id"])
+        offered = offered.withColumn("start_s", F.expr("departure_s - walk_s"))
+        for n_trains in itertools.count(1):
+            alighted = materialize(_ride(offered, timetable))
+            reached = _walk_on(alighted, walks, on_foot).withColumn("n_trains", F.lit(n_trains))
+            rivals = [_journeys_near(passes, alighted, walks)] if passes else []
+            passes.append(materialize(_unbeaten(union_all([reached, *rivals])).where(f"n_trains = {n_trains}")))
+            release(alighted)
+            if passes[-1].isEmpty():
+                break
+            offered = _change_trains(passes[-1], timetable)
+    release(walks, on_foot)
+    return _with_legs(passes)
 
 
 def _sound_calls(calls: DataFrame) -> DataFrame:
@@ -66,42 +70,42 @@ def _walks(positions: DataFrame) -> DataFrame:
     )
 
 
-def _change_trains(arrived: DataFrame, departures: DataFrame) -> DataFrame:
-    """For each departure time at the stations reached, the latest ``start_s`` that is there in time.
+def _change_trains(arrived: DataFrame, timetable: PlacedCalls) -> DataFrame:
+    """The calls of the trips that can be caught, each with the latest ``start_s`` that is there in time, if any.
 
-    A window holds distinct times only, so it is bounded by the seconds of a day at any hub.
+    The arrivals at a station are distinct, so their list is bounded by the seconds of a day at any hub.
     """
-    ready = arrived.selectExpr(*_PLACE, f"arrival_s + {MIN_CHANGE_S} AS departure_s", "start_s AS ready_start_s")
-    by_then = Window.partitionBy(*_PLACE).orderBy("departure_s")
-    return (
-        union_all([ready, arrived.select(*_PLACE).distinct().join(departures, "station_id")])
-        .withColumn("start_s", F.max("ready_start_s").over(by_then))
-        .where("ready_start_s IS NULL AND start_s IS NOT NULL")
+    ready = f"arrival_s + {MIN_CHANGE_S}"
+    waiting = arrived.groupBy(*_PLACE).agg(
+        F.expr(f"collect_list(({ready} AS ready_s, start_s)) AS arrivals"), F.expr(f"min({ready}) AS ready_s")
     )
+    latest = "array_max(transform(arrivals, came -> if(came.ready_s <= departure_s, came.start_s, NULL)))"
+    caught = timetable.onward(waiting, F.expr("departure_s >= ready_s"), ["origin_id"])
+    return caught.withColumn("start_s", F.expr(latest)).drop("arrivals")
 
 
-def _trips_caught(boardings: DataFrame, timetable: DataFrame) -> DataFrame:
-    """The calls of the trips that can be boarded, from the first chance on, with ``start_s`` at each chance."""
-    chances = timetable.join(boardings, ["station_id", "departure_s"])
-    first = chances.groupBy("origin_id", *TRIP).agg(F.min("stop_sequence").alias("first_chance"))
-    onward = timetable.join(first, TRIP).where("stop_sequence >= first_chance")
-    return onward.join(boardings.select(*_PLACE, "departure_s", "start_s"), [*_PLACE, "departure_s"], "left")
-
-
-def _ride(offered: DataFrame) -> DataFrame:
-    """Reach each call from the earlier one that allows the latest start."""
+def _ride(offered: DataFrame, timetable: PlacedCalls) -> DataFrame:
+    """Reach each call from the earlier one that allows the latest start, and keep each start's first arrival."""
     chance = F.expr("if(start_s IS NULL, NULL, (start_s, -departure_s AS earliness, station_id, departure_s))")
     ride = f"CAST((feed, trip_id, boarded.station_id, station_id, boarded.departure_s, arrival_s) AS {_LEG}) AS ride"
     return (
-        with_running(offered, _ALONG_RIDE, boarded=Running(F.max, chance))
+        with_running(offered, timetable.along_trip(["origin_id"]), boarded=Running(F.max, chance))
         .where("boarded IS NOT NULL")
-        .selectExpr(*_PLACE, "boarded.start_s", ride)
+        .selectExpr(*_PLACE, "boarded.start_s", "arrival_s", ride)
+        .groupBy("station_id", "start_s", "origin_id")
+        .agg(F.expr("min((arrival_s, ride)).ride AS ride"))
     )
 
 
+def _journeys_near(passes: list[DataFrame], alighted: DataFrame, walks: DataFrame) -> DataFrame:
+    """The times of the earlier passes' journeys to the stations that this pass reaches."""
+    places = alighted.select(*_PLACE).distinct().join(walks, "station_id").select("origin_id", "walk_to").toDF(*_PLACE)
+    return union_all(found.select(*_TIMES) for found in passes).join(places.distinct().hint("shuffle_hash"), _PLACE)
+
+
 def _walk_on(alighted: DataFrame, walks: DataFrame, on_foot: DataFrame) -> DataFrame:
     return (
-        alighted.join(walks, "station_id")
+        alighted.join(walks.hint("shuffle_hash"), "station_id")
         .selectExpr("origin_id", "walk_to AS station_id", "start_s", "ride.arrival_s + walk_s AS arrival_s", "ride")
         .join(on_foot, _PLACE, "left")
         .where("walk_s IS NULL OR arrival_s - start_s < walk_s")
@@ -111,12 +115,10 @@ def _walk_on(alighted: DataFrame, walks: DataFrame, on_foot: DataFrame) -> DataF
 
 def _unbeaten(journeys: DataFrame) -> DataFrame:
     """The journeys that arrive before all that start later; of equal ones, one with the fewest trains."""
-    later = Window.partitionBy(*_PLACE).orderBy(F.desc("start_s")).rowsBetween(Window.unboundedPreceding, -1)
+    order = F.desc("start_s"), "arrival_s", "n_trains", "ride"
+    better = Window.partitionBy("station_id", "origin_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        journeys.groupBy(*_PLACE, "start_s")
-        .agg(F.min(F.struct("arrival_s", "n_trains", "ride")).alias("best"))
-        .select(*_PLACE, "start_s", "best.*")
-        .withColumn("rival_s", F.min("arrival_s").over(later))
+        journeys.withColumn("rival_s", F.min("arrival_s").over(better))
         .where("rival_s IS NULL OR arrival_s < rival_s")
         .drop("rival_s")
     )
@@ -134,7 +136,8 @@ def _with_legs(passes: list[DataFrame]) -> DataFrame:
     for found in passes[:-1] or passes:
         if whole:
             before = whole[-1].selectExpr("origin_id", "destination_id AS boarded_at", "departure_s AS start_s", "legs")
-            found = found.withColumn("boarded_at", F.col("ride.from_station")).join(before, before.columns[:3])
+            found = found.withColumn("boarded_at", F.col("ride.from_station"))
+            found = found.join(before.hint("merge"), before.columns[:3])
         else:
             found = found.withColumn("legs", F.expr(f"array({first_walk})"))
         ends = ["origin_id", "station_id AS destination_id", "start_s AS departure_s", "arrival_s", "n_trains"]
