@@ -1,5 +1,7 @@
 """How much rail service can be boarded near each square of a grid."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from railweave.functions.geo import distance_to
 from railweave.operators.ordered import with_next
 from railweave.operators.proximity import CELL, buffer_points
 from railweave.operators.timetable import ALONG_TRIP, TRIP
+from railweave.parallel import tasks_for
 from railweave.storage.workspace import materialize
 
 
@@ -15,9 +18,14 @@ def coverage_grid(calls: DataFrame, positions: DataFrame, cell_m: float = 1000.0
     """Per cell with a station within reach of its centre: the stations, and the trips of one day that leave them.
 
     Trips that leave the same set of stations are counted together before they are spread over the cells.
+    That happens in as many tasks as the spread rows need, and a trip's rows are counted in the task that makes them.
     """
-    centre = (f"(({axis} + 0.5D) * {cell_m!r}D)" for axis in CELL)
-    cells = buffer_points(positions, reach_m, cell_m).where(distance_to(*centre) <= reach_m).select("station_id", *CELL)
+    centre = [f"(({axis} + 0.5D) * {cell_m!r}D)" for axis in CELL]
+
+    def in_cells(points: DataFrame) -> DataFrame:
+        return buffer_points(points, reach_m, cell_m).where(distance_to(*centre) <= reach_m)
+
+    cells = in_cells(positions).select("station_id", *CELL)
     departures = materialize(
         with_next(calls, ALONG_TRIP, "stop_sequence")
         .where("next_stop_sequence IS NOT NULL")
@@ -36,9 +44,11 @@ def coverage_grid(calls: DataFrame, positions: DataFrame, cell_m: float = 1000.0
         .groupBy("feed", "stations")
         .agg(F.min("trip_id").alias("trip_id"), F.count("*").alias("n_trips"))
     )
+    leaving = materialize(departures.join(alike, TRIP).join(positions, "station_id").select(*TRIP, "n_trips", "x", "y"))
+    n_tasks = tasks_for(leaving, leaving.count() * math.ceil(math.pi * (reach_m / cell_m) ** 2))
+    # Ranges keep the trips of a feed together, so most of their rows add up before the next shuffle.
     traffic = (
-        departures.join(alike, TRIP)
-        .join(cells, "station_id")
+        in_cells(leaving.repartitionByRange(n_tasks, *TRIP))
         .select(*CELL, *TRIP, "n_trips")
         .distinct()
         .groupBy(*CELL)
