@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from railweave.feeds import union_all
 from railweave.operators.ordered import Ordering, Running, with_running
 from railweave.operators.timetable import ALONG_TRIP, TRIP
-from railweave.parallel import join_salted, join_tiled, spread
+from railweave.parallel import Placement, join_salted, join_tiled, spread
 from railweave.storage.workspace import materialize
 
 _STRETCH = 32
@@ -39,19 +39,26 @@ def fastest_rides(calls: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         .withColumn("last_stretch", F.expr(f"(place + n_ahead) div {_STRETCH}"))
         .select(*trip, "station_id", "arrival_s", "departure_s", "place", "stretch", "last_stretch")
     )
+    # A trip of one stretch is paired and reduced where its calls lie, so its pairs are never shuffled.
+    short, long = placed.where("last_stretch = 0"), placed.where("last_stretch > 0")
+    placement, stretch = Placement(short, *TRIP), [*trip, "stretch"]
+    at_home = _fastest(_pairs(placement.place(short), [*trip, *placement.keys]), [*trip, *placement.keys])
+    pieced = _fastest(union_all([_pairs(spread(long, *stretch), stretch), _across_cuts(long, trip)]), trip)
+    return pieced.unionByName(at_home.drop(*placement.keys))
+
+
+def _fastest(rides: DataFrame, trip: list[str]) -> DataFrame:
     return (
-        union_all([_within_stretches(placed, trip), _across_cuts(placed, trip)])
-        .where("from_station <> to_station AND departure_s <= arrival_s")
+        rides.where("from_station <> to_station AND departure_s <= arrival_s")
         .groupBy(*trip, "from_station", "to_station")
         .agg(F.expr("min(arrival_s - departure_s) AS ride_s"))
     )
 
 
-def _within_stretches(placed: DataFrame, trip: list[str]) -> DataFrame:
-    stretch = [*trip, "stretch"]
+def _pairs(placed: DataFrame, stretch: list[str]) -> DataFrame:
     boardings = placed.selectExpr(*stretch, "station_id AS from_station", "departure_s", "place AS boarded")
     alightings = placed.selectExpr(*stretch, "station_id AS to_station", "arrival_s", "place")
-    return spread(boardings, *stretch).join(alightings, stretch).where("boarded < place")
+    return boardings.join(alightings.hint("merge"), stretch).where("boarded < place")
 
 
 def _across_cuts(placed: DataFrame, trip: list[str]) -> DataFrame:
