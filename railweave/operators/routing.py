@@ -60,17 +60,14 @@ def fewest_trains(calls: DataFrame, origins: DataFrame) -> DataFrame:
     lines = materialize(calls.join(models.select("trip.*"), TRIP).select(*TRIP, "stop_sequence", "station_id"))
 
     reached = materialize(origins.withColumn("n_trains", F.lit(0)))
-    for n_trains in itertools.count(1):
-        boarded = (
-            lines.join(reached.where(f"n_trains = {n_trains - 1}"), "station_id", "left_semi")
-            .groupBy(*TRIP)
-            .agg(F.min("stop_sequence").alias("boarded"))
-        )
-        ridden = lines.join(boarded, TRIP).where("stop_sequence > boarded")
-        found = reached.unionByName(ridden.selectExpr("station_id", f"{n_trains} AS n_trains"))
-        reached = supersede(reached, found.groupBy("station_id").agg(F.min("n_trains").alias("n_trains")))
-        if reached.where(f"n_trains = {n_trains}").isEmpty():
-            return lines.select("station_id").distinct().join(reached, "station_id", "left")
+    with PlacedCalls(lines) as placed:
+        for n_trains in itertools.count(1):
+            waiting = reached.where(f"n_trains = {n_trains - 1}").select("station_id")
+            ridden = placed.onward(waiting, F.lit(True)).where("stop_sequence > first_chance")
+            found = reached.unionByName(ridden.selectExpr("station_id", f"{n_trains} AS n_trains"))
+            reached = supersede(reached, found.groupBy("station_id").agg(F.min("n_trains").alias("n_trains")))
+            if reached.where(f"n_trains = {n_trains}").isEmpty():
+                return lines.select("station_id").distinct().join(reached, "station_id", "left")
 
 
 def earliest_arrivals(calls: DataFrame, origins: DataFrame, start_s: int, change_s: int = MIN_CHANGE_S) -> DataFrame:
