@@ -3,6 +3,8 @@
 Except for :func:`column_profile`, which measures the padding, all take trimmed tables.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from railweave.functions.text import cleaned
 from railweave.functions.times import gtfs_date
 from railweave.operators.merge import passes_name_rules
 from railweave.operators.ordered import Running, with_running
-from railweave.operators.timetable import ALONG_TRIP, CALL, with_seconds
+from railweave.operators.timetable import ALONG_TRIP, CALL, TRIP, with_seconds
+from railweave.parallel import Placement
 from railweave.schema import EXTENDED_RAIL_TYPES, WEEKDAYS, text_columns
 from railweave.storage.workspace import materialize
 
@@ -101,7 +104,7 @@ def flag_stop_times(stop_times: DataFrame) -> DataFrame:
     """Add each row's first ``fault``, or null: missing_key, bad_sequence, bad_time, negative_dwell, backwards.
 
     Faults that depend on other rows are found on one row per call and joined back, so any number
-    of copies of a call never meet in a window.
+    of copies of a call never meet in a window. The calls are found in tasks of bounded size.
     """
     own_fault = _first_fault(
         missing_key="trip_id IS NULL OR stop_id IS NULL OR stop_sequence IS NULL",
@@ -109,10 +112,12 @@ def flag_stop_times(stop_times: DataFrame) -> DataFrame:
         bad_time="arrival_time IS NOT NULL AND arrival IS NULL OR departure_time IS NOT NULL AND departure IS NULL",
         negative_dwell="departure < arrival",
     )
+    placement = Placement(stop_times, *TRIP)
+    along_trip = replace(ALONG_TRIP.checked(stop_times), keys=(*ALONG_TRIP.keys, *placement.keys))
     checked = with_seconds(stop_times).withColumn("fault", own_fault)
     calls = (
-        checked.dropna(subset=CALL)
-        .groupBy(*CALL)
+        placement.place(checked.dropna(subset=CALL))
+        .groupBy(*CALL, *placement.keys)
         .agg(
             F.expr("count(*) > 1 AS shared"),
             F.min("arrival").alias("arrival"),
@@ -121,7 +126,7 @@ def flag_stop_times(stop_times: DataFrame) -> DataFrame:
     )
     previous = Running(F.max, F.expr("if(sound_departure IS NULL, NULL, (stop_sequence, sound_departure))"))
     suspects = (
-        with_running(calls, ALONG_TRIP, previous=previous)
+        with_running(calls, along_trip, previous=previous)
         .selectExpr(*CALL, "shared", "arrival < previous.sound_departure AS early")
         .where("shared OR early")
     )
