@@ -1,11 +1,16 @@
-"""The days on which services run. All functions take trimmed tables."""
+"""The days on which services run. All functions take trimmed tables.
+
+Sets of days are combined as bit masks, one for each *period* of nine weeks, and become rows only at the end.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railweave.feeds import union_all
 from railweave.functions.times import date_text, gtfs_date
+from railweave.parallel import spread
 from railweave.schema import WEEKDAYS
 
 SERVICE = ["feed", "service_id"]
@@ -14,7 +19,10 @@ SERVICE_DAY = [*SERVICE, "service_date"]
 # GTFS exception types.
 ADDED, REMOVED = 1, 2
 
-_STRIDE_DAYS = 364
+# Periods are counted from a Monday, so a weekly pattern has the same mask in all of them.
+_FIRST_MONDAY = "DATE '0001-01-01'"
+_PERIOD_DAYS = 63
+_MONDAYS = sum(1 << day for day in range(0, _PERIOD_DAYS, 7))
 
 
 def service_days(
@@ -26,34 +34,55 @@ def service_days(
         .select(*SERVICE, gtfs_date("date").alias("service_date"), "exception_type")
         .where(f"service_date BETWEEN DATE '{first}' AND DATE '{last}'")
     )
-    return (
-        weekly_days(calendar, first, last)
-        .unionByName(exceptions.where(f"exception_type = {ADDED}").select(*SERVICE_DAY))
-        .distinct()
-        .join(exceptions.where(f"exception_type = {REMOVED}").distinct(), SERVICE_DAY, "left_anti")
+    periods = _combine_masks(
+        weekly=_weekly_masks(calendar, first, last),
+        added=_day_masks(exceptions.where(f"exception_type = {ADDED}")),
+        removed=_day_masks(exceptions.where(f"exception_type = {REMOVED}")),
     )
+    return _days_in(periods, "(weekly | added) & ~removed").select(*SERVICE_DAY)
 
 
-def weekly_days(calendar: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
-    """The days that weekly patterns give. Ranges are clipped first, and expanded a year at a time."""
+def _weekly_masks(calendar: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
+    """The ``mask`` of the days that each weekly pattern gives in each ``period``. Ranges are clipped first."""
+    weeks = " | ".join(f"if({day} = 1, {_MONDAYS << place}L, 0L)" for place, day in enumerate(WEEKDAYS))
     ranges = calendar.where("service_id IS NOT NULL").select(
         *SERVICE,
-        F.array(*WEEKDAYS).alias("flags"),
-        F.unix_date(gtfs_date("start_date")).alias("start"),
-        F.unix_date(gtfs_date("end_date")).alias("end"),
+        F.expr(weeks).alias("weeks"),
+        gtfs_date("start_date").alias("start"),
+        gtfs_date("end_date").alias("end"),
     )
     clipped = ranges.distinct().selectExpr(
         *SERVICE,
-        "flags",
-        f"if(start IS NULL, NULL, greatest(start, unix_date(DATE '{first}'))) AS start",
-        f"if(end IS NULL, NULL, least(end, unix_date(DATE '{last}'))) AS end",
+        "weeks",
+        f"if(start IS NULL, NULL, datediff(greatest(start, DATE '{first}'), {_FIRST_MONDAY})) AS start",
+        f"if(end IS NULL, NULL, datediff(least(end, DATE '{last}'), {_FIRST_MONDAY})) AS end",
     )
+    periods = f"explode(if(start <= end, sequence(start div {_PERIOD_DAYS}, end div {_PERIOD_DAYS}), NULL)) AS period"
+    since = f"shiftleft(-1L, int(greatest(start - period * {_PERIOD_DAYS}, 0)))"
+    until = f"~shiftleft(-1L, int(least(end + 1 - period * {_PERIOD_DAYS}, {_PERIOD_DAYS})))"
+    return clipped.selectExpr("*", periods).selectExpr(*SERVICE, "period", f"weeks & {since} & {until} AS mask")
+
+
+def _day_masks(days: DataFrame) -> DataFrame:
+    """Each service day as a ``mask`` with one bit, in its ``period``."""
+    day = f"datediff(service_date, {_FIRST_MONDAY})"
+    period, mask = f"{day} div {_PERIOD_DAYS} AS period", f"shiftleft(1L, {day} % {_PERIOD_DAYS}) AS mask"
+    return days.selectExpr(*SERVICE, period, mask)
+
+
+def _combine_masks(**masks: DataFrame) -> DataFrame:
+    """One row per service and period, with the union of each frame's masks under that frame's name."""
+    rows = union_all(frame.withColumnRenamed("mask", name) for name, frame in masks.items())
+    return rows.groupBy(*SERVICE, "period").agg(*(F.expr(f"coalesce(bit_or({name}), 0) AS {name}") for name in masks))
+
+
+def _days_in(periods: DataFrame, mask: str) -> DataFrame:
+    """Repeat each period for every ``service_date`` in the mask, which is its ``bit`` there."""
     return (
-        clipped.selectExpr("*", f"explode(if(start <= end, sequence(start, end, {_STRIDE_DAYS}), NULL)) AS stride")
-        .selectExpr("*", f"explode(sequence(stride, least(stride + {_STRIDE_DAYS - 1}, end))) AS day")
-        .withColumn("service_date", F.date_from_unix_date("day"))
-        .where("flags[weekday(service_date)] = 1")
-        .select(*SERVICE_DAY)
+        spread(periods.where(f"({mask}) <> 0"), *SERVICE)
+        .selectExpr("*", f"explode(sequence(0, {_PERIOD_DAYS - 1})) AS bit")
+        .where(f"getbit({mask}, bit) = 1")
+        .withColumn("service_date", F.expr(f"date_add({_FIRST_MONDAY}, int(period * {_PERIOD_DAYS} + bit))"))
     )
 
 
@@ -115,9 +144,10 @@ def calendar_tables(patterns: DataFrame, days: DataFrame) -> tuple[DataFrame, Da
         date_text("start_date").alias("start_date"),
         date_text("end_date").alias("end_date"),
     )
+    regular = _days_in(_weekly_masks(calendar), "mask").select(*SERVICE_DAY)
     exceptions = (
         days.withColumn("runs", F.lit(True))
-        .join(weekly_days(calendar).withColumn("regular", F.lit(True)), SERVICE_DAY, "full")
+        .join(regular.withColumn("regular", F.lit(True)), SERVICE_DAY, "full")
         .where("runs IS NULL OR regular IS NULL")
         .select(
             *SERVICE, date_text("service_date").alias("date"), F.expr(f"if(runs, {ADDED}, {REMOVED}) AS exception_type")
