@@ -144,13 +144,6 @@ def calendar_tables(patterns: DataFrame, days: DataFrame) -> tuple[DataFrame, Da
         date_text("start_date").alias("start_date"),
         date_text("end_date").alias("end_date"),
     )
-    regular = _days_in(_weekly_masks(calendar), "mask").select(*SERVICE_DAY)
-    exceptions = (
-        days.withColumn("runs", F.lit(True))
-        .join(regular.withColumn("regular", F.lit(True)), SERVICE_DAY, "full")
-        .where("runs IS NULL OR regular IS NULL")
-        .select(
-            *SERVICE, date_text("service_date").alias("date"), F.expr(f"if(runs, {ADDED}, {REMOVED}) AS exception_type")
-        )
-    )
-    return calendar, exceptions
+    periods = _combine_masks(runs=_day_masks(days), regular=_weekly_masks(calendar))
+    kind = F.expr(f"if(getbit(runs, bit) = 1, {ADDED}, {REMOVED}) AS exception_type")
+    return calendar, _days_in(periods, "runs ^ regular").select(*SERVICE, date_text("service_date").alias("date"), kind)
