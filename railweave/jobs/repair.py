@@ -8,10 +8,10 @@ from railweave.functions.times import time_text
 from railweave.network import RailNetwork
 from railweave.operators.calendars import SERVICE, calendar_tables, compact_calendars
 from railweave.operators.normalize import conform
-from railweave.operators.ordered import with_next
+from railweave.operators.ordered import Ordering, with_next
 from railweave.operators.shapes import SHAPE, shape_points, usable_shapes
-from railweave.operators.timetable import ALONG_TRIP, TRIP, collapse_repeated_calls
-from railweave.parallel import run_concurrently
+from railweave.operators.timetable import CALL, TRIP, collapse_repeated_calls
+from railweave.parallel import drop_listed, run_concurrently
 from railweave.storage.folders import write_or_confirm_tables
 from railweave.storage.workspace import materialize, scratch_space
 
@@ -46,13 +46,14 @@ def write_repaired_feed(network: RailNetwork, folder: str) -> DataFrame:
     Raises:
         ValueError: If a key would occur twice or a reference would not resolve. Nothing is written then.
     """
-    spark = network.calls_and_positions()[0].sparkSession
+    spark = network.stations.positions.sparkSession
+    timed, ordering = network.placed_calls()
     with scratch_space():
-        collapsed = collapse_repeated_calls(network.calls).withColumnRenamed("call_number", "stop_sequence")
+        collapsed = _collapsed_calls(timed, ordering)
         parts = [collapsed, network.service_days(), shape_points(network.merged["shapes"], network.settings.grid)]
         calls, days, points = run_concurrently(spark, materialize, parts)
         judged = materialize(_with_shape(_judge_trips(network, calls, days), network, points))
-        tables = _used_rows(network, judged.where("outcome = 'kept'"), calls, days, points)
+        tables = _used_rows(network, judged, calls, days, points)
         tables = dict(zip(tables, run_concurrently(spark, materialize, tables.values())))
         if fault := integrity_faults(tables).first():
             raise ValueError(f"the repaired feed has {fault.fault}: {fault.value}")
@@ -79,12 +80,20 @@ def integrity_faults(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(faults.toDF("fault", "value") for faults in (*repeated, *broken))
 
 
+def _collapsed_calls(calls: DataFrame, ordering: Ordering) -> DataFrame:
+    """The calls as they are published, with their route and service, and whether time runs ``back`` at each."""
+    run = ["route_id", "service_id"]
+    collapsed = collapse_repeated_calls(calls, ordering, carried=[*ordering.keys, *run])
+    collapsed = collapsed.withColumnRenamed("call_number", "stop_sequence")
+    followed = with_next(collapsed if ordering.is_short else materialize(collapsed), ordering, "arrival_s")
+    back = "departure_s NOT BETWEEN arrival_s AND next_arrival_s AS back"
+    return followed.selectExpr(*CALL, "station_id", *run, "arrival_s", "departure_s", back)
+
+
 def _judge_trips(network: RailNetwork, calls: DataFrame, days: DataFrame) -> DataFrame:
     """Each trip's ``outcome``. Of feeds whose sound trips share a prefixed id, the smallest keeps it."""
-    courses = (
-        with_next(calls, ALONG_TRIP, "arrival_s")
-        .groupBy(*TRIP)
-        .agg(F.count("*").alias("n_calls"), F.expr("any(departure_s NOT BETWEEN arrival_s AND next_arrival_s) AS back"))
+    courses = calls.groupBy(*TRIP, "route_id", "service_id").agg(
+        F.count("*").alias("n_calls"), F.bool_or("back").alias("back")
     )
     fault = """CASE WHEN n_calls < 2 THEN 'too_short' WHEN back THEN 'backwards'
                     WHEN runs IS NULL THEN 'no_service' END"""
@@ -93,7 +102,7 @@ def _judge_trips(network: RailNetwork, calls: DataFrame, days: DataFrame) -> Dat
         .select(*TRIP)
         .dropna()
         .distinct()
-        .join(network.calls.select(*TRIP, "route_id", "service_id").distinct().join(courses, TRIP), TRIP, "left")
+        .join(courses, TRIP, "left")
         .join(days.select(*SERVICE).distinct().withColumn("runs", F.lit(True)), SERVICE, "left")
         .fillna({"n_calls": 0})
         .withColumn("fault", F.expr(fault))
@@ -115,11 +124,12 @@ def _with_shape(trips: DataFrame, network: RailNetwork, points: DataFrame) -> Da
 
 
 def _used_rows(
-    network: RailNetwork, kept: DataFrame, calls: DataFrame, days: DataFrame, points: DataFrame
+    network: RailNetwork, judged: DataFrame, calls: DataFrame, days: DataFrame, points: DataFrame
 ) -> dict[str, DataFrame]:
     """The eight tables with exactly what the kept trips use. A feed without an agency gets one under its code."""
-    merged = network.merged
-    calls, days = calls.join(kept, TRIP, "left_semi"), materialize(days.join(kept, SERVICE, "left_semi"))
+    merged, kept = network.merged, judged.where("outcome = 'kept'")
+    calls = drop_listed(calls.drop("route_id", "service_id"), judged.where("outcome <> 'kept' AND n_calls > 0"), TRIP)
+    days = materialize(days.join(kept, SERVICE, "left_semi"))
     calendar, calendar_dates = calendar_tables(materialize(compact_calendars(days)), days)
     stations = network.stations.as_stops().withColumn("feed", F.lit(None).cast("string"))
     stop_times = calls.withColumns({f"{event}_time": time_text(f"{event}_s") for event in ("arrival", "departure")})

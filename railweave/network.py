@@ -12,8 +12,9 @@ from railweave.operators.calendars import SERVICE, service_days
 from railweave.operators.links import station_links
 from railweave.operators.merge import merge_feeds, namespace_ids
 from railweave.operators.normalize import trim_strings
+from railweave.operators.ordered import Ordering
 from railweave.operators.stations import Stations
-from railweave.operators.timetable import timed_calls
+from railweave.operators.timetable import ALONG_TRIP, placed_calls, timed_calls
 from railweave.parallel import run_concurrently
 from railweave.sources.warehouse import read_feeds, read_table
 from railweave.storage.workspace import materialize
@@ -42,11 +43,25 @@ class RailNetwork:
         """The stops, fused."""
         return Stations(self.merged["stops"], self.settings)
 
+    @property
+    def stop_times(self) -> DataFrame:
+        """The stop times of all modes, trimmed and with prefixed ids."""
+        return namespace_ids(trim_strings(self.feeds["stop_times"]), self.settings.id_separator)
+
     def timed_calls(self) -> DataFrame:
         """The timetable in seconds and keyed to stations, as a plan that has not run yet."""
         # The join with the merged trips drops other modes anyway, so the largest table is not pruned first.
-        stop_times = namespace_ids(trim_strings(self.feeds["stop_times"]), self.settings.id_separator)
-        return timed_calls(stop_times, self.merged["trips"], self.stations.crosswalk)
+        return timed_calls(self.stop_times, self.merged["trips"], self.stations.crosswalk)
+
+    def placed_calls(self, only: DataFrame | None = None) -> tuple[DataFrame, Ordering]:
+        """The calls and their ordering, for an analysis that reads them once. Stored calls are used if there are any.
+
+        ``only`` lists the wanted trips, routes or services by feed and id.
+        """
+        if "calls" not in vars(self):
+            return placed_calls(self.stop_times, self.merged["trips"], self.stations.crosswalk, only)
+        wanted = self.calls if only is None else self.calls.join(only, only.columns, "left_semi")
+        return wanted, ALONG_TRIP.checked(self.calls)
 
     @cached_property
     def calls(self) -> DataFrame:

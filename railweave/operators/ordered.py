@@ -20,8 +20,8 @@ class Ordering:
     """Rows grouped by ``keys`` and ordered by the integer column ``by``, then by ``ties``.
 
     None of these columns may be null, and together they identify a row. A slice spans ``width``
-    values of ``by``; the first one reaches that far to both sides of zero. ``is_short`` says that all
-    rows are known to lie in that one, which saves looking.
+    values of ``by``; the first one reaches that far to both sides of zero. ``is_short`` says that no
+    group needs cutting, as when all rows are known to lie in that one, which saves looking.
     """
 
     keys: tuple[str, ...]

@@ -4,6 +4,9 @@ A call is one visit of a trip to a station, with times in seconds from the start
 day. A *hop* is a trip's run from one call to the next, at another station.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from railweave.functions.geo import distance_to
 from railweave.functions.times import time_seconds, time_text
 from railweave.operators.calendars import SERVICE
 from railweave.operators.ordered import Ordering, Running, with_next, with_position, with_running
-from railweave.parallel import Placement
+from railweave.parallel import PART, Placement
 from railweave.storage.workspace import materialize
 
 TRIP = ["feed", "trip_id"]
@@ -35,6 +38,27 @@ def timed_calls(stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame) -
     The stop times are shuffled once, by feed and trip, and stations and trips are brought to them. The calls
     come out trip by trip, which keeps them small when they are stored or shuffled again.
     """
+    return _calls_in_place(stop_times, trips, crosswalk).drop(PART)
+
+
+def placed_calls(
+    stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame, only: DataFrame | None = None
+) -> tuple[DataFrame, Ordering]:
+    """:func:`timed_calls` for one reading, with the ordering that follows their trips without another shuffle.
+
+    The calls keep a column for their partition, which is among the ordering's keys. If one trip is too much for
+    a task, they are stored instead. ``only`` lists the wanted trips, routes or services by feed and id.
+    """
+    calls = _calls_in_place(stop_times, trips, crosswalk, only)
+    if PART in calls.columns:
+        return calls, replace(ALONG_TRIP, keys=(*ALONG_TRIP.keys, PART), is_short=True)
+    calls = materialize(calls)
+    return calls, ALONG_TRIP.checked(calls)
+
+
+def _calls_in_place(
+    stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
     # Untimed rows are dropped after the aggregation: a filter before it would parse every time twice.
     call = F.expr(
         """min(CASE WHEN coalesce(departure, arrival) IS NOT NULL THEN (
@@ -51,9 +75,10 @@ def timed_calls(stop_times: DataFrame, trips: DataFrame, crosswalk: DataFrame) -
         .where("call IS NOT NULL")
     )
     run = F.expr("min((route_id, service_id IS NULL AS no_service, service_id)) AS run")
-    runs = placement.place(trips.groupBy(*TRIP).agg(run))
+    runs = trips.groupBy(*TRIP).agg(run).select(*TRIP, "run.route_id", "run.service_id")
+    runs = placement.place(runs if only is None else runs.join(only, only.columns, "left_semi"))
     return calls.join(runs.hint("shuffle_hash"), trip).select(
-        *CALL, "call.station_id", "run.route_id", "run.service_id", "call.arrival_s", "call.departure_s"
+        *CALL, "call.station_id", "route_id", "service_id", "call.arrival_s", "call.departure_s", *placement.keys
     )
 
 
@@ -168,18 +193,26 @@ def approx_run_time_quantiles(calls: DataFrame) -> DataFrame:
     )
 
 
-def collapse_repeated_calls(calls: DataFrame) -> DataFrame:
-    """Merge each run of successive calls at one station into a single call, and number the calls anew."""
+def collapse_repeated_calls(
+    calls: DataFrame, ordering: Ordering = ALONG_TRIP, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Merge each run of successive calls at one station into a single call, and number the calls anew.
+
+    The ``carried`` columns are kept; each must have one value within a trip.
+    """
+    ordering, trip = ordering.checked(calls), list(dict.fromkeys([*ordering.keys, *carried]))
     leaves = F.expr("int(next_station_id <> station_id)")
-    followed = materialize(with_next(calls.drop("route_id", "service_id"), ALONG_TRIP, "station_id"))
+    needed = calls.select(*trip, "stop_sequence", "station_id", "arrival_s", "departure_s")
+    followed = with_next(needed, ordering, "station_id")
     return (
-        with_running(followed, ALONG_TRIP, moves=Running(F.sum, leaves))
-        .groupBy(*TRIP, F.expr("int(coalesce(moves, 0) + 1) AS call_number"), "station_id")
+        with_running(followed if ordering.is_short else materialize(followed), ordering, moves=Running(F.sum, leaves))
+        .groupBy(*trip, F.expr("int(coalesce(moves, 0) + 1) AS call_number"), "station_id")
         .agg(
             F.min_by("arrival_s", "stop_sequence").alias("arrival_s"),
             F.max_by("departure_s", "stop_sequence").alias("departure_s"),
             F.count("*").alias("n_calls"),
         )
+        .select(*dict.fromkeys([*TRIP, "call_number", "station_id", "arrival_s", "departure_s", "n_calls", *carried]))
     )
 
 
