@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from railweave.functions.aggregates import lower_median
 from railweave.models.folds import Scored, cross_fit, with_vector
 from railweave.operators.links import LINK
+from railweave.operators.ordered import Ordering
 from railweave.operators.patterns import ROUTE
-from railweave.operators.timetable import CALL, hops, with_distance
+from railweave.operators.timetable import ALONG_TRIP, CALL, hops, with_distance
+from railweave.parallel import Placement
 from railweave.storage.workspace import materialize
 
 # Log time is piecewise linear in log distance. A hop far longer than its route's usual one is
@@ -27,25 +29,28 @@ _EFFECTS = (["feed"], ["track"])
 _RULE_OF_THUMB = "30 + 0.06D * distance_m"
 
 
-def run_time_model(calls: DataFrame, positions: DataFrame) -> Scored:
+def run_time_model(calls: DataFrame, positions: DataFrame, ordering: Ordering = ALONG_TRIP) -> Scored:
     """``predicted_s`` for every hop with a positive run time, and the mean relative error beside a constant's."""
-    all_hops = materialize(hops(calls).drop("service_id", "departure_s"))
-    runs = all_hops.where("run_s > 0")
+    all_hops = materialize(hops(calls, ordering).drop("service_id", "departure_s"))
+    by_route = Placement(all_hops, *ROUTE)
+    section = [*ROUTE, *LINK, *by_route.keys]
     # A route's spacing is taken over all its hops, so that it owes nothing to the route's times.
-    timed = all_hops.withColumn("run_s", F.expr("if(run_s > 0, run_s, NULL)"))
-    sections = timed.groupBy(*ROUTE, *LINK).agg(F.log(lower_median("run_s")).alias("log_time"))
+    timed = by_route.place(all_hops).withColumn("run_s", F.expr("if(run_s > 0, run_s, NULL)"))
+    sections = timed.groupBy(*section).agg(F.log(lower_median("run_s")).alias("log_time")).drop(*by_route.keys)
     sections = materialize(with_distance(sections, positions).selectExpr("*", "ln(100 + distance_m) AS log_distance"))
     spacing = sections.groupBy(*ROUTE).agg(F.percentile_approx("log_distance", 0.5).alias("log_spacing"))
     examples = sections.dropna(subset="log_time").join(spacing, ROUTE).withColumn("track", F.sort_array(F.array(*LINK)))
 
-    predictions = runs.join(materialize(cross_fit(examples, ROUTE, _predict)), [*ROUTE, *LINK])
-    median = runs.agg(lower_median("run_s")).scalar()
+    usual = by_route.place(materialize(cross_fit(examples, ROUTE, _predict)))
+    runs = by_route.place(all_hops.where("run_s > 0")).join(usual.hint("shuffle_hash"), section)
+    predictions = materialize(runs.select(*CALL, "run_s", "predicted_s"))
+    median = predictions.agg(lower_median("run_s")).scalar()
     quality = predictions.withColumn("median_s", median).selectExpr(
         "count(*) AS n_hops",
         "avg(abs(predicted_s - run_s) / run_s) AS model_error",
         "avg(abs(median_s - run_s) / run_s) AS baseline_error",
     )
-    return Scored(predictions.select(*CALL, "run_s", "predicted_s"), quality)
+    return Scored(predictions, quality)
 
 
 def _predict(training: DataFrame, sections: DataFrame) -> DataFrame:

@@ -90,10 +90,10 @@ def with_stations(stop_times: DataFrame, crosswalk: DataFrame, placement: Placem
     return placement.place(stop_times).join(stations.hint("shuffle_hash"), stop)
 
 
-def hops(calls: DataFrame) -> DataFrame:
+def hops(calls: DataFrame, ordering: Ordering = ALONG_TRIP) -> DataFrame:
     """Each hop under its first call's key, with ``from_station``, ``to_station`` and ``run_s``, even if negative."""
     return (
-        with_next(calls, ALONG_TRIP, "station_id", "arrival_s")
+        with_next(calls, ordering, "station_id", "arrival_s")
         .where("next_station_id <> station_id")
         .selectExpr(
             *CALL,

@@ -19,7 +19,9 @@ def route_mode_model(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def run_time_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each hop's run time beside the one that distances and other routes suggest."""
-    scored = run_time.run_time_model(*RailNetwork.open(spark, data_dir).calls_and_positions())
+    network = RailNetwork.open(spark, data_dir)
+    calls, ordering = network.placed_calls()
+    scored = run_time.run_time_model(calls, network.stations.positions, ordering)
     return _write(scored, out or new_folder(spark, "run-time"))
 
 

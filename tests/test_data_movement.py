@@ -81,3 +81,9 @@ def test_dropping_listed_rows_is_exact_however_full_the_screen(spark, monkeypatc
     listed = frame(spark, "key int", [(key,) for key in [None, 0, *range(0, 300, 3)]])
     left = parallel.drop_listed(frame(spark, "key int, value int", rows), listed, ["key"])
     assert_same_rows(rows_of(left), [(key, value) for key, value in rows if key is None or key % 3])
+
+
+def test_run_times_meet_their_predictions_once(run, plans):
+    predictions = run("run_time_model").where("predicted_s > 0").drop("predicted_s")
+    assert_same_rows(rows_of(predictions), [("F", "Ft", 1, 1200), ("G", "Gu", 1, 600)])
+    assert n_shuffles("arrival_s", *plans) == 0 and n_shuffles("predicted_s", *plans) == 1
