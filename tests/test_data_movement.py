@@ -8,10 +8,11 @@ from pyspark.sql import DataFrameWriter
 
 from railweave import parallel
 from railweave.feeds import FeedSet
+from railweave.jobs.upkeep import write_regional_extracts
 from railweave.network import RailNetwork
 from railweave.plans.index import QUERIES
 from tests.compare import assert_same_rows
-from tests.datasets import frame, rows_of
+from tests.datasets import CALLS_SCHEMA, frame, rows_of
 from tests.test_physical_plans import plan_of
 
 # The stops b and bb are two platforms of one station, which both feeds serve. The trip v runs backwards in time.
@@ -87,3 +88,15 @@ def test_run_times_meet_their_predictions_once(run, plans):
     predictions = run("run_time_model").where("predicted_s > 0").drop("predicted_s")
     assert_same_rows(rows_of(predictions), [("F", "Ft", 1, 1200), ("G", "Gu", 1, 600)])
     assert n_shuffles("arrival_s", *plans) == 0 and n_shuffles("predicted_s", *plans) == 1
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 8])
+def test_regional_copies_of_a_call_are_not_shuffled(spark, plans, monkeypatch, tmp_path, rows_per_task):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", rows_per_task)
+    trips = {"t": "ababababa?", "u": "bb"}
+    calls = [("F", trip, n, stop, "r", "d", n, n) for trip, stops in trips.items() for n, stop in enumerate(stops)]
+    stations = frame(spark, "stops", [("F", stop, stop, STOPS[stop], 19.5) for stop in "ab"]).drop("feed")
+    sizes = write_regional_extracts(frame(spark, CALLS_SCHEMA, calls), stations, f"{tmp_path}/out")
+    assert_same_rows(rows_of(sizes), [(51, 19, 1, 1, 10, 2, 1), (52, 19, 1, 2, 12, 2, 1)])
+    assert not any(re.search(r"\) Exchange\nInput.*arrival_s#.*region_lat#", plan) for plan in plans)
+    assert n_shuffles("arrival_s", *plans) == (1 if rows_per_task == 100 else 2)
