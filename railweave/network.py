@@ -77,7 +77,7 @@ class RailNetwork:
     @property
     def links(self) -> DataFrame:
         """The directed links between successive stations."""
-        return station_links(self.calls)
+        return station_links(*self.placed_calls())
 
     def service_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The days in this range on which each service runs."""

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from railweave.functions.aggregates import lower_median
 from railweave.operators.graph import connected_components
+from railweave.operators.ordered import Ordering
 from railweave.operators.patterns import distinct_runs
 from railweave.operators.reach import count_within
 from railweave.operators.rides import fastest_rides
-from railweave.operators.timetable import hops
+from railweave.operators.timetable import ALONG_TRIP, hops
 from railweave.storage.workspace import materialize
 
 LINK = ["from_station", "to_station"]
 
 
-def station_links(calls: DataFrame) -> DataFrame:
+def station_links(calls: DataFrame, ordering: Ordering = ALONG_TRIP) -> DataFrame:
     """The directed links between successive stations, with their traffic and exact run time figures."""
     return (
-        hops(calls)
+        hops(calls, ordering)
         .where("run_s >= 0")
         .groupBy(*LINK)
         .agg(

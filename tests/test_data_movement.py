@@ -100,3 +100,10 @@ def test_regional_copies_of_a_call_are_not_shuffled(spark, plans, monkeypatch, t
     assert_same_rows(rows_of(sizes), [(51, 19, 1, 1, 10, 2, 1), (52, 19, 1, 2, 12, 2, 1)])
     assert not any(re.search(r"\) Exchange\nInput.*arrival_s#.*region_lat#", plan) for plan in plans)
     assert n_shuffles("arrival_s", *plans) == (1 if rows_per_task == 100 else 2)
+
+
+def test_pagerank_finds_its_links_with_one_shuffle_of_the_timetable(run, plans):
+    scores = rows_of(run("station_pagerank"))
+    visits = {"n_Fa": 1, "n_Fb": 1.85, "n_Gc": 1 + 0.85 * 1.85}
+    assert dict(scores) == pytest.approx({station: n / sum(visits.values()) for station, n in visits.items()})
+    assert n_shuffles("stop_sequence", *plans) == 1
