@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from railweave.functions.aggregates import lower_median
 from railweave.functions.times import DAY_S, HOUR_S
 from railweave.operators.calendars import SERVICE, SERVICE_DAY
-from railweave.operators.ordered import Ordering, with_position
-from railweave.operators.timetable import CALL, TRIP, hops, trip_ends
+from railweave.operators.ordered import Ordering, Running, with_position, with_running
+from railweave.operators.timetable import ALONG_TRIP, CALL, TRIP, hops, trip_ends
+from railweave.parallel import Placement
 from railweave.storage.workspace import materialize
 
 # The time that a change of trains takes, and the longest wait that still counts as a connection.
 MIN_CHANGE_S = 300
 MAX_CHANGE_S = 1800
 
+# An interval spans about five buckets, so one departure in five also serves the period before its own.
+_BUCKETS_PER_PERIOD = 24
+
 
 def departure_board(calls: DataFrame, days: DataFrame, day: date) -> DataFrame:
     """Every station's departures on a calendar day, in order, with night trains of earlier service days.
@@ -93,34 +97,51 @@ def route_headways(calls: DataFrame) -> DataFrame:
     )
 
 
-def cross_feed_transfers(calls: DataFrame, min_wait: int = MIN_CHANGE_S, max_wait: int = MAX_CHANGE_S) -> DataFrame:
+def cross_feed_transfers(
+    calls: DataFrame, min_wait: int = MIN_CHANGE_S, max_wait: int = MAX_CHANGE_S, ordering: Ordering = ALONG_TRIP
+) -> DataFrame:
     """Per station and pair of feeds, the arrivals that have a connection, and their waits for the first one.
 
     A departure is the first connection to its feed for the arrivals in one interval, which ends
     where the interval of that feed's next departure begins. Arrivals are joined to intervals
-    through time buckets, so each meets about one departure per feed.
+    through time buckets, so each meets about one departure per feed. Both are shuffled once, by station
+    and at a hub also by *period* of the day, and the intervals are copied to their buckets only there.
     """
-    inner = calls.join(trip_ends(calls).select(*TRIP, "first", "last"), TRIP)
+    bucket_s = max(1, (max_wait - min_wait) // 5)
+    period_s = _BUCKETS_PER_PERIOD * bucket_s
+    number = F.col("stop_sequence")
+    framed = with_running(calls, ordering, first=Running(F.min, number), last=Running(F.max, number, ahead=True))
+    events = materialize(
+        framed.selectExpr(
+            "station_id",
+            "feed",
+            "if(stop_sequence > first, arrival_s, NULL) AS arrival_s",
+            "if(stop_sequence < last, departure_s, NULL) AS departure_s",
+        )
+    ).withColumn("period", F.expr(f"coalesce(arrival_s, departure_s) div {period_s}"))
+    placement = Placement(events, "station_id", "period")
+    place = ["station_id", "period", *placement.keys]
+
     arrivals = (
-        inner.where("stop_sequence > first.stop_sequence")
-        .groupBy("station_id", F.col("feed").alias("from_feed"), "arrival_s")
+        placement.place(events.where("arrival_s IS NOT NULL"))
+        .groupBy(*place, F.col("feed").alias("from_feed"), "arrival_s")
         .count()
     )
-    previous = F.lag("departure_s").over(Window.partitionBy("station_id", "to_feed").orderBy("departure_s"))
+    earliest, closes = f"greatest(departure_s - {max_wait}, 0)", f"(departure_s - {min_wait})"
+    periods = F.explode(F.expr(f"sequence({earliest} div {period_s}, {closes} div {period_s})"))
+    previous = F.lag("departure_s").over(Window.partitionBy(*place, "to_feed").orderBy("departure_s"))
     intervals = (
-        inner.where("stop_sequence < last.stop_sequence")
-        .selectExpr("station_id", "feed AS to_feed", "departure_s")
+        placement.place(events.where(f"{earliest} <= {closes}").withColumn("period", periods))
+        .selectExpr(*place, "feed AS to_feed", "departure_s")
         .distinct()
-        .withColumn("opens", F.greatest(F.col("departure_s") - max_wait, previous - min_wait + 1, F.lit(0)))
-        .withColumn("closes", F.col("departure_s") - min_wait)
-        .where("opens <= closes")
+        .withColumns({"opens": F.greatest(F.expr(earliest), previous - min_wait + 1), "closes": F.expr(closes)})
     )
-    bucket_s = max(1, (max_wait - min_wait) // 5)
     buckets = F.explode(F.expr(f"sequence(opens div {bucket_s}, closes div {bucket_s})"))
     wait = F.col("departure_s") - F.col("arrival_s")
     return (
         arrivals.withColumn("bucket", F.expr(f"arrival_s div {bucket_s}"))
-        .join(intervals.withColumn("bucket", buckets), ["station_id", "bucket"])
+        .hint("shuffle_hash")
+        .join(intervals.withColumn("bucket", buckets), [*place, "bucket"])
         .where("from_feed <> to_feed AND arrival_s BETWEEN opens AND closes")
         .groupBy("station_id", "from_feed", "to_feed")
         .agg(

@@ -110,4 +110,6 @@ def route_headways(spark: SparkSession, data_dir: str, day: date = TYPICAL_WEEKD
 
 def cross_feed_transfers(spark: SparkSession, data_dir: str, day: date = TYPICAL_WEEKDAY) -> DataFrame:
     """How well the trains of different carriers connect at the stations that they share, on one day."""
-    return service.cross_feed_transfers(RailNetwork.open(spark, data_dir).calls_on(day))
+    network = RailNetwork.open(spark, data_dir)
+    calls, ordering = network.placed_calls(only=materialize(network.service_days(day, day)).select(*calendars.SERVICE))
+    return service.cross_feed_transfers(calls, ordering=ordering)

@@ -10,6 +10,7 @@ from railweave import parallel
 from railweave.feeds import FeedSet
 from railweave.jobs.upkeep import write_regional_extracts
 from railweave.network import RailNetwork
+from railweave.operators.service import cross_feed_transfers
 from railweave.plans.index import QUERIES
 from tests.compare import assert_same_rows
 from tests.datasets import CALLS_SCHEMA, frame, rows_of
@@ -107,3 +108,26 @@ def test_pagerank_finds_its_links_with_one_shuffle_of_the_timetable(run, plans):
     visits = {"n_Fa": 1, "n_Fb": 1.85, "n_Gc": 1 + 0.85 * 1.85}
     assert dict(scores) == pytest.approx({station: n / sum(visits.values()) for station, n in visits.items()})
     assert n_shuffles("stop_sequence", *plans) == 1
+
+
+def test_transfers_are_matched_without_shuffling_their_buckets(run, plans):
+    transfers = run("cross_feed_transfers")
+    assert n_shuffles("bucket", plan_of(transfers)) == 0
+    assert n_shuffles("stop_sequence", plan_of(transfers), *plans) == 1
+    assert_same_rows(rows_of(transfers), [("n_Fb", "F", "G", 2, 480, 540.0)])
+
+
+@pytest.mark.parametrize("rows_per_task", [8, 400, 40_000])
+def test_transfers_at_a_hub_reach_across_the_periods_of_its_day(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", rows_per_task)
+    arrivals, departures = range(0, 30_000, 150), [200, 7499, 7500, 7500, 8999, 9000, *range(14_000, 30_000, 1100)]
+    trips = [("F", time, ["a", "hub"]) for time in arrivals] + [("G", time, ["hub", "c"]) for time in departures]
+    calls = [
+        (feed, f"t{trip}", n, stop, "r", "d", time, time)
+        for trip, (feed, time, stops) in enumerate(trips)
+        for n, stop in enumerate(stops)
+    ]
+    choices = [[leaves - comes for leaves in departures if 300 <= leaves - comes <= 1800] for comes in arrivals]
+    waits = [min(choice) for choice in choices if choice]
+    found = cross_feed_transfers(frame(spark, CALLS_SCHEMA, calls))
+    assert_same_rows(rows_of(found), [("hub", "F", "G", len(waits), min(waits), sum(waits) / len(waits))])
