@@ -12,7 +12,7 @@ from railweave.jobs.acquire import read_record, ready_archives, recorded, report
 from railweave.jobs.publish import describe_members, read_back, write_snapshot
 from railweave.operators.merge import merge_feeds
 from railweave.operators.stations import consolidate_stops
-from railweave.parallel import run_concurrently
+from railweave.parallel import run_concurrently, spread
 from railweave.sources.fetch import fetch_deliveries
 from railweave.sources.gtfs import load_archives
 from railweave.storage.commits import committed_location, require_free
@@ -55,7 +55,9 @@ def build_feed(
     entries, stored = store_newest_archives(manifest, deliveries, sources)
     earlier = read_record(spark, sources, "report")
     with scratch_space():
-        loaded = load_archives(stored if earlier is None else ready_archives(earlier), settings=settings)
+        # Storing ends before reading begins. In one task, the two steps would each keep a Python worker per core.
+        archives = spread(materialize(stored), "path") if earlier is None else ready_archives(earlier)
+        loaded = load_archives(archives, settings=settings)
         merged = merge_feeds(loaded.feeds, loaded.files, settings, store_calls=True)
         steps = [
             lambda: consolidate_stops(merged, settings),

@@ -2,18 +2,20 @@
 
 import copy
 import re
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from railweave import parallel
 from railweave.feeds import FeedSet
+from railweave.jobs.build import build_from_manifest
 from railweave.jobs.upkeep import write_regional_extracts
 from railweave.network import RailNetwork
 from railweave.operators.service import cross_feed_transfers
 from railweave.plans.index import QUERIES
 from tests.compare import assert_same_rows
-from tests.datasets import CALLS_SCHEMA, frame, rows_of
+from tests.datasets import CALLS_SCHEMA, CARRIER_FEED, RUN_TIME, frame, rows_of
 from tests.test_physical_plans import plan_of
 
 # The stops b and bb are two platforms of one station, which both feeds serve. The trip v runs backwards in time.
@@ -131,3 +133,13 @@ def test_transfers_at_a_hub_reach_across_the_periods_of_its_day(spark, monkeypat
     waits = [min(choice) for choice in choices if choice]
     found = cross_feed_transfers(frame(spark, CALLS_SCHEMA, calls))
     assert_same_rows(rows_of(found), [("hub", "F", "G", len(waits), min(waits), sum(waits) / len(waits))])
+
+
+def test_a_build_reads_its_archives_with_one_python_worker_per_task(spark, plans, tmp_path):
+    with ZipFile(tmp_path / "rail.zip", "w") as archive:
+        for name, text in CARRIER_FEED.items():
+            archive.writestr(name, text)
+    entry = "entry_id bigint, feed string, source_type string, address string"
+    build = build_from_manifest(frame(spark, entry, [(1, "A", "F", "rail")]), str(tmp_path), f"{tmp_path}/o", RUN_TIME)
+    assert dict(rows_of(build.members.select("file_name", "n_rows")))["stop_times.txt"] == 3
+    assert max(len(re.findall(r"\) MapInArrow", plan)) for plan in plans if "withdrawn" in plan) == 1
