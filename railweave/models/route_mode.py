@@ -8,7 +8,7 @@ from railweave.functions.text import prefixed_id
 from railweave.models.folds import Scored, classify, cross_fit
 from railweave.operators.merge import namespace_ids
 from railweave.operators.projection import located_points
-from railweave.operators.timetable import SHORTEST_RUN_S, hops, timed_calls, with_distance
+from railweave.operators.timetable import SHORTEST_RUN_S, hops, placed_calls, with_distance
 from railweave.schema import EXTENDED_RAIL_TYPES, RAIL_TYPE
 from railweave.storage.workspace import materialize
 
@@ -57,9 +57,9 @@ def _movement(feeds: FeedSet) -> DataFrame:
         .agg(F.min(F.struct("x", "y")).alias("place"))
         .selectExpr("stop_id", "stop_id AS station_id", "place.*")
     )
-    calls = materialize(timed_calls(stop_times, trips.where("route_id IS NOT NULL"), places))
+    calls, ordering = placed_calls(stop_times, trips.where("route_id IS NOT NULL"), places)
     running = (
-        with_distance(hops(calls).where("run_s >= 0"), places)
+        with_distance(hops(calls, ordering).where("run_s >= 0"), places)
         .groupBy("route_id")
         .agg(
             F.expr("percentile_approx(distance_m, array(0.25, 0.5)) AS spacing_m"),

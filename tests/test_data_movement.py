@@ -11,6 +11,7 @@ from railweave import parallel
 from railweave.feeds import FeedSet
 from railweave.jobs.build import build_from_manifest
 from railweave.jobs.upkeep import write_regional_extracts
+from railweave.models.route_mode import route_mode_model
 from railweave.network import RailNetwork
 from railweave.operators.service import cross_feed_transfers
 from railweave.plans.index import QUERIES
@@ -143,3 +144,9 @@ def test_a_build_reads_its_archives_with_one_python_worker_per_task(spark, plans
     build = build_from_manifest(frame(spark, entry, [(1, "A", "F", "rail")]), str(tmp_path), f"{tmp_path}/o", RUN_TIME)
     assert dict(rows_of(build.members.select("file_name", "n_rows")))["stop_times.txt"] == 3
     assert max(len(re.findall(r"\) MapInArrow", plan)) for plan in plans if "withdrawn" in plan) == 1
+
+
+def test_route_modes_take_their_hops_where_the_calls_are_made(fused, plans):
+    predictions = route_mode_model(fused.feeds).predictions
+    assert_same_rows(rows_of(predictions), [(feed, "r", True, 0.5, True) for feed in "FG"])
+    assert n_shuffles("arrival_s", *plans) == 0
