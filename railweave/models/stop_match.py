@@ -17,7 +17,7 @@ from railweave.operators.graph import connected_components, undirected
 from railweave.operators.proximity import CELL, pairs_within, with_cell
 from railweave.operators.station_review import surveyed_stops
 from railweave.operators.stations import Stations
-from railweave.operators.timetable import SHORTEST_RUN_S, hops, timed_calls
+from railweave.operators.timetable import SHORTEST_RUN_S, hops, placed_calls
 from railweave.storage.workspace import materialize
 
 SITE_M = 100.0
@@ -40,8 +40,8 @@ def stop_match_model(
     """
     members = materialize(_site_members(stations.points))
     sites = materialize(members.groupBy("site", "name").agg(F.avg("x").alias("x"), F.avg("y").alias("y")))
-    calls = timed_calls(stop_times, trips, members.selectExpr("stop_id", "site AS station_id"))
-    runs = hops(materialize(calls)).where(f"run_s >= {SHORTEST_RUN_S}")
+    calls, ordering = placed_calls(stop_times, trips, members.selectExpr("stop_id", "site AS station_id"))
+    runs = hops(calls, ordering).where(f"run_s >= {SHORTEST_RUN_S}")
     tracks = materialize(undirected(runs.selectExpr("from_station AS source", "to_station AS target")))
 
     pairs = materialize(_with_neighbour_overlap(candidate_pairs(sites), tracks, sites))

@@ -33,8 +33,7 @@ def stop_match_model(spark: SparkSession, data_dir: str, out: str | None = None)
     network = RailNetwork.open(spark, data_dir)
     is_surveyed = exists(spark, f"{data_dir}/stop_survey.parquet")
     survey = trim_strings(read_table(spark, data_dir, "stop_survey")) if is_surveyed else None
-    merged = network.merged
-    scored = stop_match.stop_match_model(merged["stop_times"], merged["trips"], network.stations, survey)
+    scored = stop_match.stop_match_model(network.stop_times, network.merged["trips"], network.stations, survey)
     return _write(scored, out or new_folder(spark, "stop-match"))
 
 

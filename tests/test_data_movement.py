@@ -150,3 +150,9 @@ def test_route_modes_take_their_hops_where_the_calls_are_made(fused, plans):
     predictions = route_mode_model(fused.feeds).predictions
     assert_same_rows(rows_of(predictions), [(feed, "r", True, 0.5, True) for feed in "FG"])
     assert n_shuffles("arrival_s", *plans) == 0
+
+
+def test_stop_matching_shuffles_the_timetable_once(run, plans):
+    groups = dict(rows_of(run("stop_match_model").select("stop_id", "station_id")))
+    assert groups == {"Fa": "n_Fa", "Fb": "n_Fb", "Fbb": "n_Fb", "Gb": "n_Fb", "Gc": "n_Gc"}
+    assert n_shuffles("stop_sequence", *plans) == 1
