@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railweave.operators.ordered import with_position
+from railweave.operators.ordered import Ordering, with_position
 from railweave.operators.patterns import trip_fingerprints
 from railweave.operators.shapes import SHAPE, usable_shapes
 from railweave.operators.timetable import ALONG_TRIP, CALL, TRIP
@@ -43,7 +43,9 @@ class _Pieces(NamedTuple):
         return ahead, np.abs(away - ahead * self.headings)
 
 
-def calls_along_shapes(calls: DataFrame, positions: DataFrame, trips: DataFrame, points: DataFrame) -> DataFrame:
+def calls_along_shapes(
+    calls: DataFrame, positions: DataFrame, trips: DataFrame, points: DataFrame, ordering: Ordering = ALONG_TRIP
+) -> DataFrame:
     """Each call of a trip that has a path, with its ``shape_id``, its place ``along_m`` and its station's ``offset_m``.
 
     Trips with the same shape and stations are one *course*, which is placed once. The courses of a shape are
@@ -53,13 +55,13 @@ def calls_along_shapes(calls: DataFrame, positions: DataFrame, trips: DataFrame,
     """
     points = materialize(points.select(*SHAPE, "shape_pt_sequence", "x", "y"))
     shaped = trips.join(usable_shapes(points), SHAPE).groupBy(*TRIP).agg(F.min("shape_id").alias("shape_id"))
-    patterned = trip_fingerprints(calls, "station_id").join(shaped, TRIP)
+    numbered = materialize(with_position(calls, ordering).select(*CALL, "position", "station_id"))
+    patterned = trip_fingerprints(numbered, "station_id", numbered=True).join(shaped, TRIP)
     courses = materialize(patterned.select(*_COURSE, "trip_id", "n_calls"))
     leaders = courses.groupBy(*_COURSE, "n_calls").agg(F.min("trip_id").alias("trip_id"))
     n_bundles = F.least(F.count("*"), F.ceil(F.sum("n_calls") / _CALLS_PER_BUNDLE)).alias("n_bundles")
     loads = materialize(leaders.groupBy(*SHAPE).agg(F.count("*").alias("n_courses"), n_bundles))
 
-    numbered = with_position(calls, ALONG_TRIP)
     stations = (
         numbered.join(join_salted(leaders, loads, SHAPE, "trip_id", "n_courses"), TRIP)
         .join(positions, "station_id")

@@ -156,3 +156,10 @@ def test_stop_matching_shuffles_the_timetable_once(run, plans):
     groups = dict(rows_of(run("stop_match_model").select("stop_id", "station_id")))
     assert groups == {"Fa": "n_Fa", "Fb": "n_Fb", "Fbb": "n_Fb", "Gb": "n_Fb", "Gc": "n_Gc"}
     assert n_shuffles("stop_sequence", *plans) == 1
+
+
+def test_calls_are_numbered_once_on_their_way_to_the_shapes(run, plans):
+    placed = run("calls_along_shapes")
+    assert sum(len(re.findall(r"\) Window\nInput.*stop_sequence#", plan)) for plan in [*plans, plan_of(placed)]) == 1
+    found = placed.selectExpr("trip_id", "stop_sequence", "shape_id", "round(along_m, -2)", "offset_m < 10")
+    assert_same_rows(rows_of(found), [("Gu", 1, "Gs", 0.0, True), ("Gu", 2, "Gs", 11_100.0, True)])
