@@ -2,6 +2,7 @@
 
 import copy
 import re
+import tracemalloc
 from zipfile import ZipFile
 
 import pytest
@@ -15,6 +16,7 @@ from railweave.models.route_mode import route_mode_model
 from railweave.network import RailNetwork
 from railweave.operators.service import cross_feed_transfers
 from railweave.plans.index import QUERIES
+from railweave.sources.row_io import expand_rows
 from tests.compare import assert_same_rows
 from tests.datasets import CALLS_SCHEMA, CARRIER_FEED, RUN_TIME, frame, rows_of
 from tests.test_physical_plans import plan_of
@@ -163,3 +165,16 @@ def test_calls_are_numbered_once_on_their_way_to_the_shapes(run, plans):
     assert sum(len(re.findall(r"\) Window\nInput.*stop_sequence#", plan)) for plan in [*plans, plan_of(placed)]) == 1
     found = placed.selectExpr("trip_id", "stop_sequence", "shape_id", "round(along_m, -2)", "offset_m < 10")
     assert_same_rows(rows_of(found), [("Gu", 1, "Gs", 0.0, True), ("Gu", 2, "Gs", 11_100.0, True)])
+
+
+@pytest.mark.parametrize(("n_results", "n_bytes"), [(40, 1 << 20), (400_000, 0)])
+def test_file_work_holds_few_of_its_results_at_a_time(spark, n_results, n_bytes):
+    def produce(_):
+        tracemalloc.start()
+        for _ in range(n_results):
+            yield bytes(n_bytes), tracemalloc.get_traced_memory()[0]
+        tracemalloc.stop()
+
+    results = expand_rows(spark.range(1, numPartitions=1), produce, ["id"], "data binary, held bigint")
+    [(n_rows, held)] = rows_of(results.selectExpr("count(data)", "max(held)"))
+    assert n_rows == n_results and held < 8 << 20
