@@ -22,7 +22,7 @@ def timed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_repeated_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls, with successive ones at one station merged, as fused platforms leave them behind."""
-    return timetable.collapse_repeated_calls(RailNetwork.open(spark, data_dir).calls)
+    return timetable.collapse_repeated_calls(*RailNetwork.open(spark, data_dir).placed_calls())
 
 
 def interpolate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from railweave.jobs.upkeep import write_regional_extracts
 from railweave.models.route_mode import route_mode_model
 from railweave.network import RailNetwork
 from railweave.operators.service import cross_feed_transfers
+from railweave.operators.timetable import collapse_repeated_calls, placed_calls
 from railweave.plans.index import QUERIES
 from railweave.sources.row_io import expand_rows
 from tests.compare import assert_same_rows
@@ -178,3 +179,23 @@ def test_file_work_holds_few_of_its_results_at_a_time(spark, n_results, n_bytes)
     results = expand_rows(spark.range(1, numPartitions=1), produce, ["id"], "data binary, held bigint")
     [(n_rows, held)] = rows_of(results.selectExpr("count(data)", "max(held)"))
     assert n_rows == n_results and held < 8 << 20
+
+
+def test_repeated_calls_are_collapsed_where_they_are_made(run, plans):
+    collapsed = run("collapse_repeated_calls")
+    assert not plans and n_shuffles("stop_sequence", plan_of(collapsed)) == 1
+    expected = [("F", "Ft", 1, "n_Fa", 28_800, 28_800, 1), ("F", "Ft", 2, "n_Fb", 30_000, 30_120, 2)]
+    assert_same_rows(rows_of(collapsed.where("trip_id = 'Ft'")), expected)
+
+
+@pytest.mark.parametrize("rows_per_task", [8, 100])
+def test_a_trip_is_sliced_only_if_it_is_too_much_for_a_task(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", rows_per_task)
+    calls, ordering = placed_calls(
+        frame(spark, "stop_times", [("F", "t", f"0:00:{n:02}", None, "ab"[n // 10], 9000 * n) for n in range(20)]),
+        frame(spark, "trips", [("F", "r", None, "t", None, None)]),
+        frame(spark, "stop_id string, station_id string", [("a", "A"), ("b", "B")]),
+    )
+    assert ordering.is_short == (rows_per_task == 100)
+    expected = [("F", "t", 1, "A", 0, 9, 10), ("F", "t", 2, "B", 10, 19, 10)]
+    assert_same_rows(rows_of(collapse_repeated_calls(calls, ordering)), expected)
